@@ -22,6 +22,9 @@ from tillstar.star import Star
 # A basket with more lines than this is large: it is handled in blocks of about this many products.
 BLOCK_SIZE = 64
 
+# Spark gathers sets by sorting. Transaction ids all begin alike, so a hash in front sorts faster.
+_BASKET = ["xxhash64(transaction_id) AS sort_key", "transaction_id"]
+
 
 def _basket_lines(star: Star) -> DataFrame:
     lines = star.sales.select("transaction_id", "product_key")
@@ -39,9 +42,9 @@ def _in_blocks(lines: DataFrame, block_size: int) -> DataFrame:
     blocks = f"coalesce(ceil(size / {block_size}), 1)"
     return aggregate(
         lines,
-        ["transaction_id", "size", f"{blocks} AS blocks", f"pmod(hash(product_key), {blocks}) AS block"],
+        [*_BASKET, "size", f"{blocks} AS blocks", f"pmod(hash(product_key), {blocks}) AS block"],
         "collect_set(product_key) AS products",
-    )
+    ).drop("sort_key")
 
 
 def _pairs_within(blocks: DataFrame) -> DataFrame:
@@ -62,7 +65,8 @@ def _pairs_of_large_baskets(items: DataFrame, block_size: int) -> DataFrame:
         ["transaction_id", "least(block, other) AS low", "greatest(block, other) AS high"],
         "min_by(products, block) AS low_products",
         "max_by(products, block) AS high_products",
-    )
+        "count(*) AS blocks_present",
+    ).where("low = high OR blocks_present = 2")
     return (
         meetings.selectExpr("low = high AS is_own", "explode(low_products) AS x", "high_products")
         .selectExpr("is_own", "x", "explode(high_products) AS y")
@@ -181,7 +185,7 @@ def frequent_product_sets(
     common = line_counts.where(f"lines >= {needed}").join(star.products, "product_key")
     contents = aggregate(
         star.sales.join(_sized(common.select("product_key", "product_id")), "product_key"),
-        ["transaction_id"],
+        _BASKET,
         "sort_array(collect_set(product_id)) AS rest",
     )
     branches = durable(

@@ -5,48 +5,74 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import AVG_BASKET, PROFIT_MARGIN, TOTAL_COLUMNS
+from tillstar.functions.measures import (
+    AVG_BASKET,
+    PROFIT,
+    PROFIT_MARGIN,
+    REVENUE,
+    TOTAL_COLUMNS,
+    UNITS,
+)
 from tillstar.functions.numbers import money, percent
 from tillstar.operators.numbering import rank_rows
-from tillstar.operators.relational import aggregate
+from tillstar.operators.relational import aggregate, broadcast_if_small, with_columns
+from tillstar.sources.scratch import durable
 from tillstar.star import Star
 
-_LEVELS = ("year", "channel", "category")
+_LEVELS = ["year", "channel", "category"]
 
 
-def _subtotals(rows: DataFrame, *measures: str) -> DataFrame:
-    cube = rows.cube(*_LEVELS).agg(*map(F.expr, measures))
-    return cube.selectExpr(f"struct({', '.join(_LEVELS)}) AS cell", "*").drop(*_LEVELS)
+def _all_subtotals(cells: DataFrame) -> DataFrame:
+    """Each finest cell eight times: once for every report row that it is part of."""
+    rows = cells.selectExpr("*", f"struct({', '.join(_LEVELS)}) AS cell")
+    for level in _LEVELS:
+        rows = with_columns(rows, **{level: f"explode(array({level}, NULL))"})
+    return rows
 
 
 def sales_rollup(star: Star) -> DataFrame:
     """Totals by every subset of year, channel and category; a column left out is null.
 
-    Transactions and customers are counted exactly at every level. Each count has its own cube over
-    rows that are already distinct per cell: one cube with both would copy every line 24 times.
+    Transactions and customers are counted exactly at every level. A cube with both counts would
+    shuffle up to 16 rows for each line. Here every report row is instead one bit of a 64-bit word,
+    each transaction and customer sets the bits of the rows it touches, and the bits are counted.
+    That shuffles about two rows for each transaction.
     """
     lines = (
         star.sales.join(star.products, "product_key")
         .join(star.stores, "store_key")
         .join(star.calendar, "time_key")
     )
-    buyers = aggregate(
-        lines,
-        [*_LEVELS, "customer_key"],
-        "sum(quantity) AS units",
-        "sum(net_revenue) AS revenue",
-        "sum(gross_profit) AS profit",
+    place = "dense_rank() OVER (PARTITION BY year ORDER BY channel, category) - 1"
+    parts = durable(
+        _all_subtotals(aggregate(lines, _LEVELS, UNITS, REVENUE, PROFIT))
+        .selectExpr("*", f"{place} AS place")
+        .selectExpr("*", "dense_rank() OVER (ORDER BY year, place div 64) AS word", "place % 64 AS bit")
     )
-    totals = _subtotals(
-        buyers,
-        "sum(units) AS total_units_sold",
-        f"{money('sum(revenue)')} AS total_net_revenue",
-        f"{money('sum(profit)')} AS total_gross_profit",
-        "count(DISTINCT customer_key) AS unique_customers",
+
+    masks = aggregate(parts, ["cell", "word"], "bit_or(shiftleft(1L, bit)) AS mask")
+    masks = broadcast_if_small(masks.select("cell.*", "word", "mask"), parts.count())
+    members = lines.join(masks, _LEVELS).selectExpr(
+        "word", "mask", "stack(2, transaction_id, NULL, NULL, customer_key) AS (basket, buyer)"
+    )
+    touched = aggregate(members, ["basket", "buyer", "word"], "bit_or(mask) AS mask")
+    patterns = aggregate(touched, ["word", "mask"], "count(basket) AS baskets", "count(buyer) AS buyers")
+    counts = aggregate(
+        patterns.selectExpr("*", "explode(sequence(0, 63)) AS bit").where("bit_get(mask, bit) = 1"),
+        ["word", "bit"],
+        "sum(baskets) AS total_transactions",
+        "sum(buyers) AS unique_customers",
+    )
+
+    totals = aggregate(
+        parts,
+        [*_LEVELS, "word", "bit"],
+        "sum(total_units_sold) AS total_units_sold",
+        f"{money('sum(total_net_revenue)')} AS total_net_revenue",
+        f"{money('sum(total_gross_profit)')} AS total_gross_profit",
     )
-    transactions = _subtotals(lines, "count(DISTINCT transaction_id) AS total_transactions")
-    return totals.join(transactions, "cell").selectExpr(
-        "cell.*", *TOTAL_COLUMNS, "unique_customers", PROFIT_MARGIN, AVG_BASKET
+    return totals.join(counts, ["word", "bit"]).selectExpr(
+        *_LEVELS, *TOTAL_COLUMNS, "unique_customers", PROFIT_MARGIN, AVG_BASKET
     )
 
 

@@ -18,40 +18,80 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.literals import literal
 from tillstar.operators.numbering import rank_rows
-from tillstar.operators.relational import aggregate, broadcast_if_small, keep_first, lookup_table
+from tillstar.operators.relational import aggregate, broadcast_if_small, lookup_table
 from tillstar.sources.scratch import durable
 from tillstar.star import Star
 
 # Everybody's taste weighs as much as this many of a customer's own products.
 PRIOR_PRODUCTS = 20
 
-# Popularity ranks are searched in pages of this many, which bounds every list that is gathered.
-PAGE_SIZE = 1024
+# A shelf lists products by popularity, from place 0. What a customer has bought is held as one
+# 64-bit word per page of 64 places.
+_PAGE_SIZE = 64
+_PLACE_BIT = f"shiftleft(1L, int(place % {_PAGE_SIZE}))"
+_SHELF = ["customer_key", "shelf"]
+_WHOLE_CATALOGUE = 0
 
 
-def _first_unbought(owned: DataFrame, shelves: DataFrame, count: int, page_size: int) -> DataFrame:
-    """At least the ``count`` best places on each customer's shelves that they have not bought.
+def _shelf_places(ranked: DataFrame) -> DataFrame:
+    """Each product twice: on its category's shelf, and on that of the whole catalogue."""
+    categories = lookup_table(
+        ranked, "category", "min(overall_rank) AS category_shelf", "sum(buyers) AS category_buyers"
+    )
+    return ranked.join(categories, "category").selectExpr(
+        "product_key",
+        "product_id",
+        "buyers",
+        "category_buyers",
+        f"stack(2, {_WHOLE_CATALOGUE}L, overall_rank - 1, category_shelf, group_rank - 1)"
+        " AS (shelf, place)",
+    )
+
+
+def _pages_to_search(owned: DataFrame, count: int) -> DataFrame:
+    """For each customer's shelves, pages that are sure to hold its ``count`` best unbought places.
 
-    A customer with n products on a shelf must find these among its first n + count places.
+    That is nearly always the first page alone. Where it is too full, a customer with n products on
+    the shelf must find them among the first n + count places.
     """
-    page = f"(place - 1) div {page_size} AS page"
-    taken = aggregate(owned, ["customer_key", "shelf", page], "collect_list(place) AS taken")
-    pages = shelves.selectExpr(
-        "*", f"explode(sequence(0, (bought + {count} - 1) div {page_size})) AS page"
+    first_pages = durable(
+        aggregate(
+            owned,
+            _SHELF,
+            "0L AS page",
+            "count(*) AS bought",
+            f"bit_or(IF(place < {_PAGE_SIZE}, {_PLACE_BIT}, 0)) AS taken",
+        )
     )
-    places = f"sequence(page * {page_size} + 1, least((page + 1) * {page_size}, bought + {count}))"
-    free = f"slice(array_except({places}, coalesce(taken, array())), 1, {count})"
-    return pages.join(taken, ["customer_key", "shelf", "page"], "left").selectExpr(
-        *shelves.columns, f"explode({free}) AS place"
+    too_full = first_pages.where(f"bit_count(taken) + {count} > {_PAGE_SIZE}")
+    full_count = too_full.count()
+    if full_count == 0:
+        return first_pages
+    last_page = f"(bought + {count} - 1) div {_PAGE_SIZE}"
+    taken = aggregate(
+        owned.join(broadcast_if_small(too_full, full_count), _SHELF, "left_semi"),
+        [*_SHELF, f"place div {_PAGE_SIZE} AS page"],
+        f"bit_or({_PLACE_BIT}) AS taken",
     )
+    later_pages = too_full.selectExpr(*_SHELF, f"explode(sequence(1, {last_page})) AS page", "bought")
+    return first_pages.union(later_pages.join(taken, [*_SHELF, "page"], "left").fillna(0))
 
 
-def product_recommendations(
-    star: Star, cutoff: date, count: int = 5, page_size: int = PAGE_SIZE
-) -> DataFrame:
+def _unbought_places(pages: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` unbought places of each page."""
+    last_slot = f"least(bit_count(taken) + {count}, {_PAGE_SIZE}) - 1"
+    unbought_before = "slot - bit_count(taken & ~shiftleft(-1L, slot))"
+    return (
+        pages.selectExpr("*", f"explode(sequence(0, {last_slot})) AS slot")
+        .where(f"bit_get(taken, slot) = 0 AND {unbought_before} < {count}")
+        .selectExpr("*", f"page * {_PAGE_SIZE} + slot AS place")
+    )
+
+
+def product_recommendations(star: Star, cutoff: date, count: int = 5) -> DataFrame:
     """The ``count`` products that each customer is likeliest to try next, learned before ``cutoff``.
 
-    ``score`` is the model's probability that the customer's next product is this one.
+    Within a customer, ``score`` is proportional to the probability of buying the product next.
     """
     pairs = durable(
         star.sales.where(f"transaction_date < {literal(cutoff)}")
@@ -64,37 +104,21 @@ def product_recommendations(
     )
     ranked = durable(rank_rows(popularity, [F.desc("buyers"), "product_id"], "category"))
     product_count, purchases = ranked.selectExpr("count(*)", "coalesce(sum(buyers), 1)").first()
+    places = broadcast_if_small(_shelf_places(ranked), 2 * product_count)
 
-    # Every product stands on two shelves: its category's, and the one of the whole catalogue.
-    category_sizes = lookup_table(ranked, "category", "sum(buyers) AS category_buyers")
-    places = ranked.join(category_sizes, "category").selectExpr(
-        "product_key",
-        "product_id",
-        "buyers",
-        "category_buyers",
-        "stack(2, 'all', overall_rank, 'category ' || category, group_rank) AS (shelf, place)",
-    )
-    places = broadcast_if_small(durable(places), 2 * product_count)
-    owned = pairs.join(places.select("product_key", "shelf", "place"), "product_key")
-    shelves = durable(aggregate(owned, ["customer_key", "shelf"], "count(*) AS bought"))
-
+    pages = _pages_to_search(pairs.join(places, "product_key"), count)
+    on_own_shelf = f"IF(shelf = {_WHOLE_CATALOGUE}, 0, bought)"
     # A product met on both shelves keeps its category's weight, which is the higher and right one.
-    own_taste = "IF(shelf = 'all', 0, bought) / category_buyers"
-    weights = aggregate(
-        _first_unbought(owned, shelves, count, page_size).join(places, ["shelf", "place"]),
+    weighed = aggregate(
+        _unbought_places(pages.repartition("customer_key"), count).join(places, ["shelf", "place"]),
         ["customer_key", "product_id"],
-        f"max(buyers * ({own_taste} + {PRIOR_PRODUCTS} / {purchases})) AS weight",
+        f"max(buyers * ({on_own_shelf} / category_buyers + {PRIOR_PRODUCTS} / {purchases})) AS score",
     )
-    order = "weight DESC, product_id"
     return (
-        keep_first(weights, ["customer_key"], order, count)
-        .join(shelves.where("shelf = 'all'"), "customer_key")
-        .join(star.customers.select("customer_key", "customer_id"), "customer_key")
-        .selectExpr("*", f"weight / (bought + {PRIOR_PRODUCTS}) AS score")
-        .selectExpr(
-            "customer_id",
-            "row_number() OVER (PARTITION BY customer_key ORDER BY score DESC, product_id) AS rank",
-            "product_id",
-            "score",
+        weighed.selectExpr(
+            "*", "row_number() OVER (PARTITION BY customer_key ORDER BY score DESC, product_id) AS rank"
         )
+        .where(f"rank <= {count}")
+        .join(star.customers, "customer_key")
+        .select("customer_id", "rank", "product_id", "score")
     )

@@ -10,6 +10,7 @@ from tillstar.operators.duckdb_sql import (
     ACCEPTABLE_SALES,
     FITTING_STORES,
     JUDGED_STORES,
+    TILL_TO_SALES_FEED,
     clean_sales,
     fitting_customers,
     fitting_products,
@@ -71,6 +72,32 @@ UNION ALL
 SELECT NULL, {LINE}, true FROM {NEW_FACTS}
 """
 
+LOAD_TILL_LINES = f"""
+WITH extended_customers AS (FROM dim_customers),
+extended_products AS (FROM dim_products),
+extended_stores AS (FROM dim_stores),
+calendar_end AS (
+    SELECT coalesce(max(time_key), 0) AS last_key,
+           coalesce(max(full_date), DATE '2019-12-31') AS last_date,
+           (SELECT max(received_at)::DATE FROM till_lines) AS last_upload
+    FROM dim_time
+),
+extended_time AS (
+    SELECT time_key, full_date FROM dim_time
+    UNION ALL
+    SELECT last_key + step, last_date + step::INTEGER
+    FROM (SELECT *, unnest(generate_series(1, last_upload - last_date)) AS step FROM calendar_end)
+),
+priced AS (
+    SELECT line.* EXCLUDE (time_key), day.time_key, line_id AS arrival_seq, NULL AS batch_date
+    FROM ({TILL_TO_SALES_FEED}) line JOIN extended_time day ON full_date = transaction_date
+),
+sent AS (SELECT * REPLACE (transaction_date::VARCHAR AS transaction_date) FROM priced)
+SELECT {LINE}
+FROM {with_stored_keys(fitting_sales(clean_sales(judged_sales("sent", dims="extended"))))}
+     ANTI JOIN fact_sales USING (transaction_id, product_key)
+"""
+
 
 def _upsert(name: str, batch: str) -> str:
     return f"""

@@ -15,9 +15,19 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from tillstar.operators import calendar, dimensions, facts
+from tillstar.operators import calendar, dimensions, facts, till
 from tillstar.operators.cleaning import DOES_NOT_FIT, log_counts
-from tillstar.schema import CALENDAR, MASTER_FEEDS, MASTERS, RUN_MODES, SALES, SALES_FEED, Feed, Table
+from tillstar.operators.relational import single_value
+from tillstar.schema import (
+    CALENDAR,
+    MASTER_FEEDS,
+    MASTERS,
+    RUN_MODES,
+    SALES,
+    SALES_FEED,
+    Feed,
+    Table,
+)
 from tillstar.session import side_by_side
 from tillstar.sources import csv_exports
 from tillstar.sources.ledger import Run, utc_now
@@ -176,6 +186,19 @@ def load_exports(warehouse: Warehouse, landing: str, loaded_at: datetime | None
         return load_sales(warehouse, csv_exports.as_sales_feed(records), run, loaded_at=loaded_at)
 
 
+def load_till_lines(warehouse: Warehouse, captured: DataFrame) -> SalesLoad:
+    """Price captured till lines and load them as one run.
+
+    The calendar is first carried on to the day of the latest upload. A sale can be no later than
+    that, so a line with a date outside the calendar has a wrong till clock and is rejected.
+    """
+    with warehouse.ledger.run("incremental") as run:
+        if last_upload := single_value(captured, "CAST(max(received_at) AS DATE)"):
+            extend_calendar(warehouse, last_upload)
+        lines = till.to_sales_feed(captured, warehouse.star())
+        return load_sales(warehouse, durable(lines.withColumnRenamed("line_id", "arrival_seq")), run)
+
+
 def run_load(mode: str, locations: Mapping[str, str], warehouse: Warehouse) -> bool:
     """Run a load from the Parquet ``locations`` of its feeds and say whether it completed.
 

@@ -24,6 +24,7 @@ from tillstar.schema import (
     PRODUCT_FEED,
     SALES_FEED,
     STORE_FEED,
+    TILL_LINES,
     Feed,
 )
 from tillstar.session import side_by_side
@@ -105,6 +106,14 @@ def load_deliveries_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return records_table(spark, backlog.DELIVERY_DDL, map(asdict, accounts))
 
 
+def load_till_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price the till captures and load them into a copy of the star; return the appended facts."""
+    warehouse = Warehouse.trial(spark, copy_of=data_dir)
+    load = loads.load_till_lines(warehouse, read_table(spark, data_dir, TILL_LINES))
+    appended = warehouse.facts().where(f"sale_key > {load.batch.last_stored_key}")
+    return appended.selectExpr(*LINE_COLUMNS)
+
+
 def load_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse from the four feeds; return its sales by month, channel and category."""
     return monthly_channel_categories(_built_from_feeds(spark, data_dir))

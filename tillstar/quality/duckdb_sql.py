@@ -5,7 +5,7 @@ from __future__ import annotations
 from tillstar.functions.duckdb_sql import SALE_MONTH, decimal, leading_date, number
 from tillstar.operators.duckdb_sql import ACCEPTABLE_SALES, AMOUNT_RULES
 from tillstar.plans.duckdb_sql import INCREMENTAL_LOAD
-from tillstar.schema import FEEDS, Feed, Field
+from tillstar.schema import FEEDS, STAR_TABLES, Feed, Field, Table
 
 
 def _value(feed: Feed, field: Field) -> str:
@@ -63,6 +63,26 @@ CHECK_UNIQUE = " UNION ALL ".join(
     )
 )
 
+
+def _fits(table: Table) -> str:
+    tests = [f"{field.name} IS NOT NULL" for field in table.fields if field.required]
+    for field in table.fields:
+        if field.type != "date" and (test := _domain_test(field)):
+            tests.append(f"({field.name} IS NULL OR {test[1]})")
+    return " AND ".join(tests)
+
+
+CHECK_STAR_CONSTRAINTS = " UNION ALL ".join(
+    f"SELECT '{table.name}' AS table_name, '{name}' AS check_name, {count} AS violations "
+    f"FROM {table.name}"
+    for table in STAR_TABLES
+    for name, count in {
+        "surrogate_key": f"count(*) - count(DISTINCT {table.key})",
+        "business_key": f"count(*) - count(DISTINCT ({', '.join(table.business_key)}))",
+        "columns": f"count(*) FILTER (NOT ({_fits(table)}))",
+    }.items()
+)
+
 CHECK_RULES = " UNION ALL ".join(
     f"""
     SELECT batch_date, '{name}' AS check_name, count(*) AS rows_checked,

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tillstar.functions.literals import literal
+from tillstar.operators.fitting import fits
 from tillstar.operators.relational import aggregate, aggregate_to_rows, union_all
 from tillstar.schema import CALENDAR, DIMENSIONS, MASTERS, SALES, Table
 from tillstar.star import Star
@@ -72,6 +73,21 @@ def repeated_business_keys(rows: DataFrame, table: Table) -> DataFrame:
     return keys.selectExpr("coalesce(sum(surplus), 0) AS surplus")
 
 
+def constraint_breaches(rows: DataFrame, table: Table) -> DataFrame:
+    """How many of a stored table's rows repeat either of its keys, or would not fit as new rows."""
+    counts = {
+        "surrogate_key": repeated_surrogate_keys(rows, table),
+        "business_key": repeated_business_keys(rows, table),
+        "columns": rows.selectExpr(f"count_if(NOT ({fits(table.fields)})) AS surplus"),
+    }
+    return union_all(
+        count.selectExpr(
+            f"{literal(table.name)} AS table_name", f"'{name}' AS check_name", "surplus AS violations"
+        )
+        for name, count in counts.items()
+    )
+
+
 def inconsistent_facts(star: Star) -> DataFrame:
     """One row per fact and value of it that contradicts the rule that derives the value."""
     contradictions = {

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.operators.relational import union_all
 from tillstar.plans.loads import incremental_load
 from tillstar.quality import feeds, integrity, reconciliation
-from tillstar.schema import CUSTOMER_FEED, FEEDS, SALES, SALES_FEED
+from tillstar.schema import CUSTOMER_FEED, FEEDS, SALES, SALES_FEED, STAR_TABLES
 from tillstar.sources.tables import feeds_in, read_star, read_table
 from tillstar.sources.warehouse import Warehouse
 
@@ -44,6 +44,12 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.union(integrity.orphans(SALES_FEED.name, lines, integrity.FEED_LINKS, star))
 
 
+def check_star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows that a database would have refused: repeated keys, and values that do not fit."""
+    star = read_star(spark, data_dir)
+    return union_all(integrity.constraint_breaches(star.table(t), t) for t in STAR_TABLES)
+
+
 def check_fact_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored facts whose amounts, calendar key or source system contradict their other values."""
     return integrity.inconsistent_facts(read_star(spark, data_dir))
