@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from tests.building import Builder
 from tests.comparing import connect
 from tillstar import Warehouse, build_session
+from tillstar.session import temporary_settings
 
 
 @pytest.fixture(scope="session")
@@ -56,19 +58,8 @@ def warehouse(spark, build, tmp_path) -> Warehouse:
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    originals = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            originals.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in originals.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))
 
 
 @pytest.fixture

@@ -149,10 +149,17 @@ def test_omitted_columns_take_their_defaults(build):
         cleaning.clean(rows.drop("city"), CUSTOMER_FEED)
 
 
-def test_counts_are_logged(build, caplog):
+def test_a_caller_can_insist_on_readable_dates(build):
+    cleaning.require_readable_dates(build.rows(STORE_FEED, {}, {"opening_date": None}), STORE_FEED)
+    with pytest.raises(ValueError, match="unreadable opening_date: 'junk'"):
+        cleaning.require_readable_dates(build.rows(STORE_FEED, {"opening_date": "junk"}), STORE_FEED)
+
+
+def test_counts_are_returned_and_logged(build, caplog):
     rows = build.rows(STORE_FEED, {}, {"store_id": "S1"}, {})
     with caplog.at_level(logging.INFO, "tillstar"):
-        cleaning.counted("stores", rows, cleaning.clean(rows, STORE_FEED))
+        kept, counts = cleaning.counted("stores", rows, cleaning.clean(rows, STORE_FEED))
+    assert (counts.original, counts.cleaned, counts.removed) == (3, kept.count(), 1)
     assert "stores: 3 original, 2 cleaned, 1 removed" in caplog.text
 
 

@@ -12,6 +12,7 @@ from tillstar.plans import backlog, loads, publishing, quarantine
 from tillstar.quality import reconciliation
 from tillstar.reports.sales import summarise_days
 from tillstar.schema import (
+    CALENDAR,
     CUSTOMER_FEED,
     CUSTOMERS,
     FEEDS,
@@ -114,6 +115,15 @@ def test_empty_feeds_leave_only_the_calendar(spark, build, tmp_path):
     assert warehouse.facts().isEmpty()
 
 
+def test_a_supplied_calendar_is_cleaned_and_loaded_once(spark, build, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    given = [{"full_date": day(number), "is_holiday": number == 1} for number in (2, 1, 2)]
+    supplied = build.rows(CALENDAR, *given).selectExpr("*", "time_key AS arrival_seq")
+    assert [loads.load_calendar(warehouse, Run(1), supplied).inserted for _ in range(2)] == [2, 0]
+    stored = values(warehouse.star().calendar, "time_key", "full_date", "is_holiday")
+    assert sorted(stored) == [(1, day(1), True), (2, day(2), False)]
+
+
 def test_missing_input_fails_a_recorded_run_and_an_unknown_mode_opens_none(warehouse, tmp_path):
     with pytest.raises(ValueError, match="initial, incremental"):
         loads.run_load("partial", {}, warehouse)

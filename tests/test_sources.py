@@ -59,6 +59,7 @@ def test_exports_are_read_by_their_senders_layout(spark, tmp_path):
     header = ",".join(csv_exports.LAYOUTS["ERP"])
     # Deliberately corrupted lines, made up for the test.
     malformed = [erp_line(quantity="two"), erp_line(quantity="1.5"), erp_line() + ",0", "END", " "]
+    malformed += [erp_line() + "d", erp_line().replace("2.5", "$2.5")]
     export(tmp_path, "ERP", "a b+%.csv", header, "", erp_line(quantity=""), header, *malformed)
     export(tmp_path, "E-commerce", "w.csv", f'"the ""blue"", door\\",{erp_line(" T2")},5,0.1')
     export(tmp_path, "Fax", "f.csv", erp_line())
@@ -101,13 +102,14 @@ def test_declared_tables_follow_the_warehouse(spark, build, tmp_path):
     warehouse, database = Warehouse(spark, str(tmp_path)), f"test_{uuid4().hex}"
 
     def sizes() -> list[int]:
-        catalog.declare_warehouse(warehouse, database)
+        catalog.create_tables(warehouse, database)
         names = ("dim_stores", "fact_sales", "etl_control")
         return [spark.table(f"{database}.{name}").count() for name in names]
 
     assert sizes() == [0, 0, 0]
     with warehouse.ledger.run("initial"):
         warehouse.bulk_load(build.star([{}, {"time_key": 99}]))
+    catalog.refresh_tables(warehouse, database)
     assert sizes() == sizes() == [3, 2, 1]
     with pytest.raises(ValueError, match="already holds facts"):
         warehouse.bulk_load(build.star())
@@ -123,12 +125,22 @@ def test_publishing_again_replaces_the_reports(spark, build, warehouse):
         assert values(spark.table(name), "total_net_revenue") == [5]
 
 
-def test_a_bound_parameter_is_only_ever_a_value(spark, build):
+def test_a_bound_parameter_is_only_ever_a_value(spark, build, tmp_path):
     # A made-up injection attempt.
     hostile = "x' OR '1'='1"
-    star = build.star(products=[{}, {"category": hostile}])
+    warehouse = Warehouse(spark, str(tmp_path), build.star(products=[{}, {"category": hostile}]))
     text = "SELECT product_id FROM DIM_PRODUCTS WHERE category = ?"
-    assert values(catalog.run_sql(spark, star, text, [hostile])) == ["P2"]
+    assert values(catalog.run_sql(warehouse, text, [hostile])) == ["P2"]
+
+
+def test_a_finish_can_be_corrected_and_one_without_a_start_shows_nowhere(warehouse):
+    run_id = warehouse.ledger.start("incremental", "POS")
+    text = "SELECT run_id, source_system, status, rows_inserted FROM etl_control"
+    assert values(catalog.run_sql(warehouse, text)) == [(1, "POS", "running", 0)]
+    warehouse.ledger.finish(run_id, "failed", error_message="made up")
+    warehouse.ledger.finish(run_id, "completed", rows_inserted=4)
+    warehouse.ledger.finish(77, "completed")
+    assert values(catalog.run_sql(warehouse, text)) == [(1, "POS", "completed", 4)]
 
 
 def test_a_database_export_upserts_dimensions(spark, build):

@@ -22,9 +22,9 @@ def landing(tmp_path, configure):
 
 
 @pytest.fixture
-def drain(tmp_path):
+def drain(spark, tmp_path):
     """Start or resume a stream and wait until it has worked off what has landed."""
-    return lambda writer: start(writer, str(tmp_path / "checkpoint")).awaitTermination()
+    return lambda writer: start(spark, writer, str(tmp_path / "checkpoint")).awaitTermination()
 
 
 def test_each_export_is_staged_once(spark, landing, drain, tmp_path):
@@ -90,7 +90,7 @@ def test_daily_sales_survive_a_crash_between_write_and_commit(
     ]
     for batch in batches:
         build.file(landing, SALES, *batch)
-    table = summaries.DailySales(spark, str(tmp_path / "daily"), compact_every=2)
+    table = summaries.DailySales(spark, str(tmp_path / "daily"))
     writer = table.follow(read_landing(spark, str(landing), SALES, files_per_batch=1))
     add = AccumulatingTable.add
 

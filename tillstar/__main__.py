@@ -44,7 +44,8 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     locations = {feed.name: f"{options.feeds}/{feed.name}.parquet" for feed in FEEDS}
     completed = loads.run_load(options.mode, locations, warehouse)
     if options.database:
-        catalog.declare_warehouse(warehouse, options.database)
+        catalog.create_tables(warehouse, options.database)
+        catalog.refresh_tables(warehouse, options.database)
     return completed
 
 
@@ -58,8 +59,7 @@ def _publish(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> bool:
-    result = catalog.run_sql(warehouse.spark, warehouse.star(), options.text, dict(options.bind))
-    return _deliver(result, options)
+    return _deliver(catalog.run_sql(warehouse, options.text, dict(options.bind)), options)
 
 
 def _runs(warehouse: Warehouse, options: argparse.Namespace) -> bool:
@@ -95,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report, "run one standard report", dates, result)
     report.add_argument("name", choices=STANDARD_REPORTS)
     command("publish", _publish, "write all standard reports as tables", dates, database)
-    sql = command("sql", _sql, "run SQL over the star's tables", result)
+    sql = command("sql", _sql, "run SQL over the warehouse's tables", result)
     sql.add_argument("text")
     sql.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     command("runs", _runs, "audit the load runs", result).add_argument("audit", choices=_AUDITS)

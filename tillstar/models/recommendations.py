@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.literals import literal
 from tillstar.operators.numbering import rank_rows
-from tillstar.operators.relational import aggregate, broadcast_if_small, lookup_table
+from tillstar.operators.relational import aggregate, broadcast_if_small, keep_first, lookup_table
 from tillstar.sources.scratch import durable
 from tillstar.star import Star
 
@@ -73,8 +73,13 @@ def _pages_to_search(owned: DataFrame, count: int) -> DataFrame:
         [*_SHELF, f"place div {_PAGE_SIZE} AS page"],
         f"bit_or({_PLACE_BIT}) AS taken",
     )
-    later_pages = too_full.selectExpr(*_SHELF, f"explode(sequence(1, {last_page})) AS page", "bought")
-    return first_pages.union(later_pages.join(taken, [*_SHELF, "page"], "left").fillna(0))
+    with_room = (
+        too_full.selectExpr(*_SHELF, f"explode(sequence(1, {last_page})) AS page", "bought")
+        .join(taken, [*_SHELF, "page"], "left")
+        .fillna(0)
+        .where(f"bit_count(taken) < {_PAGE_SIZE}")
+    )
+    return first_pages.union(keep_first(with_room, _SHELF, "page", count))
 
 
 def _unbought_places(pages: DataFrame, count: int) -> DataFrame:

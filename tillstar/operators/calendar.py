@@ -13,6 +13,7 @@ from tillstar.operators.relational import keep_first, with_columns
 # The days that a new warehouse starts with.
 FIRST_DAY = date(2020, 1, 1)
 LAST_DAY = date(2025, 12, 31)
+STANDARD_DAYS = (LAST_DAY - FIRST_DAY).days + 1
 
 
 def days_after(calendar: DataFrame, last_day: date, first_day: date = FIRST_DAY) -> DataFrame:

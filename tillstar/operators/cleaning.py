@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -118,6 +119,15 @@ def repair(rows: DataFrame, feed: Feed) -> DataFrame:
     return with_columns(rows, **repaired)
 
 
+def require_readable_dates(rows: DataFrame, feed: Feed) -> None:
+    """Raise if a date is present but unreadable, for callers who would rather stop than drop rows."""
+    for stored in feed.stored_fields:
+        if stored.type == "date":
+            unreadable = f"{stored.name} IS NOT NULL AND {leading_date(stored.name)} IS NULL"
+            if row := rows.where(unreadable).select(stored.name).first():
+                raise ValueError(f"{feed.name} has an unreadable {stored.name}: {row[0]!r}")
+
+
 def apply_rules(rows: DataFrame, feed: Feed, *, must_fit: bool = False) -> DataFrame:
     """Repair every row and add ``reason``: the first rule it fails, or null. Null fails a rule."""
     rules = dict(POLICIES[feed].rules)
@@ -187,12 +197,30 @@ def cleaning_stats(rows: DataFrame, feed: Feed, star: Star | None = None) -> Dat
     )
 
 
-def log_counts(name: str, original: int, cleaned: int) -> None:
-    log.info("%s: %d original, %d cleaned, %d removed", name, original, cleaned, original - cleaned)
+class CleaningCounts(NamedTuple):
+    """The rows that a cleaner received and kept. Repeats count as removed."""
+
+    original: int
+    cleaned: int
+
+    @property
+    def removed(self) -> int:
+        return self.original - self.cleaned
+
+
+class Cleaned(NamedTuple):
+    rows: DataFrame
+    counts: CleaningCounts
+
+
+def report_counts(name: str, original: int, cleaned: int) -> CleaningCounts:
+    """Log a cleaner's counts and return them."""
+    counts = CleaningCounts(original, cleaned)
+    log.info("%s: %d original, %d cleaned, %d removed", name, *counts, counts.removed)
+    return counts
 
 
-def counted(name: str, raw: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Compute cleaned rows once, log how many of the raw rows they are, and return them."""
+def counted(name: str, raw: DataFrame, cleaned: DataFrame) -> Cleaned:
+    """Compute cleaned rows once, and report how many of the raw rows they are."""
     cleaned = durable(cleaned)
-    log_counts(name, raw.count(), cleaned.count())
-    return cleaned
+    return Cleaned(cleaned, report_counts(name, raw.count(), cleaned.count()))

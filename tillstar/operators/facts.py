@@ -67,23 +67,24 @@ def candidates(lines: DataFrame, star: Star, *carried: str) -> DataFrame:
     )
 
 
-def first_copies(facts: DataFrame, *, per_delivery: bool = False) -> DataFrame:
+def first_copies(judged: DataFrame, *, per_delivery: bool = False) -> DataFrame:
     """The first candidate of each transaction and product, acceptable or not.
 
     Choosing by product key rather than product id leaves the rows partitioned as the comparison
     with stored facts needs them. It only lumps together lines that are refused anyway.
     """
-    return keep_first(facts, [*LINE_KEY, "batch_date"] if per_delivery else LINE_KEY, "arrival_seq")
+    key = [*LINE_KEY, "batch_date"] if per_delivery else LINE_KEY
+    return keep_first(judged, key, "arrival_seq")
 
 
-def earliest_acceptable_wins(facts: DataFrame) -> DataFrame:
+def earliest_acceptable_wins(judged: DataFrame) -> DataFrame:
     """Among candidates from several deliveries, one each, treat later acceptable ones as stored."""
     earlier = (
         f"count_if(reason IS NULL) OVER (PARTITION BY {', '.join(LINE_KEY)} "
         "ORDER BY batch_date, arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
     return with_columns(
-        facts, reason=f"coalesce(reason, IF({earlier} > 0, '{ALREADY_STORED}', NULL))"
+        judged, reason=f"coalesce(reason, IF({earlier} > 0, '{ALREADY_STORED}', NULL))"
     )
 
 
@@ -105,7 +106,7 @@ class SettledBatch:
 
 
 def settle(
-    facts: DataFrame, stored: DataFrame, nearby: DataFrame, tally_by: str = "outcome"
+    judged: DataFrame, stored: DataFrame, nearby: DataFrame, tally_by: str = "outcome"
 ) -> SettledBatch:
     """Compare candidates with the fact table, where the stored row always wins.
 
@@ -113,10 +114,10 @@ def settle(
     """
     known = aggregate(nearby, LINE_KEY, "true AS is_stored")
     outcome = f"coalesce(reason, IF(is_stored, '{ALREADY_STORED}', '{NEW}'))"
-    judged = with_columns(facts.join(known, LINE_KEY, "left"), outcome=outcome)
+    compared = with_columns(judged.join(known, LINE_KEY, "left"), outcome=outcome)
     last_stored_key = largest_key(stored, SALES.key)
     lines, tally = number_rows(
-        judged.drop("reason", "is_stored"),
+        compared.drop("reason", "is_stored"),
         SALES.key,
         after=last_stored_key,
         where=f"outcome = '{NEW}'",

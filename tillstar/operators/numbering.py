@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.operators.relational import aggregate, single_value, with_columns
 from tillstar.sources.scratch import durable
@@ -38,24 +39,19 @@ def number_rows(
             f"IF({where}, monotonically_increasing_id(), NULL) AS {name}",
         )
     )
-    runs = aggregate(
-        frozen,
-        ["numbering_task", f"{tally_by} AS tallied"],
-        "count(*)",
-        f"min({name})",
-        f"max({name})",
-    ).collect()
-
-    tally, ends = Counter(), {}
-    for task, value, count, first, last in runs:
-        tally[value] += count
-        if first is not None:
-            ends.setdefault(task, []).extend((first, last))
-
-    shifts = [0] * (max(ends, default=0) + 1)
-    for task in sorted(ends):
-        shifts[task] = after + 1 - min(ends[task])
-        after = max(ends[task]) + shifts[task]
+    summary = (
+        frozen.selectExpr("numbering_task AS task", f"{tally_by} AS tallied", f"{name} AS number")
+        .groupingSets([["task"], ["tallied"]], "task", "tallied")
+        .agg(*map(F.expr, ("count(*) AS size", "min(number) AS low", "max(number) AS high")))
+        .collect()
+    )
+    tally = Counter({row.tallied: row.size for row in summary if row.task is None})
+    runs = {row.task: row for row in summary if row.task is not None and row.low is not None}
+
+    shifts = [0] * (max(runs, default=0) + 1)
+    for task in sorted(runs):
+        shifts[task] = after + 1 - runs[task].low
+        after = runs[task].high + shifts[task]
     shift = f"get(array({', '.join(f'{value}L' for value in shifts)}), numbering_task)"
     numbered = with_columns(frozen, **{name: f"{name} + {shift}"})
     return Numbered(numbered.drop("numbering_task"), tally)

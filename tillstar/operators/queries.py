@@ -30,7 +30,8 @@ TRACKED_CUSTOMER_ATTRIBUTES = ("loyalty_tier", "region", "city", "is_active")
 
 def _cleaned(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     raw = read_table(spark, data_dir, feed)
-    return cleaning.counted(feed.name, raw, cleaning.clean(raw, feed, read_star(spark, data_dir)))
+    cleaned = cleaning.clean(raw, feed, read_star(spark, data_dir))
+    return cleaning.counted(feed.name, raw, cleaned).rows
 
 
 def _till_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

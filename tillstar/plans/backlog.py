@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from tillstar.functions.literals import literal
 from tillstar.operators import facts
-from tillstar.operators.cleaning import DOES_NOT_FIT, log_counts
+from tillstar.operators.cleaning import DOES_NOT_FIT, report_counts
 from tillstar.operators.relational import aggregate, with_columns
 from tillstar.session import side_by_side
-from tillstar.sources.ledger import utc_now
+from tillstar.sources.ledger import Run, utc_now
 from tillstar.sources.scratch import new_folder
 from tillstar.sources.tables import write_table
 from tillstar.sources.warehouse import Warehouse
@@ -43,54 +43,64 @@ def _per_delivery(rows: DataFrame, measure: str) -> dict:
     return dict(aggregate(rows, ["batch_date"], measure).collect())
 
 
+class _Backlog:
+    """What every delivery would add if they were loaded in order, worked out in one pass."""
+
+    def __init__(self, warehouse: Warehouse, lines: DataFrame, line_count: int):
+        spark, star = warehouse.spark, warehouse.star()
+        chosen = facts.first_copies(facts.candidates(lines, star), per_delivery=True)
+        batch = facts.settle(
+            facts.earliest_acceptable_wins(chosen),
+            star.sales,
+            facts.facts_near(star.sales, lines, line_count),
+            tally_by="struct(batch_date, outcome)",
+        )
+        self._warehouse = warehouse
+        self._tally = batch.tally
+        self._new = write_table(
+            batch.new.hint("rebalance", "batch_date"), new_folder(spark, "backlog"), "batch_date"
+        )
+        self._revenue, self._fact_rows = side_by_side(
+            spark, [lambda: _per_delivery(self._new, "sum(net_revenue)"), star.sales.count]
+        )
+        # Keys were handed out across deliveries. Each delivery is lifted above the one before.
+        self._key_lift, self._key_span = 0, line_count
+
+    def commit(self, day: date, processed: int, run: Run) -> DeliveryAccount:
+        """Append the next delivery's new facts."""
+        inserted, ignored = self._tally[day, facts.NEW], self._tally[day, facts.ALREADY_STORED]
+        cleaned = inserted + ignored + self._tally[day, DOES_NOT_FIT]
+        report_counts(f"sales of {day}", processed, cleaned)
+        if inserted:
+            delivery = self._new.where(f"batch_date = {literal(day)}")
+            lifted = with_columns(delivery, sale_key=f"sale_key + {self._key_lift}")
+            self._warehouse.append_facts(facts.stamped(lifted, utc_now()))
+            run.add(rows_inserted=inserted)
+            self._key_lift += self._key_span
+            self._fact_rows += inserted
+        return DeliveryAccount(
+            batch_date=day,
+            run_id=run.run_id,
+            rows_processed=processed,
+            rows_rejected=processed - ignored - inserted,
+            rows_ignored=ignored,
+            rows_inserted=inserted,
+            inserted_net_revenue=self._revenue.get(day, Decimal("0.00")),
+            fact_rows_after=self._fact_rows,
+        )
+
+
 def load_backlog(warehouse: Warehouse, lines: DataFrame) -> list[DeliveryAccount]:
     """Load each ``batch_date`` of the lines as its own incremental run, oldest first.
 
     Each delivery is cleaned by itself, so a line refused earlier can still load from a later one.
-    What every delivery adds is worked out beforehand, in one pass, because comparing with the
-    stored facts is the costly part of a load and need not be repeated for each run.
+    Comparing with the stored facts is the costly part of a load, so the first run does it for all.
     """
-    spark, star = warehouse.spark, warehouse.star()
     sizes = _per_delivery(lines, "count(*)")
-    chosen = facts.first_copies(facts.candidates(lines, star), per_delivery=True)
-    batch = facts.settle(
-        facts.earliest_acceptable_wins(chosen),
-        star.sales,
-        facts.facts_near(star.sales, lines, sum(sizes.values())),
-        tally_by="struct(batch_date, outcome)",
-    )
-    new = write_table(batch.new.hint("rebalance", "batch_date"), new_folder(spark, "backlog"), "batch_date")
-    revenue, fact_rows = side_by_side(
-        spark, [lambda: _per_delivery(new, "sum(net_revenue)"), star.sales.count]
-    )
-    keys_in_backlog = sum(batch.tally[day, facts.NEW] for day in sizes)
-
-    accounts = []
-    for position, (day, processed) in enumerate(sorted(sizes.items())):
-        inserted, ignored = batch.tally[day, facts.NEW], batch.tally[day, facts.ALREADY_STORED]
+    backlog, accounts = None, []
+    for day, processed in sorted(sizes.items()):
         with warehouse.ledger.run("incremental") as run:
             run.add(rows_processed=processed)
-            cleaned = inserted + ignored + batch.tally[day, DOES_NOT_FIT]
-            log_counts(f"sales of {day}", processed, cleaned)
-            if inserted:
-                # Each delivery takes its own block of keys, above those of the one before.
-                delivery = with_columns(
-                    new.where(f"batch_date = {literal(day)}"),
-                    sale_key=f"sale_key + {position * keys_in_backlog}",
-                )
-                warehouse.append_facts(facts.stamped(delivery, utc_now()))
-                run.add(rows_inserted=inserted)
-        fact_rows += inserted
-        accounts.append(
-            DeliveryAccount(
-                batch_date=day,
-                run_id=run.run_id,
-                rows_processed=processed,
-                rows_rejected=processed - ignored - inserted,
-                rows_ignored=ignored,
-                rows_inserted=inserted,
-                inserted_net_revenue=revenue.get(day, Decimal("0.00")),
-                fact_rows_after=fact_rows,
-            )
-        )
+            backlog = backlog or _Backlog(warehouse, lines, sum(sizes.values()))
+            accounts.append(backlog.commit(day, processed, run))
     return accounts

@@ -7,6 +7,7 @@ they are missing. After a failure at any point, running the same load again fini
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -16,7 +17,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from tillstar.operators import calendar, dimensions, facts, till
-from tillstar.operators.cleaning import DOES_NOT_FIT, log_counts
+from tillstar.operators.cleaning import DOES_NOT_FIT, CleaningCounts, counted, report_counts
+from tillstar.operators.fitting import as_stored, fits
 from tillstar.operators.relational import single_value
 from tillstar.schema import (
     CALENDAR,
@@ -44,7 +46,7 @@ class TableLoad:
     """What a load did to one table."""
 
     table: Table
-    processed: int
+    cleaning: CleaningCounts
     inserted: int
     replaced: int
 
@@ -63,29 +65,46 @@ def extend_calendar(warehouse: Warehouse, last_day: date) -> None:
     warehouse.dimension_versions(CALENDAR).replace(days)
 
 
-def load_calendar(warehouse: Warehouse, run: Run) -> TableLoad:
-    """Give an empty calendar its first days. One that has any day is left alone."""
-    days = (calendar.LAST_DAY - calendar.FIRST_DAY).days + 1
-    inserted = days if warehouse.dimension(CALENDAR).isEmpty() else 0
-    if inserted:
-        extend_calendar(warehouse, calendar.LAST_DAY)
-    run.add(rows_processed=days, rows_inserted=inserted)
-    return TableLoad(CALENDAR, days, inserted, 0)
+def load_calendar(warehouse: Warehouse, run: Run, supplied: DataFrame | None = None) -> TableLoad:
+    """Fill an empty calendar; one that has any day is left alone.
+
+    It takes the standard days or, cleaned and renumbered, the ``supplied`` ones, which may mark
+    holidays. Those need the calendar's columns and an ``arrival_seq``.
+    """
+    stored = warehouse.star().calendar
+    if supplied is None:
+        days = calendar.days_after(stored, calendar.LAST_DAY)
+        counts = report_counts(CALENDAR.name, calendar.STANDARD_DAYS, calendar.STANDARD_DAYS)
+    else:
+        usable = calendar.clean_calendar(supplied).where(fits(CALENDAR.fields))
+        days, counts = counted(CALENDAR.name, supplied, usable)
+
+    run.add(rows_processed=counts.original)
+    if not stored.isEmpty():
+        return TableLoad(CALENDAR, counts, 0, 0)
+    warehouse.dimension_versions(CALENDAR).replace(days.selectExpr(*map(as_stored, CALENDAR.fields)))
+    run.add(rows_inserted=counts.cleaned)
+    return TableLoad(CALENDAR, counts, counts.cleaned, 0)
+
+
+def merge_dimension(
+    warehouse: Warehouse, table: Table, batch: DataFrame, run: Run, *, newer_only: bool = False
+) -> Counter:
+    """Make the merge with a batch the dimension's new state; count the batch's rows by outcome."""
+    merged, tally = dimensions.merge(warehouse.dimension(table), batch, table, newer_only=newer_only)
+    warehouse.dimension_versions(table).replace(merged)
+    run.add(rows_inserted=tally[dimensions.INSERTED], rows_updated=tally[dimensions.REPLACED])
+    return tally
 
 
 def load_dimension(warehouse: Warehouse, feed: Feed, rows: DataFrame, run: Run) -> TableLoad:
-    """Clean one batch of master data and make the merged rows the dimension's new state."""
-    table = feed.target
+    """Clean one batch of master data and merge the rows that fit into their dimension."""
     processed = rows.count()
     run.add(rows_processed=processed)
-    batch = dimensions.first_copies(rows, feed)
-    merged, tally = dimensions.merge(warehouse.dimension(table), batch, table)
+    tally = merge_dimension(warehouse, feed.target, dimensions.first_copies(rows, feed), run)
     inserted, replaced = tally[dimensions.INSERTED], tally[dimensions.REPLACED]
-    log_counts(feed.name, processed, inserted + replaced + tally[DOES_NOT_FIT])
-
-    warehouse.dimension_versions(table).replace(merged)
-    run.add(rows_inserted=inserted, rows_updated=replaced)
-    return TableLoad(table, processed, inserted, replaced)
+    counts = report_counts(feed.name, processed, inserted + replaced + tally[DOES_NOT_FIT])
+    return TableLoad(feed.target, counts, inserted, replaced)
 
 
 def append_new_facts(
@@ -129,10 +148,10 @@ def load_sales(
         chosen = facts.earliest_acceptable_wins(chosen)
     batch = facts.settle(chosen, star.sales, facts.facts_near(star.sales, lines, processed))
     inserted, ignored = batch.tally[facts.NEW], batch.tally[facts.ALREADY_STORED]
-    log_counts(SALES_FEED.name, processed, inserted + ignored + batch.tally[DOES_NOT_FIT])
+    counts = report_counts(SALES_FEED.name, processed, inserted + ignored + batch.tally[DOES_NOT_FIT])
 
     append_new_facts(warehouse, batch, run, loaded_at, commits)
-    return SalesLoad(SALES, processed, inserted, 0, batch)
+    return SalesLoad(SALES, counts, inserted, 0, batch)
 
 
 def load_master_data(warehouse: Warehouse, feeds: Feeds, run: Run) -> list[TableLoad]:

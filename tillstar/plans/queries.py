@@ -90,7 +90,7 @@ def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr(
             f"{literal(load.table.name)} AS table_name",
             "count_if(NOT is_after) AS rows_before",
-            f"{load.processed}L AS rows_processed",
+            f"{load.cleaning.original}L AS rows_processed",
             f"{load.inserted}L AS rows_inserted",
             f"{load.replaced}L AS rows_replaced",
             "count_if(is_after) AS rows_after",

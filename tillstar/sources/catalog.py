@@ -12,7 +12,6 @@ from tillstar.schema import DIMENSIONS, PERIOD, RUN_EVENTS, SALES, STAR_TABLES
 from tillstar.sources import files
 from tillstar.sources.ledger import LEDGER_NAME, RUN_STATES
 from tillstar.sources.warehouse import Warehouse
-from tillstar.star import Star
 
 
 def declare_database(spark: SparkSession, database: str, root: str) -> None:
@@ -22,53 +21,73 @@ def declare_database(spark: SparkSession, database: str, root: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(f'{root}/catalog')}")
 
 
+def _create_table(spark: SparkSession, name: str, ddl: str, location: str, layout: str = "") -> None:
+    files.make_folder(spark, location)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet {layout} "
+        f"LOCATION {literal(location)}"
+    )
+
+
+def _point_table(spark: SparkSession, name: str, location: str) -> None:
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
+
+
 def declare_table(spark: SparkSession, name: str, ddl: str, location: str) -> None:
     """Create an external Parquet table, or point the existing one at ``location``."""
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
-        spark.catalog.refreshTable(name)
+        _point_table(spark, name, location)
     else:
-        files.make_folder(spark, location)
-        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION {literal(location)}")
+        _create_table(spark, name, ddl, location)
 
 
-def declare_warehouse(warehouse: Warehouse, database: str) -> None:
-    """Declare the five star tables and the ledger in the session's catalog.
+def create_tables(warehouse: Warehouse, database: str) -> None:
+    """Create the five star tables and the ledger in the session's catalog, where they are absent.
 
-    It writes no rows and is safe to repeat. Repeat it after a load to show SQL users the new state.
+    Repeating it changes nothing. The tables are external: dropping one deletes no data.
     """
     if warehouse.base is not None:
         raise ValueError("a copy that shares another star's files cannot be declared in a catalog")
     spark = warehouse.spark
     declare_database(spark, database, warehouse.root)
-
     for table in DIMENSIONS:
         versions = warehouse.dimension_versions(table)
         location = versions.location() or f"{versions.folder}/empty"
-        declare_table(spark, f"{database}.{table.name}", table.ddl, location)
-
-    facts = f"{database}.{SALES.name}"
-    files.make_folder(spark, warehouse.fact_folder)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {facts} ({SALES.ddl}, {PERIOD} bigint) USING parquet "
-        f"PARTITIONED BY ({PERIOD}) LOCATION {literal(warehouse.fact_folder)}"
+        _create_table(spark, f"{database}.{table.name}", table.ddl, location)
+    _create_table(
+        spark,
+        f"{database}.{SALES.name}",
+        SALES.ddl,
+        warehouse.fact_folder,
+        layout=f"PARTITIONED BY ({PERIOD} bigint)",
     )
-    spark.catalog.recoverPartitions(facts)
-
     events = f"{database}.{RUN_EVENTS.name}"
-    declare_table(spark, events, RUN_EVENTS.ddl, warehouse.ledger.folder)
+    _create_table(spark, events, RUN_EVENTS.ddl, warehouse.ledger.folder)
     states = RUN_STATES.format(events=events)
     spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{LEDGER_NAME} AS {states}")
 
 
+def refresh_tables(warehouse: Warehouse, database: str) -> None:
+    """Show the catalog's readers what has been loaded since the tables were created."""
+    spark = warehouse.spark
+    for table in DIMENSIONS:
+        if location := warehouse.dimension_versions(table).location():
+            _point_table(spark, f"{database}.{table.name}", location)
+    spark.catalog.recoverPartitions(f"{database}.{SALES.name}")
+    spark.catalog.refreshTable(f"{database}.{RUN_EVENTS.name}")
+
+
 def run_sql(
-    spark: SparkSession, star: Star, text: str, parameters: Mapping | Sequence | None = None
+    warehouse: Warehouse, text: str, parameters: Mapping | Sequence | None = None
 ) -> DataFrame:
-    """Run a caller's SQL over the star's table names, with no catalog needed.
+    """Run a caller's SQL over the warehouse's six table names, with no catalog needed.
 
     ``parameters`` are bound to ``:name`` or ``?`` markers as values; they are never parsed as SQL.
     """
+    star, words = warehouse.star(), set(re.findall(r"\w+", text.lower()))
     for table in STAR_TABLES:
-        if table.name in text.lower():
+        if table.name in words:
             star.table(table).selectExpr(*table.columns).createOrReplaceTempView(table.name)
-    return spark.sql(text, parameters)
+    if LEDGER_NAME in words:
+        warehouse.ledger.runs().createOrReplaceTempView(LEDGER_NAME)
+    return warehouse.spark.sql(text, parameters)

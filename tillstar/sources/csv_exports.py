@@ -49,58 +49,73 @@ RECORD_DDL = ", ".join(
 
 _CSV_OPTIONS = """map('mode', 'PERMISSIVE', 'escape', '"', 'columnNameOfCorruptRecord', 'unread')"""
 
-
-def _unescaped(name: str) -> str:
-    decoded = f"try_url_decode(replace({name}, '+', '%2B'))"
-    return f"IF(contains({name}, '%'), coalesce({decoded}, {name}), {name})"
+# Amounts are checked against this before they are cast, because Spark also reads '4d' as a double.
+_AMOUNTS = [name for name, sql_type in _TYPES.items() if sql_type == "double"]
+_AMOUNT = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 
 
-def _folder_value(label: str) -> str:
-    return f"substring_index(substring_index(_metadata.file_path, '/{label}=', -1), '/', 1)"
+def _unescaped(name: str) -> str:
+    return f"IF(contains({name}, '%'), try_url_decode(replace({name}, '+', '%2B')), {name})"
 
 
-def _file_name() -> str:
-    # Paths arrive as URIs, and a name inside a folder label was already escaped when written.
-    of_parts = _unescaped(_unescaped(_folder_value("file_name")))
-    of_one_file = _unescaped("_metadata.file_name")
-    return f"IF(contains(_metadata.file_path, '/file_name='), {of_parts}, {of_one_file})"
+def _folder_label(label: str) -> str:
+    """The value in the path's ``<label>=<value>`` folder; null if it has no such folder."""
+    path, marker = "_metadata.file_path", f"'/{label}='"
+    value = f"substring_index(substring_index({path}, {marker}, -1), '/', 1)"
+    return f"IF(contains({path}, {marker}), {value}, NULL)"
 
 
-def _parse(text: DataFrame, **extras: str) -> DataFrame:
-    """Typed records from a text scan of a landing folder, batch or streaming."""
-    lines = text.selectExpr(
-        f"{_file_name()} AS file_name",
-        f"{_folder_value('source_system')} AS source_system",
+def _lines(text: DataFrame, *further: str) -> DataFrame:
+    """The lines of a text scan that are records, each with its export's name and sender."""
+    is_record = " OR ".join(
+        f"(source_system = {literal(sender)} AND line != {literal(','.join(fields))})"
+        for sender, fields in LAYOUTS.items()
+    )
+    located = text.selectExpr(
+        f"{_folder_label('source_system')} AS source_system",
+        f"{_folder_label('file_name')} AS parts_of",
+        "_metadata.file_name AS part",
         "value AS line",
-        *(f"{value} AS {name}" for name, value in extras.items()),
+        *further,
+    ).where(f"line != '' AND ({is_record})")
+    # Paths arrive as URIs, and a name in a folder label was already escaped when it was written.
+    file_name = f"""CASE WHEN parts_of IS NULL THEN {_unescaped("part")}
+                         WHEN parts_of = '__HIVE_DEFAULT_PARTITION__' THEN ''
+                         ELSE {_unescaped(_unescaped("parts_of"))} END"""
+    return located.selectExpr("*", f"{file_name} AS file_name")
+
+
+def _parse_as(sender: str) -> str:
+    """SQL for a line's fields if it comes from ``sender``, else null."""
+    schema = ", ".join(
+        f"{name} {'string' if name in _AMOUNTS else _TYPES[name]}" for name in LAYOUTS[sender]
     )
-    is_record, parsed, failures = [], [], []
-    sources_of = {name: [] for name in _TYPES}
-    for number, (sender, fields) in enumerate(LAYOUTS.items()):
-        from_sender, record = f"source_system = {literal(sender)}", f"record_{number}"
-        schema = ", ".join(f"{name} {_TYPES[name]}" for name in fields) + ", unread string"
-        is_record.append(f"({from_sender} AND line NOT IN ('', {literal(','.join(fields))}))")
-        parsed.append(
-            f"IF({from_sender}, from_csv(line, '{schema}', {_CSV_OPTIONS}), NULL) AS {record}"
-        )
-        failures.append(f"{record}.unread IS NOT NULL")
-        for name in fields:
-            sources_of[name].append(f"{record}.{name}")
+    fields = f"from_csv(line, '{schema}, unread string', {_CSV_OPTIONS})"
+    return f"IF(source_system = {literal(sender)}, {fields}, NULL)"
+
+
+def _field(name: str) -> str:
+    """SQL for a field from whichever sender's layout the line was parsed by."""
+    senders = [sender for sender, fields in LAYOUTS.items() if name in (*fields, "unread")]
+    return f"coalesce({', '.join(f'`{sender}`.{name}' for sender in senders)})"
+
 
-    malformed = " OR ".join(failures)
+def _records(lines: DataFrame, *further: str) -> DataFrame:
+    faults = [f"{_field(name)} NOT RLIKE {literal(_AMOUNT)}" for name in _AMOUNTS]
+    faults.append(f"{_field('unread')} IS NOT NULL")
     return (
-        lines.where(" OR ".join(is_record))
-        .selectExpr("*", *parsed)
+        lines.selectExpr("*", *(f"{_parse_as(sender)} AS `{sender}`" for sender in LAYOUTS))
+        .selectExpr("*", f"({' OR '.join(faults)}) IS NOT TRUE AS is_ok")
         .selectExpr(
             "file_name",
             "source_system",
-            f"IF({malformed}, 'malformed', 'ok') AS status",
+            "IF(is_ok, 'ok', 'malformed') AS status",
             *(
-                f"IF({malformed}, NULL, coalesce({', '.join(sources)})) AS {name}"
-                for name, sources in sources_of.items()
+                f"IF(is_ok, try_cast({_field(name)} AS {sql_type}), NULL) AS {name}"
+                for name, sql_type in _TYPES.items()
             ),
-            f"IF({malformed}, line, NULL) AS raw_line",
-            *extras,
+            "IF(is_ok, NULL, line) AS raw_line",
+            *further,
         )
     )
 
@@ -114,16 +129,15 @@ def read_exports(spark: SparkSession, landing: str) -> DataFrame:
     also where many tasks read one large file.
     """
     text = spark.read.option("recursiveFileLookup", "true").text(landing)
-    arrival_seq = (
-        f"struct({_file_name()} AS file_name, _metadata.file_name AS part, "
-        "_metadata.file_block_start AS block, monotonically_increasing_id() AS line)"
+    lines = _lines(
+        text, "_metadata.file_block_start AS block", "monotonically_increasing_id() AS position"
     )
-    return _parse(text, arrival_seq=arrival_seq)
+    return _records(lines, "struct(file_name, part, block, position) AS arrival_seq")
 
 
 def stream_exports(spark: SparkSession, landing: str) -> DataFrame:
     """The records of ``read_exports``, without ``arrival_seq``, as files land."""
-    return _parse(spark.readStream.option("recursiveFileLookup", "true").text(landing))
+    return _records(_lines(spark.readStream.option("recursiveFileLookup", "true").text(landing)))
 
 
 def as_sales_feed(records: DataFrame) -> DataFrame:

@@ -39,11 +39,12 @@ SUPPLIER_SALES_PARAMETERS = {
 
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declare a warehouse, bulk-load the star and declare it again; return each table's extent."""
+    """Create the tables, bulk-load the star and create them again; return each table's extent."""
     warehouse, database = Warehouse.trial(spark), f"tillstar_trial_{uuid4().hex}"
-    catalog.declare_warehouse(warehouse, database)
+    catalog.create_tables(warehouse, database)
     warehouse.bulk_load(read_star(spark, data_dir))
-    catalog.declare_warehouse(warehouse, database)
+    catalog.refresh_tables(warehouse, database)
+    catalog.create_tables(warehouse, database)
 
     def extent(name: str, key: str) -> DataFrame:
         table = spark.table(f"{database}.{name}")
@@ -68,8 +69,8 @@ def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parameterised_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplier sales in one category and period, asked in SQL with bound parameters."""
-    star = read_star(spark, data_dir)
-    return catalog.run_sql(spark, star, SUPPLIER_SALES, SUPPLIER_SALES_PARAMETERS)
+    warehouse = Warehouse.trial(spark, copy_of=data_dir)
+    return catalog.run_sql(warehouse, SUPPLIER_SALES, SUPPLIER_SALES_PARAMETERS)
 
 
 def load_sql_database(spark: SparkSession, data_dir: str) -> DataFrame:

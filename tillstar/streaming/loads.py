@@ -13,7 +13,7 @@ from tillstar.operators import dimensions
 from tillstar.operators.cleaning import apply_rules
 from tillstar.operators.keys import look_up_dimensions
 from tillstar.operators.relational import aggregate
-from tillstar.plans.loads import load_sales
+from tillstar.plans.loads import load_sales, merge_dimension
 from tillstar.schema import CUSTOMERS, PRODUCTS, SALES_FEED, STORES, Feed
 from tillstar.sources.csv_exports import stream_exports
 from tillstar.sources.warehouse import Warehouse
@@ -79,16 +79,11 @@ def apply_master_deliveries(
     deliveries: DataFrame, feed: Feed, warehouse: Warehouse
 ) -> DataStreamWriter:
     """Merge whole deliveries of master data into their dimension; the latest valid version wins."""
-    table = feed.target
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with warehouse.ledger.run("incremental") as run:
             run.add(rows_processed=batch.count())
             latest = dimensions.latest_accepted(batch, feed)
-            merged, tally = dimensions.merge(
-                warehouse.dimension(table), latest, table, newer_only=True
-            )
-            warehouse.dimension_versions(table).replace(merged)
-            run.add(rows_inserted=tally[dimensions.INSERTED], rows_updated=tally[dimensions.REPLACED])
+            merge_dimension(warehouse, feed.target, latest, run, newer_only=True)
 
     return deliveries.writeStream.foreachBatch(merge)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstar.schema import Layout
+from tillstar.session import temporary_settings
 
 # No line is ever too late, so state is never dropped. It has to live on disk, not in the heap.
 STATE_SETTINGS = {
@@ -31,19 +32,15 @@ def read_landing(
     return reader.parquet(landing)
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Start a stream, or resume it from its ``checkpoint``, which must lie on shared storage.
 
     It works off the input that is present and stops; with ``every``, such as '1 minute', it keeps
     running. State settings that the session has made itself are respected.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    settings = SparkSession.active().conf
-    borrowed = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
-    for name in borrowed:
-        settings.set(name, STATE_SETTINGS[name])
-    try:
+    unset = {name: value for name, value in STATE_SETTINGS.items() if not spark.conf.get(name, None)}
+    with temporary_settings(spark, unset):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        for name in borrowed:
-            settings.unset(name)

@@ -20,6 +20,7 @@ from tillstar.functions.numbers import MONEY, ratio
 from tillstar.functions.segments import rfm_segment
 from tillstar.operators.relational import aggregate
 from tillstar.operators.till import add_amounts, add_source_system
+from tillstar.session import temporary_settings
 from tillstar.sources.versions import AccumulatingTable
 from tillstar.star import Star
 
@@ -53,11 +54,12 @@ class _RunningTable:
 
     KEYS: Mapping[str, str]
     MEASURES: Mapping[str, tuple[str, str]]
+    COMPACT_EVERY = 16
 
-    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 16):
+    def __init__(self, spark: SparkSession, folder: str):
         types = {**self.KEYS, **{name: kind for name, (_, kind) in self.MEASURES.items()}}
         ddl = ", ".join(f"{name} {kind}" for name, kind in types.items())
-        self._totals = AccumulatingTable(spark, folder, ddl, self._combine, compact_every)
+        self._totals = AccumulatingTable(spark, folder, ddl, self._combine, self.COMPACT_EVERY)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         measures = [
@@ -70,7 +72,10 @@ class _RunningTable:
         self, stream: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
     ) -> DataStreamWriter:
         def add(batch: DataFrame, batch_id: int) -> None:
-            self._totals.add(batch_id, prepare(batch))
+            # Spark turns adaptive execution off for a stream with state. The state is behind us
+            # here, and the lookups that follow rely on it to split hot keys.
+            with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                self._totals.add(batch_id, prepare(batch))
 
         return stream.writeStream.outputMode("update").foreachBatch(add)
 
@@ -89,6 +94,8 @@ class DailySales(_RunningTable):
         "unique_customers": ("sum", "bigint"),
         "active_stores": ("sum", "bigint"),
     }
+    # One row per day is little enough to write whole after every batch.
+    COMPACT_EVERY = 1
 
     def follow(self, facts: DataFrame) -> DataStreamWriter:
         amounts = [
