@@ -61,7 +61,7 @@ def assert_matches_sql(
 
 
 def hiding_new_keys(connection: duckdb.DuckDBPyConnection, table: str):
-    """A ``prepare`` step: the first column must be unique, and keys above the table's become null."""
+    """A ``prepare`` step: keys must be unique, and those above the table's become null."""
     [(largest,)] = connection.sql(f"SELECT coalesce(max(#1), 0) FROM {table}").fetchall()
 
     def prepare(rows: list[tuple]) -> list[tuple]:

@@ -34,7 +34,8 @@ def test_pairs_equal_brute_force_with_large_baskets(build, many_tasks, min_baske
     counts = set_counts(contents, 30, (1, 2))
     basket_count = sum(min(basket) <= 30 for basket in contents)
 
-    found = values(baskets.basket_pairs(star_of_baskets(build, contents, 30), min_baskets, block_size))
+    star = star_of_baskets(build, contents, 30)
+    found = values(baskets.basket_pairs(star, min_baskets, block_size))
     assert sorted(row[:3] for row in found) == sorted(
         (*pair, count) for pair, count in counts.items() if len(pair) == 2 and count >= min_baskets
     )
@@ -109,8 +110,9 @@ def test_rollup_counts_are_exact_with_more_rows_than_fit_one_word(build):
         for row in product(*((value, None) for value in cell)):
             members[row].append((line["transaction_id"], line["customer_key"]))
 
-    shown = ("year", "channel", "category", "total_units_sold", "total_transactions", "unique_customers")
-    assert Counter(values(revenue.sales_rollup(star), *shown)) == Counter(
+    counts = ("total_units_sold", "total_transactions", "unique_customers")
+    found = values(revenue.sales_rollup(star), "year", "channel", "category", *counts)
+    assert Counter(found) == Counter(
         (*row, len(sold), *(len(set(ids)) for ids in zip(*sold, strict=True)))
         for row, sold in members.items()
     )
@@ -182,8 +184,9 @@ def test_quantiles_are_real_baskets_of_nearly_the_right_rank(spark, data_dir, du
 
 def test_best_sellers_keep_their_bounds_with_far_more_products_than_counters(spark):
     # Of every 1000 lines, product -1 has 300, -2 has exactly the threshold of 5, and -3 has 3.
-    key = "CASE WHEN id % 1000 < 300 THEN -1 WHEN id % 1000 < 305 THEN -2 WHEN id % 1000 < 308 THEN -3"
-    lines = spark.range(400_000).selectExpr("'POS' AS source_system", f"{key} ELSE id END AS product_key")
+    key = """CASE WHEN id % 1000 < 300 THEN -1 WHEN id % 1000 < 305 THEN -2
+                  WHEN id % 1000 < 308 THEN -3 ELSE id END AS product_key"""
+    lines = spark.range(400_000).selectExpr("'POS' AS source_system", key)
     found = estimates.best_sellers(lines)
     assert dict(values(found, "product_key", "approx_lines")) == pytest.approx(
         {-1: 120_000, -2: 2000}, abs=400

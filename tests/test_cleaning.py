@@ -30,7 +30,8 @@ def test_customers_lose_repeats_and_gain_contacts(build):
         ("C2", "unknown@example.com", "000-000-0000"),
         ("C4", "unknown@example.com", "000-000-0000"),
     ]
-    assert values(cleaning.cleaning_stats(rows, CUSTOMER_FEED)) == [("customer_feed", 4, 3, 1, 1, 0)]
+    stats = cleaning.cleaning_stats(rows, CUSTOMER_FEED)
+    assert values(stats) == [("customer_feed", 4, 3, 1, 1, 0)]
 
 
 def test_a_bad_first_copy_removes_its_key(build):
@@ -151,8 +152,9 @@ def test_omitted_columns_take_their_defaults(build):
 
 def test_a_caller_can_insist_on_readable_dates(build):
     cleaning.require_readable_dates(build.rows(STORE_FEED, {}, {"opening_date": None}), STORE_FEED)
+    unreadable = build.rows(STORE_FEED, {"opening_date": "junk"})
     with pytest.raises(ValueError, match="unreadable opening_date: 'junk'"):
-        cleaning.require_readable_dates(build.rows(STORE_FEED, {"opening_date": "junk"}), STORE_FEED)
+        cleaning.require_readable_dates(unreadable, STORE_FEED)
 
 
 def test_counts_are_returned_and_logged(build, caplog):

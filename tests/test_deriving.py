@@ -88,7 +88,8 @@ def test_amounts_are_rounded_step_by_step(build):
 
 def test_a_day_outside_the_calendar_takes_the_fallback_key_if_there_is_one(build):
     moments = [datetime(2025, 1, 5, 23, 59), datetime(2019, 1, 1), None]
-    lines, days = build.rows(TILL_LINES, *({"sold_at": at} for at in moments)), build.star().calendar
+    lines = build.rows(TILL_LINES, *({"sold_at": at} for at in moments))
+    days = build.star().calendar
     for fallback in (None, 1):
         dated = till.add_time_key(lines, days, fallback).orderBy("line_id")
         expected = [(5, True), (fallback, False), (fallback, False)]

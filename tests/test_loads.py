@@ -64,7 +64,8 @@ def test_the_stored_line_wins_whatever_date_its_resend_carries(build, warehouse)
     ]
     assert ledger(warehouse) == [("completed", 1, 1, 0), ("completed", 2, 1, 0)]
     conflicts = facts.resent_conflicts(build.rows(SALES_FEED, resend), warehouse.star())
-    assert values(conflicts, "changed_columns") == ["transaction_date,time_key,quantity,net_revenue"]
+    [changed] = values(conflicts, "changed_columns")
+    assert changed == "transaction_date,time_key,quantity,net_revenue"
 
 
 def test_a_batch_too_large_for_the_filter_loads_the_same(build, warehouse, monkeypatch):
@@ -101,7 +102,8 @@ def test_an_initial_load_only_takes_sales_of_what_it_delivers(build, warehouse):
         SALES_FEED: build.rows(SALES_FEED, {}, {"customer_id": "C2"}, {"customer_id": "C8"}),
     }
     done = loads.initial_load(warehouse, feeds.get)
-    assert [(load.inserted, load.replaced) for load in done] == [(0, 0), (1, 1), (0, 1), (0, 1), (2, 0)]
+    assert [load.inserted for load in done] == [0, 1, 0, 0, 2]
+    assert [load.replaced for load in done] == [0, 1, 1, 1, 0]
     assert sorted(values(warehouse.facts(), "customer_key")) == [1, 4]
     assert warehouse.star().calendar.count() == 120
     assert ledger(warehouse) == [("completed", 2192 + 7, 3, 3)]
@@ -151,7 +153,8 @@ def test_a_backlog_loads_as_its_deliveries_would_one_by_one(build, warehouse, ma
         backlog.DeliveryAccount(day(2), 2, 2, 0, 1, 1, Decimal(7), 2),
         backlog.DeliveryAccount(day(3), 3, 1, 0, 1, 0, Decimal(0), 2),
     ]
-    assert values(warehouse.facts().orderBy("sale_key"), "transaction_id") == ["resent", "corrected"]
+    stored = warehouse.facts().orderBy("sale_key")
+    assert values(stored, "transaction_id") == ["resent", "corrected"]
     assert [inserted for _, _, inserted, _ in ledger(warehouse)] == [1, 1, 0]
 
 

@@ -58,13 +58,18 @@ def test_churn_counts_exactly_the_days_of_the_horizon(build):
     visits = {1: (9, 10), 2: (1, 99), 3: (5, 100), 4: (10,)}
     lines = [{"customer_key": c, "transaction_date": day(d)} for c in visits for d in visits[c]]
     found = churn.churn_scores(build.star(lines, customers=[{}] * 4), cutoff=day(10))
-    assert sorted(values(found)) == [("C1", 1, False, 0.5), ("C2", 9, False, 0.5), ("C3", 5, True, 0.5)]
+    assert sorted(values(found)) == [
+        ("C1", 1, False, 0.5),
+        ("C2", 9, False, 0.5),
+        ("C3", 5, True, 0.5),
+    ]
 
 
-def test_return_risk_ranks_better_than_category_alone_and_is_calibrated(spark, large_dir, large_duck):
+def test_return_risk_beats_category_alone_and_is_calibrated(spark, large_dir, large_duck):
     baseline = large_duck.sql(
-        """SELECT sale_key, avg(if(transaction_date < DATE '2025-04-01', sign(return_quantity), NULL))
-                            OVER (PARTITION BY category) AS share
+        """SELECT sale_key,
+                  avg(if(transaction_date < DATE '2025-04-01', sign(return_quantity), NULL))
+                      OVER (PARTITION BY category) AS share
            FROM fact_sales JOIN dim_products USING (product_key) JOIN dim_stores USING (store_key)
            QUALIFY transaction_date >= DATE '2025-04-01'"""
     ).df()
@@ -181,7 +186,7 @@ def test_no_sales_give_no_rows(build, model):
 
 
 def test_equal_customers_share_a_cluster_however_few_there_are(build):
-    lines = [{"customer_key": key, "net_revenue": spend} for key, spend in ((1, 5), (2, 5), (3, 90))]
+    lines = [{"customer_key": 1}, {"customer_key": 2}, {"customer_key": 3, "net_revenue": 90}]
     found = clusters.rfm_clusters(build.star(lines), day(9)).orderBy("customer_id")
     assert values(found, "cluster_id") == [1, 1, 0]
 
@@ -192,10 +197,12 @@ def test_discount_response_at_its_edges(build):
         2: [(0.1, 1), (0.1, 2), (0.1, 9)],
         3: [(0, 3), (5, 3)],
     }
-    star = build.star(
-        [{"product_key": k, "discount_pct": x, "quantity": y} for k in points for x, y in points[k]],
-        products=[{"category": name} for name in "abc"],
-    )
+    lines = [
+        {"product_key": key, "discount_pct": discount, "quantity": quantity}
+        for key in points
+        for discount, quantity in points[key]
+    ]
+    star = build.star(lines, products=[{"category": name} for name in "abc"])
     assert sorted(values(discounts.discount_response(star))) == [
         ("a", 3, 4_000_000_000, pytest.approx(0.1), pytest.approx(1)),
         ("b", 3, None, None, None),

@@ -26,8 +26,8 @@ def test_an_empty_feed_is_reported_with_zeros(build):
 def test_domain_breaches_name_the_kind_and_the_first_row(build):
     rows = build.rows(
         SALES_FEED,
-        {"unit_price": math.nan, "net_revenue": -5, "transaction_date": None, "source_system": None},
-        {"unit_price": -math.inf, "quantity": -1, "discount_pct": 1000},
+        {"unit_price": math.nan, "transaction_date": None, "source_system": None},
+        {"unit_price": -math.inf, "net_revenue": -5, "quantity": -1, "discount_pct": 1000},
         {"unit_price": 1e8, "store_id": "s" * 51, "transaction_date": "", "source_system": "pos"},
     )
     assert sorted(values(feeds.domain_breaches(rows, SALES_FEED).drop("table_name"))) == [
@@ -43,7 +43,8 @@ def test_domain_breaches_name_the_kind_and_the_first_row(build):
 def test_versions_tell_null_from_nan(build):
     costs = [None, None, math.nan, math.nan]
     rows = build.rows(PRODUCT_FEED, *({"product_id": None, "unit_cost": c} for c in costs), {})
-    assert values(feeds.repeated_keys(rows, PRODUCT_FEED)) == [("product_feed", None, None, 4, 2, 1, 4)]
+    report = feeds.repeated_keys(rows, PRODUCT_FEED)
+    assert values(report) == [("product_feed", None, None, 4, 2, 1, 4)]
 
 
 def test_null_links_are_violations_but_not_missing_values(build):
@@ -53,7 +54,7 @@ def test_null_links_are_violations_but_not_missing_values(build):
 
 
 def test_stored_constraints(build):
-    stores = build.rows(STORES, {"store_key": -1}, {"store_key": -1}, {"store_key": 63, "city": None})
+    stores = build.rows(STORES, *[{"store_key": -1}] * 2, {"store_key": 63, "city": None})
     report = integrity.constraint_breaches(stores, STORES)
     expected = {"surrogate_key": 1, "business_key": 0, "columns": 1}
     assert dict(values(report, "check_name", "violations")) == expected

@@ -13,9 +13,8 @@ from tillstar.sources.ledger import run_states
 
 
 def test_a_store_without_revenue_has_no_margin_and_halves_round_up(build):
-    star = build.star(
-        [{"net_revenue": 1}, {"net_revenue": 1.01}, {"store_key": 2, "net_revenue": 0}, {"store_key": 9}]
-    )
+    sold = [(1, 1), (1, 1.01), (2, 0), (9, 1)]
+    star = build.star([{"store_key": key, "net_revenue": amount} for key, amount in sold])
     report = sales.revenue_by_store(star)
     assert values(report, "store_id", "profit_margin_pct", "avg_basket_value") == [
         ("S1", Decimal("99.50"), Decimal("1.01")),

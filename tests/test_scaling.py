@@ -7,13 +7,19 @@ from pyspark import TaskContext
 
 from tests.building import day, values
 from tillstar import Star, Warehouse, read_star
-from tillstar.operators import facts, keys
+from tillstar.functions.literals import literal
+from tillstar.operators import cleaning, facts, keys
 from tillstar.operators.numbering import number_rows
-from tillstar.operators.relational import MAX_BROADCAST_ROWS, broadcast_if_small, keep_first
+from tillstar.operators.relational import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_small,
+    keep_first,
+    with_columns,
+)
 from tillstar.reports import sales
 from tillstar.reports.queries import DATES
 from tillstar.reports.standard import STANDARD_REPORTS
-from tillstar.schema import CUSTOMERS, SALES
+from tillstar.schema import CUSTOMERS, PRODUCTS, SALES, SALES_FEED
 
 
 @pytest.fixture
@@ -29,7 +35,7 @@ def plan_of(capsys, configure):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Nothing is small enough to broadcast, and a few kilobytes make a partition worth splitting."""
+    """Nothing is small enough to broadcast, and a few kilobytes are worth splitting."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -61,7 +67,8 @@ def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, plan_of):
 
 
 def test_a_hot_customer_is_split_in_the_key_lookup(spark, plan_of, as_if_large):
-    lines = spark.range(60_000).selectExpr("id", "string(IF(id % 3 = 0, 0, id % 997)) AS customer_id")
+    customer = "string(IF(id % 3 = 0, 0, id % 997)) AS customer_id"
+    lines = spark.range(60_000).selectExpr("id", customer)
     dimension = spark.range(997).selectExpr("id AS customer_key", "string(id) AS customer_id")
     resolved = lines.join(keys.key_map(dimension, CUSTOMERS), "customer_id", "left")
     total = resolved.selectExpr("count(customer_key)", "sum(id)")
@@ -69,6 +76,22 @@ def test_a_hot_customer_is_split_in_the_key_lookup(spark, plan_of, as_if_large):
     assert "skew=true" in plan_of(total)
 
 
+@pytest.mark.parametrize("job", [cleaning.clean, cleaning.cleaning_stats, cleaning.rejected])
+def test_a_hot_product_is_split_in_cleaning(spark, build, plan_of, as_if_large, many_tasks, job):
+    template = build.rows(SALES_FEED, {}).first().asDict()
+    columns = {name: literal(value) for name, value in template.items()} | {
+        "arrival_seq": "id",
+        "transaction_id": "md5(string(id))",
+        "product_id": "'P' || IF(id % 3 = 0, 1, id % 500 + 1)",
+    }
+    lines = with_columns(spark.range(30_000), **columns)
+    star = build.star(products=[{}] * 500)
+    small = Star(lambda t: star.table(t) if t is PRODUCTS else star.table(t).hint("broadcast"))
+    result = job(lines, SALES_FEED, small)
+    result.collect()
+    assert re.search(r"skew=true\) \[product_id", plan_of(result))
+
+
 def test_a_hot_product_is_split_in_the_join_to_the_catalogue(spark, build, plan_of, as_if_large):
     stored = build.star(products=[{}] * 500, stores=[{}] * 50)
     lines = spark.range(60_000).selectExpr(

@@ -38,9 +38,10 @@ def test_a_failed_write_leaves_the_previous_state(spark, tmp_path):
 
 
 def test_totals_count_each_batch_once_across_compactions(spark, tmp_path):
-    table = AccumulatingTable(
-        spark, str(tmp_path), "n bigint", lambda rows: rows.selectExpr("sum(n) AS n"), compact_every=2
-    )
+    def total(rows):
+        return rows.selectExpr("sum(n) AS n")
+
+    table = AccumulatingTable(spark, str(tmp_path), "n bigint", total, compact_every=2)
     for batch_id in (0, 1, 1, 2, 2, 3):
         table.add(batch_id, spark.sql(f"SELECT {10**batch_id}L AS n"))
     assert values(table.read()) == [1111]
@@ -87,8 +88,11 @@ def test_consolidation_keeps_the_first_record_and_counts_the_senders(spark, tmp_
     export(tmp_path, "POS", "b.csv", erp_line(quantity=7) + ",5,0.1,1", erp_line("T2") + ",,,")
     export(tmp_path, "ERP", "a.csv", erp_line(quantity=3), erp_line(quantity=4))
     feed = csv_exports.consolidate(csv_exports.read_exports(spark, str(tmp_path)))
-    shown = ("transaction_id", "quantity", "discount_pct", "source_system", "copies", "source_count")
-    assert sorted(values(feed, *shown)) == [("T1", 3, 0, "ERP", 3, 2), ("T2", 1, None, "POS", 1, 1)]
+    line = ("transaction_id", "quantity", "discount_pct", "source_system")
+    assert sorted(values(feed, *line, "copies", "source_count")) == [
+        ("T1", 3, 0, "ERP", 3, 2),
+        ("T2", 1, None, "POS", 1, 1),
+    ]
 
 
 def test_a_malformed_line_does_not_stop_a_load_of_exports(warehouse, tmp_path):

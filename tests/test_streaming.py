@@ -41,8 +41,9 @@ def test_each_export_is_staged_once(spark, landing, drain, tmp_path):
 
 def test_enrichment_drops_invalid_lines_and_keeps_repeats(spark, build, landing, drain, tmp_path):
     enriched = loads.enriched_sales(read_landing(spark, str(landing), SALES_FEED), build.star())
+    lines = [{"customer_id": "C2"}, {"store_id": "S9"}, {"quantity": None}]
     for _ in range(2):
-        build.file(landing, SALES_FEED, {"customer_id": "C2"}, {"store_id": "S9"}, {"quantity": None})
+        build.file(landing, SALES_FEED, *lines)
         drain(loads.to_table(enriched, str(tmp_path / "output")))
     output = spark.read.parquet(str(tmp_path / "output"))
     assert values(output, "customer_key", "loyalty_tier", "channel") == [(2, "gold", "POS")] * 2

@@ -70,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     dates = argparse.ArgumentParser(add_help=False)
     dates.add_argument("--as-of", default=date.today(), help="day that recency counts to", **day)
-    dates.add_argument("--start", help="first day of the range (default: first of its month)", **day)
+    dates.add_argument("--start", help="first day of the range (default: the 1st)", **day)
     dates.add_argument("--end", help="last day of the range (default: --as-of)", **day)
     dates.add_argument("--day", help="day of the daily summary (default: --end)", **day)
     result = argparse.ArgumentParser(add_help=False)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from tillstar.operators.relational import (
     aggregate,
+    aggregate_apart,
     broadcast_if_small,
     keep_first,
-    lookup_table,
     single_value,
     union_all,
 )
@@ -22,9 +22,6 @@ from tillstar.star import Star
 # A basket with more lines than this is large: it is handled in blocks of about this many products.
 BLOCK_SIZE = 64
 
-# Spark gathers sets by sorting. Transaction ids all begin alike, so a hash in front sorts faster.
-_BASKET = ["xxhash64(transaction_id) AS sort_key", "transaction_id"]
-
 
 def _basket_lines(star: Star) -> DataFrame:
     lines = star.sales.select("transaction_id", "product_key")
@@ -40,11 +37,12 @@ def _sized(rows: DataFrame) -> DataFrame:
 def _in_blocks(lines: DataFrame, block_size: int) -> DataFrame:
     """Each basket's products in ``blocks`` sets; ``size`` is the basket's lines, null if small."""
     blocks = f"coalesce(ceil(size / {block_size}), 1)"
-    return aggregate(
+    block = f"pmod(hash(product_key), {blocks})"
+    return aggregate_apart(
         lines,
-        [*_BASKET, "size", f"{blocks} AS blocks", f"pmod(hash(product_key), {blocks}) AS block"],
+        ["transaction_id", "size", f"{blocks} AS blocks", f"{block} AS block"],
         "collect_set(product_key) AS products",
-    ).drop("sort_key")
+    )
 
 
 def _pairs_within(blocks: DataFrame) -> DataFrame:
@@ -58,7 +56,7 @@ def _pairs_within(blocks: DataFrame) -> DataFrame:
 
 def _pairs_of_large_baskets(items: DataFrame, block_size: int) -> DataFrame:
     """The pairs among ``items``, formed block against block so that a basket spreads over tasks."""
-    sizes = lookup_table(items, "transaction_id", "count(*) AS size")
+    sizes = aggregate_apart(items, ["transaction_id"], "count(*) AS size")
     blocks = _in_blocks(items.join(sizes, "transaction_id"), block_size)
     meetings = aggregate(
         blocks.selectExpr("*", "explode(sequence(0, blocks - 1)) AS other"),
@@ -124,7 +122,8 @@ def basket_pairs(star: Star, min_baskets: int = 5, block_size: int = BLOCK_SIZE)
         raise ValueError("min_baskets must be at least 1")
     sizes = aggregate(star.sales, ["transaction_id"], "count(*) AS size")
     large = _sized(sizes.where(f"size > {block_size}"))
-    blocks = durable(_in_blocks(_basket_lines(star).join(large, "transaction_id", "left"), block_size))
+    lines = _basket_lines(star).join(large, "transaction_id", "left")
+    blocks = durable(_in_blocks(lines, block_size))
 
     basket_count = "count_if(size IS NULL) + count(DISTINCT IF(size IS NULL, NULL, transaction_id))"
     baskets, pairs = side_by_side(
@@ -135,11 +134,11 @@ def basket_pairs(star: Star, min_baskets: int = 5, block_size: int = BLOCK_SIZE)
         ],
     )
     held = blocks.selectExpr("explode(products) AS product_key")
-    products = lookup_table(
+    products = aggregate_apart(
         aggregate(held, ["product_key"], "count(*) AS baskets")
         .where(f"baskets >= {min_baskets}")
         .join(star.products, "product_key"),
-        "product_key",
+        ["product_key"],
         "min(struct(product_id, baskets)) AS product",
     )
     return (
@@ -169,7 +168,7 @@ def _extended(branches: DataFrame) -> DataFrame:
 def frequent_product_sets(
     star: Star, min_baskets: int = 5, min_support: Fraction = Fraction(1, 1000)
 ) -> DataFrame:
-    """All sets of products, of any size, in at least ``min_baskets`` and ``min_support`` of baskets.
+    """All sets of products, of any size, that reach both ``min_baskets`` and ``min_support``.
 
     Sets grow one product at a time. A branch is a frequent set (``prefix``) with the products that
     follow it in some baskets (``rest``) and the number of those baskets. Only frequent products
@@ -183,14 +182,13 @@ def frequent_product_sets(
 
     line_counts = aggregate(star.sales, ["product_key"], "count(*) AS lines")
     common = line_counts.where(f"lines >= {needed}").join(star.products, "product_key")
-    contents = aggregate(
+    contents = aggregate_apart(
         star.sales.join(_sized(common.select("product_key", "product_id")), "product_key"),
-        _BASKET,
+        ["transaction_id"],
         "sort_array(collect_set(product_id)) AS rest",
     )
-    branches = durable(
-        aggregate(contents, ["rest"], "CAST(array() AS ARRAY<STRING>) AS prefix", "count(*) AS weight")
-    )
+    no_prefix = "CAST(array() AS ARRAY<STRING>) AS prefix"
+    branches = durable(aggregate(contents, ["rest"], no_prefix, "count(*) AS weight"))
 
     def frequent_among(candidates: DataFrame) -> DataFrame:
         grown = candidates.selectExpr("prefix", "explode(rest) AS product", "weight")

@@ -12,7 +12,7 @@ from tillstar.functions.literals import literal
 from tillstar.functions.numbers import money_sum, percent
 from tillstar.functions.segments import rfm_segment
 from tillstar.operators.components import connected_components
-from tillstar.operators.relational import aggregate, lookup_table
+from tillstar.operators.relational import aggregate, aggregate_apart
 from tillstar.sources.scratch import durable
 from tillstar.star import Star
 
@@ -87,8 +87,10 @@ def account_links(customers: DataFrame) -> DataFrame:
     contacts = customers.selectExpr("customer_key", f"explode({both}) AS contact").where(
         "contact IS NOT NULL"
     )
-    owners = lookup_table(contacts, "contact", "min(customer_key) AS lowest", "count(*) AS accounts")
-    return contacts.join(owners.where("accounts > 1"), "contact").select("customer_key", "lowest")
+    shared = aggregate_apart(
+        contacts, ["contact"], "min(customer_key) AS lowest", "count(*) AS accounts"
+    ).where("accounts > 1")
+    return contacts.join(shared, "contact").select("customer_key", "lowest")
 
 
 def identity_groups(star: Star) -> DataFrame:
@@ -100,9 +102,9 @@ def identity_groups(star: Star) -> DataFrame:
         .join(spend, "customer_key", "left")
         .selectExpr("customer_id", "coalesce(root, customer_key) AS root", "revenue")
     )
-    groups = lookup_table(
+    groups = aggregate_apart(
         accounts,
-        "root",
+        ["root"],
         "min(customer_id) AS group_id",
         "count(*) AS group_size",
         f"{money_sum('revenue')} AS group_net_revenue",

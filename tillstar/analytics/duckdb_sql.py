@@ -1,4 +1,4 @@
-"""What each exact analysis returns, stated by brute force in DuckDB SQL. The tests compare the two."""
+"""What each exact analysis returns, by brute force in DuckDB SQL. The tests compare the two."""
 
 from tillstar.functions.duckdb_sql import (
     AVG_BASKET,
@@ -39,7 +39,8 @@ WITH lines AS (
 )
 SELECT *, {ratio("100 * active_customers", "cohort_size")} AS retention_pct
 FROM (
-    SELECT cohort_month, date_diff('month', cohort_month, transaction_date)::INTEGER AS months_since,
+    SELECT cohort_month,
+           date_diff('month', cohort_month, transaction_date)::INTEGER AS months_since,
            cohort_size, count(DISTINCT customer_key) AS active_customers,
            sum(net_revenue)::DECIMAL(22,2) AS net_revenue
     FROM lines JOIN sizes USING (cohort_month)
@@ -55,7 +56,8 @@ WITH RECURSIVE contacts AS (
     SELECT customer_id, regexp_replace(phone, '[^0-9]', '', 'g') AS contact FROM dim_customers
     WHERE length(contact) >= 7 AND trim(contact, '0') <> ''
 ), links AS (
-    SELECT a.customer_id AS one, b.customer_id AS other FROM contacts a JOIN contacts b USING (contact)
+    SELECT a.customer_id AS one, b.customer_id AS other
+    FROM contacts a JOIN contacts b USING (contact)
 ), reached AS (
     SELECT customer_id, customer_id AS member FROM dim_customers
     UNION

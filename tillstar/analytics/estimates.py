@@ -22,7 +22,7 @@ MERGE_LANES = 256
 
 
 def daily_reach(star: Star) -> DataFrame:
-    """One summary per day and channel: the line count and sketches of customers and transactions."""
+    """Per day and channel, the line count and sketches of its customers and transactions."""
     return aggregate(
         star.sales.join(star.stores, "store_key"),
         ["transaction_date", "channel"],
@@ -91,13 +91,10 @@ def best_sellers(sales: DataFrame, share: float = 0.005, error: float = 0.001) -
         "sum(lines) AS source_lines",
         f"approx_top_k_combine(sketch, {counters}) AS sketch",
     )
-    most_that_qualify = math.ceil(1 / (share - error))
+    most_that_can_qualify = math.ceil(1 / (share - error))
+    leaders = f"approx_top_k_estimate(sketch, {most_that_can_qualify})"
     return (
-        sources.selectExpr(
-            "source_system",
-            "source_lines",
-            f"inline(approx_top_k_estimate(sketch, {most_that_qualify})) AS (product_key, approx_lines)",
-        )
+        sources.selectExpr("*", f"inline({leaders}) AS (product_key, approx_lines)")
         .where(f"approx_lines >= {cut}D * source_lines")
         .select("source_system", "product_key", "approx_lines", "source_lines")
     )

@@ -44,10 +44,11 @@ def sales_rollup(star: Star) -> DataFrame:
         .join(star.calendar, "time_key")
     )
     place = "dense_rank() OVER (PARTITION BY year ORDER BY channel, category) - 1"
+    word = "dense_rank() OVER (ORDER BY year, place div 64)"
     parts = durable(
         _all_subtotals(aggregate(lines, _LEVELS, UNITS, REVENUE, PROFIT))
         .selectExpr("*", f"{place} AS place")
-        .selectExpr("*", "dense_rank() OVER (ORDER BY year, place div 64) AS word", "place % 64 AS bit")
+        .selectExpr("*", f"{word} AS word", "place % 64 AS bit")
     )
 
     masks = aggregate(parts, ["cell", "word"], "bit_or(shiftleft(1L, bit)) AS mask")
@@ -56,7 +57,9 @@ def sales_rollup(star: Star) -> DataFrame:
         "word", "mask", "stack(2, transaction_id, NULL, NULL, customer_key) AS (basket, buyer)"
     )
     touched = aggregate(members, ["basket", "buyer", "word"], "bit_or(mask) AS mask")
-    patterns = aggregate(touched, ["word", "mask"], "count(basket) AS baskets", "count(buyer) AS buyers")
+    patterns = aggregate(
+        touched, ["word", "mask"], "count(basket) AS baskets", "count(buyer) AS buyers"
+    )
     counts = aggregate(
         patterns.selectExpr("*", "explode(sequence(0, 63)) AS bit").where("bit_get(mask, bit) = 1"),
         ["word", "bit"],

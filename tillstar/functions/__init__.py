@@ -1 +1 @@
-"""Scalar and aggregate expressions, as Spark SQL text for ``selectExpr``, ``where`` and ``expr``."""
+"""Scalar and aggregate expressions, as Spark SQL text for ``selectExpr`` and ``where``."""

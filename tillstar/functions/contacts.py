@@ -26,7 +26,7 @@ def email_status(email: str) -> str:
 
 
 def phone_status(phone: str) -> str:
-    """'valid' for 7 to 15 digits, with any punctuation or extension, else 'missing' or 'invalid'."""
+    """'valid' for 7 to 15 digits, punctuation and extension aside, else 'missing' or 'invalid'."""
     return _status(phone, UNKNOWN_PHONE, _PHONE)
 
 

@@ -41,7 +41,8 @@ def rfm_clusters(star: Star, as_of: date, clusters: int = 5, seed: int = 0) -> D
     if not scaled:
         return customers.selectExpr("*", "0 AS cluster_id")
 
-    points = customers.select(array_to_vector(F.expr(f"array({', '.join(scaled)})")).alias("features"))
+    point = array_to_vector(F.expr(f"array({', '.join(scaled)})"))
+    points = customers.select(point.alias("features"))
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(points)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: -c[-1])
     distances = ", ".join(

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from tillstar.operators.relational import aggregate
 from tillstar.star import Star
 
+# The sums that a fit needs; x is the discount in hundredths of a point and y the quantity.
+_TERMS = ("x", "y", "xx", "xy", "yy")
+
 
 def _spread(a: str, b: str) -> str:
     """n times the summed product of two variables' deviations from their means.
@@ -39,7 +42,7 @@ def discount_response(star: Star) -> DataFrame:
         "sum(lines) AS n",
         "min(x) < max(x) AS x_varies",
         "min(y) < max(y) AS y_varies",
-        *(f"sum(lines * {' * '.join(term)}) AS sum_{term}" for term in ("x", "y", "xx", "xy", "yy")),
+        *(f"sum(lines * {' * '.join(term)}) AS sum_{term}" for term in _TERMS),
     )
     return (
         sums.selectExpr("*", _spread("x", "x"), _spread("x", "y"), _spread("y", "y"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.literals import literal
 from tillstar.operators.numbering import rank_rows
-from tillstar.operators.relational import aggregate, broadcast_if_small, keep_first, lookup_table
+from tillstar.operators.relational import aggregate, aggregate_apart, broadcast_if_small, keep_first
 from tillstar.sources.scratch import durable
 from tillstar.star import Star
 
@@ -35,8 +35,11 @@ _WHOLE_CATALOGUE = 0
 
 def _shelf_places(ranked: DataFrame) -> DataFrame:
     """Each product twice: on its category's shelf, and on that of the whole catalogue."""
-    categories = lookup_table(
-        ranked, "category", "min(overall_rank) AS category_shelf", "sum(buyers) AS category_buyers"
+    categories = aggregate_apart(
+        ranked,
+        ["category"],
+        "min(overall_rank) AS category_shelf",
+        "sum(buyers) AS category_buyers",
     )
     return ranked.join(categories, "category").selectExpr(
         "product_key",
@@ -68,7 +71,7 @@ def _pages_to_search(owned: DataFrame, count: int) -> DataFrame:
     if full_count == 0:
         return first_pages
     last_page = f"(bought + {count} - 1) div {_PAGE_SIZE}"
-    taken = aggregate(
+    taken = aggregate_apart(
         owned.join(broadcast_if_small(too_full, full_count), _SHELF, "left_semi"),
         [*_SHELF, f"place div {_PAGE_SIZE} AS page"],
         f"bit_or({_PLACE_BIT}) AS taken",
@@ -94,7 +97,7 @@ def _unbought_places(pages: DataFrame, count: int) -> DataFrame:
 
 
 def product_recommendations(star: Star, cutoff: date, count: int = 5) -> DataFrame:
-    """The ``count`` products that each customer is likeliest to try next, learned before ``cutoff``.
+    """Each customer's ``count`` likeliest new products, learned from the lines before ``cutoff``.
 
     Within a customer, ``score`` is proportional to the probability of buying the product next.
     """
@@ -112,17 +115,16 @@ def product_recommendations(star: Star, cutoff: date, count: int = 5) -> DataFra
     places = broadcast_if_small(_shelf_places(ranked), 2 * product_count)
 
     pages = _pages_to_search(pairs.join(places, "product_key"), count)
-    on_own_shelf = f"IF(shelf = {_WHOLE_CATALOGUE}, 0, bought)"
+    own_taste = f"IF(shelf = {_WHOLE_CATALOGUE}, 0, bought) / category_buyers"
     # A product met on both shelves keeps its category's weight, which is the higher and right one.
     weighed = aggregate(
         _unbought_places(pages.repartition("customer_key"), count).join(places, ["shelf", "place"]),
         ["customer_key", "product_id"],
-        f"max(buyers * ({on_own_shelf} / category_buyers + {PRIOR_PRODUCTS} / {purchases})) AS score",
+        f"max(buyers * ({own_taste} + {PRIOR_PRODUCTS} / {purchases})) AS score",
     )
+    rank = "row_number() OVER (PARTITION BY customer_key ORDER BY score DESC, product_id)"
     return (
-        weighed.selectExpr(
-            "*", "row_number() OVER (PARTITION BY customer_key ORDER BY score DESC, product_id) AS rank"
-        )
+        weighed.selectExpr("*", f"{rank} AS rank")
         .where(f"rank <= {count}")
         .join(star.customers, "customer_key")
         .select("customer_id", "rank", "product_id", "score")

@@ -19,7 +19,7 @@ from tillstar.functions.literals import literal, literals
 from tillstar.functions.numbers import nan_to_null
 from tillstar.operators.fitting import fits, with_defaults
 from tillstar.operators.keys import look_up_dimensions
-from tillstar.operators.relational import aggregate, keep_first, with_columns
+from tillstar.operators.relational import aggregate, aggregate_apart, keep_first, with_columns
 from tillstar.schema import (
     AGE_GROUPS,
     CHANNELS,
@@ -120,7 +120,7 @@ def repair(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def require_readable_dates(rows: DataFrame, feed: Feed) -> None:
-    """Raise if a date is present but unreadable, for callers who would rather stop than drop rows."""
+    """Raise if a date is present but unreadable, rather than let cleaning drop its row."""
     for stored in feed.stored_fields:
         if stored.type == "date":
             unreadable = f"{stored.name} IS NOT NULL AND {leading_date(stored.name)} IS NULL"
@@ -151,8 +151,7 @@ def inspect(
 
 def clean(rows: DataFrame, feed: Feed, star: Star | None = None) -> DataFrame:
     """The first copy of each key, repaired, if it passes the feed's rules."""
-    first_copies = keep_first(inspect(rows, feed, star), feed.key, "arrival_seq")
-    kept = first_copies.where("reason IS NULL")
+    kept = inspect(keep_first(rows, feed.key, "arrival_seq"), feed, star).where("reason IS NULL")
     return kept.selectExpr("arrival_seq", *(stored.name for stored in feed.stored_fields))
 
 
@@ -176,7 +175,7 @@ def rejected(
 
 def cleaning_stats(rows: DataFrame, feed: Feed, star: Star | None = None) -> DataFrame:
     """One row that counts what ``clean`` receives, keeps, and removes as repeated or invalid."""
-    keys = aggregate(
+    keys = aggregate_apart(
         inspect(rows, feed, star),
         feed.key,
         "count(*) AS copies",

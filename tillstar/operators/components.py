@@ -9,19 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillstar.operators.relational import aggregate, lookup_table
+from tillstar.operators.relational import aggregate, aggregate_apart
 from tillstar.sources.scratch import durable
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link's lower end to that node's own lowest neighbour."""
-    lowest = lookup_table(links, "high", "min(low) AS lowest").withColumnRenamed("high", "low")
+    lowest = aggregate_apart(links, ["high"], "min(low) AS lowest").withColumnRenamed("high", "low")
     return links.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and each of its lower neighbours, to the lowest of them."""
-    lowest = lookup_table(links, "high", "min(low) AS lowest")
+    lowest = aggregate_apart(links, ["high"], "min(low) AS lowest")
     moved = links.join(lowest, "high")
     return moved.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 

@@ -12,7 +12,7 @@ from tillstar.operators.cleaning import inspect
 from tillstar.operators.fitting import as_stored
 from tillstar.operators.keys import key_map
 from tillstar.operators.numbering import largest_key, number_rows
-from tillstar.operators.relational import keep_first
+from tillstar.operators.relational import broadcast_if_small, keep_first
 from tillstar.schema import ARRIVAL_COLUMNS, Feed, Table
 
 # What a merge does with a row.
@@ -72,9 +72,13 @@ def merge(stored: DataFrame, batch: DataFrame, table: Table, *, newer_only: bool
         tally_by="outcome",
     )
     incoming = judged.where(f"outcome IN ('{INSERTED}', '{REPLACED}')").selectExpr(
-        f"coalesce({key}, new_key) AS {key}", *attributes, "outcome", "batch_date AS last_batch_date"
+        f"coalesce({key}, new_key) AS {key}",
+        *attributes,
+        "outcome",
+        "batch_date AS last_batch_date",
     )
-    untouched = stored.join(judged.where(f"outcome = '{REPLACED}'"), key, "left_anti").selectExpr(
+    replaced = broadcast_if_small(judged.where(f"outcome = '{REPLACED}'"), tally[REPLACED])
+    untouched = stored.join(replaced, key, "left_anti").selectExpr(
         *table.columns, f"'{UNTOUCHED}' AS outcome", "last_batch_date"
     )
     return Merge(incoming.union(untouched), tally)

@@ -180,7 +180,8 @@ WITH days AS (
                                   DATE '2031-12-31', INTERVAL 1 DAY))::DATE AS d
     FROM dim_time
 )
-SELECT (SELECT coalesce(max(time_key), 0) FROM dim_time) + row_number() OVER (ORDER BY d) AS time_key,
+SELECT (SELECT coalesce(max(time_key), 0) FROM dim_time)
+           + row_number() OVER (ORDER BY d) AS time_key,
        d AS full_date, dayname(d) AS day_name, monthname(d) AS month_name,
        month(d)::INTEGER AS month_num, quarter(d)::INTEGER AS quarter, year(d)::INTEGER AS year,
        isodow(d) > 5 AS is_weekend, false AS is_holiday, week(d)::INTEGER AS week_of_year
@@ -235,11 +236,13 @@ FROM {_TILL} LEFT JOIN dim_time day ON full_date = sold_at::DATE
 """
 
 ATTACH_SOURCE_SYSTEM = f"""
-SELECT line_id, store_id, channel AS source_system FROM {_TILL} LEFT JOIN dim_stores USING (store_id)
+SELECT line_id, store_id, channel AS source_system
+FROM {_TILL} LEFT JOIN dim_stores USING (store_id)
 """
 
 BUSINESS_IDS = f"""
-SELECT line_id, 'TXN' || strftime(sold_at, '%Y%m%d') || printf('%08d', receipt_no) AS transaction_id,
+SELECT line_id,
+       'TXN' || strftime(sold_at, '%Y%m%d') || printf('%08d', receipt_no) AS transaction_id,
        'CUST' || printf('%06d', customer_no) AS customer_id
 FROM {_TILL}
 """

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.literals import literal
-from tillstar.operators.cleaning import inspect
+from tillstar.operators.cleaning import DOES_NOT_FIT, inspect
 from tillstar.operators.fitting import as_stored
 from tillstar.operators.keys import key_map
 from tillstar.operators.numbering import largest_key, number_rows
 from tillstar.operators.relational import aggregate, keep_first, with_columns
 from tillstar.schema import ARRIVAL_COLUMNS, PRODUCTS, SALES, SALES_FEED
+from tillstar.session import side_by_side
 from tillstar.star import Star
 
 LINE_KEY = list(SALES.business_key)
@@ -35,6 +36,7 @@ LINE_COLUMNS = [field.name for field in LINE_FIELDS]
 # What a load does with a line that it has no reason to refuse.
 NEW = "new"
 ALREADY_STORED = "already_stored"
+PASSED_CLEANING = (NEW, ALREADY_STORED, DOES_NOT_FIT)
 
 # The filter of a batch's transactions never exceeds this many 64-bit words, and is left out once
 # a word would stand for so many lines that it lets most facts through.
@@ -94,6 +96,7 @@ class SettledBatch:
 
     lines: DataFrame
     tally: Counter
+    raw_line_count: int
     last_stored_key: int
 
     @property
@@ -106,24 +109,22 @@ class SettledBatch:
 
 
 def settle(
-    judged: DataFrame, stored: DataFrame, nearby: DataFrame, tally_by: str = "outcome"
+    judged: DataFrame, lines: DataFrame, stored: DataFrame, tally_by: str = "outcome"
 ) -> SettledBatch:
-    """Compare candidates with the fact table, where the stored row always wins.
-
-    ``nearby`` is the part of ``stored`` that can match, as from ``facts_near``.
-    """
-    known = aggregate(nearby, LINE_KEY, "true AS is_stored")
-    outcome = f"coalesce(reason, IF(is_stored, '{ALREADY_STORED}', '{NEW}'))"
-    compared = with_columns(judged.join(known, LINE_KEY, "left"), outcome=outcome)
-    last_stored_key = largest_key(stored, SALES.key)
-    lines, tally = number_rows(
-        compared.drop("reason", "is_stored"),
+    """Compare the candidates from some raw ``lines`` with the fact table; the stored row wins."""
+    line_count, last_stored_key = side_by_side(
+        lines.sparkSession, [lines.count, lambda: largest_key(stored, SALES.key)]
+    )
+    known = aggregate(facts_near(stored, lines, line_count), LINE_KEY, "true AS is_stored")
+    outcome = f"coalesce(reason, IF(is_stored, '{ALREADY_STORED}', '{NEW}')) AS outcome"
+    settled, tally = number_rows(
+        judged.join(known, LINE_KEY, "left").selectExpr("* EXCEPT (reason, is_stored)", outcome),
         SALES.key,
         after=last_stored_key,
         where=f"outcome = '{NEW}'",
         tally_by=tally_by,
     )
-    return SettledBatch(lines, tally, last_stored_key)
+    return SettledBatch(settled, tally, line_count, last_stored_key)
 
 
 def stamped(new: DataFrame, loaded_at: datetime) -> DataFrame:

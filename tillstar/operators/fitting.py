@@ -22,7 +22,7 @@ class Domain(NamedTuple):
 
 
 def domain(field: Field, value: str | None = None) -> Domain | None:
-    """The limit on a column's values, if it has one. Numbers are judged as they would be rounded."""
+    """The limit on a column's values, if it has one. Numbers are judged as they round."""
     value = value or field.name
     if field.allowed:
         return Domain("enum", f"{value} IN ({literals(field.allowed)})")

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tillstar.operators.relational import lookup_table
+from tillstar.operators.relational import aggregate_apart
 from tillstar.schema import MASTERS, Table
 from tillstar.star import Star
 
@@ -19,9 +19,9 @@ def key_map(dimension: DataFrame, table: Table, *attributes: str) -> DataFrame:
     Should a stored id occur twice, its lowest key answers, so a lookup never multiplies rows. The
     map grows with the dimension: Spark broadcasts it while it is small and shuffles it beyond that.
     """
-    return lookup_table(
+    return aggregate_apart(
         dimension,
-        *table.business_key,
+        table.business_key,
         f"min({table.key}) AS {table.key}",
         *(f"min_by({name}, {table.key}) AS {name}" for name in attributes),
     )

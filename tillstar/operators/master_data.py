@@ -36,7 +36,7 @@ def price_products(products: DataFrame) -> DataFrame:
 
 
 def label_products(products: DataFrame) -> DataFrame:
-    """Add a display name, such as 'Acme X-Large Hand', and a label, such as 'Hand Tools - Budget'."""
+    """Add a display name like 'Acme X-Large Hand' and a label like 'Hand Tools - Budget'."""
     return products.selectExpr(
         "*",
         f"concat(brand, ' ', {title_case('style_word')}, ' ', {first_word('category')})"

@@ -29,14 +29,16 @@ def aggregate_to_rows(
     return packed.selectExpr(*by, "inline(results)")
 
 
-def lookup_table(rows: DataFrame, key: str, *measures: str) -> DataFrame:
-    """One row per key, for joining to rows in which a few keys may be very frequent.
+def aggregate_apart(rows: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
+    """``aggregate``, for use just before or after a join on a key that may be hot.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
-    aggregate on the join key would hand its own partitions to the join instead. Grouping on the
-    key's hash as well changes no group, but leaves the join free to shuffle and split.
+    Spark lets a join and an aggregate on the same key share their partitions, and adaptive
+    execution then cannot split the hot one. Packing the key hides that the two have it in common.
+    The hash in front changes no group; it makes sorting by the packed key cheap.
     """
-    return aggregate(rows, [f"xxhash64({key}) AS key_hash", key], *measures).drop("key_hash")
+    key = f"struct({', '.join(by)})"
+    groups = aggregate(rows, [f"xxhash64({key}) AS key_hash", f"{key} AS packed_key"], *measures)
+    return groups.selectExpr("packed_key.*", "* EXCEPT (key_hash, packed_key)")
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: str, count: int = 1) -> DataFrame:

@@ -21,7 +21,7 @@ def distinct_lines(captured: DataFrame, *columns: str) -> DataFrame:
 
 
 def add_business_ids(lines: DataFrame) -> DataFrame:
-    """Add ``transaction_id`` from the day and receipt, and ``customer_id`` from the loyalty card."""
+    """Add ``transaction_id`` from day and receipt, and ``customer_id`` from the loyalty card."""
     return with_columns(
         lines,
         transaction_id=business_id("transaction", "receipt_no", day=_SALE_DATE),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tillstar.functions.literals import literal
 from tillstar.operators import facts
-from tillstar.operators.cleaning import DOES_NOT_FIT, report_counts
+from tillstar.operators.cleaning import report_counts
 from tillstar.operators.relational import aggregate, with_columns
 from tillstar.session import side_by_side
 from tillstar.sources.ledger import Run, utc_now
@@ -46,13 +46,13 @@ def _per_delivery(rows: DataFrame, measure: str) -> dict:
 class _Backlog:
     """What every delivery would add if they were loaded in order, worked out in one pass."""
 
-    def __init__(self, warehouse: Warehouse, lines: DataFrame, line_count: int):
+    def __init__(self, warehouse: Warehouse, lines: DataFrame):
         spark, star = warehouse.spark, warehouse.star()
         chosen = facts.first_copies(facts.candidates(lines, star), per_delivery=True)
         batch = facts.settle(
             facts.earliest_acceptable_wins(chosen),
+            lines,
             star.sales,
-            facts.facts_near(star.sales, lines, line_count),
             tally_by="struct(batch_date, outcome)",
         )
         self._warehouse = warehouse
@@ -64,12 +64,12 @@ class _Backlog:
             spark, [lambda: _per_delivery(self._new, "sum(net_revenue)"), star.sales.count]
         )
         # Keys were handed out across deliveries. Each delivery is lifted above the one before.
-        self._key_lift, self._key_span = 0, line_count
+        self._key_lift, self._key_span = 0, batch.raw_line_count
 
     def commit(self, day: date, processed: int, run: Run) -> DeliveryAccount:
         """Append the next delivery's new facts."""
         inserted, ignored = self._tally[day, facts.NEW], self._tally[day, facts.ALREADY_STORED]
-        cleaned = inserted + ignored + self._tally[day, DOES_NOT_FIT]
+        cleaned = sum(self._tally[day, outcome] for outcome in facts.PASSED_CLEANING)
         report_counts(f"sales of {day}", processed, cleaned)
         if inserted:
             delivery = self._new.where(f"batch_date = {literal(day)}")
@@ -101,6 +101,6 @@ def load_backlog(warehouse: Warehouse, lines: DataFrame) -> list[DeliveryAccount
     for day, processed in sorted(sizes.items()):
         with warehouse.ledger.run("incremental") as run:
             run.add(rows_processed=processed)
-            backlog = backlog or _Backlog(warehouse, lines, sum(sizes.values()))
+            backlog = backlog or _Backlog(warehouse, lines)
             accounts.append(backlog.commit(day, processed, run))
     return accounts

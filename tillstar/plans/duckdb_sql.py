@@ -177,11 +177,11 @@ held AS (
     SELECT * EXCLUDE (reason) FROM {judged_sales()}
     WHERE reason IN ('customer_id', 'product_id', 'store_id')
 ),
-retried AS {judged_sales("held", dims="merged")}
+retried AS {judged_sales("held", dims="merged")},
+valid AS {fitting_sales(clean_sales("retried"))}
 SELECT arrival_seq, transaction_id, customer_id, product_id, store_id,
        CASE WHEN reason IN ('customer_id', 'product_id', 'store_id') THEN 'still_unknown'
-            WHEN arrival_seq NOT IN (SELECT arrival_seq FROM {fitting_sales(clean_sales("retried"))})
-                THEN 'invalid'
+            WHEN arrival_seq NOT IN (SELECT arrival_seq FROM valid) THEN 'invalid'
             WHEN EXISTS (FROM fact_sales fact JOIN dim_products product USING (product_key)
                          WHERE fact.transaction_id = retried.transaction_id
                            AND product.product_id = retried.product_id) THEN 'already_stored'

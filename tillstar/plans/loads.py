@@ -82,7 +82,8 @@ def load_calendar(warehouse: Warehouse, run: Run, supplied: DataFrame | None = N
     run.add(rows_processed=counts.original)
     if not stored.isEmpty():
         return TableLoad(CALENDAR, counts, 0, 0)
-    warehouse.dimension_versions(CALENDAR).replace(days.selectExpr(*map(as_stored, CALENDAR.fields)))
+    days = days.selectExpr(*map(as_stored, CALENDAR.fields))
+    warehouse.dimension_versions(CALENDAR).replace(days)
     run.add(rows_inserted=counts.cleaned)
     return TableLoad(CALENDAR, counts, counts.cleaned, 0)
 
@@ -91,7 +92,8 @@ def merge_dimension(
     warehouse: Warehouse, table: Table, batch: DataFrame, run: Run, *, newer_only: bool = False
 ) -> Counter:
     """Make the merge with a batch the dimension's new state; count the batch's rows by outcome."""
-    merged, tally = dimensions.merge(warehouse.dimension(table), batch, table, newer_only=newer_only)
+    stored = warehouse.dimension(table)
+    merged, tally = dimensions.merge(stored, batch, table, newer_only=newer_only)
     warehouse.dimension_versions(table).replace(merged)
     run.add(rows_inserted=tally[dimensions.INSERTED], rows_updated=tally[dimensions.REPLACED])
     return tally
@@ -141,17 +143,16 @@ def load_sales(
     ``per_delivery`` the result is that of loading each ``batch_date`` by itself, oldest first.
     """
     star = star or warehouse.star()
-    processed = lines.count()
-    run.add(rows_processed=processed)
     chosen = facts.first_copies(facts.candidates(lines, star), per_delivery=per_delivery)
     if per_delivery:
         chosen = facts.earliest_acceptable_wins(chosen)
-    batch = facts.settle(chosen, star.sales, facts.facts_near(star.sales, lines, processed))
-    inserted, ignored = batch.tally[facts.NEW], batch.tally[facts.ALREADY_STORED]
-    counts = report_counts(SALES_FEED.name, processed, inserted + ignored + batch.tally[DOES_NOT_FIT])
+    batch = facts.settle(chosen, lines, star.sales)
+    cleaned = sum(batch.tally[outcome] for outcome in facts.PASSED_CLEANING)
+    counts = report_counts(SALES_FEED.name, batch.raw_line_count, cleaned)
+    run.add(rows_processed=counts.original)
 
     append_new_facts(warehouse, batch, run, loaded_at, commits)
-    return SalesLoad(SALES, counts, inserted, 0, batch)
+    return SalesLoad(SALES, counts, batch.tally[facts.NEW], 0, batch)
 
 
 def load_master_data(warehouse: Warehouse, feeds: Feeds, run: Run) -> list[TableLoad]:
@@ -179,10 +180,11 @@ def initial_load(warehouse: Warehouse, feeds: Feeds) -> list[TableLoad]:
     run delivered, because an initial load stands for a complete extract.
     """
     with warehouse.ledger.run("initial") as run:
-        days, masters = side_by_side(
-            warehouse.spark,
-            [partial(load_calendar, warehouse, run), partial(load_master_data, warehouse, feeds, run)],
-        )
+        dimension_loads = [
+            partial(load_calendar, warehouse, run),
+            partial(load_master_data, warehouse, feeds, run),
+        ]
+        days, masters = side_by_side(warehouse.spark, dimension_loads)
         sales = load_sales(warehouse, feeds(SALES_FEED), run, star=_as_just_merged(warehouse))
         return [days, *masters, sales]
 
@@ -193,7 +195,9 @@ def incremental_load(warehouse: Warehouse, feeds: Feeds, commits: int = 1) -> Sa
         return load_sales(warehouse, feeds(SALES_FEED), run, commits=commits)
 
 
-def load_exports(warehouse: Warehouse, landing: str, loaded_at: datetime | None = None) -> SalesLoad:
+def load_exports(
+    warehouse: Warehouse, landing: str, loaded_at: datetime | None = None
+) -> SalesLoad:
     """Load every CSV export in a landing folder as one run. Malformed lines are only counted."""
     with warehouse.ledger.run("incremental") as run:
         # The load reads its input three times, and parsing costs more than a checkpoint does.
@@ -214,8 +218,8 @@ def load_till_lines(warehouse: Warehouse, captured: DataFrame) -> SalesLoad:
     with warehouse.ledger.run("incremental") as run:
         if last_upload := single_value(captured, "CAST(max(received_at) AS DATE)"):
             extend_calendar(warehouse, last_upload)
-        lines = till.to_sales_feed(captured, warehouse.star())
-        return load_sales(warehouse, durable(lines.withColumnRenamed("line_id", "arrival_seq")), run)
+        lines = durable(till.to_sales_feed(captured, warehouse.star()))
+        return load_sales(warehouse, lines.withColumnRenamed("line_id", "arrival_seq"), run)
 
 
 def run_load(mode: str, locations: Mapping[str, str], warehouse: Warehouse) -> bool:

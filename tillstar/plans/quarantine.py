@@ -50,15 +50,10 @@ def retry_held_lines(warehouse: Warehouse, run: Run) -> DataFrame:
     """
     held, star = held_lines(warehouse), warehouse.star()
     lines = held.read()
-    line_count = lines.count()
-    run.add(rows_processed=line_count)
-
     resolved = facts.candidates(lines, star, *_BUSINESS_IDS).where(f"NOT {_IS_ORPHAN}")
-    batch = facts.settle(
-        facts.earliest_acceptable_wins(resolved),
-        star.sales,
-        facts.facts_near(star.sales, lines, line_count),
-    )
+    batch = facts.settle(facts.earliest_acceptable_wins(resolved), lines, star.sales)
+    run.add(rows_processed=batch.raw_line_count)
+
     append_new_facts(warehouse, batch, run)
     unknown = resolve_keys(lines, star).where(f"NOT ({IS_RESOLVED})")
     held.replace(unknown.selectExpr(*SALES_FEED.columns))

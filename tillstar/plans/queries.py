@@ -53,7 +53,7 @@ def _upserted(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a warehouse from the four feeds; return its facts, read through their surrogate keys."""
+    """Build a warehouse from the four feeds; return its facts, read back through their keys."""
     star = _built_from_feeds(spark, data_dir)
     lines = star.sales
     for table in DIMENSIONS:
@@ -135,7 +135,7 @@ def upsert_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the sales lines that cleaning removes; return each with the first rule it failed."""
+    """Quarantine the sales lines that cleaning removes; return each with its reason."""
     refused = quarantine.quarantine_sales(
         read_table(spark, data_dir, SALES_FEED),
         read_star(spark, data_dir),
@@ -151,7 +151,10 @@ def rejected_master_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     def refused(feed: Feed) -> DataFrame:
         rows = read_table(spark, data_dir, feed)
         return quarantine.quarantine_master_rows(rows, feed, f"{folder}/{feed.name}").selectExpr(
-            f"{literal(feed.name)} AS feed", "arrival_seq", f"{feed.key[0]} AS business_id", "reason"
+            f"{literal(feed.name)} AS feed",
+            "arrival_seq",
+            f"{feed.key[0]} AS business_id",
+            "reason",
         )
 
     return union_all(side_by_side(spark, [partial(refused, feed) for feed in MASTER_FEEDS]))

@@ -1,4 +1,4 @@
-"""What each quality check returns, stated independently in DuckDB SQL. The tests compare the two."""
+"""What each check returns, stated independently in DuckDB SQL. The tests compare the two."""
 
 from __future__ import annotations
 
@@ -173,7 +173,8 @@ RECONCILE_TOTALS = f"""
 WITH sent AS {ACCEPTABLE_SALES},
 s AS (SELECT {_MONTH_SUMS} FROM sent GROUP BY ALL),
 t AS (
-    SELECT {_MONTH_SUMS} FROM ({INCREMENTAL_LOAD}) SEMI JOIN sent USING (transaction_id, product_key)
+    SELECT {_MONTH_SUMS} FROM ({INCREMENTAL_LOAD})
+    SEMI JOIN sent USING (transaction_id, product_key)
     GROUP BY ALL
 )
 SELECT sale_month, source_system,

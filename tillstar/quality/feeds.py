@@ -61,7 +61,11 @@ def repeated_keys(rows: DataFrame, feed: Feed) -> DataFrame:
     """The keys that come more than once, and in how many different versions."""
     contents = [name for name in feed.columns if name not in ARRIVAL_COLUMNS]
     versions = aggregate(
-        rows, contents, "count(*) AS copies", "min(arrival_seq) AS first", "max(arrival_seq) AS last"
+        rows,
+        contents,
+        "count(*) AS copies",
+        "min(arrival_seq) AS first",
+        "max(arrival_seq) AS last",
     )
     keys = aggregate(
         versions,

@@ -82,7 +82,9 @@ def constraint_breaches(rows: DataFrame, table: Table) -> DataFrame:
     }
     return union_all(
         count.selectExpr(
-            f"{literal(table.name)} AS table_name", f"'{name}' AS check_name", "surplus AS violations"
+            f"{literal(table.name)} AS table_name",
+            f"{literal(name)} AS check_name",
+            "surplus AS violations",
         )
         for name, count in counts.items()
     )
@@ -90,8 +92,9 @@ def constraint_breaches(rows: DataFrame, table: Table) -> DataFrame:
 
 def inconsistent_facts(star: Star) -> DataFrame:
     """One row per fact and value of it that contradicts the rule that derives the value."""
+    discount = "round(unit_price * quantity * discount_pct * 0.01, 2)"
     contradictions = {
-        "discount_amount": "discount_amount != round(unit_price * quantity * discount_pct * 0.01, 2)",
+        "discount_amount": f"discount_amount != {discount}",
         "net_revenue": "net_revenue != unit_price * quantity - discount_amount",
         "time_key": "transaction_date != full_date",
         "source_system": "source_system != channel",

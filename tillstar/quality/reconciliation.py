@@ -33,7 +33,8 @@ def reconcile_counts(rows: DataFrame, feed: Feed, star: Star) -> DataFrame:
     """One row that compares a raw feed with its table on rows and business keys."""
     target = star.table(feed.target)
     if feed is SALES_FEED:
-        target = target.join(star.products.select("product_key", "product_id"), "product_key", "left")
+        product_ids = star.products.select("product_key", "product_id")
+        target = target.join(product_ids, "product_key", "left")
     keys = aggregate(
         _both_sides(rows, target, *feed.key),
         feed.key,

@@ -152,7 +152,8 @@ SELECT * FROM ({RUN_LEDGER}) WHERE status = 'failed' ORDER BY start_time DESC, r
 RUN_PERFORMANCE = f"""
 SELECT run_mode, {ratio("sum(rows_processed)", "count(*)", 4)} AS avg_rows,
        {ratio("sum(seconds)", "count(*)", 4)} AS avg_duration_sec
-FROM (SELECT *, (epoch_us(end_time) - epoch_us(start_time)) // 1000000 AS seconds FROM ({RUN_LEDGER}))
+FROM (SELECT *, (epoch_us(end_time) - epoch_us(start_time)) // 1000000 AS seconds
+      FROM ({RUN_LEDGER}))
 WHERE status = 'completed'
 GROUP BY ALL
 """

@@ -85,13 +85,8 @@ def monthly_trends(star: Star) -> DataFrame:
     """Totals per month, newest first, with growth over the nearest earlier month with sales."""
     # A month shows the least name among its days with sales. The minimum of a string would make
     # Spark sort all lines, so the lines carry the name's rank and the name is joined on afterwards.
-    days = star.calendar.selectExpr(
-        "time_key",
-        "year",
-        "month_num",
-        "month_name",
-        "row_number() OVER (PARTITION BY year, month_num ORDER BY month_name, time_key) AS name_rank",
-    )
+    name_rank = "row_number() OVER (PARTITION BY year, month_num ORDER BY month_name, time_key)"
+    days = star.calendar.selectExpr("*", f"{name_rank} AS name_rank")
     months = aggregate(
         star.sales.join(days, "time_key"),
         ["year", "month_num"],

@@ -1,4 +1,4 @@
-"""The tables of the star, the rules their columns impose on new rows, and the feeds that fill them."""
+"""The tables of the star, the rules they impose on new rows, and the feeds that fill them."""
 
 from __future__ import annotations
 

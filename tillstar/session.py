@@ -1,4 +1,4 @@
-"""Spark session settings that suit the warehouse, and a way to run independent jobs side by side."""
+"""Spark session settings that suit the warehouse, and running independent jobs side by side."""
 
 from __future__ import annotations
 

@@ -21,7 +21,9 @@ def declare_database(spark: SparkSession, database: str, root: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(f'{root}/catalog')}")
 
 
-def _create_table(spark: SparkSession, name: str, ddl: str, location: str, layout: str = "") -> None:
+def _create_table(
+    spark: SparkSession, name: str, ddl: str, location: str, layout: str = ""
+) -> None:
     files.make_folder(spark, location)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet {layout} "

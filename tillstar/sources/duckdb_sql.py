@@ -1,4 +1,4 @@
-"""What each storage query returns, stated independently in DuckDB SQL. The tests compare the two."""
+"""What each query returns, stated independently in DuckDB SQL. The tests compare the two."""
 
 from tillstar.functions.duckdb_sql import TOTALS
 

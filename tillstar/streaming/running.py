@@ -41,6 +41,6 @@ def start(
     running. State settings that the session has made itself are respected.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = {name: value for name, value in STATE_SETTINGS.items() if not spark.conf.get(name, None)}
-    with temporary_settings(spark, unset):
+    settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+    with temporary_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -42,7 +42,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 def _with_distinct_counts(
     stream: DataFrame, key: str, amounts: Sequence[str], counted: Mapping[str, str]
 ) -> DataFrame:
-    """Rows to sum per ``key``: each line's amounts, and a 1 for each new value of a counted column."""
+    """Rows to sum per ``key``: each line's amounts, and a 1 for each new counted value."""
     values = ", ".join(f"string({column})" for column in counted.values())
     new = first_sightings(stream.selectExpr(key, f"posexplode(array({values})) AS (kind, value)"))
     ones = new.selectExpr(key, *(f"bigint(kind = {n}) AS {name}" for n, name in enumerate(counted)))
@@ -178,7 +178,9 @@ class HourlyStoreSales(_RunningTable):
             )
 
         sold = captured.where("sold_at IS NOT NULL AND quantity > 0 AND discount_pct IS NOT NULL")
-        lines = sold.select("line_id", "sold_at", "store_id", "product_id", "quantity", "discount_pct")
+        lines = sold.select(
+            "line_id", "sold_at", "store_id", "product_id", "quantity", "discount_pct"
+        )
         return self._writer(first_sightings(lines), priced)
 
     def read(self) -> DataFrame:
