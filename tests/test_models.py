@@ -92,6 +92,15 @@ def test_forecast_beats_a_flat_one(spark, large_dir, large_duck):
     assert error <= 0.8 * (flat - days.actual_net_revenue).abs().sum()
 
 
+def test_forecast_repeats_last_years_season(build):
+    lines = [
+        {"transaction_date": day(-age), "net_revenue": 30 if 336 < age <= 364 else 10}
+        for age in range(1, 430)
+    ]
+    found = values(forecast.sales_forecast(build.star(lines), day(0)), "forecast_net_revenue")
+    assert found == pytest.approx([30] * 28)
+
+
 def test_forecast_is_never_negative_or_null(build):
     star = build.star([{"net_revenue": -5}, {"store_key": 2, "transaction_date": day(-900)}])
     assert set(values(forecast.sales_forecast(star, day(9)), "forecast_net_revenue")) == {0}

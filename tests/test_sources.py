@@ -37,6 +37,19 @@ def test_a_failed_write_leaves_the_previous_state(spark, tmp_path):
     assert sorted(values(table.read())) == [1, 2]
 
 
+def test_files_left_by_a_killed_application_never_become_facts(build, warehouse):
+    # Where Hadoop's committer keeps a finished task's files until the whole job commits.
+    leftover = Path(warehouse.fact_folder, "_temporary/0/task_1_0001_m_000000/sale_period=0")
+    build.file(leftover, SALES, {})
+    warehouse.append_facts(build.rows(SALES, {}))
+    assert warehouse.facts().count() == 1
+
+
+def test_run_ids_continue_whoever_opened_the_last_run(spark, tmp_path):
+    one, other = (Warehouse(spark, str(tmp_path)).ledger for _ in range(2))
+    assert [ledger.start("initial") for ledger in (one, other, other, one)] == [1, 2, 3, 4]
+
+
 def test_totals_count_each_batch_once_across_compactions(spark, tmp_path):
     def total(rows):
         return rows.selectExpr("sum(n) AS n")
@@ -46,6 +59,8 @@ def test_totals_count_each_batch_once_across_compactions(spark, tmp_path):
         table.add(batch_id, spark.sql(f"SELECT {10**batch_id}L AS n"))
     assert values(table.read()) == [1111]
     assert len(table.read().inputFiles()) == 2
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.add(0, spark.sql("SELECT 5L AS n"))
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

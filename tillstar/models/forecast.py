@@ -15,6 +15,23 @@ from tillstar.star import Star
 LEVEL_WEEKS = 8
 PATTERN_WEEKS = 52
 
+# Fifty-two weeks back is the same weekday. A smaller change than this is drift, not a season.
+YEAR_DAYS = 364
+MIN_SEASONAL_CHANGE = 0.2
+
+
+def _season(history: DataFrame, days: int) -> float:
+    """How the chain's revenue changed over the same cutoff a year ago; 1 if slight or unknown."""
+    level_days = 7 * LEVEL_WEEKS
+    before = f"FILTER (WHERE age > {YEAR_DAYS} AND age <= {YEAR_DAYS + level_days})"
+    after = f"FILTER (WHERE age > {YEAR_DAYS - days} AND age <= {YEAR_DAYS})"
+    known_days, factor = history.selectExpr(
+        f"count(DISTINCT age) {before}",
+        f"double(try_divide(sum(revenue) {after} / {days}, sum(revenue) {before} / {level_days}))",
+    ).first()
+    is_known = known_days >= 6 * LEVEL_WEEKS and factor is not None and factor > 0
+    return factor if is_known and abs(factor - 1) >= MIN_SEASONAL_CHANGE else 1.0
+
 
 def _weekly_pattern(history: DataFrame) -> DataFrame:
     """Each weekday's ``share`` of the chain's week. Weeks count alike, so peaks do not dominate."""
@@ -32,8 +49,8 @@ def _weekly_pattern(history: DataFrame) -> DataFrame:
 def sales_forecast(star: Star, cutoff: date, days: int = 28) -> DataFrame:
     """A forecast for each store with earlier sales and each day from ``cutoff`` on, and the actual.
 
-    The forecast is the store's recent weekly revenue, spread over the week as the whole chain's is.
-    One store's days are too noisy to show a pattern of their own.
+    The forecast is the store's recent weekly revenue, adjusted for the season and spread over the
+    week as the whole chain's is. One store's days are too noisy to show patterns of their own.
     """
     first, last = literal(cutoff), literal(cutoff + timedelta(days - 1))
     daily = durable(
@@ -43,9 +60,12 @@ def sales_forecast(star: Star, cutoff: date, days: int = 28) -> DataFrame:
             "sum(net_revenue) AS revenue",
         ).join(star.stores.select("store_key", "store_id"), "store_key")
     )
-    history = daily.where(f"transaction_date < {first}").selectExpr(
-        "*", f"(datediff({first}, transaction_date) - 1) div 7 AS weeks_back"
+    history = (
+        daily.selectExpr("*", f"datediff({first}, transaction_date) AS age")
+        .where("age > 0")
+        .selectExpr("*", "(age - 1) div 7 AS weeks_back")
     )
+    season = literal(_season(history, days))
     recent_revenue = f"greatest(sum(IF(weeks_back < {LEVEL_WEEKS}, revenue, 0)), 0)"
     weeks_open = f"least(max(weeks_back) + 1, {LEVEL_WEEKS})"
     levels = aggregate(
@@ -63,6 +83,6 @@ def sales_forecast(star: Star, cutoff: date, days: int = 28) -> DataFrame:
             "store_id",
             "forecast_date",
             "coalesce(revenue, 0) AS actual_net_revenue",
-            "per_week * coalesce(share, 0) AS forecast_net_revenue",
+            f"per_week * {season} * coalesce(share, 0) AS forecast_net_revenue",
         )
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillstar.functions.dates import month_start
 from tillstar.functions.literals import literal
+from tillstar.functions.measures import TOTALS
 from tillstar.functions.numbers import money, money_sum
 from tillstar.operators.facts import ALREADY_STORED, LINE_KEY, NEW, SettledBatch, facts_near
 from tillstar.operators.relational import aggregate, aggregate_to_rows, union_all
@@ -13,6 +14,7 @@ from tillstar.quality import integrity
 from tillstar.schema import SALES, SALES_FEED, Feed
 from tillstar.star import Star
 
+_MONTH_AND_SOURCE = (f"{month_start('transaction_date')} AS sale_month", "source_system")
 _SUMMED = ("quantity", "net_revenue", "gross_profit")
 _COMPARED = {
     "lines": "1",
@@ -29,6 +31,17 @@ def _both_sides(source: DataFrame, target: DataFrame, *columns: str) -> DataFram
     )
 
 
+def control_totals(facts: DataFrame) -> DataFrame:
+    """Lines, distinct keys and sums per month and source system: a doubled or lost line shows."""
+    return aggregate(
+        facts,
+        _MONTH_AND_SOURCE,
+        "count(*) AS line_count",
+        "count(DISTINCT sale_key) AS distinct_sale_keys",
+        *TOTALS,
+    )
+
+
 def reconcile_counts(rows: DataFrame, feed: Feed, star: Star) -> DataFrame:
     """One row that compares a raw feed with its table on rows and business keys."""
     target = star.table(feed.target)
@@ -66,7 +79,7 @@ def reconcile_totals(batch: SettledBatch, loaded: Star) -> DataFrame:
     held = nearby.join(sent, LINE_KEY, "left_semi")
     groups = aggregate(
         _both_sides(sent, held, "transaction_date", "source_system", *_SUMMED),
-        [f"{month_start('transaction_date')} AS sale_month", "source_system"],
+        _MONTH_AND_SOURCE,
         *(
             f"sum(IF(side = '{side}', {value}, 0)) AS {side}_{name}"
             for name, value in _COMPARED.items()

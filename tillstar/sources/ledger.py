@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.operators.relational import single_value
 from tillstar.schema import RUN_EVENTS, RUN_MODES
 from tillstar.sources import files
 from tillstar.sources.tables import empty_table
@@ -56,6 +57,10 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def _start_file(run_id: int) -> str:
+    return f"run-{run_id}-start.parquet"
+
+
 def run_states(events: DataFrame) -> DataFrame:
     """One row per started run, from its first start and its last finish."""
     return events.sparkSession.sql(RUN_STATES, events=events)
@@ -81,6 +86,7 @@ class Ledger:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._last_run_id: int | None = None
 
     def events(self) -> DataFrame:
         if not files.exists(self.spark, self.folder):
@@ -94,12 +100,13 @@ class Ledger:
     def import_events(self, events: DataFrame) -> None:
         """Take over calls that were logged elsewhere. Importing them twice changes no run."""
         events.selectExpr(*RUN_EVENTS.columns).write.mode("append").parquet(self.folder)
+        self._last_run_id = None
 
     def start(self, mode: str, source_system: str | None = "ALL") -> int:
         """Open a run and return its id."""
         if mode not in RUN_MODES:
             raise ValueError(f"mode must be one of {', '.join(RUN_MODES)}, not {mode!r}")
-        [(run_id,)] = self.events().selectExpr("coalesce(max(run_id), 0) + 1").collect()
+        run_id = self._last_run_id = self._next_run_id()
         self._log_call(run_id, "start", run_mode=mode, source_system=source_system)
         return run_id
 
@@ -136,11 +143,19 @@ class Ledger:
         self.finish(run.run_id, "completed", **run.counts)
         log.info("%s run %d completed: %s", mode, run.run_id, run.counts)
 
+    def _next_run_id(self) -> int:
+        """A stream opens many runs, so the log is only read again if another job opened one."""
+        if self._last_run_id is not None:
+            successor = self._last_run_id + 1
+            if not files.exists(self.spark, f"{self.folder}/{_start_file(successor)}"):
+                return successor
+        return single_value(self.events(), "coalesce(max(run_id), 0) + 1")
+
     def _log_call(self, run_id: int, event_type: str, **values) -> None:
         """Write the call without a Spark job, so that a run that lost its executors is recorded."""
         event_id = time.time_ns()
         event = dict(event_id=event_id, run_id=run_id, event_type=event_type, event_time=utc_now())
         content = BytesIO()
         pq.write_table(pa.Table.from_pylist([event | values], _EVENT_SCHEMA), content)
-        name = f"run-{run_id}-{event_type}-{event_id}.parquet"
+        name = _start_file(run_id) if event_type == "start" else f"run-{run_id}-{event_id}.parquet"
         files.add_file(self.spark, self.folder, name, content.getvalue())

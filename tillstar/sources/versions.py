@@ -36,6 +36,9 @@ class _NumberedFolders:
                 previous = int(match[1])
                 yield previous, f"{self.folder}/{name}"
 
+    def _newest(self) -> tuple[int, str | None]:
+        return next(self._newest_first(), (0, None))
+
     def _read(self, *paths: str) -> DataFrame:
         if not paths:
             return empty_table(self.spark, self.ddl)
@@ -51,7 +54,7 @@ class VersionedTable(_NumberedFolders):
 
     def location(self) -> str | None:
         """The folder of the current state, if there is one."""
-        return next(self._newest_first(), (0, None))[1]
+        return self._newest()[1]
 
     def read(self) -> DataFrame:
         location = self.location()
@@ -59,8 +62,7 @@ class VersionedTable(_NumberedFolders):
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's state. They may be computed from the current one."""
-        number, _ = next(self._newest_first(), (0, None))
-        self._write(number + 1, rows)
+        self._write(self._newest()[0] + 1, rows)
 
 
 class AccumulatingTable(_NumberedFolders):
@@ -97,6 +99,8 @@ class AccumulatingTable(_NumberedFolders):
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
         """Add one batch's partial totals. Adding the same batch again changes nothing."""
+        if batch_id < self._newest()[0]:
+            raise ValueError(f"{self.folder} was filled by a stream with another checkpoint")
         if batch_id % self._compact_every == 0:
             rows = rows.unionByName(self._contributions(before=batch_id))
         self._write(batch_id, self._combine(rows))

@@ -4,11 +4,13 @@
     <root>/fact_sales/sale_period=<n>/    facts, only ever appended to
     <root>/run_events/                    the ledger
 
-The folder is the whole state, so any session can open it. One job writes to it at a time.
+No catalog is needed, so any session can open the folder. One job writes to it at a time.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.schema import DIMENSIONS, PERIOD, SALES, Table, period_of
@@ -83,14 +85,13 @@ class Warehouse:
 
     def append_facts(self, facts: DataFrame) -> None:
         """Commit facts. Rebalancing splits a busy period over many tasks and merges quiet ones."""
-        (
-            _with_period(facts)
-            .hint("rebalance", PERIOD)
-            .sortWithinPartitions(PERIOD, "time_key")
-            .write.mode("append")
-            .partitionBy(PERIOD)
-            .parquet(self.fact_folder)
+        laid_out = (
+            _with_period(facts).hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, "time_key")
         )
+        # Hadoop commits every finished task that it finds under the job's attempt id, which is
+        # always 0 by default. That would include the leftovers of an application that was killed.
+        writer = laid_out.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.parquet(self.fact_folder, mode="append", partitionBy=PERIOD)
 
     def bulk_load(self, star: Star) -> None:
         """Fill an empty warehouse with another star's rows, unchanged and unchecked."""
