@@ -3,12 +3,13 @@
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from decimal import Decimal
 from fractions import Fraction
 from itertools import combinations, product
 
 import pytest
 
-from tests.building import values
+from tests.building import day, values
 from tillstar.analytics import baskets, customers, estimates, queries, revenue
 from tillstar.operators.components import connected_components
 
@@ -151,6 +152,31 @@ def test_an_empty_star_gives_no_rows(build, analysis):
     assert analysis(build.star(customers=[], products=[])).isEmpty()
 
 
+def test_reach_counts_a_customer_of_several_days_and_channels_once(build):
+    sold = [("", 1, 1), ("", 2, 1), ("T", 2, 40), ("t", 9, 1)]
+    lines = [
+        {"transaction_id": basket, "store_key": store, "transaction_date": day(number)}
+        for basket, store, number in sold
+    ]
+    star = build.star(lines, stores=[{"channel": "POS"}, {"channel": "pos"}])
+    assert set(values(estimates.channel_reach(estimates.daily_reach(star)))) == {
+        ("POS", day(1), 1, 1, 1),
+        ("pos", day(1), 1, 1, 1),
+        ("pos", day(32), 1, 1, 1),
+        ("POS", None, 1, 1, 1),
+        ("pos", None, 2, 1, 2),
+        (None, None, 3, 1, 2),
+    }
+
+
+def test_quantiles_count_zero_and_negative_baskets(build):
+    amounts = [("A", -5), ("A", 2), ("B", 0), ("C", 9_999_999_999.99), ("C", 9_999_999_999.98)]
+    star = build.star([{"transaction_id": name, "net_revenue": value} for name, value in amounts])
+    largest = Decimal("19999999999.97")
+    found = estimates.basket_quantiles(star.sales)
+    assert values(found) == [("POS", day(1), 3, 0, largest, largest)]
+
+
 def test_reach_is_within_five_percent(spark, data_dir, duck):
     exact = duck.sql(
         """SELECT channel, date_trunc('month', transaction_date)::DATE AS month, count(*),
@@ -182,6 +208,23 @@ def test_quantiles_are_real_baskets_of_nearly_the_right_rank(spark, data_dir, du
             assert bisect_left(amounts, value) <= (share + 0.005) * count + 1
 
 
+def test_best_sellers_keep_their_bounds_on_the_sample(spark, data_dir, duck):
+    exact = duck.sql(
+        """SELECT source_system, product_key, count(*),
+                  sum(count(*)) OVER (PARTITION BY source_system)
+           FROM fact_sales GROUP BY source_system, product_key"""
+    ).fetchall()
+    found = {row[:2]: row[2:] for row in values(queries.approx_best_sellers(spark, data_dir))}
+    for source, key, lines, source_lines in exact:
+        if (source, key) in found:
+            assert lines >= 0.004 * source_lines
+            close_enough = pytest.approx(lines, abs=0.001 * source_lines)
+            assert found.pop((source, key)) == (close_enough, source_lines)
+        else:
+            assert lines < 0.005 * source_lines
+    assert not found
+
+
 def test_best_sellers_keep_their_bounds_with_far_more_products_than_counters(spark):
     # Of every 1000 lines, product -1 has 300, -2 has exactly the threshold of 5, and -3 has 3.
     key = """CASE WHEN id % 1000 < 300 THEN -1 WHEN id % 1000 < 305 THEN -2

@@ -92,6 +92,26 @@ def test_forecast_beats_a_flat_one(spark, large_dir, large_duck):
     assert error <= 0.8 * (flat - days.actual_net_revenue).abs().sum()
 
 
+def test_forecast_covers_known_stores_with_earlier_sales_and_shows_what_happened(build):
+    sold = [(1, 1, 70), (1, 8, 3), (1, 8, 4), (1, 36, 9), (2, 8, 1), (9, 1, 1)]
+    lines = [{"store_key": s, "transaction_date": day(d), "net_revenue": r} for s, d, r in sold]
+    assert sorted(values(forecast.sales_forecast(build.star(lines), day(8)))) == [
+        ("S1", day(number), 7 if number == 8 else 0, 70 if number % 7 == 1 else 0)
+        for number in range(8, 36)
+    ]
+
+
+def test_return_risk_scores_lines_of_a_category_it_has_never_seen(build):
+    earlier = [{"product_key": 1, "return_quantity": int(n < 20)} for n in range(30)]
+    earlier += [{"product_key": 2, "return_quantity": int(n < 1)} for n in range(30)]
+    odd = {"transaction_date": day(9), "unit_price": -1, "discount_pct": 999}
+    later = [{"product_key": key} | odd for key in (1, 2, 3, 9)]
+    star = build.star(earlier + later, products=[{"category": name} for name in "abc"])
+    scores = returns.return_risk(star, day(9)).orderBy("sale_key")
+    risky, safe, unseen = values(scores, "return_probability")
+    assert 0 < safe < unseen < risky < 1
+
+
 def test_forecast_repeats_last_years_season(build):
     lines = [
         {"transaction_date": day(-age), "net_revenue": 30 if 336 < age <= 364 else 10}
@@ -196,8 +216,8 @@ def test_no_sales_give_no_rows(build, model):
 
 def test_equal_customers_share_a_cluster_however_few_there_are(build):
     lines = [{"customer_key": 1}, {"customer_key": 2}, {"customer_key": 3, "net_revenue": 90}]
-    found = clusters.rfm_clusters(build.star(lines), day(9)).orderBy("customer_id")
-    assert values(found, "cluster_id") == [1, 1, 0]
+    found = clusters.rfm_clusters(build.star([*lines, {"transaction_date": day(9)}]), day(9))
+    assert sorted(values(found)) == [("C1", 8, 1, 1, 1), ("C2", 8, 1, 1, 1), ("C3", 8, 1, 90, 0)]
 
 
 def test_discount_response_at_its_edges(build):

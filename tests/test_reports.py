@@ -7,7 +7,7 @@ import pytest
 
 from tests.building import day, values
 from tillstar.reports import runs, sales
-from tillstar.reports.standard import STANDARD_REPORTS, ReportDates
+from tillstar.reports.standard import STANDARD_REPORTS, ReportDates, register_views
 from tillstar.schema import RUN_EVENTS
 from tillstar.sources.ledger import run_states
 
@@ -95,6 +95,11 @@ def test_an_empty_star_gives_an_empty_report(build, name):
     assert STANDARD_REPORTS[name](star, ReportDates(day(9), day(1), day(9), day(1))).isEmpty()
 
 
+def test_reports_can_be_queried_as_views(spark, build):
+    register_views(build.star([{"net_revenue": 5}]), ReportDates(day(9), day(1), day(9), day(1)))
+    assert values(spark.sql("SELECT recency_days, monetary FROM rfm_segments")) == [(8, 5)]
+
+
 def test_a_later_finish_replaces_an_earlier_one_whole(build):
     failure = {"status": "failed", "rows_processed": 5, "error_message": "made up"}
     events = build.rows(

@@ -116,12 +116,18 @@ def test_only_a_counted_small_side_is_broadcast(spark, plan_of, as_if_large):
 
 def test_the_batch_filter_keeps_every_match_and_little_else(spark):
     stored = spark.range(200_000).selectExpr("id", "'TXN' || id AS transaction_id")
-    nearby = facts.facts_near(stored, stored.where("id < 2000").drop("id"), 2000)
+    nearby = facts.facts_near(stored, stored.where("id < 2000").drop("id"))
     [(matches, others)] = values(nearby, "count_if(id < 2000)", "count_if(id >= 2000)")
     assert matches == 2000
     assert others < 2000
 
 
+def test_a_batchs_id_range_reaches_the_scan_of_the_facts(spark, build, data_dir, plan_of):
+    lines = build.rows(SALES_FEED, {"transaction_id": "TXN2025"}, {"transaction_id": "TXN2026"})
+    plan = plan_of(facts.facts_near(read_star(spark, data_dir).sales, lines))
+    assert "GreaterThanOrEqual(transaction_id,TXN2025)" in plan
+
+
 def test_numbers_stay_consecutive_when_tasks_fail_and_run_again(spark, many_tasks):
     def fail_on_first_attempt(batches):
         yield from batches
@@ -135,6 +141,14 @@ def test_numbers_stay_consecutive_when_tasks_fail_and_run_again(spark, many_task
     assert tally == {True: 900, False: 100}
 
 
+def test_numbers_do_not_change_when_shuffle_output_is_lost(spark, many_tasks):
+    numbered = number_rows(spark.range(500).repartition(5), "key").rows
+    before = sorted(values(numbered))
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(values(numbered)) == before
+
+
 def test_numbers_follow_a_sort_across_tasks(spark, many_tasks):
     rows = spark.range(500).selectExpr("id * 7919 % 500 AS position").orderBy("position")
     numbered = number_rows(rows, "number").rows

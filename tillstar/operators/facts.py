@@ -1,8 +1,8 @@
 """Deciding which sales lines become facts, and under which keys.
 
 A line is identified by its transaction and product. That key holds no date, and a resent line may
-carry any date, so every stored fact has to be considered; ``facts_near`` does that with a scan of
-the key columns rather than a shuffle of the fact table.
+carry any date, so no partition can be ruled out by date. ``facts_near`` narrows the stored facts
+down by transaction id instead, without shuffling the fact table.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,6 @@ from tillstar.operators.keys import key_map
 from tillstar.operators.numbering import largest_key, number_rows
 from tillstar.operators.relational import aggregate, keep_first, with_columns
 from tillstar.schema import ARRIVAL_COLUMNS, PRODUCTS, SALES, SALES_FEED
-from tillstar.session import side_by_side
 from tillstar.star import Star
 
 LINE_KEY = list(SALES.business_key)
@@ -44,13 +44,29 @@ MAX_FILTER_WORDS = 4_000_000
 MAX_LINES_PER_WORD = 64
 
 
-def facts_near(facts: DataFrame, lines: DataFrame, line_count: int) -> DataFrame:
-    """The stored facts that share a transaction with the ``line_count`` lines, and a few more.
+class Extent(NamedTuple):
+    """The size of a batch of lines and the range of its transaction ids."""
 
-    The lines' transactions are hashed into a Bloom filter of bounded size, held as a table of
-    words and broadcast. A fact that fails it cannot match, so the exact join that follows shuffles
-    little. A batch too large for the filter gets all facts, and that join does the work alone.
+    line_count: int
+    lowest_id: str | None
+    highest_id: str | None
+
+
+def extent_of(lines: DataFrame) -> Extent:
+    measures = ("count(*)", "min(transaction_id)", "max(transaction_id)")
+    return Extent(*lines.selectExpr(*measures).first())
+
+
+def facts_near(facts: DataFrame, lines: DataFrame, extent: Extent | None = None) -> DataFrame:
+    """The stored facts that share a transaction with the lines, and a few more.
+
+    The range of the lines' ids reaches the scan. Ids begin with their day, so it skips the history
+    before the batch. The ids are also hashed into a Bloom filter of bounded size, held as a table
+    of words and broadcast. A fact that fails either test cannot match, so the exact join that
+    follows shuffles little. A batch too large for the filter leaves the work to that join.
     """
+    line_count, lowest_id, highest_id = extent or extent_of(lines)
+    facts = facts.where(f"transaction_id BETWEEN {literal(lowest_id)} AND {literal(highest_id)}")
     words = min(line_count // 4 + 1, MAX_FILTER_WORDS)
     if line_count > words * MAX_LINES_PER_WORD:
         return facts
@@ -109,13 +125,15 @@ class SettledBatch:
 
 
 def settle(
-    judged: DataFrame, lines: DataFrame, stored: DataFrame, tally_by: str = "outcome"
+    judged: DataFrame,
+    lines: DataFrame,
+    stored: DataFrame,
+    last_stored_key: int,
+    tally_by: str = "outcome",
 ) -> SettledBatch:
     """Compare the candidates from some raw ``lines`` with the fact table; the stored row wins."""
-    line_count, last_stored_key = side_by_side(
-        lines.sparkSession, [lines.count, lambda: largest_key(stored, SALES.key)]
-    )
-    known = aggregate(facts_near(stored, lines, line_count), LINE_KEY, "true AS is_stored")
+    extent = extent_of(lines)
+    known = aggregate(facts_near(stored, lines, extent), LINE_KEY, "true AS is_stored")
     outcome = f"coalesce(reason, IF(is_stored, '{ALREADY_STORED}', '{NEW}')) AS outcome"
     settled, tally = number_rows(
         judged.join(known, LINE_KEY, "left").selectExpr("* EXCEPT (reason, is_stored)", outcome),
@@ -124,7 +142,7 @@ def settle(
         where=f"outcome = '{NEW}'",
         tally_by=tally_by,
     )
-    return SettledBatch(settled, tally, line_count, last_stored_key)
+    return SettledBatch(settled, tally, extent.line_count, last_stored_key)
 
 
 def stamped(new: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -141,8 +159,7 @@ def assign_sale_keys(lines: DataFrame, star: Star) -> DataFrame:
         key_map(star.products, PRODUCTS), "product_id"
     )
     arrivals = aggregate(identified, LINE_KEY, "min(arrival_seq) AS arrival_seq")
-    nearby = facts_near(star.sales, lines, lines.count())
-    known = aggregate(nearby, LINE_KEY, "min(sale_key) AS stored_key")
+    known = aggregate(facts_near(star.sales, lines), LINE_KEY, "min(sale_key) AS stored_key")
     numbered = number_rows(
         arrivals.join(known, LINE_KEY, "left").orderBy("arrival_seq"),
         "next_key",
@@ -164,7 +181,7 @@ def resent_conflicts(
     """Acceptable lines that a load would ignore although they differ from the stored fact."""
     compared = [name for name in LINE_COLUMNS if name not in LINE_KEY]
     sent = first_copies(candidates(lines, star, "product_id")).where("reason IS NULL")
-    stored = facts_near(star.sales, lines, lines.count()).selectExpr(
+    stored = facts_near(star.sales, lines).selectExpr(
         "sale_key", *LINE_KEY, *(f"{name} AS stored_{name}" for name in compared)
     )
     changes = ", ".join(f"IF({name} != stored_{name}, '{name}', NULL)" for name in compared)

@@ -53,6 +53,7 @@ class _Backlog:
             facts.earliest_acceptable_wins(chosen),
             lines,
             star.sales,
+            warehouse.last_sale_key(),
             tally_by="struct(batch_date, outcome)",
         )
         self._warehouse = warehouse

@@ -146,7 +146,7 @@ def load_sales(
     chosen = facts.first_copies(facts.candidates(lines, star), per_delivery=per_delivery)
     if per_delivery:
         chosen = facts.earliest_acceptable_wins(chosen)
-    batch = facts.settle(chosen, lines, star.sales)
+    batch = facts.settle(chosen, lines, star.sales, warehouse.last_sale_key())
     cleaned = sum(batch.tally[outcome] for outcome in facts.PASSED_CLEANING)
     counts = report_counts(SALES_FEED.name, batch.raw_line_count, cleaned)
     run.add(rows_processed=counts.original)

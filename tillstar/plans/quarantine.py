@@ -51,7 +51,8 @@ def retry_held_lines(warehouse: Warehouse, run: Run) -> DataFrame:
     held, star = held_lines(warehouse), warehouse.star()
     lines = held.read()
     resolved = facts.candidates(lines, star, *_BUSINESS_IDS).where(f"NOT {_IS_ORPHAN}")
-    batch = facts.settle(facts.earliest_acceptable_wins(resolved), lines, star.sales)
+    chosen = facts.earliest_acceptable_wins(resolved)
+    batch = facts.settle(chosen, lines, star.sales, warehouse.last_sale_key())
     run.add(rows_processed=batch.raw_line_count)
 
     append_new_facts(warehouse, batch, run)

@@ -8,7 +8,7 @@ from tillstar.functions.dates import month_start
 from tillstar.functions.literals import literal
 from tillstar.functions.measures import TOTALS
 from tillstar.functions.numbers import money, money_sum
-from tillstar.operators.facts import ALREADY_STORED, LINE_KEY, NEW, SettledBatch, facts_near
+from tillstar.operators.facts import LINE_KEY, SettledBatch, facts_near
 from tillstar.operators.relational import aggregate, aggregate_to_rows, union_all
 from tillstar.quality import integrity
 from tillstar.schema import SALES, SALES_FEED, Feed
@@ -75,8 +75,7 @@ def reconcile_totals(batch: SettledBatch, loaded: Star) -> DataFrame:
     by its own month and source system.
     """
     sent = batch.acceptable
-    nearby = facts_near(loaded.sales, sent, batch.tally[NEW] + batch.tally[ALREADY_STORED])
-    held = nearby.join(sent, LINE_KEY, "left_semi")
+    held = facts_near(loaded.sales, sent).join(sent, LINE_KEY, "left_semi")
     groups = aggregate(
         _both_sides(sent, held, "transaction_date", "source_system", *_SUMMED),
         _MONTH_AND_SOURCE,

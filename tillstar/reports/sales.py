@@ -134,8 +134,12 @@ def promotion_impact(star: Star) -> DataFrame:
     return _titled("Promotion Impact", _by_revenue(report, "promotion_status"))
 
 
-def customer_purchases(sales: DataFrame, as_of: date) -> DataFrame:
-    """Recency, frequency and spend per customer key. ``as_of`` only dates the recency."""
+def customer_purchases(sales: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Recency, frequency and spend per customer key.
+
+    Recency counts up to ``as_of``, by default today. That date filters no line.
+    """
+    as_of = as_of or date.today()
     return aggregate(
         sales,
         ["customer_key"],
@@ -146,7 +150,7 @@ def customer_purchases(sales: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def customer_status(star: Star, as_of: date, count: int = 20) -> DataFrame:
+def customer_status(star: Star, as_of: date | None = None, count: int = 20) -> DataFrame:
     """The highest-spending customers and how lately they have bought; ties by customer id."""
     purchases = customer_purchases(_sales_of_leaders(star, CUSTOMERS, count), as_of)
     report = star.customers.join(broadcast_if_small(purchases, count), "customer_key").selectExpr(
@@ -166,7 +170,7 @@ def customer_status(star: Star, as_of: date, count: int = 20) -> DataFrame:
     return _titled("Customer RFM Analysis", ranked)
 
 
-def rfm_segments(star: Star, as_of: date) -> DataFrame:
+def rfm_segments(star: Star, as_of: date | None = None) -> DataFrame:
     """Every buying customer's segment by recency, frequency and spend, highest spend first."""
     return (
         customer_purchases(star.sales, as_of)

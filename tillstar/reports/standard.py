@@ -36,3 +36,9 @@ STANDARD_REPORTS: dict[str, Callable[[Star, ReportDates], DataFrame]] = {
     "category_performance": lambda star, on: sales.category_performance(star),
     "channel_comparison": lambda star, on: sales.channel_comparison(star, on.start, on.end),
 }
+
+
+def register_views(star: Star, dates: ReportDates) -> None:
+    """Make every standard report a view of its own name in the session, computed when queried."""
+    for name, report in STANDARD_REPORTS.items():
+        report(star, dates).createOrReplaceTempView(name)

@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One load compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording Python call sites slows the building of every column, and SQL text has none.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -13,6 +13,7 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.operators.relational import single_value
 from tillstar.schema import DIMENSIONS, PERIOD, SALES, Table, period_of
 from tillstar.session import side_by_side
 from tillstar.sources import files, scratch
@@ -44,6 +45,7 @@ class Warehouse:
         self.base = base
         self.ledger = Ledger(spark, f"{self.root}/run_events")
         self.fact_folder = f"{self.root}/{SALES.name}"
+        self._known_sale_key: int | None = None
 
     @classmethod
     def trial(cls, spark: SparkSession, copy_of: str | None = None) -> Warehouse:
@@ -75,6 +77,17 @@ class Warehouse:
             return inherited
         return inherited.union(self.spark.read.schema(ddl).parquet(self.fact_folder))
 
+    def last_sale_key(self) -> int:
+        """The largest stored sale key, 0 without facts.
+
+        Later calls only look from the previous answer up, so a stream's loads skip older files.
+        """
+        facts = self.facts()
+        if self._known_sale_key is not None:
+            facts = facts.where(f"sale_key >= {self._known_sale_key}")
+        self._known_sale_key = single_value(facts, "max(sale_key)")
+        return self._known_sale_key or 0
+
     def star(self) -> Star:
         def open_table(table: Table) -> DataFrame:
             if table is SALES:
