@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillstar.operators.relational import aggregate, single_value, with_columns
@@ -23,6 +23,17 @@ def largest_key(rows: DataFrame, key: str) -> int:
     return single_value(rows, f"coalesce(max({key}), 0)")
 
 
+def _shifts(runs: list[Row], after: int) -> list[int]:
+    """What to add to each task's run of numbers so that the runs follow one another."""
+    shifts = [0] * (max((row.task for row in runs), default=0) + 1)
+    for row in sorted(runs, key=lambda row: row.task):
+        if row.high - row.low + 1 != row.run:
+            raise RuntimeError(f"task {row.task} did not number its rows consecutively")
+        shifts[row.task] = after + 1 - row.low
+        after += row.run
+    return shifts
+
+
 def number_rows(
     rows: DataFrame, name: str, *, after: int = 0, where: str = "true", tally_by: str = "true"
 ) -> Numbered:
@@ -39,19 +50,15 @@ def number_rows(
             f"IF({where}, monotonically_increasing_id(), NULL) AS {name}",
         )
     )
+    measures = ("count(*) AS size", "count(n) AS run", "min(n) AS low", "max(n) AS high")
     summary = (
-        frozen.selectExpr("numbering_task AS task", f"{tally_by} AS tallied", f"{name} AS number")
+        frozen.selectExpr("numbering_task AS task", f"{tally_by} AS tallied", f"{name} AS n")
         .groupingSets([["task"], ["tallied"]], "task", "tallied")
-        .agg(*map(F.expr, ("count(*) AS size", "min(number) AS low", "max(number) AS high")))
+        .agg(*map(F.expr, measures))
         .collect()
     )
     tally = Counter({row.tallied: row.size for row in summary if row.task is None})
-    runs = {row.task: row for row in summary if row.task is not None and row.low is not None}
-
-    shifts = [0] * (max(runs, default=0) + 1)
-    for task in sorted(runs):
-        shifts[task] = after + 1 - runs[task].low
-        after = runs[task].high + shifts[task]
+    shifts = _shifts([row for row in summary if row.task is not None and row.run], after)
     shift = f"get(array({', '.join(f'{value}L' for value in shifts)}), numbering_task)"
     numbered = with_columns(frozen, **{name: f"{name} + {shift}"})
     return Numbered(numbered.drop("numbering_task"), tally)
