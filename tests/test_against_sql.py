@@ -1,5 +1,7 @@
 """Every query with an exact answer, against an independent statement of it in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql, hiding_new_keys
@@ -17,6 +19,7 @@ from tillstar.reports import duckdb_sql as reports_sql
 from tillstar.reports import queries as reports
 from tillstar.sources import duckdb_sql as sources_sql
 from tillstar.sources import queries as sources
+from tillstar.sources.scratch import durable
 
 SORTED_RESULTS = {
     reports.revenue_by_store: reports_sql.REVENUE_BY_STORE,
@@ -102,17 +105,30 @@ def each_of(queries):
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    """Works out the selected queries a few at a time, since one alone leaves most cores idle."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        started = {
+            query: pool.submit(lambda query=query: durable(query(spark, data_dir)))
+            for query in (test.callspec.params["query"] for test in tests)
+        }
+        yield lambda query: started[query].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @each_of(SORTED_RESULTS)
-def test_report_has_the_same_rows_in_the_same_order(spark, data_dir, duck, query):
-    assert_matches_sql(query(spark, data_dir), duck, SORTED_RESULTS[query], ordered=True)
+def test_report_has_the_same_rows_in_the_same_order(result_of, duck, query):
+    assert_matches_sql(result_of(query), duck, SORTED_RESULTS[query], ordered=True)
 
 
 @each_of(UNSORTED_RESULTS)
-def test_query_has_the_same_rows(spark, data_dir, duck, query):
-    assert_matches_sql(query(spark, data_dir), duck, UNSORTED_RESULTS[query])
+def test_query_has_the_same_rows(result_of, duck, query):
+    assert_matches_sql(result_of(query), duck, UNSORTED_RESULTS[query])
 
 
 @each_of(RESULTS_WITH_NEW_KEYS)
-def test_load_has_the_same_rows_under_unique_higher_keys(spark, data_dir, duck, query):
+def test_load_has_the_same_rows_under_unique_higher_keys(result_of, duck, query):
     sql, table = RESULTS_WITH_NEW_KEYS[query]
-    assert_matches_sql(query(spark, data_dir), duck, sql, prepare=hiding_new_keys(duck, table))
+    assert_matches_sql(result_of(query), duck, sql, prepare=hiding_new_keys(duck, table))
