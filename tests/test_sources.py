@@ -159,6 +159,8 @@ def test_a_finish_can_be_corrected_and_one_without_a_start_shows_nowhere(warehou
     warehouse.ledger.finish(run_id, "failed", error_message="made up")
     warehouse.ledger.finish(run_id, "completed", rows_inserted=4)
     warehouse.ledger.finish(77, "completed")
+    with pytest.raises(ValueError, match="'done' is not one of"):
+        warehouse.ledger.finish(run_id, "done")
     assert values(catalog.run_sql(warehouse, text)) == [(1, "POS", "completed", 4)]
 
 

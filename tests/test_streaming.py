@@ -1,5 +1,7 @@
 """Streams give the batch result, across restarts, replays and late lines."""
 
+import os
+import time
 from datetime import datetime
 
 import pytest
@@ -39,6 +41,17 @@ def test_each_export_is_staged_once(spark, landing, drain, tmp_path):
     ]
 
 
+def test_a_file_written_long_ago_is_still_taken(spark, build, landing, drain, tmp_path):
+    writer = loads.to_table(read_landing(spark, str(landing), SALES), str(tmp_path / "output"))
+    build.file(landing, SALES, {})
+    drain(writer)
+    build.file(landing / "delayed", SALES, {})
+    for file in (landing / "delayed").iterdir():
+        os.utime(file, (time.time() - 90 * 86_400,) * 2)
+    drain(writer)
+    assert spark.read.parquet(str(tmp_path / "output")).count() == 2
+
+
 def test_enrichment_drops_invalid_lines_and_keeps_repeats(spark, build, landing, drain, tmp_path):
     enriched = loads.enriched_sales(read_landing(spark, str(landing), SALES_FEED), build.star())
     lines = [{"customer_id": "C2"}, {"store_id": "S9"}, {"quantity": None}]

@@ -29,6 +29,7 @@ from tillstar.schema import (
     SALES_FEED,
     Feed,
     Table,
+    require_one_of,
 )
 from tillstar.session import side_by_side
 from tillstar.sources import csv_exports
@@ -227,8 +228,7 @@ def run_load(mode: str, locations: Mapping[str, str], warehouse: Warehouse) -> b
 
     A failure is logged and recorded in the ledger. An unknown mode raises, and opens no run.
     """
-    if mode not in RUN_MODES:
-        raise ValueError(f"mode must be one of {', '.join(RUN_MODES)}, not {mode!r}")
+    require_one_of(RUN_MODES, mode)
     load = initial_load if mode == "initial" else incremental_load
     try:
         load(warehouse, feeds_at(warehouse.spark, locations))

@@ -10,11 +10,17 @@ AGE_GROUPS = ("18-24", "25-34", "35-44", "45-54", "55-64", "65+")
 STORE_TYPES = ("flagship", "standard", "outlet", "online")
 CHANNELS = ("POS", "ERP", "E-commerce")
 RUN_MODES = ("initial", "incremental")
+RUN_STATUSES = ("running", "completed", "failed")
 
 # Quantities and floor areas are unsigned 32-bit numbers.
 MAX_COUNT = 4_294_967_295
 
 
+def require_one_of(allowed: tuple[str, ...], value: str) -> None:
+    if value not in allowed:
+        raise ValueError(f"{value!r} is not one of {', '.join(allowed)}")
+
+
 @dataclass(frozen=True)
 class Field:
     """A column. ``default`` is its value where a source omits the whole column."""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.functions.literals import literal
 from tillstar.operators.relational import aggregate
 from tillstar.schema import SALES, SALES_FEED
+from tillstar.sources.tables import landing_reader
 
 # The fields of a sales line, and those that each sender exports, in file order.
 LINE_FIELDS = (
@@ -137,7 +138,7 @@ def read_exports(spark: SparkSession, landing: str) -> DataFrame:
 
 def stream_exports(spark: SparkSession, landing: str) -> DataFrame:
     """The records of ``read_exports``, without ``arrival_seq``, as files land."""
-    return _records(_lines(spark.readStream.option("recursiveFileLookup", "true").text(landing)))
+    return _records(_lines(landing_reader(spark).text(landing)))
 
 
 def as_sales_feed(records: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.relational import single_value
-from tillstar.schema import RUN_EVENTS, RUN_MODES
+from tillstar.schema import RUN_EVENTS, RUN_MODES, RUN_STATUSES, require_one_of
 from tillstar.sources import files
 from tillstar.sources.tables import empty_table
 
@@ -104,8 +104,7 @@ class Ledger:
 
     def start(self, mode: str, source_system: str | None = "ALL") -> int:
         """Open a run and return its id."""
-        if mode not in RUN_MODES:
-            raise ValueError(f"mode must be one of {', '.join(RUN_MODES)}, not {mode!r}")
+        require_one_of(RUN_MODES, mode)
         run_id = self._last_run_id = self._next_run_id()
         self._log_call(run_id, "start", run_mode=mode, source_system=source_system)
         return run_id
@@ -120,6 +119,7 @@ class Ledger:
         error_message: str | None = None,
     ) -> None:
         """Close a run, or correct how it was closed. An id that never started shows nowhere."""
+        require_one_of(RUN_STATUSES, status)
         self._log_call(
             run_id,
             "finish",

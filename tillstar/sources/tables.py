@@ -6,6 +6,7 @@ import json
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillstar.schema import Feed, Layout
 from tillstar.star import Star
@@ -34,6 +35,14 @@ def feeds_at(spark: SparkSession, locations: Mapping[str, str]) -> Feeds:
     return lambda feed: spark.read.schema(feed.ddl).parquet(locations[feed.name])
 
 
+def landing_reader(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every file of a landing folder, at any depth and of any age.
+
+    By default Spark silently skips a file that is a week older than the newest one it has seen.
+    """
+    return spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
+
+
 def write_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Write rows to a folder that does not exist yet and return them as read from there."""
     rows.write.parquet(folder, partitionBy=list(partition_by) or None)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstar.schema import Layout
 from tillstar.session import temporary_settings
+from tillstar.sources.tables import landing_reader
 
 # No line is ever too late, so state is never dropped. It has to live on disk, not in the heap.
 STATE_SETTINGS = {
@@ -26,7 +27,7 @@ def read_landing(
     A delivery of several files stays in one batch if its folder is moved in whole and
     ``files_per_batch`` is not set.
     """
-    reader = spark.readStream.schema(layout.ddl).option("recursiveFileLookup", "true")
+    reader = landing_reader(spark).schema(layout.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)
