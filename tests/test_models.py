@@ -101,7 +101,9 @@ def test_forecast_covers_known_stores_with_earlier_sales_and_shows_what_happened
     ]
 
 
-def test_return_risk_scores_lines_of_a_category_it_has_never_seen(build):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_return_risk_scores_lines_of_a_category_it_has_never_seen(build, configure, adaptive):
+    configure({"spark.sql.adaptive.enabled": adaptive})
     earlier = [{"product_key": 1, "return_quantity": int(n < 20)} for n in range(30)]
     earlier += [{"product_key": 2, "return_quantity": int(n < 1)} for n in range(30)]
     odd = {"transaction_date": day(9), "unit_price": -1, "discount_pct": 999}

@@ -34,4 +34,6 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def durable(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, safe from the loss of executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities. Without them, Spark can fail to resolve a join
+    # between the checkpoint and the rows it came from.
+    return rows.toDF(*rows.columns).checkpoint()
