@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillstar.functions.literals import literal, literals
+from tillstar.functions.literals import literal
 from tillstar.llm.expressions import let, matches, record, with_fields
 
 
@@ -74,32 +74,36 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _WINDOW = 5
 
 
+def _with_twins(entries: str, trait: str) -> str:
+    """The entries that share a trait with another. ``trait`` is a template, and leads the order."""
+    own, before, after = map(trait.format, ("entry", "get(sorted, i - 1)", "get(sorted, i + 1)"))
+    twinned = f"filter(sorted, (entry, i) -> {own} = {before} OR {own} = {after})"
+    return let({"sorted": f"sort_array({entries})"}, twinned)
+
+
 def _repeated_words() -> str:
     """How many of ``words`` lie in a five-word window that occurs more than once.
 
-    Distinct hashes prove that no window repeats, which settles most texts. The others sort their
-    windows, compare neighbours word for word, and add up the stretches that the repeats cover.
+    Each window first becomes one long, its hash above its position, which is cheap to sort. Only
+    windows that share a hash are then compared word for word, so the count is exact.
     """
-    window = ", ".join(f"words[at + {step}]" for step in range(_WINDOW))
-    starts = f"slice(words, 1, greatest(size(words) - {_WINDOW - 1}, 0))"
-    entry = record({"hash": "hash", "content": f"concat_ws(' ', {window})", "at": "at"})
-    has_twin = "w.content IN (get(sorted, i - 1).content, get(sorted, i + 1).content)"
-    covered = let(
-        {
-            "sorted": f"sort_array(transform(hashes, (hash, at) -> {entry}))",
-            "repeats": f"sort_array(transform(filter(sorted, (w, i) -> {has_twin}), w -> w.at))",
-            "stretches": f"transform(repeats, (at, i) -> least(get(repeats, i + 1) - at, {_WINDOW}))",
-        },
-        "aggregate(stretches, 0, (total, stretch) -> total + stretch)",
-    )
-    return let(
-        {"hashes": f"transform({starts}, (word, at) -> xxhash64({window}))"},
-        f"IF(size(array_distinct(hashes)) = size(hashes), 0, {covered})",
-    )
+    steps = range(_WINDOW)
+    mixture = " ^ ".join(f"shiftleft(codes[at + {step}], {step})" for step in steps)
+    starts = f"slice(codes, 1, greatest(size(codes) - {_WINDOW - 1}, 0))"
+    keys = f"transform({starts}, (code, at) -> shiftleft(shiftright({mixture}, 32), 32) + at)"
+    content = f"concat_ws(' ', {', '.join(f'words[at + {step}]' for step in steps)})"
+    windows = f"transform(suspects, at -> {record({'content': content, 'at': 'at'})})"
+    values = {
+        "shared_keys": _with_twins(keys, "shiftright({}, 32)"),
+        "suspects": f"transform(shared_keys, key -> INT(key & {2**31 - 1}))",
+        "repeats": f"sort_array({_with_twins(windows, '{}.content')}.at)",
+        "covered": f"transform(repeats, (at, i) -> least(get(repeats, i + 1) - at, {_WINDOW}))",
+    }
+    return let(values, "aggregate(covered, 0, (total, stretch) -> total + stretch)")
 
 
 def _counts(stop_words: Collection[str]) -> dict[str, str]:
-    """Everything a rule can refer to, as SQL over ``body``, ``words`` and ``lines``."""
+    """Everything a rule can refer to, as SQL over ``body``, ``words``, ``codes`` and ``lines``."""
 
     def characters(pattern: str) -> str:
         return f"regexp_count(body, {literal(pattern)})"
@@ -107,14 +111,15 @@ def _counts(stop_words: Collection[str]) -> dict[str, str]:
     def lines(pattern: str) -> str:
         return f"size(filter(lines, line -> line RLIKE {literal(pattern)}))"
 
-    is_stop_word = f"lower(word) IN ({literals(sorted(stop_words) or [None])})"
+    spellings = sorted({spelling for word in stop_words for spelling in (word, word.capitalize())})
+    stop_codes = ", ".join(f"xxhash64({literal(word)})" for word in spellings) or "NULL"
     return {
         "n_words": "size(words)",
         "word_chars": "length(array_join(words, ''))",
         "n_symbols": characters("[#*$%&|<>]"),
         "n_letters": "word_chars - " + characters(r"[^a-z\x20\p{L}\p{M}\x09-\x0D]"),
         "n_capitals": characters(r"\p{Lu}"),
-        "n_stop_words": f"size(filter(words, word -> {is_stop_word}))",
+        "n_stop_words": f"size(filter(codes, code -> code IN ({stop_codes})))",
         "n_stutters": "size(filter(words, (word, i) -> word = get(words, i - 1)))",
         "n_repeat_words": _repeated_words(),
         "n_lines": "size(lines)",
@@ -134,6 +139,7 @@ def _compiled(rules: Sequence[Rule], stop_words: Collection[str]) -> str:
     values = {
         "body": "coalesce(text, '')",
         "words": matches("body", _WORD),
+        "codes": "transform(words, word -> xxhash64(word))",
         "lines": f"filter(split(body, '\\n'), line -> line RLIKE {literal(_WORD)})",
         **{name: f"BIGINT({sql})" for name, sql in counts.items()},
         "broken": f"array_compact(array({', '.join(broken) or 'STRING(NULL)'}))",
