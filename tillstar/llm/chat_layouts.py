@@ -2,7 +2,8 @@
 
 A record's fingerprint is the hash of its nested field paths, such as ``messages[].role``. The
 fingerprint selects a declarative mapping, row by row, so one table may mix any number of layouts.
-Only paths that some layout reads take part, so ids, scores and other extras change nothing.
+Only paths that some layout reads take part, so ids, scores and other extras change nothing. A record
+that mixes the fields of several layouts has no registered fingerprint, and takes the closest layout.
 """
 
 from __future__ import annotations
@@ -95,9 +96,13 @@ LAYOUTS: Layouts = {
 }
 
 
+def _required_paths(layout: Sequence[Turns]) -> set[str]:
+    return {path for turns in layout for path in turns.required_paths}
+
+
 def _fingerprints(layout: Sequence[Turns]) -> Iterator[str]:
     """The hash of a layout's required paths with each choice of its optional ones."""
-    required = {path for turns in layout for path in turns.required_paths}
+    required = _required_paths(layout)
     optional = {path for turns in layout for path in turns.paths} - required
     for count in range(len(optional) + 1):
         for chosen in combinations(optional, count):
@@ -113,6 +118,16 @@ def _layouts_by_fingerprint(layouts: Layouts) -> dict[str, str]:
     return names
 
 
+def _closest_layout(layouts: Layouts) -> str:
+    """SQL for the layout that requires most of ``paths`` and nothing else; of equals, the first."""
+    required = {name: sorted(_required_paths(layout)) for name, layout in layouts.items()}
+    choices = [
+        f"WHEN size(array_except(array({literals(paths)}), paths)) = 0 THEN {literal(name)}"
+        for name, paths in sorted(required.items(), key=lambda entry: -len(entry[1]))
+    ]
+    return f"CASE {' '.join(choices)} END"
+
+
 def _field_paths(source: str, depth: int) -> str:
     """SQL for the paths to the leaves of a variant. Each step opens one level of nesting."""
     members = (
@@ -149,7 +164,7 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
         "parsed": "try_parse_json(record)",
         "paths": f"array_intersect(array({literals(known)}), {_field_paths('parsed', depth)})",
         "fingerprint": "sha2(array_join(sort_array(paths), '\\n'), 256)",
-        "layout": f"try_element_at(map({names}), fingerprint)",
+        "layout": f"coalesce(try_element_at(map({names}), fingerprint), {_closest_layout(layouts)})",
         "turns": f"CASE layout {mappings} ELSE array() END",
     }
     results = record({name: name for name in ("fingerprint", "layout", "turns")})

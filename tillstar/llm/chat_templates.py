@@ -79,14 +79,11 @@ def format_chats(
     """
     part = f"position DIV {positions_per_part:d}" if positions_per_part else "0L"
     mapped = canonical_turns(records.select("conv_id", "position", "record"), layouts)
-    turns = mapped.selectExpr(
-        "conv_id",
-        f"{part} AS part",
-        "position",
-        # Tied records of several turns stay in one piece.
-        "IF(size(turns) > 1, xxhash64(turns), NULL) AS record_hash",
-        "layout IS NULL AS is_unmapped",
-        "posexplode_outer(turns) AS (place, turn)",
+    in_example = "PARTITION BY conv_id, part"
+    turns = (
+        mapped.selectExpr("conv_id", f"{part} AS part", "position", "layout", "turns")
+        .selectExpr("*", f"row_number() OVER ({in_example} ORDER BY position NULLS LAST, turns) AS n")
+        .selectExpr("* EXCEPT (turns)", "posexplode_outer(turns) AS (place, turn)")
     )
     opening, separator, closing = map(literal, template.controls[:3])
     rendered = turns.selectExpr(
@@ -94,10 +91,7 @@ def format_chats(
         f"{opening} || {template.escaped('turn.role')} || {separator} AS header",
         f"{template.escaped('turn.text')} AS body",
     )
-    so_far = (
-        "OVER (PARTITION BY conv_id, part ORDER BY position NULLS LAST, record_hash, place,"
-        " turn.role, turn.text ROWS UNBOUNDED PRECEDING)"
-    )
+    so_far = f"OVER ({in_example} ORDER BY n, place ROWS UNBOUNDED PRECEDING)"
 
     def end_of_body(size: str) -> str:
         return f"sum({size}(header) + {size}(body) + {size}({closing})) {so_far} - {size}({closing})"
@@ -118,7 +112,7 @@ def format_chats(
         ["conv_id", "part"],
         f"array_join(sort_array(collect_list({piece})).text, '') AS formatted",
         f"sort_array(collect_list(IF({is_trained}, {record(span)}, NULL))) AS loss_spans",
-        "count_if(is_unmapped) AS n_unmapped",
+        "count_if(layout IS NULL) AS n_unmapped",
     )
 
 
