@@ -9,6 +9,7 @@ import pytest
 from tests.building import day, values
 from tests.comparing import connect
 from tillstar import Star, read_star
+from tillstar.functions.literals import literals
 from tillstar.models import churn, clusters, discounts, forecast, queries, recommendations, returns
 from tillstar.operators.relational import with_columns
 from tillstar.schema import SALES
@@ -58,11 +59,40 @@ def test_churn_counts_exactly_the_days_of_the_horizon(build):
     visits = {1: (9, 10), 2: (1, 99), 3: (5, 100), 4: (10,)}
     lines = [{"customer_key": c, "transaction_date": day(d)} for c in visits for d in visits[c]]
     found = churn.churn_scores(build.star(lines, customers=[{}] * 4), cutoff=day(10))
-    assert sorted(values(found)) == [
-        ("C1", 1, False, 0.5),
-        ("C2", 9, False, 0.5),
-        ("C3", 5, True, 0.5),
-    ]
+    found = values(found.orderBy("customer_id"))
+    assert [row[:3] for row in found] == [("C1", 1, False), ("C2", 9, False), ("C3", 5, True)]
+    assert 0 < found[0][3] < found[2][3] < found[1][3] < 1
+
+
+def with_sales(star: Star, sales) -> Star:
+    return Star(lambda table: sales if table is SALES else star.table(table))
+
+
+@pytest.mark.parametrize("first_day", ["2024-11-01", "2025-01-01", "2025-03-01"])
+def test_churn_keeps_its_bounds_on_a_short_history(spark, large_dir, first_day):
+    star = read_star(spark, large_dir)
+    recent = with_sales(star, star.sales.where(f"transaction_date >= DATE '{first_day}'"))
+    found = to_frame(churn.churn_scores(recent, queries.TRAINING_CUTOFF))
+    by_recency = auc(found.recency_days, found.churned)
+    assert auc(found.churn_probability, found.churned) >= by_recency - 0.03
+    assert found.churn_probability.mean() == pytest.approx(found.churned.mean(), abs=0.15)
+
+
+@pytest.mark.parametrize("earlier_returns", [0, 1, 9])
+def test_return_risk_learns_from_very_few_returns(spark, large_dir, earlier_returns):
+    star, is_earlier = read_star(spark, large_dir), "transaction_date < DATE '2025-04-01'"
+    lines = star.sales.join(star.products.select("product_key", "category"), "product_key")
+    lines = lines.selectExpr("*", "category = 'Kitchen & Dining' AS is_risky")
+    earlier = lines.where(f"is_risky AND return_quantity > 0 AND {is_earlier}").orderBy("sale_key")
+    chosen = literals([-1, *values(earlier.limit(earlier_returns), "sale_key")])
+    stays = f"sale_key IN ({chosen}) OR is_risky AND NOT {is_earlier}"
+    sales = with_columns(lines, return_quantity=f"IF({stays}, return_quantity, 0)").drop("category")
+
+    scores = returns.return_risk(with_sales(star, sales), queries.TRAINING_CUTOFF)
+    found = to_frame(scores.join(lines.select("sale_key", "is_risky"), "sale_key"))
+    by_category = auc(found.is_risky * earlier_returns, found.was_returned)
+    assert auc(found.return_probability, found.was_returned) >= by_category - 0.03
+    assert found.return_probability.mean() == pytest.approx(found.was_returned.mean(), abs=0.02)
 
 
 def test_return_risk_beats_category_alone_and_is_calibrated(spark, large_dir, large_duck):
@@ -123,6 +153,18 @@ def test_forecast_repeats_last_years_season(build):
     assert found == pytest.approx([30] * 28)
 
 
+def test_forecast_does_not_jump_with_one_more_day_or_a_slightly_larger_change(build):
+    def first_day(known_days: int, peak: float) -> float:
+        lines = [
+            {"transaction_date": day(-age), "net_revenue": peak if 336 < age <= 364 else 10}
+            for age in range(1, 365 + known_days)
+        ]
+        return forecast.sales_forecast(build.star(lines), day(0)).first().forecast_net_revenue
+
+    assert 1 < first_day(48, 20) / first_day(47, 20) < 1.02
+    assert 1 < first_day(56, 12.05) / first_day(56, 11.95) < 1.02
+
+
 def test_forecast_is_never_negative_or_null(build):
     star = build.star([{"net_revenue": -5}, {"store_key": 2, "transaction_date": day(-900)}])
     assert set(values(forecast.sales_forecast(star, day(9)), "forecast_net_revenue")) == {0}
@@ -195,8 +237,7 @@ def test_lines_from_the_cutoff_on_do_not_influence_a_model(spark, samples, model
         name: f"IF(transaction_date < DATE '{cutoff}', {name}, 1)"
         for name in ("customer_key", "net_revenue", "return_quantity")
     }
-    altered = with_columns(star.sales, **changes)
-    other = Star(lambda table: altered if table is SALES else star.table(table))
+    other = with_sales(star, with_columns(star.sales, **changes))
     expected = dict(values(model(star, cutoff), key, output))
     assert len(set(expected.values())) > 1
     assert dict(values(model(other, cutoff), key, output)) == pytest.approx(expected, rel=1e-6)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from tillstar.functions.literals import literal, literals
 from tillstar.models.logistic import fit_probability
-from tillstar.operators.relational import aggregate
+from tillstar.operators.relational import aggregate, single_value
 from tillstar.schema import LOYALTY_TIERS
 from tillstar.sources.scratch import durable
 from tillstar.star import Star
 
+# In the prior, a visit's weight falls by a factor of e over this many days.
+MEMORY_DAYS = 180
+
 # Counts cover windows of fixed length, so that they mean the same at an earlier and a later date.
 FEATURES = (
     "log1p(recency_days)",
@@ -25,41 +29,63 @@ FEATURES = (
 )
 
 
-def histories(star: Star, cutoffs: list[date], horizon_days: int) -> DataFrame:
-    """Each earlier buyer's record as of each cutoff, and whether the customer then ``churned``."""
-    last_day = max(cutoffs) + timedelta(horizon_days)
-    visits = aggregate(
-        star.sales.where(f"transaction_date < {literal(last_day)}"),
+def _visits(star: Star, before: date) -> DataFrame:
+    return aggregate(
+        star.sales.where(f"transaction_date < {literal(before)}"),
         ["customer_key", "transaction_date"],
         "sum(net_revenue) AS spend",
     )
-    aged = visits.selectExpr("*", f"explode(array({literals(cutoffs)})) AS cutoff").selectExpr(
-        "customer_key", "cutoff", "spend", "datediff(cutoff, transaction_date) AS age"
+
+
+def _histories(visits: DataFrame, star: Star, horizons: Mapping[date, int]) -> DataFrame:
+    """Each earlier buyer's record as of each cutoff, and whether the customer then ``churned``."""
+    questions = literals(value for question in horizons.items() for value in question)
+    aged = visits.selectExpr("*", f"explode(map({questions})) AS (cutoff, horizon)").selectExpr(
+        "*", "datediff(cutoff, transaction_date) AS age"
     )
     records = aggregate(
         aged,
-        ["customer_key", "cutoff"],
+        ["customer_key", "cutoff", "horizon"],
         "min(IF(age > 0, age, NULL)) AS recency_days",
         "max(age) AS tenure_days",
         "count_if(age BETWEEN 1 AND 90) AS visits_in_quarter",
         "count_if(age BETWEEN 1 AND 365) AS visits_in_year",
         "double(sum(IF(age BETWEEN 1 AND 365, spend, 0))) AS spend_in_year",
-        f"NOT any(age <= 0 AND age > -{horizon_days}) AS churned",
+        f"sum(IF(age > 0, exp(-age / {MEMORY_DAYS}), 0)) AS remembered_visits",
+        "NOT any(age <= 0 AND age > -horizon) AS churned",
     )
     customers = star.customers.select("customer_key", "customer_id", "loyalty_tier")
     return records.where("recency_days IS NOT NULL").join(customers, "customer_key")
 
 
+def _prior(records: DataFrame) -> str:
+    """SQL for the chance of no visit within the horizon, if a customer comes at a steady rate.
+
+    The rate starts as everybody's and is updated with the customer's returns since the first visit
+    (a gamma-Poisson model). Visits fade with age, so the chance rises with every day of absence.
+    """
+    first_visit = f"exp(-tenure_days / {MEMORY_DAYS})"
+    returns, days = f"(remembered_visits - {first_visit})", f"{MEMORY_DAYS} * (1 - {first_visit})"
+    usual_gap = single_value(records, f"(sum({days}) + max(horizon)) / (sum({returns}) + 1)")
+    return f"pow(1 + horizon / ({literal(usual_gap)} + {days}), -1 - {returns})"
+
+
 def churn_scores(star: Star, cutoff: date, horizon_days: int = 90) -> DataFrame:
     """Each customer's probability of buying nothing in the ``horizon_days`` from ``cutoff`` on.
 
-    The model learns from the same question asked one horizon earlier, whose answer is known by the
-    cutoff, so no later line influences it. ``churned`` shows what then happened.
+    A prior from the customer's own visits is corrected by a rehearsal: the same question, asked so
+    much earlier that its answer is known by the cutoff. The rehearsal looks one horizon ahead, or
+    less if that leaves it under half of the visits to look back on. No later line influences the
+    result. ``churned`` shows what then happened.
     """
-    rehearsal = cutoff - timedelta(horizon_days)
-    records = durable(histories(star, [rehearsal, cutoff], horizon_days))
-    examples = records.where(f"cutoff = {literal(rehearsal)}")
-    probability = fit_probability(examples, FEATURES, "churned")
-    return records.where(f"cutoff = {literal(cutoff)}").selectExpr(
+    visits = durable(_visits(star, cutoff + timedelta(horizon_days)))
+    age = f"datediff({literal(cutoff)}, transaction_date) AS age"
+    ages = visits.selectExpr(age).where("age > 0")
+    rehearsed_days = single_value(ages, f"int(least(median(age), {horizon_days}))")
+    rehearsal = cutoff - timedelta(rehearsed_days)
+    records = durable(_histories(visits, star, {rehearsal: rehearsed_days, cutoff: horizon_days}))
+    examples, current = (records.where(f"cutoff = {literal(day)}") for day in (rehearsal, cutoff))
+    probability = fit_probability(examples, _prior(current), FEATURES, "churned")
+    return current.selectExpr(
         "customer_id", "recency_days", "churned", f"{probability} AS churn_probability"
     )

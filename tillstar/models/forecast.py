@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -15,22 +16,27 @@ from tillstar.star import Star
 LEVEL_WEEKS = 8
 PATTERN_WEEKS = 52
 
-# Fifty-two weeks back is the same weekday. A smaller change than this is drift, not a season.
+# Fifty-two weeks back is the same weekday. Changes of about this size are drift, not a season.
 YEAR_DAYS = 364
-MIN_SEASONAL_CHANGE = 0.2
+USUAL_DRIFT = 0.25
 
 
 def _season(history: DataFrame, days: int) -> float:
-    """How the chain's revenue changed over the same cutoff a year ago; 1 if slight or unknown."""
+    """How the chain's daily revenue changed over the same cutoff a year ago, shrunk toward 1.
+
+    The change is believed in proportion to the days of history before that cutoff, and the more
+    the further it stands out from the usual drift.
+    """
     level_days = 7 * LEVEL_WEEKS
     before = f"FILTER (WHERE age > {YEAR_DAYS} AND age <= {YEAR_DAYS + level_days})"
     after = f"FILTER (WHERE age > {YEAR_DAYS - days} AND age <= {YEAR_DAYS})"
-    known_days, factor = history.selectExpr(
-        f"count(DISTINCT age) {before}",
-        f"double(try_divide(sum(revenue) {after} / {days}, sum(revenue) {before} / {level_days}))",
+    known = f"(max(age) {before} - {YEAR_DAYS})"
+    ratio = f"try_divide(double(sum(revenue) {after}) * {known}, sum(revenue) {before} * {days})"
+    known_days, change = history.selectExpr(
+        f"coalesce({known}, 0)", f"greatest(coalesce({ratio}, 1), 0) - 1"
     ).first()
-    is_known = known_days >= 6 * LEVEL_WEEKS and factor is not None and factor > 0
-    return factor if is_known and abs(factor - 1) >= MIN_SEASONAL_CHANGE else 1.0
+    belief = known_days / level_days * (1 - math.exp(-((change / USUAL_DRIFT) ** 2)))
+    return 1 + belief * change
 
 
 def _weekly_pattern(history: DataFrame) -> DataFrame:

@@ -1,35 +1,50 @@
-"""Logistic regression whose result is a SQL expression, so that scoring is a plain projection."""
+"""Logistic regression that corrects a prior guess, with a SQL expression as its result."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstar.functions.literals import literal
+from tillstar.sources.tables import records_table
 
-# With fewer examples of either outcome, coefficients would be noise.
-MIN_EXAMPLES_PER_OUTCOME = 10
+# For each coefficient, the belief that it is zero weighs as much as this many examples.
+PRIOR_EXAMPLES = 64
 
 
-def fit_probability(examples: DataFrame, features: Sequence[str], outcome: str) -> str:
-    """SQL for the probability of a boolean ``outcome``, learned from numeric SQL ``features``.
+def fit_probability(
+    examples: DataFrame, prior: str, features: Sequence[str], outcome: str, weight: str = "1"
+) -> str:
+    """SQL for the probability of ``outcome``: the ``prior`` one, corrected by numeric ``features``.
 
-    Without enough examples of both outcomes it is the smoothed share of the outcome.
+    All arguments are SQL. An example may stand for ``weight`` cases, with their share as its
+    outcome. Corrections grow smoothly with the evidence: without examples the result is the prior,
+    and with many it is what plain logistic regression would give.
     """
-    total, positive = examples.selectExpr("count(*)", f"count_if({outcome})").first()
-    if min(positive, total - positive) < MIN_EXAMPLES_PER_OUTCOME:
-        return literal((positive + 1) / (total + 2))
-    values = F.expr(f"array({', '.join(f'double({feature})' for feature in features)})")
-    training = examples.select(
-        array_to_vector(values).alias("features"), F.expr(f"double({outcome}) AS label")
+    terms = ["1D", *(f"double({feature})" for feature in features)]
+    bounded = f"least(greatest({prior}, 1E-12), 1 - 1E-12)"
+    log_odds = f"(ln({bounded}) - log1p(-{bounded}))"
+    observed = examples.selectExpr(
+        f"array({', '.join(terms)})", log_odds, f"double({outcome})", f"double({weight})"
     )
-    model = LogisticRegression(regParam=10 / total, maxIter=25, tol=1e-4).fit(training)
-    terms = [
-        f"{literal(weight)} * double({feature})"
-        for weight, feature in zip(model.coefficients.toArray(), features, strict=True)
+    # Each imagined example has one term alone, and an outcome that this term does not move.
+    imagined = records_table(
+        examples.sparkSession,
+        "terms array<double>, offset double, label double, weight double",
+        (
+            dict(terms=[int(n == alone) for n in range(len(terms))], offset=0, label=0.5)
+            | dict(weight=PRIOR_EXAMPLES)
+            for alone in range(len(terms))
+        ),
+    )
+    model = GeneralizedLinearRegression(
+        family="binomial", fitIntercept=False, offsetCol="offset", weightCol="weight", tol=1e-4
+    ).fit(imagined.union(observed).withColumn("features", array_to_vector("terms")))
+    corrections = [
+        f"{literal(coefficient)} * {term}"
+        for coefficient, term in zip(model.coefficients.toArray(), terms, strict=True)
     ]
-    return f"1 / (1 + exp(-({literal(model.intercept)} + {' + '.join(terms)})))"
+    return f"1 / (1 + exp(-({log_odds} + {' + '.join(corrections)})))"

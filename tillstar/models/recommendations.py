@@ -51,25 +51,21 @@ def _shelf_places(ranked: DataFrame) -> DataFrame:
     )
 
 
-def _pages_to_search(owned: DataFrame, count: int) -> DataFrame:
-    """For each customer's shelves, pages that are sure to hold its ``count`` best unbought places.
+def _first_pages(owned: DataFrame) -> DataFrame:
+    """The first page of each customer's shelves, which nearly always has enough unbought places."""
+    taken = f"bit_or(IF(place < {_PAGE_SIZE}, {_PLACE_BIT}, 0)) AS taken"
+    return aggregate(owned, _SHELF, "0L AS page", "count(*) AS bought", taken)
 
-    That is nearly always the first page alone. Where it is too full, a customer with n products on
-    the shelf must find them among the first n + count places.
+
+def _deeper_pages(owned: DataFrame, first_pages: DataFrame, count: int) -> DataFrame:
+    """Where a first page is too full, pages that are sure to hold the best unbought places.
+
+    A customer with n products on a shelf must find ``count`` more among its first n + count places.
     """
-    first_pages = durable(
-        aggregate(
-            owned,
-            _SHELF,
-            "0L AS page",
-            "count(*) AS bought",
-            f"bit_or(IF(place < {_PAGE_SIZE}, {_PLACE_BIT}, 0)) AS taken",
-        )
-    )
     too_full = first_pages.where(f"bit_count(taken) + {count} > {_PAGE_SIZE}")
     full_count = too_full.count()
     if full_count == 0:
-        return first_pages
+        return too_full.limit(0)
     last_page = f"(bought + {count} - 1) div {_PAGE_SIZE}"
     taken = aggregate_apart(
         owned.join(broadcast_if_small(too_full, full_count), _SHELF, "left_semi"),
@@ -82,7 +78,7 @@ def _pages_to_search(owned: DataFrame, count: int) -> DataFrame:
         .fillna(0)
         .where(f"bit_count(taken) < {_PAGE_SIZE}")
     )
-    return first_pages.union(keep_first(with_room, _SHELF, "page", count))
+    return keep_first(with_room, _SHELF, "page", count)
 
 
 def _unbought_places(pages: DataFrame, count: int) -> DataFrame:
@@ -96,6 +92,19 @@ def _unbought_places(pages: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _offers(owned: DataFrame, places: DataFrame, category_count: int, count: int) -> DataFrame:
+    """The best unbought products on each customer's shelves.
+
+    Everybody asks for the same few first places, which would be hot keys in a shuffle. They are one
+    page for each shelf, however large the catalogue, and are broadcast. Few ask for deeper places.
+    """
+    first_pages, place = durable(_first_pages(owned)), ["shelf", "place"]
+    front_size = (category_count + 1) * _PAGE_SIZE
+    front = broadcast_if_small(places.where(f"place < {_PAGE_SIZE}"), front_size)
+    deeper = _unbought_places(_deeper_pages(owned, first_pages, count), count).join(places, place)
+    return _unbought_places(first_pages, count).join(front, place).unionByName(deeper)
+
+
 def product_recommendations(star: Star, cutoff: date, count: int = 5) -> DataFrame:
     """Each customer's ``count`` likeliest new products, learned from the lines before ``cutoff``.
 
@@ -111,14 +120,17 @@ def product_recommendations(star: Star, cutoff: date, count: int = 5) -> DataFra
         star.products.select("product_key", "product_id", "category"), "product_key"
     )
     ranked = durable(rank_rows(popularity, [F.desc("buyers"), "product_id"], "category"))
-    product_count, purchases = ranked.selectExpr("count(*)", "coalesce(sum(buyers), 1)").first()
-    places = broadcast_if_small(_shelf_places(ranked), 2 * product_count)
+    product_count, category_count, purchases = ranked.selectExpr(
+        "count(*)", "count_if(group_rank = 1)", "coalesce(sum(buyers), 1)"
+    ).first()
+    places = _shelf_places(ranked)
 
-    pages = _pages_to_search(pairs.join(places, "product_key"), count)
+    owned = pairs.join(broadcast_if_small(places, 2 * product_count), "product_key")
+    offers = _offers(owned, places, category_count, count)
     own_taste = f"IF(shelf = {_WHOLE_CATALOGUE}, 0, bought) / category_buyers"
     # A product met on both shelves keeps its category's weight, which is the higher and right one.
     weighed = aggregate(
-        _unbought_places(pages.repartition("customer_key"), count).join(places, ["shelf", "place"]),
+        offers.repartition("customer_key"),
         ["customer_key", "product_id"],
         f"max(buyers * ({own_taste} + {PRIOR_PRODUCTS} / {purchases})) AS score",
     )

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from tillstar.functions.literals import literal
-from tillstar.models.logistic import MIN_EXAMPLES_PER_OUTCOME
+from tillstar.models.logistic import fit_probability
 from tillstar.operators.relational import aggregate, broadcast_if_small
+from tillstar.schema import CHANNELS
 from tillstar.sources.scratch import durable
 from tillstar.star import Star
 
@@ -23,7 +21,15 @@ TRAITS = {
     "price_band": "int(log10(greatest(sale_price, 1)))",
     "is_single_unit": "quantity = 1",
 }
-_HASHED_FEATURES = 4096
+FEATURES = (
+    *(f"channel <=> {literal(channel)}" for channel in CHANNELS),
+    *(f"discount_band = {band}" for band in (1, 2, 3)),
+    *(f"price_band >= {band}" for band in (1, 2, 3)),
+    "is_single_unit",
+)
+
+# In a category's share of returns, the whole chain's share weighs as much as this many lines.
+PRIOR_LINES = 20
 
 
 def _profiled_lines(star: Star) -> DataFrame:
@@ -43,41 +49,33 @@ def _profiled_lines(star: Star) -> DataFrame:
 def return_risk(star: Star, cutoff: date) -> DataFrame:
     """The return probability of every line from ``cutoff`` on, learned from the lines before it.
 
-    Lines with the same profile are one weighted example to the logistic regression. That gives the
-    same fit as the lines themselves would, and only the first pass reads the facts.
+    It is the category's smoothed share of returns, corrected for the line's other traits as far as
+    the evidence goes. Lines with the same profile are one weighted example, which gives the same
+    fit as the lines themselves would, so only the first pass reads the facts.
     """
     lines, is_earlier = _profiled_lines(star), f"transaction_date < {literal(cutoff)}"
-    profiles = durable(
-        aggregate(
-            lines,
-            list(TRAITS),
-            f"count_if({is_earlier} AND was_returned) AS returned",
-            f"count_if({is_earlier} AND NOT was_returned) AS kept",
-        )
+    profiles = aggregate(
+        lines,
+        list(TRAITS),
+        f"count_if({is_earlier} AND was_returned) AS returned",
+        f"count_if({is_earlier}) AS sold",
     )
-    profile_count, returned, kept = profiles.selectExpr(
-        "count(*)", "coalesce(sum(returned), 0)", "coalesce(sum(kept), 0)"
+    in_category = (
+        f"sum({name}) OVER (PARTITION BY category) AS category_{name}"
+        for name in ("returned", "sold")
+    )
+    profiles = durable(profiles.selectExpr("*", *in_category))
+    profile_count, returned, sold = profiles.selectExpr(
+        "count(*)", "coalesce(sum(returned), 0)", "coalesce(sum(sold), 0)"
     ).first()
 
-    if min(returned, kept) < MIN_EXAMPLES_PER_OUTCOME:
-        share = literal((returned + 1) / (returned + kept + 2))
-        scored = profiles.selectExpr(*TRAITS, f"{share} AS return_probability")
-    else:
-        encoded = FeatureHasher(
-            numFeatures=_HASHED_FEATURES,
-            inputCols=list(TRAITS),
-            categoricalCols=list(TRAITS),
-            outputCol="features",
-        ).transform(profiles)
-        examples = encoded.selectExpr(
-            "features", "stack(2, 1D, returned, 0D, kept) AS (label, weight)"
-        ).where("weight > 0")
-        model = LogisticRegression(
-            weightCol="weight", regParam=10 / (returned + kept), maxIter=30, tol=1e-5
-        ).fit(examples)
-        scored = model.transform(encoded).select(
-            *TRAITS, vector_to_array("probability")[1].alias("return_probability")
-        )
+    imagined_returns = literal(PRIOR_LINES * returned / (sold + 1))
+    share = f"(category_returned + {imagined_returns}) / (category_sold + {PRIOR_LINES})"
+    # Shares below half a return in all the lines cannot be told apart.
+    prior = f"greatest({share}, {literal(0.5 / (sold + 1))})"
+    examples = profiles.where("sold > 0")
+    probability = fit_probability(examples, prior, FEATURES, "returned / sold", weight="sold")
+    scored = profiles.selectExpr(*TRAITS, f"{probability} AS return_probability")
     return (
         lines.where(f"NOT {is_earlier}")
         .join(broadcast_if_small(scored, profile_count), list(TRAITS))
