@@ -52,6 +52,19 @@ def test_a_giant_basket_is_counted_without_forming_its_pairs(build):
     ]
 
 
+def test_many_large_baskets_are_counted_exactly_and_no_pair_is_stored(build, monkeypatch):
+    def durable(rows, keep=baskets.durable):
+        assert not {"a", "b"} <= set(rows.columns)
+        return keep(rows)
+
+    monkeypatch.setattr(baskets, "durable", durable)
+    chance = random.Random(5)
+    contents = [chance.sample(range(1, 2001), 200) for _ in range(60)]
+    found = values(baskets.basket_pairs(star_of_baskets(build, contents, 2000)))
+    counts = set_counts(contents, 2000, [2])
+    assert {row[:2]: row[2] for row in found} == {pair: n for pair, n in counts.items() if n >= 5}
+
+
 def test_frequent_sets_equal_brute_force(build, many_tasks):
     chance = random.Random(4)
     contents = [chance.choices(range(1, 14), k=chance.randint(1, 9)) for _ in range(60)]

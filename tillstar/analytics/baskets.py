@@ -6,7 +6,9 @@ import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillstar.functions.literals import literals
 from tillstar.operators.relational import (
     aggregate,
     aggregate_apart,
@@ -73,43 +75,39 @@ def _pairs_of_large_baskets(items: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _pair_counts(blocks: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
+def _pair_counts(
+    blocks: DataFrame, frequent: DataFrame, min_baskets: int, block_size: int
+) -> DataFrame:
     """Product keys ``a`` < ``b`` that share at least ``min_baskets`` baskets, with the exact count.
 
-    This is prefix filtering, as in set-similarity joins. Of the large baskets that hold a product,
-    the ``min_baskets - 1`` largest are its tail and form no pairs for it. At most that many of a
-    pair's baskets lie in either product's tail, so a pair that qualifies is still formed at least
-    once. Its tail baskets are then checked by key, which makes the count exact. A giant basket
-    therefore costs work in proportion to its size, not to the square of it.
+    The few largest baskets are set aside and form no pairs. They are fewer than ``min_baskets``, so
+    a pair that qualifies is still formed in another one. Each product has a bit for each of them
+    that holds it, and a pair's common bits complete its count. Pairs stream into one aggregate and
+    on to the threshold; none is stored.
     """
-    large = durable(
-        blocks.where("size IS NOT NULL").selectExpr(
-            "transaction_id", "size", "explode(products) AS product_key"
-        )
-    )
-    tail = keep_first(large, ["product_key"], "size DESC, transaction_id", min_baskets - 1)
-    tails = _sized(aggregate(tail, ["product_key"], "collect_list(transaction_id) AS tail"))
-    heads = large.join(tails, "product_key", "left").where(
-        "array_contains(tail, transaction_id) IS NOT TRUE"
+    large = (
+        blocks.where("size IS NOT NULL")
+        .selectExpr("transaction_id", "size", "explode(products) AS product_key")
+        .join(frequent, "product_key", "left_semi")
     )
+    largest = blocks.where("size IS NOT NULL").select("size", "transaction_id").distinct()
+    giants = largest.orderBy(F.desc("size"), "transaction_id").take(min(min_baskets - 1, 64))
+    ids = f"CAST(array({literals(row.transaction_id for row in giants)}) AS ARRAY<STRING>)"
+    large = large.selectExpr("*", f"int(array_position({ids}, transaction_id)) - 1 AS bit")
+    mask = "bit_or(shiftleft(1L, bit)) AS mask"
+    masks = _sized(aggregate(large.where("bit >= 0"), ["product_key"], mask))
+
+    others = large.where("bit < 0").select("transaction_id", "product_key")
     formed = _pairs_within(blocks.where("size IS NULL")).union(
-        _pairs_of_large_baskets(heads.select("transaction_id", "product_key"), block_size)
+        _pairs_of_large_baskets(others, block_size)
     )
-    most_in_tails = "least(coalesce(array_size(tail_a), 0), coalesce(array_size(tail_b), 0))"
-    hopeful = durable(
-        aggregate(formed, ["a", "b"], "count(*) AS baskets")
-        .join(tails.toDF("a", "tail_a"), "a", "left")
-        .join(tails.toDF("b", "tail_b"), "b", "left")
-        .where(f"baskets + {most_in_tails} >= {min_baskets}")
-        .selectExpr("a", "b", "baskets", "array_union(tail_a, tail_b) AS unchecked")
+    return (
+        aggregate(formed, ["a", "b"], "count(*) AS formed")
+        .join(masks.toDF("a", "mask_a"), "a", "left")
+        .join(masks.toDF("b", "mask_b"), "b", "left")
+        .selectExpr("a", "b", "formed + coalesce(bit_count(mask_a & mask_b), 0) AS pair_baskets")
+        .where(f"pair_baskets >= {min_baskets}")
     )
-    confirmed = hopeful.selectExpr("a", "b", "explode(unchecked) AS transaction_id")
-    for side in ("a", "b"):
-        holders = large.selectExpr("transaction_id", f"product_key AS {side}")
-        confirmed = confirmed.join(holders, ["transaction_id", side], "left_semi")
-    parts = hopeful.select("a", "b", "baskets").union(confirmed.selectExpr("a", "b", "1L"))
-    pairs = aggregate(parts, ["a", "b"], "sum(baskets) AS pair_baskets")
-    return pairs.where(f"pair_baskets >= {min_baskets}")
 
 
 def basket_pairs(star: Star, min_baskets: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -126,21 +124,18 @@ def basket_pairs(star: Star, min_baskets: int = 5, block_size: int = BLOCK_SIZE)
     blocks = durable(_in_blocks(lines, block_size))
 
     basket_count = "count_if(size IS NULL) + count(DISTINCT IF(size IS NULL, NULL, transaction_id))"
-    baskets, pairs = side_by_side(
-        blocks.sparkSession,
-        [
-            lambda: single_value(blocks, basket_count),
-            lambda: _pair_counts(blocks, min_baskets, block_size),
-        ],
-    )
     held = blocks.selectExpr("explode(products) AS product_key")
-    products = aggregate_apart(
+    frequent = aggregate_apart(
         aggregate(held, ["product_key"], "count(*) AS baskets")
         .where(f"baskets >= {min_baskets}")
         .join(star.products, "product_key"),
         ["product_key"],
         "min(struct(product_id, baskets)) AS product",
     )
+    baskets, products = side_by_side(
+        blocks.sparkSession, [lambda: single_value(blocks, basket_count), lambda: durable(frequent)]
+    )
+    pairs = _pair_counts(blocks, products, min_baskets, block_size)
     return (
         pairs.join(products.toDF("a", "one"), "a")
         .join(products.toDF("b", "other"), "b")
