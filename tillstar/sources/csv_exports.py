@@ -9,6 +9,8 @@ was written in parallel, a folder of parts whose names sort in line order:
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.literals import literal
@@ -48,11 +50,15 @@ RECORD_DDL = ", ".join(
     ]
 )
 
-_CSV_OPTIONS = """map('mode', 'PERMISSIVE', 'escape', '"', 'columnNameOfCorruptRecord', 'unread')"""
+# A field is quoted, with inner quotes doubled, or else runs to the next comma. Spark's own CSV
+# parser is no option: one line with very many fields fails its whole read, in any mode.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD_AND_COMMA = rf"\G({_QUOTED}|[^,]*+),"
 
 # Amounts are checked against this before they are cast, because Spark also reads '4d' as a double.
 _AMOUNTS = [name for name, sql_type in _TYPES.items() if sql_type == "double"]
 _AMOUNT = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+_WHOLE_NUMBERS = [name for name, sql_type in _TYPES.items() if sql_type == "bigint"]
 
 
 def _unescaped(name: str) -> str:
@@ -76,7 +82,7 @@ def _lines(text: DataFrame, *further: str) -> DataFrame:
         f"{_folder_label('source_system')} AS source_system",
         f"{_folder_label('file_name')} AS parts_of",
         "_metadata.file_name AS part",
-        "value AS line",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
         *further,
     ).where(f"line != '' AND ({is_record})")
     # Paths arrive as URIs, and a name in a folder label was already escaped when it was written.
@@ -86,33 +92,38 @@ def _lines(text: DataFrame, *further: str) -> DataFrame:
     return located.selectExpr("*", f"{file_name} AS file_name")
 
 
-def _parse_as(sender: str) -> str:
-    """SQL for a line's fields if it comes from ``sender``, else null."""
-    schema = ", ".join(
-        f"{name} {'string' if name in _AMOUNTS else _TYPES[name]}" for name in LAYOUTS[sender]
-    )
-    fields = f"from_csv(line, '{schema}, unread string', {_CSV_OPTIONS})"
-    return f"IF(source_system = {literal(sender)}, {fields}, NULL)"
+def _by_sender(values: Mapping[str, int]) -> str:
+    cases = " ".join(f"WHEN {literal(sender)} THEN {value}" for sender, value in values.items())
+    return f"CASE source_system {cases} END"
 
 
-def _field(name: str) -> str:
-    """SQL for a field from whichever sender's layout the line was parsed by."""
-    senders = [sender for sender, fields in LAYOUTS.items() if name in (*fields, "unread")]
-    return f"coalesce({', '.join(f'`{sender}`.{name}' for sender in senders)})"
+def _text_of(name: str) -> str:
+    """SQL for a field without its quotes; null if it is empty or the sender's layout lacks it."""
+    places = {sender: names.index(name) for sender, names in LAYOUTS.items() if name in names}
+    field = f"get(fields, {_by_sender(places)})"
+    is_quoted = f"""startswith({field}, '"') AND {field} RLIKE {literal(f"^{_QUOTED}$")}"""
+    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"nullif(IF({is_quoted}, {unquoted}, {field}), '')"
 
 
 def _records(lines: DataFrame, *further: str) -> DataFrame:
-    faults = [f"{_field(name)} NOT RLIKE {literal(_AMOUNT)}" for name in _AMOUNTS]
-    faults.append(f"{_field('unread')} IS NOT NULL")
+    faults = [
+        f"size(fields) != {_by_sender({sender: len(names) for sender, names in LAYOUTS.items()})}",
+        *(f"{name} NOT RLIKE {literal(_AMOUNT)}" for name in _AMOUNTS),
+        *(f"{name} IS NOT NULL AND try_cast({name} AS bigint) IS NULL" for name in _WHOLE_NUMBERS),
+    ]
+    fields = f"regexp_extract_all(line || ',', {literal(_FIELD_AND_COMMA)})"
     return (
-        lines.selectExpr("*", *(f"{_parse_as(sender)} AS `{sender}`" for sender in LAYOUTS))
+        # The one-row generator keeps a later filter from splitting the line again for each field.
+        lines.selectExpr("*", f"explode_outer(array({fields})) AS fields")
+        .selectExpr("*", *(f"{_text_of(name)} AS {name}" for name in _TYPES))
         .selectExpr("*", f"({' OR '.join(faults)}) IS NOT TRUE AS is_ok")
         .selectExpr(
             "file_name",
             "source_system",
             "IF(is_ok, 'ok', 'malformed') AS status",
             *(
-                f"IF(is_ok, try_cast({_field(name)} AS {sql_type}), NULL) AS {name}"
+                f"IF(is_ok, try_cast({name} AS {sql_type}), NULL) AS {name}"
                 for name, sql_type in _TYPES.items()
             ),
             "IF(is_ok, NULL, line) AS raw_line",
@@ -124,12 +135,13 @@ def _records(lines: DataFrame, *further: str) -> DataFrame:
 def read_exports(spark: SparkSession, landing: str) -> DataFrame:
     """One record per line of every export, read by its sender's declared layout.
 
+    Only a line feed ends a line; a carriage return is text, unless it is the line's last character.
     Empty lines, headers and unknown senders are skipped. A line with the wrong number of fields or
     an unreadable number stops nothing: it comes back with status 'malformed' and its text in
     ``raw_line``. ``arrival_seq`` sorts records by file name and then by position in the file,
     also where many tasks read one large file.
     """
-    text = spark.read.option("recursiveFileLookup", "true").text(landing)
+    text = spark.read.option("recursiveFileLookup", "true").text(landing, lineSep="\n")
     lines = _lines(
         text, "_metadata.file_block_start AS block", "monotonically_increasing_id() AS position"
     )
@@ -138,7 +150,7 @@ def read_exports(spark: SparkSession, landing: str) -> DataFrame:
 
 def stream_exports(spark: SparkSession, landing: str) -> DataFrame:
     """The records of ``read_exports``, without ``arrival_seq``, as files land."""
-    return _records(_lines(landing_reader(spark).text(landing)))
+    return _records(_lines(landing_reader(spark).text(landing, lineSep="\n")))
 
 
 def as_sales_feed(records: DataFrame) -> DataFrame:
