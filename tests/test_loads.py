@@ -22,7 +22,10 @@ from tillstar.schema import (
     STORE_FEED,
     TILL_LINES,
 )
+from tillstar.session import side_by_side
+from tillstar.sources import files
 from tillstar.sources.ledger import Run
+from tillstar.sources.writers import WarehouseBusy
 
 
 def sales_feed(build, *lines):
@@ -68,10 +71,45 @@ def test_the_stored_line_wins_whatever_date_its_resend_carries(build, warehouse)
     assert changed == "transaction_date,time_key,quantity,net_revenue"
 
 
-def test_a_batch_too_large_for_the_filter_loads_the_same(build, warehouse, monkeypatch):
-    monkeypatch.setattr(facts, "MAX_LINES_PER_WORD", 0)
+def test_an_index_that_stopped_before_its_mark_or_is_rebuilt_answers_alike(
+    spark, build, warehouse, monkeypatch
+):
+    def add_file(spark, folder, name, content, add=files.add_file):
+        if name.startswith("through-"):
+            raise OSError("an outage made up for the test")
+        add(spark, folder, name, content)
+
     loads.incremental_load(warehouse, sales_feed(build, {}))
-    assert loads.incremental_load(warehouse, sales_feed(build, {}, {})).inserted == 1
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "add_file", add_file)
+        loads.incremental_load(warehouse, sales_feed(build, {}, {}))
+    for buckets, size in ((None, 2), (11, 3), (None, 4)):
+        reopened = Warehouse(spark, warehouse.root, warehouse.base, index_buckets=buckets)
+        load = loads.incremental_load(reopened, sales_feed(build, *[{}] * size))
+        assert load.batch.tally == {facts.ALREADY_STORED: size - 1, facts.NEW: 1}
+
+
+def test_of_two_overlapping_loads_one_is_refused(spark, build, warehouse):
+    feeds = sales_feed(build, *[{}] * 5)
+
+    def attempt() -> str:
+        try:
+            loads.incremental_load(Warehouse(spark, warehouse.root, warehouse.base), feeds)
+        except WarehouseBusy:
+            return "refused"
+        return "loaded"
+
+    assert sorted(side_by_side(spark, [attempt, attempt])) == ["loaded", "refused"]
+    assert values(warehouse.facts(), "count(*)", "count(DISTINCT transaction_id)") == [(5, 5)]
+    assert ledger(warehouse) == [("completed", 5, 5, 0)]
+
+
+def test_a_killed_writer_blocks_loads_until_it_is_taken_over(spark, build, warehouse):
+    with Warehouse(spark, warehouse.root).writing():
+        with pytest.raises(WarehouseBusy, match="take over"):
+            loads.incremental_load(warehouse, sales_feed(build, {}))
+        warehouse.lock.take_over()
+        assert loads.incremental_load(warehouse, sales_feed(build, {})).inserted == 1
 
 
 def test_a_load_that_stops_partway_is_finished_by_running_it_again(build, warehouse, monkeypatch):
@@ -182,11 +220,29 @@ def test_till_lines_extend_the_calendar_but_wrong_clocks_do_not(spark, build, tm
     warehouse, upload = Warehouse(spark, str(tmp_path), star), datetime(2025, 5, 3, 9)
     clocks = [datetime(2025, 5, 2, 18), datetime(2019, 1, 1), datetime(2040, 1, 1)]
     captured = build.rows(TILL_LINES, *({"sold_at": at, "received_at": upload} for at in clocks))
-    loads.load_till_lines(warehouse, captured)
+    loads.load_till_lines(warehouse, captured, horizon=day(365))
     assert values(warehouse.facts(), "time_key", "transaction_date") == [(122, day(122))]
     assert warehouse.star().calendar.count() == 123
 
 
+def test_a_till_load_accounts_for_every_captured_row(spark, build, tmp_path):
+    star = build.star(customers=[{"customer_id": "CUST000001"}])
+    warehouse = Warehouse(spark, str(tmp_path), star)
+    dropped = {
+        "repeated": {},
+        "incomplete": {"receipt_no": None},
+        "sold_after_upload": {"sold_at": datetime(2025, 1, 30)},
+        "unknown_store": {"store_id": "S9"},
+        "unknown_product": {"product_id": None},
+    }
+    wild_upload = {"receipt_no": 2, "received_at": datetime(2999, 1, 1)}
+    refused = {"receipt_no": 3, "quantity": 0}
+    captured = build.rows(TILL_LINES, {}, *dropped.values(), wild_upload, refused)
+    assert loads.load_till_lines(warehouse, captured, day(365)).dropped == dict.fromkeys(dropped, 1)
+    assert ledger(warehouse) == [("completed", 8, 2, 0)]
+    assert warehouse.star().calendar.count() == 120
+
+
 def test_a_refreshed_summary_equals_one_computed_afresh(build, warehouse):
     loads.incremental_load(warehouse, sales_feed(build, {}, {"time_key": 90}))
     publishing.refresh_daily_summary(warehouse)

@@ -8,7 +8,8 @@ from pyspark import TaskContext
 from tests.building import day, values
 from tillstar import Star, Warehouse, read_star
 from tillstar.functions.literals import literal
-from tillstar.operators import cleaning, facts, keys
+from tillstar.models.recommendations import product_recommendations
+from tillstar.operators import cleaning, keys, relational
 from tillstar.operators.numbering import number_rows
 from tillstar.operators.relational import (
     MAX_BROADCAST_ROWS,
@@ -20,6 +21,8 @@ from tillstar.reports import sales
 from tillstar.reports.queries import DATES
 from tillstar.reports.standard import STANDARD_REPORTS
 from tillstar.schema import CUSTOMERS, PRODUCTS, SALES, SALES_FEED
+from tillstar.sources import catalog
+from tillstar.sources.queries import SUPPLIER_SALES
 
 
 @pytest.fixture
@@ -114,18 +117,42 @@ def test_only_a_counted_small_side_is_broadcast(spark, plan_of, as_if_large):
         assert ("BroadcastHashJoin" in plan) == is_broadcast
 
 
-def test_the_batch_filter_keeps_every_match_and_little_else(spark):
-    stored = spark.range(200_000).selectExpr("id", "'TXN' || id AS transaction_id")
-    nearby = facts.facts_near(stored, stored.where("id < 2000").drop("id"))
-    [(matches, others)] = values(nearby, "count_if(id < 2000)", "count_if(id >= 2000)")
-    assert matches == 2000
-    assert others < 2000
+@pytest.mark.parametrize("buckets", [4, 32, 50])
+def test_stored_keys_are_neither_shuffled_nor_sorted_however_late_a_line_is(
+    spark, data_dir, plan_of, as_if_large, tmp_path, buckets
+):
+    star = Warehouse(spark, str(tmp_path), read_star(spark, data_dir), buckets).star()
+    oldest = star.sales.orderBy("transaction_date").first()
+    lines = spark.range(1000).selectExpr(
+        f"IF(id = 0, {literal(oldest.transaction_id)}, 'TXN2027' || id) AS transaction_id",
+        f"{oldest.product_key} + id AS product_key",
+    )
+    found = star.with_stored_keys(lines)
+    assert [row.stored_key for row in found.collect() if row.stored_key] == [oldest.sale_key]
+    plan = plan_of(found)
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1 and "Sort" not in plan
 
 
-def test_a_batchs_id_range_reaches_the_scan_of_the_facts(spark, build, data_dir, plan_of):
-    lines = build.rows(SALES_FEED, {"transaction_id": "TXN2025"}, {"transaction_id": "TXN2026"})
-    plan = plan_of(facts.facts_near(read_star(spark, data_dir).sales, lines))
-    assert "GreaterThanOrEqual(transaction_id,TXN2025)" in plan
+def test_a_callers_date_filter_prunes_partitions_and_keeps_wrong_clock_lines(
+    spark, build, plan_of, tmp_path
+):
+    warehouse = Warehouse(spark, str(tmp_path))
+    dated = [(1, 1), (40, 40), (1, 41), (40, 100)]
+    warehouse.bulk_load(build.star([{"time_key": k, "transaction_date": day(d)} for k, d in dated]))
+    parameters = {"category": "x", "first_day": day(35), "last_day": day(45)}
+    result = catalog.run_sql(warehouse, SUPPLIER_SALES, parameters)
+    assert values(result, "total_transactions") == [2]
+    assert re.search(r"PartitionFilters: \[[^\]]*_month#\d+ >= 2025-02-01", plan_of(result))
+
+
+def test_first_pages_are_broadcast_however_large_the_catalogue(
+    build, plan_of, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 200)
+    lines = [{"customer_key": key % 50 + 1, "product_key": key} for key in range(1, 301)]
+    result = product_recommendations(build.star(lines, [{}] * 50, [{}] * 300), day(9))
+    assert len(result.collect()) == 250
+    assert not re.search(r"hashpartitioning\(shelf", plan_of(result))
 
 
 def test_numbers_stay_consecutive_when_tasks_fail_and_run_again(spark, many_tasks):

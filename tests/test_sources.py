@@ -10,10 +10,13 @@ from tests.building import day, values
 from tillstar import Warehouse
 from tillstar.plans import loads, publishing
 from tillstar.reports.standard import ReportDates
-from tillstar.schema import CUSTOMERS, SALES
+from tillstar.schema import CUSTOMERS, SALES, SALES_FEED
 from tillstar.sources import catalog, csv_exports, scratch
+from tillstar.sources import database as jdbc
 from tillstar.sources.database import embedded_database, export_table
 from tillstar.sources.versions import AccumulatingTable, VersionedTable
+from tillstar.streaming.loads import stage_exports
+from tillstar.streaming.running import start
 
 
 def export(landing: Path, sender: str, name: str, *lines: str) -> None:
@@ -40,7 +43,7 @@ def test_a_failed_write_leaves_the_previous_state(spark, tmp_path):
 def test_files_left_by_a_killed_application_never_become_facts(build, warehouse):
     # Where Hadoop's committer keeps a finished task's files until the whole job commits.
     leftover = Path(warehouse.fact_folder, "_temporary/0/task_1_0001_m_000000/sale_period=0")
-    build.file(leftover, SALES, {})
+    build.file(leftover / "transaction_month=2025-01-01", SALES, {})
     warehouse.append_facts(build.rows(SALES, {}))
     assert warehouse.facts().count() == 1
 
@@ -117,19 +120,44 @@ def test_a_malformed_line_does_not_stop_a_load_of_exports(warehouse, tmp_path):
     assert values(warehouse.ledger.runs(), "rows_processed", "rows_inserted") == [(2, 1)]
 
 
+def test_no_line_stops_a_read_a_load_or_a_restarted_stream(spark, warehouse, tmp_path):
+    landing, staging = tmp_path / "landing", str(tmp_path / "staging")
+    # Deliberately corrupted and oversized lines, made up for the test.
+    commas, header = "," * 30_000, ",".join(csv_exports.LAYOUTS["ERP"])
+    notes = [commas, "a\rb", 'say ""x"",\uffff\0' * 9_000]
+    files = {
+        "E-commerce": [f'"{note}",{erp_line(f"W{n}")},0,0' for n, note in enumerate(notes)],
+        "ERP": [commas, f'a"{commas}"', header + "\r", erp_line() + "\r"],
+    }
+    for sender, lines in files.items():
+        export(landing, sender, "a.csv", *lines)
+        writer = stage_exports(spark, str(landing), staging)
+        start(spark, writer, str(tmp_path / "checkpoint")).awaitTermination()
+
+    expected = [("ok", note.replace('""', '"')) for note in notes] + [("ok", "")]
+    expected += [("malformed", line) for line in files["ERP"][:2]]
+    for records in (csv_exports.read_exports(spark, str(landing)), spark.read.parquet(staging)):
+        assert sorted(values(records, "status", "coalesce(note, raw_line, '')")) == sorted(expected)
+    assert loads.load_exports(warehouse, str(landing)).inserted == 4
+
+
 def test_declared_tables_follow_the_warehouse(spark, build, tmp_path):
     warehouse, database = Warehouse(spark, str(tmp_path)), f"test_{uuid4().hex}"
 
     def sizes() -> list[int]:
-        catalog.create_tables(warehouse, database)
         names = ("dim_stores", "fact_sales", "etl_control")
         return [spark.table(f"{database}.{name}").count() for name in names]
 
+    catalog.create_tables(warehouse, database)
     assert sizes() == [0, 0, 0]
     with warehouse.ledger.run("initial"):
         warehouse.bulk_load(build.star([{}, {"time_key": 99}]))
-    catalog.refresh_tables(warehouse, database)
-    assert sizes() == sizes() == [3, 2, 1]
+    assert sizes() == [3, 2, 1]
+    lines = build.rows(SALES_FEED, {}, {}, {"time_key": 50})
+    loads.incremental_load(Warehouse(spark, str(tmp_path)), {SALES_FEED: lines}.get)
+    assert sizes() == [3, 3, 2]
+    catalog.create_tables(warehouse, database)
+    assert sizes() == [3, 3, 2]
     with pytest.raises(ValueError, match="already holds facts"):
         warehouse.bulk_load(build.star())
 
@@ -180,3 +208,21 @@ def test_a_database_export_ignores_known_facts(spark, build):
         assert [export_table(database, SALES, rows, 2) for rows in (first, second)] == [3, 1]
         stored = sorted(values(database.read(SALES, SALES.columns)))
     assert stored == values(build.rows(SALES, {}, {}, {}, {}))
+
+
+def test_an_export_that_stops_after_one_chunk_is_finished_by_a_rerun(spark, build, monkeypatch):
+    def move_first_chunk_only(connection, stage, table, first, last, move=jdbc._move_chunk):
+        if first > 1:
+            raise OSError("an outage made up for the test")
+        return move(connection, stage, table, first, last)
+
+    rows = build.rows(SALES, *[{}] * 50)
+    with embedded_database(spark) as database:
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(jdbc, "_move_chunk", move_first_chunk_only)
+            export_table(database, SALES, rows, 4)
+        assert [export_table(database, SALES, rows, 4) for _ in range(2)] == [46, 0]
+        assert export_table(database, SALES, build.rows(SALES, {"sale_key": 99}), 4) == 0
+        assert sorted(values(database.read(SALES, SALES.columns))) == values(rows)
+        with database.connect() as connection, pytest.raises(Exception, match="duplicate key"):
+            connection.commit(f"UPDATE fact_sales SET {connection.names('transaction_id')} = 'T1'")

@@ -39,14 +39,14 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> bool:
 
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    if options.take_over:
+        warehouse.lock.take_over()
+    if options.database:
+        catalog.create_tables(warehouse, options.database)
     if options.calendar_through:
         loads.extend_calendar(warehouse, options.calendar_through)
     locations = {feed.name: f"{options.feeds}/{feed.name}.parquet" for feed in FEEDS}
-    completed = loads.run_load(options.mode, locations, warehouse)
-    if options.database:
-        catalog.create_tables(warehouse, options.database)
-        catalog.refresh_tables(warehouse, options.database)
-    return completed
+    return loads.run_load(options.mode, locations, warehouse)
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> bool:
@@ -92,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("mode", choices=RUN_MODES)
     load.add_argument("--feeds", required=True, help="the folder that holds <feed>.parquet")
     load.add_argument("--calendar-through", help="first extend the calendar to this day", **day)
+    load.add_argument("--take-over", action="store_true", help="the last writer was killed")
     report = command("report", _report, "run one standard report", dates, result)
     report.add_argument("name", choices=STANDARD_REPORTS)
     command("publish", _publish, "write all standard reports as tables", dates, database)

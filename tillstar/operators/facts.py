@@ -1,8 +1,6 @@
 """Deciding which sales lines become facts, and under which keys.
 
-A line is identified by its transaction and product. That key holds no date, and a resent line may
-carry any date, so no partition can be ruled out by date. ``facts_near`` narrows the stored facts
-down by transaction id instead, without shuffling the fact table.
+A line is identified by its transaction and product, whatever date it carries.
 """
 
 from __future__ import annotations
@@ -11,18 +9,17 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstar.functions.literals import literal
 from tillstar.operators.cleaning import DOES_NOT_FIT, inspect
 from tillstar.operators.fitting import as_stored
 from tillstar.operators.keys import key_map
 from tillstar.operators.numbering import largest_key, number_rows
-from tillstar.operators.relational import aggregate, keep_first, with_columns
+from tillstar.operators.relational import aggregate, broadcast_if_small, keep_first, with_columns
 from tillstar.schema import ARRIVAL_COLUMNS, PRODUCTS, SALES, SALES_FEED
+from tillstar.sources.scratch import durable
 from tillstar.star import Star
 
 LINE_KEY = list(SALES.business_key)
@@ -38,45 +35,6 @@ NEW = "new"
 ALREADY_STORED = "already_stored"
 PASSED_CLEANING = (NEW, ALREADY_STORED, DOES_NOT_FIT)
 
-# The filter of a batch's transactions never exceeds this many 64-bit words, and is left out once
-# a word would stand for so many lines that it lets most facts through.
-MAX_FILTER_WORDS = 4_000_000
-MAX_LINES_PER_WORD = 64
-
-
-class Extent(NamedTuple):
-    """The size of a batch of lines and the range of its transaction ids."""
-
-    line_count: int
-    lowest_id: str | None
-    highest_id: str | None
-
-
-def extent_of(lines: DataFrame) -> Extent:
-    measures = ("count(*)", "min(transaction_id)", "max(transaction_id)")
-    return Extent(*lines.selectExpr(*measures).first())
-
-
-def facts_near(facts: DataFrame, lines: DataFrame, extent: Extent | None = None) -> DataFrame:
-    """The stored facts that share a transaction with the lines, and a few more.
-
-    The range of the lines' ids reaches the scan. Ids begin with their day, so it skips the history
-    before the batch. The ids are also hashed into a Bloom filter of bounded size, held as a table
-    of words and broadcast. A fact that fails either test cannot match, so the exact join that
-    follows shuffles little. A batch too large for the filter leaves the work to that join.
-    """
-    line_count, lowest_id, highest_id = extent or extent_of(lines)
-    facts = facts.where(f"transaction_id BETWEEN {literal(lowest_id)} AND {literal(highest_id)}")
-    words = min(line_count // 4 + 1, MAX_FILTER_WORDS)
-    if line_count > words * MAX_LINES_PER_WORD:
-        return facts
-    digest = "xxhash64(transaction_id)"
-    word = f"pmod({digest} >> 24, {words})"
-    bits = " | ".join(f"shiftleft(1L, int({digest} >> {6 * n} & 63))" for n in range(4))
-    bloom = aggregate(lines, [f"{word} AS filter_word"], f"bit_or({bits}) AS filter_bits")
-    passes = f"{word} = filter_word AND (({bits}) & ~filter_bits) = 0"
-    return facts.join(F.broadcast(bloom), F.expr(passes), "left_semi")
-
 
 def candidates(lines: DataFrame, star: Star, *carried: str) -> DataFrame:
     """Every line in the shape of a fact, with the ``reason`` to refuse it, if any."""
@@ -112,7 +70,6 @@ class SettledBatch:
 
     lines: DataFrame
     tally: Counter
-    raw_line_count: int
     last_stored_key: int
 
     @property
@@ -125,24 +82,24 @@ class SettledBatch:
 
 
 def settle(
-    judged: DataFrame,
-    lines: DataFrame,
-    stored: DataFrame,
-    last_stored_key: int,
-    tally_by: str = "outcome",
+    judged: DataFrame, star: Star, last_stored_key: int, tally_by: str = "outcome"
 ) -> SettledBatch:
-    """Compare the candidates from some raw ``lines`` with the fact table; the stored row wins."""
-    extent = extent_of(lines)
-    known = aggregate(facts_near(stored, lines, extent), LINE_KEY, "true AS is_stored")
-    outcome = f"coalesce(reason, IF(is_stored, '{ALREADY_STORED}', '{NEW}')) AS outcome"
+    """Compare candidates with the fact table, where the stored row wins, and key the new ones."""
+    outcome = f"coalesce(reason, IF(stored_key IS NULL, '{NEW}', '{ALREADY_STORED}')) AS outcome"
     settled, tally = number_rows(
-        judged.join(known, LINE_KEY, "left").selectExpr("* EXCEPT (reason, is_stored)", outcome),
+        star.with_stored_keys(judged).selectExpr("* EXCEPT (reason, stored_key)", outcome),
         SALES.key,
         after=last_stored_key,
         where=f"outcome = '{NEW}'",
         tally_by=tally_by,
     )
-    return SettledBatch(settled, tally, extent.line_count, last_stored_key)
+    return SettledBatch(settled, tally, last_stored_key)
+
+
+def facts_for(lines: DataFrame, line_count: int, star: Star) -> DataFrame:
+    """The stored facts of some lines. A counted few are broadcast, so no fact is shuffled."""
+    keys = broadcast_if_small(lines.select(*LINE_KEY), line_count)
+    return star.sales.join(keys, LINE_KEY, "left_semi")
 
 
 def stamped(new: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -159,9 +116,8 @@ def assign_sale_keys(lines: DataFrame, star: Star) -> DataFrame:
         key_map(star.products, PRODUCTS), "product_id"
     )
     arrivals = aggregate(identified, LINE_KEY, "min(arrival_seq) AS arrival_seq")
-    known = aggregate(facts_near(star.sales, lines), LINE_KEY, "min(sale_key) AS stored_key")
     numbered = number_rows(
-        arrivals.join(known, LINE_KEY, "left").orderBy("arrival_seq"),
+        star.with_stored_keys(arrivals).orderBy("arrival_seq"),
         "next_key",
         after=largest_key(star.sales, SALES.key),
         where="stored_key IS NULL",
@@ -181,7 +137,8 @@ def resent_conflicts(
     """Acceptable lines that a load would ignore although they differ from the stored fact."""
     compared = [name for name in LINE_COLUMNS if name not in LINE_KEY]
     sent = first_copies(candidates(lines, star, "product_id")).where("reason IS NULL")
-    stored = facts_near(star.sales, lines).selectExpr(
+    sent = durable(star.with_stored_keys(sent).where("stored_key IS NOT NULL"))
+    stored = facts_for(sent, sent.count(), star).selectExpr(
         "sale_key", *LINE_KEY, *(f"{name} AS stored_{name}" for name in compared)
     )
     changes = ", ".join(f"IF({name} != stored_{name}, '{name}', NULL)" for name in compared)

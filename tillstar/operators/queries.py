@@ -20,6 +20,7 @@ from tillstar.schema import (
 )
 from tillstar.sources.scratch import durable, new_folder
 from tillstar.sources.tables import read_star, read_table, write_table
+from tillstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -145,13 +146,13 @@ def resolve_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_sale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sales line's surrogate key: the stored one, or the next in arrival order."""
     lines = read_table(spark, data_dir, SALES_FEED)
-    return facts.assign_sale_keys(lines, read_star(spark, data_dir))
+    return facts.assign_sale_keys(lines, Warehouse.trial(spark, copy_of=data_dir).star())
 
 
 def resent_line_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resent lines whose changes a load ignores because the stored row wins."""
     lines = read_table(spark, data_dir, SALES_FEED)
-    return facts.resent_conflicts(lines, read_star(spark, data_dir))
+    return facts.resent_conflicts(lines, Warehouse.trial(spark, copy_of=data_dir).star())
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,9 @@ from tillstar.star import Star
 
 _SALE_DATE = "CAST(sold_at AS DATE)"
 
+# A sale cannot follow its own upload, so such a line has a wrong till clock.
+SOLD_AFTER_UPLOAD = "sold_at > received_at"
+
 
 def distinct_lines(captured: DataFrame, *columns: str) -> DataFrame:
     """Each captured line once, with only the named columns. Repeats are exact copies."""
@@ -68,6 +71,18 @@ def add_amounts(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def with_drop_reason(captured: DataFrame, star: Star) -> DataFrame:
+    """Add the first reason why a captured row cannot become a sales line; null if there is none."""
+    for table in (STORES, PRODUCTS):
+        known = key_map(star.table(table), table)
+        captured = captured.join(known, list(table.business_key), "left")
+    reason = f"""CASE WHEN sold_at IS NULL OR receipt_no IS NULL THEN 'incomplete'
+                      WHEN {SOLD_AFTER_UPLOAD} THEN 'sold_after_upload'
+                      WHEN store_key IS NULL THEN 'unknown_store'
+                      WHEN product_key IS NULL THEN 'unknown_product' END"""
+    return with_columns(captured, drop_reason=reason).drop(STORES.key, PRODUCTS.key)
+
+
 def to_sales_feed(captured: DataFrame, star: Star, fallback: int | None = None) -> DataFrame:
     """One sales line per transaction and product, from its lowest ``line_id``.
 

@@ -51,8 +51,7 @@ class _Backlog:
         chosen = facts.first_copies(facts.candidates(lines, star), per_delivery=True)
         batch = facts.settle(
             facts.earliest_acceptable_wins(chosen),
-            lines,
-            star.sales,
+            star,
             warehouse.last_sale_key(),
             tally_by="struct(batch_date, outcome)",
         )
@@ -65,7 +64,7 @@ class _Backlog:
             spark, [lambda: _per_delivery(self._new, "sum(net_revenue)"), star.sales.count]
         )
         # Keys were handed out across deliveries. Each delivery is lifted above the one before.
-        self._key_lift, self._key_span = 0, batch.raw_line_count
+        self._key_lift, self._key_span = 0, batch.tally.total()
 
     def commit(self, day: date, processed: int, run: Run) -> DeliveryAccount:
         """Append the next delivery's new facts."""
@@ -99,9 +98,10 @@ def load_backlog(warehouse: Warehouse, lines: DataFrame) -> list[DeliveryAccount
     """
     sizes = _per_delivery(lines, "count(*)")
     backlog, accounts = None, []
-    for day, processed in sorted(sizes.items()):
-        with warehouse.ledger.run("incremental") as run:
-            run.add(rows_processed=processed)
-            backlog = backlog or _Backlog(warehouse, lines)
-            accounts.append(backlog.commit(day, processed, run))
+    with warehouse.writing():
+        for day, processed in sorted(sizes.items()):
+            with warehouse.ledger.run("incremental") as run:
+                run.add(rows_processed=processed)
+                backlog = backlog or _Backlog(warehouse, lines)
+                accounts.append(backlog.commit(day, processed, run))
     return accounts

@@ -73,13 +73,15 @@ SELECT NULL, {LINE}, true FROM {NEW_FACTS}
 """
 
 LOAD_TILL_LINES = f"""
-WITH extended_customers AS (FROM dim_customers),
+WITH uploads AS (SELECT received_at::DATE AS upload FROM main.till_lines),
+till_lines AS (FROM main.till_lines WHERE sold_at <= received_at),
+extended_customers AS (FROM dim_customers),
 extended_products AS (FROM dim_products),
 extended_stores AS (FROM dim_stores),
 calendar_end AS (
     SELECT coalesce(max(time_key), 0) AS last_key,
            coalesce(max(full_date), DATE '2019-12-31') AS last_date,
-           (SELECT max(received_at)::DATE FROM till_lines) AS last_upload
+           (SELECT max(upload) FROM uploads WHERE upload <= DATE '2026-12-31') AS last_upload
     FROM dim_time
 ),
 extended_time AS (

@@ -16,10 +16,11 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from tillstar.functions.literals import literal
 from tillstar.operators import calendar, dimensions, facts, till
 from tillstar.operators.cleaning import DOES_NOT_FIT, CleaningCounts, counted, report_counts
 from tillstar.operators.fitting import as_stored, fits
-from tillstar.operators.relational import single_value
+from tillstar.operators.relational import aggregate
 from tillstar.schema import (
     CALENDAR,
     MASTER_FEEDS,
@@ -59,11 +60,20 @@ class SalesLoad(TableLoad):
     batch: facts.SettledBatch
 
 
+@dataclass(frozen=True)
+class TillLoad:
+    """A load of till captures, and how many of them were ``dropped`` before it, by reason."""
+
+    sales: SalesLoad
+    dropped: Counter
+
+
 def extend_calendar(warehouse: Warehouse, last_day: date) -> None:
     """Add the days through ``last_day``, so that their sales are no longer rejected."""
-    stored = warehouse.star().calendar
-    days = stored.union(calendar.days_after(stored, last_day))
-    warehouse.dimension_versions(CALENDAR).replace(days)
+    with warehouse.writing():
+        stored = warehouse.star().calendar
+        days = stored.union(calendar.days_after(stored, last_day))
+        warehouse.dimension_versions(CALENDAR).replace(days)
 
 
 def load_calendar(warehouse: Warehouse, run: Run, supplied: DataFrame | None = None) -> TableLoad:
@@ -147,9 +157,9 @@ def load_sales(
     chosen = facts.first_copies(facts.candidates(lines, star), per_delivery=per_delivery)
     if per_delivery:
         chosen = facts.earliest_acceptable_wins(chosen)
-    batch = facts.settle(chosen, lines, star.sales, warehouse.last_sale_key())
+    batch = facts.settle(chosen, star, warehouse.last_sale_key())
     cleaned = sum(batch.tally[outcome] for outcome in facts.PASSED_CLEANING)
-    counts = report_counts(SALES_FEED.name, batch.raw_line_count, cleaned)
+    counts = report_counts(SALES_FEED.name, lines.count(), cleaned)
     run.add(rows_processed=counts.original)
 
     append_new_facts(warehouse, batch, run, loaded_at, commits)
@@ -171,7 +181,7 @@ def _as_just_merged(warehouse: Warehouse) -> Star:
             return warehouse.dimension(table).where(f"outcome != '{dimensions.UNTOUCHED}'")
         return whole.table(table)
 
-    return Star(open_table)
+    return Star(open_table, whole.with_stored_keys)
 
 
 def initial_load(warehouse: Warehouse, feeds: Feeds) -> list[TableLoad]:
@@ -210,17 +220,28 @@ def load_exports(
         return load_sales(warehouse, csv_exports.as_sales_feed(records), run, loaded_at=loaded_at)
 
 
-def load_till_lines(warehouse: Warehouse, captured: DataFrame) -> SalesLoad:
-    """Price captured till lines and load them as one run.
+def load_till_lines(warehouse: Warehouse, captured: DataFrame, horizon: date) -> TillLoad:
+    """Price captured till lines and load them as one run, which counts every captured row.
 
-    The calendar is first carried on to the day of the latest upload. A sale can be no later than
-    that, so a line with a date outside the calendar has a wrong till clock and is rejected.
+    The calendar is first carried on to the latest upload that is not after ``horizon``, so no wrong
+    clock can stretch it further. Rows are dropped for the reasons of ``till.with_drop_reason``, or
+    as 'repeated'; the load then judges the rest like any other sales lines.
     """
     with warehouse.ledger.run("incremental") as run:
-        if last_upload := single_value(captured, "CAST(max(received_at) AS DATE)"):
-            extend_calendar(warehouse, last_upload)
-        lines = durable(till.to_sales_feed(captured, warehouse.star()))
-        return load_sales(warehouse, lines.withColumnRenamed("line_id", "arrival_seq"), run)
+        judged, upload = till.with_drop_reason(captured, warehouse.star()), "date(received_at)"
+        last_upload = f"max({upload}) FILTER (WHERE {upload} <= {literal(horizon)})"
+        groups = aggregate(judged, ["drop_reason"], "count(*)", last_upload).collect()
+        if uploads := [day for _, _, day in groups if day]:
+            extend_calendar(warehouse, max(uploads))
+
+        plausible = captured.where(f"NOT ({till.SOLD_AFTER_UPLOAD})")
+        lines = durable(till.to_sales_feed(plausible, warehouse.star()))
+        dropped = Counter({reason or "repeated": count for reason, count, _ in groups})
+        dropped -= Counter(repeated=lines.count())
+        log.info("till lines dropped: %s", dict(dropped))
+        run.add(rows_processed=dropped.total())
+        lines = lines.withColumnRenamed("line_id", "arrival_seq")
+        return TillLoad(load_sales(warehouse, lines, run), dropped)
 
 
 def run_load(mode: str, locations: Mapping[str, str], warehouse: Warehouse) -> bool:

@@ -52,8 +52,8 @@ def retry_held_lines(warehouse: Warehouse, run: Run) -> DataFrame:
     lines = held.read()
     resolved = facts.candidates(lines, star, *_BUSINESS_IDS).where(f"NOT {_IS_ORPHAN}")
     chosen = facts.earliest_acceptable_wins(resolved)
-    batch = facts.settle(chosen, lines, star.sales, warehouse.last_sale_key())
-    run.add(rows_processed=batch.raw_line_count)
+    batch = facts.settle(chosen, star, warehouse.last_sale_key())
+    run.add(rows_processed=lines.count())
 
     append_new_facts(warehouse, batch, run)
     unknown = resolve_keys(lines, star).where(f"NOT ({IS_RESOLVED})")

@@ -6,6 +6,7 @@ The data folder is never written to. Each call works on its own warehouse in the
 from __future__ import annotations
 
 from dataclasses import asdict
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ from tillstar.sources.warehouse import Warehouse
 from tillstar.star import Star
 
 TRIAL_REPORTS_DATABASE = "tillstar_trial_reports"
+TILL_HORIZON = date(2026, 12, 31)
 
 # The revenue column of the reports that do not call it total_net_revenue.
 _REVENUE_COLUMNS = {"customer_status": "monetary_value", "rfm_segments": "monetary"}
@@ -109,7 +111,8 @@ def load_deliveries_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_till_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the till captures and load them into a copy of the star; return the appended facts."""
     warehouse = Warehouse.trial(spark, copy_of=data_dir)
-    load = loads.load_till_lines(warehouse, read_table(spark, data_dir, TILL_LINES))
+    captured = read_table(spark, data_dir, TILL_LINES)
+    load = loads.load_till_lines(warehouse, captured, TILL_HORIZON).sales
     appended = warehouse.facts().where(f"sale_key > {load.batch.last_stored_key}")
     return appended.selectExpr(*LINE_COLUMNS)
 

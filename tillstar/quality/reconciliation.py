@@ -8,7 +8,7 @@ from tillstar.functions.dates import month_start
 from tillstar.functions.literals import literal
 from tillstar.functions.measures import TOTALS
 from tillstar.functions.numbers import money, money_sum
-from tillstar.operators.facts import LINE_KEY, SettledBatch, facts_near
+from tillstar.operators.facts import ALREADY_STORED, LINE_KEY, NEW, SettledBatch, facts_for
 from tillstar.operators.relational import aggregate, aggregate_to_rows, union_all
 from tillstar.quality import integrity
 from tillstar.schema import SALES, SALES_FEED, Feed
@@ -75,7 +75,7 @@ def reconcile_totals(batch: SettledBatch, loaded: Star) -> DataFrame:
     by its own month and source system.
     """
     sent = batch.acceptable
-    held = facts_near(loaded.sales, sent).join(sent, LINE_KEY, "left_semi")
+    held = facts_for(sent, batch.tally[NEW] + batch.tally[ALREADY_STORED], loaded)
     groups = aggregate(
         _both_sides(sent, held, "transaction_date", "source_system", *_SUMMED),
         _MONTH_AND_SOURCE,
@@ -90,8 +90,13 @@ def reconcile_totals(batch: SettledBatch, loaded: Star) -> DataFrame:
 
 
 def validate_load(facts_before: DataFrame, batch: SettledBatch, loaded: Star) -> DataFrame:
-    """Ten checks of the whole fact table after a load: its size, sums, uniqueness and links."""
-    intended = facts_before.select(*_SUMMED).union(batch.new.select(*_SUMMED))
+    """Ten checks of the whole fact table after a load: its size, sums, uniqueness and links.
+
+    Which lines were due is worked out again from the earlier facts themselves, not taken from the
+    load or its index, so a line that was wrongly skipped or doubled shows.
+    """
+    due = batch.acceptable.join(facts_before, LINE_KEY, "left_anti")
+    intended = facts_before.select(*_SUMMED).union(due.select(*_SUMMED))
     totals = aggregate_to_rows(
         _both_sides(intended, loaded.sales, "1 AS row_count", *_SUMMED),
         [

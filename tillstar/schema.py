@@ -334,6 +334,11 @@ RUN_EVENTS = Layout(
 PERIOD = "sale_period"
 DAYS_PER_PERIOD = 32
 
+# Within a period, facts are partitioned by the month of their own date. A wrong till clock can put
+# that far from the calendar key's month, so a filter on transaction_date needs its own column.
+MONTH = "transaction_month"
+PARTITION_DDL = f"{PERIOD} bigint, {MONTH} date"
+
 
 def period_of(time_key: str | int) -> str:
     """SQL for the fact partition that holds a calendar key."""

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.literals import literal
-from tillstar.schema import DIMENSIONS, PERIOD, RUN_EVENTS, SALES, STAR_TABLES
+from tillstar.schema import DIMENSIONS, PARTITION_DDL, RUN_EVENTS, SALES, STAR_TABLES
 from tillstar.sources import files
 from tillstar.sources.ledger import LEDGER_NAME, RUN_STATES
-from tillstar.sources.warehouse import Warehouse
+
+if TYPE_CHECKING:
+    from tillstar.sources.warehouse import Warehouse
 
 
 def declare_database(spark: SparkSession, database: str, root: str) -> None:
@@ -46,7 +49,8 @@ def declare_table(spark: SparkSession, name: str, ddl: str, location: str) -> No
 def create_tables(warehouse: Warehouse, database: str) -> None:
     """Create the five star tables and the ledger in the session's catalog, where they are absent.
 
-    Repeating it changes nothing. The tables are external: dropping one deletes no data.
+    Repeating it changes nothing. The tables are external: dropping one deletes no data. From
+    now on, every job that writes to the warehouse and shares the catalog keeps them up to date.
     """
     if warehouse.base is not None:
         raise ValueError("a copy that shares another star's files cannot be declared in a catalog")
@@ -61,16 +65,18 @@ def create_tables(warehouse: Warehouse, database: str) -> None:
         f"{database}.{SALES.name}",
         SALES.ddl,
         warehouse.fact_folder,
-        layout=f"PARTITIONED BY ({PERIOD} bigint)",
+        layout=f"PARTITIONED BY ({PARTITION_DDL})",
     )
     events = f"{database}.{RUN_EVENTS.name}"
     _create_table(spark, events, RUN_EVENTS.ddl, warehouse.ledger.folder)
     states = RUN_STATES.format(events=events)
     spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{LEDGER_NAME} AS {states}")
+    if database not in files.names_in(spark, f"{warehouse.root}/declared_in"):
+        files.add_file(spark, f"{warehouse.root}/declared_in", database, b"")
+    _refresh(warehouse, database)
 
 
-def refresh_tables(warehouse: Warehouse, database: str) -> None:
-    """Show the catalog's readers what has been loaded since the tables were created."""
+def _refresh(warehouse: Warehouse, database: str) -> None:
     spark = warehouse.spark
     for table in DIMENSIONS:
         if location := warehouse.dimension_versions(table).location():
@@ -79,17 +85,26 @@ def refresh_tables(warehouse: Warehouse, database: str) -> None:
     spark.catalog.refreshTable(f"{database}.{RUN_EVENTS.name}")
 
 
+def refresh_tables(warehouse: Warehouse) -> None:
+    """Show what has been loaded in every database of this catalog that ``create_tables`` filled."""
+    for database in files.names_in(warehouse.spark, f"{warehouse.root}/declared_in"):
+        if warehouse.spark.catalog.tableExists(f"{database}.{SALES.name}"):
+            _refresh(warehouse, database)
+
+
 def run_sql(
     warehouse: Warehouse, text: str, parameters: Mapping | Sequence | None = None
 ) -> DataFrame:
     """Run a caller's SQL over the warehouse's six table names, with no catalog needed.
 
     ``parameters`` are bound to ``:name`` or ``?`` markers as values; they are never parsed as SQL.
+    ``fact_sales`` also shows its partition columns. A filter on ``transaction_month``, the first
+    day of transaction_date's month, or on ``sale_period`` skips all other files.
     """
     star, words = warehouse.star(), set(re.findall(r"\w+", text.lower()))
     for table in STAR_TABLES:
         if table.name in words:
-            star.table(table).selectExpr(*table.columns).createOrReplaceTempView(table.name)
+            star.table(table).createOrReplaceTempView(table.name)
     if LEDGER_NAME in words:
         warehouse.ledger.runs().createOrReplaceTempView(LEDGER_NAME)
     return warehouse.spark.sql(text, parameters)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def fresh_attempt() -> dict[str, str]:
+    """A write option that keeps a killed application's files out of an append.
+
+    Hadoop commits every finished task that it finds under the job's attempt id, which is always 0
+    by default.
+    """
+    return {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+
+
 def add_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Add one small file to a folder. Spark readers see it whole or not at all."""
     file_system, hidden = locate(spark, f"{folder}/_{uuid4().hex}")

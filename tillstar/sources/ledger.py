@@ -5,8 +5,8 @@ from __future__ import annotations
 import logging
 import threading
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 from io import BytesIO
 
@@ -81,11 +81,14 @@ class Run:
 
 
 class Ledger:
-    """The runs of one warehouse."""
+    """The runs of one warehouse. Each takes place inside ``around_run``, which may refuse it."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, around_run: Callable[[], AbstractContextManager]
+    ):
         self.spark = spark
         self.folder = folder
+        self._around_run = around_run
         self._last_run_id: int | None = None
 
     def events(self) -> DataFrame:
@@ -133,14 +136,15 @@ class Ledger:
     @contextmanager
     def run(self, mode: str, source_system: str | None = "ALL") -> Iterator[Run]:
         """Record the enclosed work as one run. An error is recorded and then passed on."""
-        run = Run(self.start(mode, source_system))
-        try:
-            yield run
-        except BaseException as error:
-            message = f"{type(error).__name__}: {error}"
-            self.finish(run.run_id, "failed", **run.counts, error_message=message)
-            raise
-        self.finish(run.run_id, "completed", **run.counts)
+        with self._around_run():
+            run = Run(self.start(mode, source_system))
+            try:
+                yield run
+            except BaseException as error:
+                message = f"{type(error).__name__}: {error}"
+                self.finish(run.run_id, "failed", **run.counts, error_message=message)
+                raise
+            self.finish(run.run_id, "completed", **run.counts)
         log.info("%s run %d completed: %s", mode, run.run_id, run.counts)
 
     def _next_run_id(self) -> int:

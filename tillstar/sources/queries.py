@@ -29,6 +29,7 @@ SUPPLIER_SALES = """
            sum(gross_profit) AS total_gross_profit
     FROM fact_sales JOIN dim_products USING (product_key)
     WHERE category = :category AND transaction_date BETWEEN :first_day AND :last_day
+      AND transaction_month BETWEEN trunc(:first_day, 'MM') AND :last_day
     GROUP BY supplier_id
 """
 SUPPLIER_SALES_PARAMETERS = {
@@ -43,7 +44,6 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, database = Warehouse.trial(spark), f"tillstar_trial_{uuid4().hex}"
     catalog.create_tables(warehouse, database)
     warehouse.bulk_load(read_star(spark, data_dir))
-    catalog.refresh_tables(warehouse, database)
     catalog.create_tables(warehouse, database)
 
     def extent(name: str, key: str) -> DataFrame:

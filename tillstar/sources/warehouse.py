@@ -1,25 +1,32 @@
 """A writable star in a folder.
 
-    <root>/dim_*/<version>/               dimensions, replaced as a whole
-    <root>/fact_sales/sale_period=<n>/    facts, only ever appended to
-    <root>/run_events/                    the ledger
+    <root>/dim_*/<version>/                                    dimensions, replaced as a whole
+    <root>/fact_sales/sale_period=<n>/transaction_month=<d>/   facts, only ever appended to
+    <root>/line_index/                                         their line keys, in buckets
+    <root>/run_events/                                         the ledger
+    <root>/writers/                                            who is writing now
 
-No catalog is needed, so any session can open the folder. One job writes to it at a time.
+Any session can open the folder. One job writes to it at a time, and a second one is refused.
 """
 
 from __future__ import annotations
 
-import secrets
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.operators.relational import single_value
-from tillstar.schema import DIMENSIONS, PERIOD, SALES, Table, period_of
+from tillstar.functions.dates import month_start
+from tillstar.schema import DIMENSIONS, MONTH, PARTITION_DDL, PERIOD, SALES, Table, period_of
 from tillstar.session import side_by_side
-from tillstar.sources import files, scratch
+from tillstar.sources import catalog, files, scratch
 from tillstar.sources.ledger import Ledger
+from tillstar.sources.line_index import LineIndex
 from tillstar.sources.tables import empty_table, read_star
 from tillstar.sources.versions import VersionedTable
+from tillstar.sources.writers import WriterLock
 from tillstar.star import Star
 
 # Kept beside a dimension's declared columns: what the latest merge did to the row, and the
@@ -27,8 +34,9 @@ from tillstar.star import Star
 _AUDIT_DDL = "outcome string, last_batch_date date"
 
 
-def _with_period(facts: DataFrame) -> DataFrame:
-    return facts.selectExpr(*SALES.columns, f"{period_of('time_key')} AS {PERIOD}")
+def _with_partitions(facts: DataFrame) -> DataFrame:
+    month = f"{month_start('transaction_date')} AS {MONTH}"
+    return facts.selectExpr(*SALES.columns, f"{period_of('time_key')} AS {PERIOD}", month)
 
 
 class Warehouse:
@@ -36,16 +44,27 @@ class Warehouse:
 
     With a ``base``, the warehouse is a copy-on-write copy of that star: it starts with the base's
     rows, stores only what changes and never touches the base's files. Making the copy costs
-    nothing, whatever the size of the fact table.
+    nothing, whatever the size of the fact table, and its first load indexes the inherited facts.
+
+    ``index_buckets`` is the number of tasks that compare a batch with the stored facts.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: Star | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        base: Star | None = None,
+        index_buckets: int | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
-        self.ledger = Ledger(spark, f"{self.root}/run_events")
+        self.lock = WriterLock(spark, f"{self.root}/writers")
+        self.ledger = Ledger(spark, f"{self.root}/run_events", around_run=self.writing)
         self.fact_folder = f"{self.root}/{SALES.name}"
+        self._index_buckets = index_buckets
         self._known_sale_key: int | None = None
+        self._sale_key_is_current = False
 
     @classmethod
     def trial(cls, spark: SparkSession, copy_of: str | None = None) -> Warehouse:
@@ -53,6 +72,19 @@ class Warehouse:
         base = read_star(spark, copy_of) if copy_of else None
         return cls(spark, scratch.new_folder(spark, "warehouse"), base)
 
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Be the only writer, and afterwards show SQL users what changed. Every run does this."""
+        if self.lock.is_held:
+            yield
+            return
+        with self.lock.hold():
+            try:
+                yield
+            finally:
+                self._sale_key_is_current = False
+                catalog.refresh_tables(self)
+
     def versioned(self, name: str, ddl: str) -> VersionedTable:
         """A table of this warehouse that is replaced as a whole."""
         return VersionedTable(self.spark, f"{self.root}/{name}", ddl)
@@ -70,9 +102,9 @@ class Warehouse:
         )
 
     def facts(self) -> DataFrame:
-        """The fact table's declared columns, followed by the partition column."""
-        ddl = f"{SALES.ddl}, {PERIOD} bigint"
-        inherited = _with_period(self.base.sales) if self.base else empty_table(self.spark, ddl)
+        """The fact table's declared columns, followed by the partition columns."""
+        ddl = f"{SALES.ddl}, {PARTITION_DDL}"
+        inherited = _with_partitions(self.base.sales) if self.base else empty_table(self.spark, ddl)
         if not files.exists(self.spark, self.fact_folder):
             return inherited
         return inherited.union(self.spark.read.schema(ddl).parquet(self.fact_folder))
@@ -82,10 +114,12 @@ class Warehouse:
 
         Later calls only look from the previous answer up, so a stream's loads skip older files.
         """
-        facts = self.facts()
-        if self._known_sale_key is not None:
-            facts = facts.where(f"sale_key >= {self._known_sale_key}")
-        self._known_sale_key = single_value(facts, "max(sale_key)")
+        if not self._sale_key_is_current:
+            keys = self.facts().select(SALES.key)
+            if self._known_sale_key is not None:
+                keys = keys.where(f"sale_key >= {self._known_sale_key}")
+            [self._known_sale_key] = keys.orderBy(F.desc(SALES.key)).first() or [None]
+            self._sale_key_is_current = self.lock.is_held
         return self._known_sale_key or 0
 
     def star(self) -> Star:
@@ -94,26 +128,44 @@ class Warehouse:
                 return self.facts()
             return self.dimension(table).drop("outcome", "last_batch_date")
 
-        return Star(open_table)
+        return Star(open_table, self._with_stored_keys)
+
+    @cached_property
+    def _line_index(self) -> LineIndex:
+        return LineIndex(self.spark, f"{self.root}/line_index", self._index_buckets)
+
+    def _with_stored_keys(self, lines: DataFrame) -> DataFrame:
+        with self.writing():
+            last_key = self.last_sale_key()
+            if self._known_sale_key is None:
+                return lines.selectExpr("*", "bigint(NULL) AS stored_key")
+            self._line_index.catch_up(self.facts(), last_key)
+            return self._line_index.look_up(lines)
 
     def append_facts(self, facts: DataFrame) -> None:
-        """Commit facts. Rebalancing splits a busy period over many tasks and merges quiet ones."""
+        """Commit facts, whose keys must lie above all stored ones.
+
+        Rebalancing splits a busy period over many tasks and merges quiet ones.
+        """
         laid_out = (
-            _with_period(facts).hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, "time_key")
+            _with_partitions(facts)
+            .hint("rebalance", PERIOD, MONTH)
+            .sortWithinPartitions(PERIOD, MONTH, "time_key")
         )
-        # Hadoop commits every finished task that it finds under the job's attempt id, which is
-        # always 0 by default. That would include the leftovers of an application that was killed.
-        writer = laid_out.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.parquet(self.fact_folder, mode="append", partitionBy=PERIOD)
+        with self.writing():
+            self._sale_key_is_current = False
+            writer = laid_out.write.options(**files.fresh_attempt())
+            writer.parquet(self.fact_folder, mode="append", partitionBy=[PERIOD, MONTH])
 
     def bulk_load(self, star: Star) -> None:
         """Fill an empty warehouse with another star's rows, unchanged and unchecked."""
-        if not self.facts().isEmpty():
-            raise ValueError(f"the warehouse in {self.root} already holds facts")
 
         def copy(table: Table):
             rows = star.table(table).selectExpr(*table.columns)
             return lambda: self.dimension_versions(table).replace(rows)
 
-        side_by_side(self.spark, map(copy, DIMENSIONS))
-        self.append_facts(star.sales)
+        with self.writing():
+            if not self.facts().isEmpty():
+                raise ValueError(f"the warehouse in {self.root} already holds facts")
+            side_by_side(self.spark, map(copy, DIMENSIONS))
+            self.append_facts(star.sales)

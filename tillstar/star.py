@@ -9,6 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 
 from tillstar.functions.literals import literal
+from tillstar.operators.relational import aggregate
 from tillstar.schema import CALENDAR, CUSTOMERS, PERIOD, PRODUCTS, SALES, STORES, Table, period_of
 
 
@@ -18,8 +19,13 @@ class Star:
     Each table is opened on first use and then stays as it was, whatever is loaded afterwards.
     """
 
-    def __init__(self, open_table: Callable[[Table], DataFrame]):
+    def __init__(
+        self,
+        open_table: Callable[[Table], DataFrame],
+        indexed_lookup: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self.table = cache(open_table)
+        self._indexed_lookup = indexed_lookup
 
     @property
     def calendar(self) -> DataFrame:
@@ -41,6 +47,16 @@ class Star:
     def sales(self) -> DataFrame:
         return self.table(SALES)
 
+    def with_stored_keys(self, lines: DataFrame) -> DataFrame:
+        """Add the ``stored_key`` of the fact for each line's transaction and product, if any.
+
+        A warehouse has an index for this. Plain tables have none, so their keys are shuffled.
+        """
+        if self._indexed_lookup:
+            return self._indexed_lookup(lines)
+        known = aggregate(self.sales, SALES.business_key, "min(sale_key) AS stored_key")
+        return lines.join(known, list(SALES.business_key), "left")
+
     def sales_between(self, start: date, end: date) -> DataFrame:
         """The facts whose calendar day lies from ``start`` to ``end``, both included.
 
