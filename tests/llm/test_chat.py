@@ -25,7 +25,9 @@ def test_mixed_layouts_in_one_table_give_the_same_turns(spark):
     asked, answered = {"role": "user", "content": "q"}, {"content": "a", "role": "assistant"}
     records = {
         "messages": {"messages": [asked | {"name": "x"}, answered], "meta": {"tags": [1]}},
-        "speakers": {"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}]},
+        "speakers": {
+            "conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}]
+        },
         "logged_call": {"request": {"messages": [asked]}, "response": {"message": answered}},
         "prompt_completion": {"completion": "a", "prompt": "q", "system": ""},
         "prompt_response": {"prompt": "q", "response": "a", "id": 4},
@@ -70,7 +72,7 @@ def test_any_text_survives_formatting_and_cannot_forge_a_turn(spark, template):
     examples = read_back(format_chats(as_records(given, "role", "text"), template), template)
     assert not re.search("Python|Arrow", plan_of(examples))
     for example in examples.collect():
-        turns = [(role or "", text or "") for conv, _, role, text in rows if conv == example.conv_id]
+        turns = [(role or "", text or "") for n, _, role, text in rows if n == example.conv_id]
         trained = [text for role, text in turns if role == "assistant"]
         masked = [example.formatted[span.start : span.end] for span in example.loss_spans]
         assert example.turns == turns

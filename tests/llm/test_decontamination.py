@@ -40,7 +40,8 @@ def test_the_search_equals_scoring_every_entry(block_size, threshold):
         for e, entry in enumerate(entries)
     }
     terms, counts = np.array(sorted(frequencies.items())).T
-    index = Bm25Index(Ragged.of_rows(entries), Statistics(terms, counts, 150, mean_length), block_size)
+    statistics = Statistics(terms, counts, len(entries), mean_length)
+    index = Bm25Index(Ragged.of_rows(entries), statistics, block_size)
     found = index.search(Ragged.of_rows(list(map(index.term_numbers, asked))), threshold)
     expected = {pair: score for pair, score in scores.items() if score >= threshold}
     assert expected and {(q, e): score for q, e, score in found} == pytest.approx(expected)
@@ -57,7 +58,8 @@ def test_leaks_are_found_in_disguise_and_mere_shared_words_are_not(spark):
         " ".join(question.split()[:7]): [],
     }
     texts = [f"{prose(5, 700)} {text} {prose(6, 90)}" for text in planted]
-    items = [(1, question, answer), (2, essay, None), *((n, prose(n, 30), "") for n in range(10, 40))]
+    items = [(1, question, answer), (2, essay, None)]
+    items += [(n, prose(n, 30), "") for n in range(10, 40)]
     marked = mark_leaks(documents(spark, enumerate(texts)), table(spark, ITEMS, items))
     assert "Exchange" not in plan_of(marked)
     found = [[(leak[0], *leak[2:]) for leak in leaks] for leaks in values(marked, "leaks")]
@@ -87,7 +89,8 @@ def test_odd_rows_and_items_give_one_result_however_the_index_is_sharded(spark):
 def test_empty_tables(spark):
     items = table(spark, ITEMS, [(1, prose(1, 20), None)])
     assert mark_leaks(documents(spark, []), items).isEmpty()
-    assert values(mark_leaks(documents(spark, [(1, prose(1, 20))]), items.limit(0)), "leaks") == [[]]
+    docs = documents(spark, [(1, prose(1, 20))])
+    assert values(mark_leaks(docs, items.limit(0)), "leaks") == [[]]
 
 
 def test_the_query_finds_the_documents_that_contain_an_item(spark, data_dir):

@@ -14,7 +14,9 @@ from tillstar.llm.tables import read_corpus_table
 
 def outcomes(spark, counts: dict[str, tuple[int, int]]):
     """For each host, so many bad pages among so many."""
-    rows = [(f"http://{host}/", n < bad) for host, (bad, size) in counts.items() for n in range(size)]
+    rows = [
+        (f"http://{host}/", n < bad) for host, (bad, size) in counts.items() for n in range(size)
+    ]
     return table(spark, "url STRING, is_bad BOOLEAN", rows)
 
 

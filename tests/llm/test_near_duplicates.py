@@ -46,7 +46,8 @@ def classes_by_brute_force(rows) -> list[tuple]:
 
 
 def test_words_ignore_case_and_punctuation_but_nothing_else():
-    texts = ["Été, the   LONGWINDEDWORDS!", "“été”\u00a0the longwindedwords", "été the longwindedwordz"]
+    texts = ["Été, the   LONGWINDEDWORDS!", "“été” the longwindedwords"]
+    texts.append("été the longwindedwordz")
     first, second, third, empty = shingles(hashed_words(pa.array([*texts, " - "])), 5)
     assert first == second and first != third and len(empty) == 0
 
@@ -57,7 +58,8 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(size):
     elements = chance.integers(-(2**63), 2**63, size)
     one = chance.uniform(0.2, 6, size)
     other = one * chance.uniform(0.3, 2, size)
-    agreement = np.mean(weighted_samples(elements, one, 2000) == weighted_samples(elements, other, 2000))
+    samples = [weighted_samples(elements, weights, 2000) for weights in (one, other)]
+    agreement = np.mean(np.equal(*samples))
     jaccard = np.minimum(one, other).sum() / np.maximum(one, other).sum()
     assert agreement == pytest.approx(jaccard, abs=0.04)
 
@@ -92,7 +94,8 @@ def test_one_row_stays_of_a_group_that_holds_most_rows(spark):
     kept = drop_near_duplicates(documents(spark, rows, "fingerprint", "copy"))
     assert kept.columns == ["doc_id", "text", "fingerprint", "copy"]
     expected = [(10, text, "copy"), (10, other, "copy"), (None, "", None)]
-    assert in_any_order(values(kept, "doc_id", "coalesce(text, '')", "copy")) == in_any_order(expected)
+    found = values(kept, "doc_id", "coalesce(text, '')", "copy")
+    assert in_any_order(found) == in_any_order(expected)
 
 
 def test_no_rows_give_no_rows(spark):

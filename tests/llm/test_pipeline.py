@@ -15,7 +15,8 @@ from tillstar.llm.tables import SCHEMAS
 def write_tables(spark, folder, texts: list, items: list) -> str:
     rows = [(n, text, None, None, None) for n, text in enumerate(texts)]
     table(spark, SCHEMAS["documents"], rows).write.parquet(f"{folder}/documents.parquet")
-    table(spark, SCHEMAS["benchmark"], enumerate(items)).write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = table(spark, SCHEMAS["benchmark"], enumerate(items))
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

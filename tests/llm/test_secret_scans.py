@@ -16,7 +16,8 @@ from tillstar.llm.tables import read_corpus_table
 
 
 def known_spans(text: str | None) -> list[tuple]:
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assignment = rf"""({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", "(?ai)" + assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
     spans = [
         (kind, *match.span(group))
@@ -33,14 +34,16 @@ def random_token(chance: random.Random, encoding: str, length: int) -> str:
 
 def test_the_chi_squared_tail_matches_its_five_percent_points():
     points = {1: 3.841, 2: 5.991, 8: 15.507, 15: 24.996, 63: 82.529}
-    assert [chi_squared_tail(x, k) for k, x in points.items()] == pytest.approx([0.05] * 5, abs=1e-4)
+    tails = [chi_squared_tail(point, freedom) for freedom, point in points.items()]
+    assert tails == pytest.approx([0.05] * 5, abs=1e-4)
 
 
 @pytest.mark.parametrize("encoding", ENCODINGS)
 def test_random_tokens_have_about_uniform_p_values(encoding):
     chance = random.Random(1)
     assert inferred_encoding("".join(ENCODINGS[encoding])) == encoding
-    chances = np.array([randomness(random_token(chance, encoding, 32), encoding) for _ in range(2000)])
+    tokens = [random_token(chance, encoding, 32) for _ in range(2000)]
+    chances = np.array([randomness(token, encoding) for token in tokens])
     assert np.mean(chances < 0.5) == pytest.approx(0.5, abs=0.07)
     assert np.mean(chances < LOWEST_PASS) < 0.02
 
@@ -69,9 +72,10 @@ def test_pass_marks_rise_with_the_share_of_decoys_that_pass():
 
 def test_random_tokens_are_found_among_many_long_words(spark):
     chance = random.Random(2)
-    keys = [random_token(chance, name, size) for name in ("base62", "base64") for size in range(20, 60)]
+    keys = [random_token(chance, name, n) for name in ("base62", "base64") for n in range(20, 60)]
     texts = [f"{prose(n, 100)} 🙂 {key} end" for n, key in enumerate(keys)]
-    texts += [f"{prose(n, 100)} {re.sub('[^a-z]', '', prose(-n - 9999, 20))[:22]}" for n in range(1500)]
+    long_words = [re.sub("[^a-z]", "", prose(n + 9999, 20))[:22] for n in range(1500)]
+    texts += [f"{prose(n, 100)} {word}" for n, word in enumerate(long_words)]
     spans = scan_secrets(documents(spark, enumerate(texts))).selectExpr("doc_id", "inline(secrets)")
     found = {texts[doc_id][start:end] for doc_id, _, start, end in values(spans)}
     assert len(found & set(keys)) >= 0.9 * len(keys)
@@ -87,7 +91,8 @@ def test_known_patterns_on_odd_rows(spark):
     rows = odd_rows() + [(70, text) for text in texts]
     found = values(scan_secrets(documents(spark, rows, "secrets", "findings")))
     expected = [(doc_id, known_spans(text)) for doc_id, text in rows]
-    assert in_any_order((n, list(map(tuple, spans))) for n, spans in found) == in_any_order(expected)
+    found = [(doc_id, list(map(tuple, spans))) for doc_id, spans in found]
+    assert in_any_order(found) == in_any_order(expected)
     assert scan_secrets(documents(spark, [])).isEmpty()
 
 

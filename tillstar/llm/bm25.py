@@ -27,7 +27,7 @@ _BOUNDS_PER_STEP = 1 << 15
 
 @dataclass(frozen=True)
 class Statistics:
-    """Of the whole collection, of which an index may hold a part. ``terms`` are in ascending order."""
+    """Counts over the whole collection, of which an index may hold a part; ``terms`` ascend."""
 
     terms: np.ndarray
     frequencies: np.ndarray

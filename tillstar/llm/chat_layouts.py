@@ -2,8 +2,9 @@
 
 A record's fingerprint is the hash of its nested field paths, such as ``messages[].role``. The
 fingerprint selects a declarative mapping, row by row, so one table may mix any number of layouts.
-Only paths that some layout reads take part, so ids, scores and other extras change nothing. A record
-that mixes the fields of several layouts has no registered fingerprint, and takes the closest layout.
+Only paths that some layout reads take part, so ids, scores and other extras change nothing. A
+record that mixes the fields of several layouts has no registered fingerprint, and takes the closest
+layout.
 """
 
 from __future__ import annotations
@@ -153,7 +154,7 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
     fingerprint to see which mapping to write next. Repeated rows stay repeated and no rows give no
     rows. Other columns pass through, except that results replace columns of the same names.
     """
-    known = sorted({path for layout in layouts.values() for turns in layout for path in turns.paths})
+    known = sorted(set().union(*(turns.paths for layout in layouts.values() for turns in layout)))
     depth = max(1 + path.count(".") + path.count("[]") for path in known)
     names = literals(text for pair in _layouts_by_fingerprint(layouts).items() for text in pair)
     mappings = " ".join(
@@ -164,7 +165,8 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
         "parsed": "try_parse_json(record)",
         "paths": f"array_intersect(array({literals(known)}), {_field_paths('parsed', depth)})",
         "fingerprint": "sha2(array_join(sort_array(paths), '\\n'), 256)",
-        "layout": f"coalesce(try_element_at(map({names}), fingerprint), {_closest_layout(layouts)})",
+        "registered": f"try_element_at(map({names}), fingerprint)",
+        "layout": f"coalesce(registered, {_closest_layout(layouts)})",
         "turns": f"CASE layout {mappings} ELSE array() END",
     }
     results = record({name: name for name in ("fingerprint", "layout", "turns")})

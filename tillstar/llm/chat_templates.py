@@ -47,7 +47,7 @@ class Template:
         return (self.opening, self.separator, self.closing, *self.reserved)
 
     def escaped(self, text: str) -> str:
-        starts = [f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in self.controls]
+        starts = [f"{re.escape(each[0])}(?={re.escape(each[1:])})" for each in self.controls]
         pattern, replacement = "|".join([r"\\", *starts]), r"$0\\"
         return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
 
@@ -79,10 +79,10 @@ def format_chats(
     """
     part = f"position DIV {positions_per_part:d}" if positions_per_part else "0L"
     mapped = canonical_turns(records.select("conv_id", "position", "record"), layouts)
-    in_example = "PARTITION BY conv_id, part"
+    in_example, record_order = "PARTITION BY conv_id, part", "position NULLS LAST, turns"
     turns = (
         mapped.selectExpr("conv_id", f"{part} AS part", "position", "layout", "turns")
-        .selectExpr("*", f"row_number() OVER ({in_example} ORDER BY position NULLS LAST, turns) AS n")
+        .selectExpr("*", f"row_number() OVER ({in_example} ORDER BY {record_order}) AS n")
         .selectExpr("* EXCEPT (turns)", "posexplode_outer(turns) AS (place, turn)")
     )
     opening, separator, closing = map(literal, template.controls[:3])
@@ -94,7 +94,8 @@ def format_chats(
     so_far = f"OVER ({in_example} ORDER BY n, place ROWS UNBOUNDED PRECEDING)"
 
     def end_of_body(size: str) -> str:
-        return f"sum({size}(header) + {size}(body) + {size}({closing})) {so_far} - {size}({closing})"
+        tail = f"{size}({closing})"
+        return f"sum({size}(header) + {size}(body) + {tail}) {so_far} - {tail}"
 
     placed = rendered.selectExpr(
         "*", f"{end_of_body('length')} AS char_end", f"{end_of_body('octet_length')} AS byte_end"
@@ -123,7 +124,8 @@ def read_back(examples: DataFrame, template: Template = Template()) -> DataFrame
         {"halves": f"split(split(piece, {closing})[0], {separator})"},
         record({"role": template.unescaped("halves[0]"), "text": template.unescaped("halves[1]")}),
     )
-    masked = "STRING(substr(encoded, INT(span.byte_start) + 1, INT(span.byte_end - span.byte_start)))"
+    first, length = "INT(span.byte_start) + 1", "INT(span.byte_end - span.byte_start)"
+    masked = f"STRING(substr(encoded, {first}, {length}))"
     values = {"pieces": f"split(formatted, {opening})", "encoded": "BINARY(formatted)"}
     results = {
         "turns": f"transform(slice(pieces, 2, size(pieces)), piece -> {turn})",

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillstar.llm.arrays import Ragged, bounds_of, ranges
 from tillstar.llm.bm25 import Bm25Index, Statistics
@@ -28,7 +29,6 @@ from tillstar.sources.scratch import durable, new_folder
 # by half, so a copied part always lies wholly inside one of them.
 PART_WORDS = 64
 
-_LEAKS_DDL = "ARRAY<STRUCT<item_id BIGINT, score DOUBLE, question_overlap DOUBLE, answer_overlap DOUBLE>>"
 _MEASURES = dict.fromkeys(["score", "question_overlap", "answer_overlap"], pa.float64())
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64()} | _MEASURES))
 
@@ -76,7 +76,8 @@ class _Shard:
         self._question_sizes = items["question_size"].to_numpy()
         part_sizes = Ragged.of_lists(items["part_sizes"])
         self._item_of_part = part_sizes.owners
-        self._index = Bm25Index(Ragged(self._words.values, bounds_of(part_sizes.values)), statistics)
+        parts = Ragged(self._words.values, bounds_of(part_sizes.values))
+        self._index = Bm25Index(parts, statistics)
 
     def leaks_in(self, texts: pa.Array) -> pa.Array:
         words = hashed_words(texts)
@@ -118,14 +119,14 @@ def _hashed_items(items: DataFrame, test: LeakTest) -> DataFrame:
     """``item_id``, all ``words``, how many are the question's, and the sizes of their parts."""
     items = items.selectExpr("BIGINT(item_id) AS item_id", "question", "answer").distinct()
     n_parts = f"INT(ceil(size(words) / {PART_WORDS}))"
+    cuts = f"transform(sequence(0L, {n_parts}), n -> INT(n * size(words) DIV {n_parts}))"
+    part_sizes = "transform(slice(cuts, 2, size(cuts)), (cut, n) -> cut - cuts[n])"
     return (
         items.select("item_id", _word_hashes("question"), _word_hashes("answer"))
         .selectExpr("item_id", "question || answer AS words", "size(question) AS question_size")
         .where(f"size(words) >= {test.min_words}")
-        .selectExpr(
-            "*", f"transform(sequence(0L, {n_parts}), n -> INT(n * size(words) DIV {n_parts})) AS cuts"
-        )
-        .selectExpr("*", "transform(slice(cuts, 2, size(cuts)), (cut, n) -> cut - cuts[n]) AS part_sizes")
+        .selectExpr("*", f"{cuts} AS cuts")
+        .selectExpr("*", f"{part_sizes} AS part_sizes")
     )
 
 
@@ -137,7 +138,7 @@ def _shards(items: DataFrame, test: LeakTest):
         return
     count = ceil(n_words / test.shard_words)
     items = items.selectExpr("*", f"pmod(xxhash64(item_id, words), {count}) AS shard")
-    part_terms = "transform(part_sizes, (size, n) -> array_distinct(slice(words, cuts[n] + 1, size)))"
+    part_terms = "transform(part_sizes, (m, n) -> array_distinct(slice(words, cuts[n] + 1, m)))"
     postings = items.selectExpr("shard", f"explode(flatten({part_terms})) AS term")
     vocabulary = durable(
         aggregate(postings, ["term"], "count(*) AS frequency", "collect_set(shard) AS shards")
@@ -145,15 +146,16 @@ def _shards(items: DataFrame, test: LeakTest):
     for shard in range(count):
         own_items = items.where(f"shard = {shard}").toArrow()
         if len(own_items):
-            own_terms = vocabulary.where(f"array_contains(shards, {shard})").drop("shards").toArrow()
+            own_terms = vocabulary.where(F.array_contains("shards", shard)).drop("shards").toArrow()
             terms, frequencies = (column.to_numpy() for column in own_terms.sort_by("term").columns)
-            yield _Shard(own_items, Statistics(terms, frequencies, n_parts, n_words / n_parts), test)
+            statistics = Statistics(terms, frequencies, n_parts, n_words / n_parts)
+            yield _Shard(own_items, statistics, test)
 
 
 def _search(docs: DataFrame, shard: _Shard) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(shard)
 
-    @F.arrow_udf(_LEAKS_DDL)
+    @F.arrow_udf(from_arrow_type(_LEAKS))
     def leaks_in(texts: pa.Array) -> pa.Array:
         return shared.value.leaks_in(texts)
 
@@ -175,7 +177,7 @@ def mark_leaks(
     included, except that the result replaces a column of the same ``name``.
     """
     prepare_workers(docs.sparkSession)
-    docs = docs.withColumn(name, F.array().cast(_LEAKS_DDL))
+    docs = docs.withColumn(name, F.array().cast(from_arrow_type(_LEAKS)))
     for number, shard in enumerate(_shards(items, test)):
         if number:
             # Finishing one pass before the next keeps a single index in each worker's memory.
@@ -192,7 +194,8 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, test: LeakTest = LeakTe
 
 def as_completion_items(items: DataFrame) -> DataFrame:
     """Read items of one ``text`` as completions: the last quarter of its words is the answer."""
-    values = {"words": matches("coalesce(text, '')", r"\S+"), "cut": "INT(ceil(size(words) * 0.75))"}
+    words = matches("coalesce(text, '')", r"\S+")
+    values = {"words": words, "cut": "INT(ceil(size(words) * 0.75))"}
     fields = {
         "question": "array_join(slice(words, 1, cut), ' ')",
         "answer": "array_join(slice(words, cut + 1, size(words)), ' ')",

@@ -1,9 +1,9 @@
 """URL filtering by empirical-Bayes host reputation, in built-in functions.
 
 A host's rate of bad pages has a beta prior around its registered domain's rate, which has one
-around its suffix's, which has one around the corpus's. How tightly each level holds to the one above
-is estimated from the labels. A host with few labels therefore inherits its neighbourhood's standing,
-a host with many earns its own, and it is blocked only when its whole credible range is bad.
+around its suffix's, which has one around the corpus's. How tightly each level holds to the one
+above is estimated from the labels. A host with few labels therefore inherits its neighbourhood's
+standing, a host with many earns its own, and it is blocked only if its whole credible range is bad.
 """
 
 from __future__ import annotations
@@ -98,7 +98,8 @@ def _correlation(level: str, parent: str) -> str:
     def total(term: str) -> str:
         return f"sum(IF({informative}, site_pages / {pages} * ({term}), 0))"
 
-    return f"try_divide({total(f'{scatter} - {by_chance}')}, {total(f'({pages} - 1) * {by_chance}')})"
+    excess, capacity = total(f"{scatter} - {by_chance}"), total(f"({pages} - 1) * {by_chance}")
+    return f"try_divide({excess}, {capacity})"
 
 
 def _prior_strengths(counts: DataFrame) -> dict[str, float]:
@@ -125,7 +126,8 @@ def host_reputation(
     # A level is updated only with the pages outside the next one down, so that none counts twice.
     rate = "((corpus_bad + 1) / (corpus_pages + 2))"
     for level, inner in (("suffix", "domain"), ("domain", "site"), ("site", None)):
-        bad, pages = (f"{level}_{n}" + (f" - {inner}_{n}" if inner else "") for n in ("bad", "pages"))
+        bad = f"{level}_bad - {inner}_bad" if inner else "site_bad"
+        pages = f"{level}_pages - {inner}_pages" if inner else "site_pages"
         weight = f"({literal(strengths[level])} + {pages})"
         rate = f"(({literal(strengths[level])} * {rate} + {bad}) / {weight})"
 
@@ -154,7 +156,7 @@ def judge_urls(
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_bound`` to pages.
 
     The longest rule that fits decides, and of equally long ones a block. Without a rule, a page is
-    blocked if its host's bound exceeds ``max_bad_rate``. ``outcomes`` is as for ``host_reputation``.
+    blocked if its host's bound exceeds ``max_bad_rate``. See ``host_reputation`` for ``outcomes``.
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, and the path from there
     to the next ``?`` or ``#``, at any length. Both are empty if ``url`` is null or has no ``://``,

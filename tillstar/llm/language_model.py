@@ -38,7 +38,7 @@ _LONGEST_COMMON_WORD = 48
 
 @dataclass(frozen=True)
 class Training:
-    """``rounds`` of adaptation, in which the vocabulary's own scores count as ``prior_pieces`` pieces.
+    """``rounds`` of adaptation, in which the vocabulary's own scores weigh ``prior_pieces`` uses.
 
     With no rounds, its scores are used as they are. At most ``max_common_words`` words are sent to
     every executor, and the others are joined; the scores do not depend on that number.
@@ -77,7 +77,9 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return aggregate(counts, ["word"], "sum(trained) AS trained", "sum(seen) AS seen")
 
 
-def _expected_uses(counts: DataFrame, vocabulary: PieceVocabulary, weights: np.ndarray) -> np.ndarray:
+def _expected_uses(
+    counts: DataFrame, vocabulary: PieceVocabulary, weights: np.ndarray
+) -> np.ndarray:
     """How often the training words use each piece. One row for each piece is gathered."""
     shared = counts.sparkSession.sparkContext.broadcast((vocabulary, weights))
 
@@ -85,7 +87,8 @@ def _expected_uses(counts: DataFrame, vocabulary: PieceVocabulary, weights: np.n
         vocabulary, weights = shared.value
         uses = np.zeros(len(weights))
         for batch in batches:
-            uses += Lattice(batch["word"], vocabulary).expected_uses(weights, batch["trained"].to_numpy())
+            lattice = Lattice(batch["word"], vocabulary)
+            uses += lattice.expected_uses(weights, batch["trained"].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
     words = counts.where(f"trained > 0 AND word != {literal(END)}")
@@ -137,7 +140,7 @@ _SUMS = ("n_known", "base_score", "score")
 
 
 def _common_word_sums(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """For each row, the ``sums`` over its common words, and its ``rare_words`` still to be added."""
+    """For each row, the ``sums`` over its common words, and the ``rare_words`` still to add."""
     common = words.where("is_common").select("word", *_SUMS).toArrow()
     shared = texts.sparkSession.sparkContext.broadcast(
         (common["word"].combine_chunks(), [np.append(common[name], 0) for name in _SUMS])
@@ -183,7 +186,7 @@ def score_documents(
     Without training rows the vocabulary's own scores apply, and no rows give no rows. Other columns
     are ignored.
 
-    Common words, which would be hot keys, are looked up inside the tasks. Only rare ones are joined.
+    Common words, which would be hot keys, are looked up in the tasks. Only rare ones are joined.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -198,9 +201,9 @@ def score_documents(
     [train_tokens] = words.selectExpr("coalesce(sum(trained), 0)").first()
 
     # A row's sums pass through the join under a key that is its own and can be no word.
-    key = ["doc_id", "held_out", "text_hash"]
+    key, own_key = ["doc_id", "held_out", "text_hash"], "' ' || xxhash64(doc_id, text_hash)"
     parts = _common_word_sums(texts, words).selectExpr(
-        *key, "sums", "posexplode(array(' ' || xxhash64(doc_id, text_hash)) || rare_words) AS (n, word)"
+        *key, "sums", f"posexplode(array({own_key}) || rare_words) AS (n, word)"
     )
     parts = parts.selectExpr(*key, "word", "IF(n = 0, sums, NULL) AS sums")
     rare = words.where("NOT is_common").select("word", *_SUMS)

@@ -112,7 +112,8 @@ class Lattice:
     def expected_uses(self, log_probabilities: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used, if each word occurs ``counts`` times."""
         weights = np.append(log_probabilities, -np.inf)
-        forward, backward, owners = self._forward(weights), self._backward(weights), self._words.owners
+        forward, backward = self._forward(weights), self._backward(weights)
+        owners = self._words.owners
         uses = np.zeros(len(log_probabilities))
         for size, pieces in enumerate(self._pieces, start=1):
             here = np.flatnonzero(pieces >= 0)

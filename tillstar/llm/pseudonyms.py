@@ -134,7 +134,7 @@ NORTH_AMERICAN_PHONE = Format(
     is_valid="true",
     symbols="slice(digits, -10, 10)",
     # Area codes and exchanges that can be dialled begin with 2 to 9, and will again.
-    span="CASE WHEN i NOT IN (0, 3) THEN array(0, 9) WHEN n < 2 THEN array(0, 1) ELSE array(2, 9) END",
+    span="IF(i IN (0, 3), IF(n < 2, array(0, 1), array(2, 9)), array(0, 9))",
     written=_with_digits("slice(digits, 1, size(digits) - 10) || permuted"),
 )
 
@@ -152,7 +152,7 @@ IP_ADDRESS = Format(
     r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)" + _END,
     is_valid=f"array_max({_numbers('[0-9]+')}) < 256 AND NOT value RLIKE '(^|[.])0[0-9]'",
     symbols=_numbers("[0-9]+"),
-    span="CASE WHEN n < 10 THEN array(0, 9) WHEN n < 100 THEN array(10, 99) ELSE array(100, 255) END",
+    span="array(array(0, 9), array(10, 99), array(100, 255))[length(STRING(n)) - 1]",
     written="array_join(CAST(permuted AS ARRAY<STRING>), '.')",
 )
 
@@ -169,12 +169,13 @@ def date_format(layout: str, pattern: str) -> Format:
         {"is_late": f"day({day}) > 12"},
         f"filter(sequence(0, 1460), d -> (day(date_add({first_day}, d)) > 12) = is_late)",
     )
+    place_in_cycle = f"array_position({like_days}, {elapsed} % 1461)"
     new_day = f"date_add({first_day}, permuted[0] * 1461 + element_at({like_days}, permuted[1]))"
     return Format(
         "date",
         pattern,
         is_valid=f"year({day}) BETWEEN 1904 AND 2099",
-        symbols=f"array(INT({elapsed} DIV 1461), INT(array_position({like_days}, {elapsed} % 1461)))",
+        symbols=f"CAST(array({elapsed} DIV 1461, {place_in_cycle}) AS ARRAY<INT>)",
         span=f"IF(i = 0, array(0, 48), array(1, IF(day({day}) > 12, 1461 - 48 * 12, 48 * 12)))",
         written=f"date_format({new_day}, {literal(layout)})",
     )
@@ -207,7 +208,8 @@ def _feistel(secret: str, backwards: bool) -> str:
     """
     rounds = f"sequence({ROUNDS - 1}, 0)" if backwards else f"sequence(0, {ROUNDS - 1})"
     other_half = "CAST(filter(state, (n, i) -> i % 2 != step % 2) AS ARRAY<STRING>)"
-    seed = f"concat_ws(',', '{secret}', found.kind, STRING(size(state)), STRING(step), {other_half})"
+    tweak = "found.kind, STRING(size(state)), STRING(step)"
+    seed = f"concat_ws(',', '{secret}', {tweak}, {other_half})"
     shift = "BIGINT(conv(left(sha2(seed || STRING(i), 256), 15), 16, 10))"
     low, high = "found.spans[i][0]", "found.spans[i][1]"
     moved = f"INT({low} + pmod(n - {low} {'-' if backwards else '+'} {shift}, {high} - {low} + 1))"

@@ -1,4 +1,4 @@
-"""Each text operator applied to the tables ``<data_dir>/<name>.parquet``, with its default settings.
+"""Each text operator, with its default settings, on the tables ``<data_dir>/<name>.parquet``.
 
 Vocabularies are read from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
@@ -88,7 +88,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known kinds."""
     kinds = [kind for kind, *_ in PATTERNS]
 
     def listed(spans: str) -> str:
@@ -135,7 +135,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     labels = read_corpus_table(spark, data_dir, "labels")
     shown = literal(r"^[^?#]*/(\d+)(?:/|\.html)?(?:[?#]|$)")
-    outcomes = pages.selectExpr("url", f"TRY_CAST(regexp_extract(url, {shown}) AS BIGINT) AS doc_id")
+    doc_id = f"TRY_CAST(regexp_extract(url, {shown}) AS BIGINT) AS doc_id"
+    outcomes = pages.selectExpr("url", doc_id)
     outcomes = outcomes.join(
         aggregate_apart(labels, ["doc_id"], "any(quality = 0 OR toxic = 1) AS is_bad"), "doc_id"
     )
@@ -143,7 +144,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's main counts, whether it fails a base rule, and whether it passes all rules."""
+    """Each document's main counts, whether it fails a base rule, and whether it passes them all."""
     base_names = literals(rule.name for rule in BASE_RULES)
     return judge_quality(_documents(spark, data_dir)).selectExpr(
         "doc_id",

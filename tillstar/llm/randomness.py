@@ -53,7 +53,7 @@ def symbol_uniformity(values: Sequence[int], size: int) -> float:
 
 
 def class_uniformity(token: str, classes: Sequence[str]) -> float:
-    """The same test over capitals, small letters, digits and signs, which a short token can fail."""
+    """The same test over capitals, small letters, digits and signs; short tokens can fail it."""
     size = sum(map(len, classes))
     statistic = 0.0
     for members in classes:

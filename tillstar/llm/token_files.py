@@ -80,12 +80,13 @@ def _placed_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The segments, each with its ``start`` in the whole stream."""
     prepare_workers(spark)
     parts = spark.read.schema(_PARTS).parquet(f"{folder}/parts")
-    segments = _stored_segments(spark, folder).join(broadcast_if_small(parts, parts.count()), "part")
+    parts = broadcast_if_small(parts, parts.count())
+    segments = _stored_segments(spark, folder).join(parts, "part")
     return segments.selectExpr("*", "part_start + start_in_part AS start")
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's ``doc_id``, its ``start`` in the stream, and its ``token_ids`` with the end."""
+    """Each document's ``doc_id``, its ``start`` in the stream, and ``token_ids`` with the end."""
 
     def to_documents(batches: Batches) -> Batches:
         for batch in batches:
@@ -104,7 +105,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
-    """The stream from ``start`` up to ``stop``, as pieces of ``token_ids`` with their own ``start``.
+    """The stream from ``start`` up to ``stop``, as pieces of ``token_ids`` with their ``start``.
 
     Only the blocks that overlap the range are decoded.
     """

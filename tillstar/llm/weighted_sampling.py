@@ -23,8 +23,8 @@ def _variates(count: int) -> tuple[np.ndarray, ...]:
     and costs three lookups where fresh draws would take five random numbers and three logarithms.
     """
     random, shape = np.random.RandomState(0), (1 << _TABLE_BITS, count)
-    draws = random.gamma(2, 1, shape), np.log(random.gamma(2, 1, shape)), random.uniform(0, 1, shape)
-    return tuple(table.astype(np.float32) for table in draws)
+    r, c, beta = random.gamma(2, 1, shape), random.gamma(2, 1, shape), random.uniform(0, 1, shape)
+    return tuple(table.astype(np.float32) for table in (r, np.log(c), beta))
 
 
 def weighted_samples(elements: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
