@@ -12,11 +12,12 @@ from tokenizers import Tokenizer
 from tests.building import values
 from tests.llm.corpus import AWKWARD_TEXTS, documents, in_any_order, odd_rows, prose
 from tillstar.llm import queries
+from tillstar.llm.arrays import Ragged
+from tillstar.llm.memo import Memo
 from tillstar.llm.patched_blocks import pack, unpack
 from tillstar.llm.tables import read_corpus_table
 from tillstar.llm.text_encoder import TextEncoder
 from tillstar.llm.token_files import read_documents, read_range, write_token_files
-from tillstar.llm.workers import Memo
 
 FRAGMENTS = [*sorted(set("".join(filter(None, AWKWARD_TEXTS)))), "'ll", "<|endoftext|>", " the"]
 
@@ -72,11 +73,12 @@ def test_a_full_memo_still_answers_and_keeps_its_earliest_words():
 
     def encode(words):
         asked.extend(words)
-        return [word.encode() for word in words]
+        return Ragged(np.array(list(map(int, words))), np.arange(len(words) + 1))
 
     words = list(map(str, range(100)))
-    assert memo.look_up(words * 2, encode) == [word.encode() for word in words * 2]
-    assert memo.look_up(["0", "99"], encode) == [b"0", b"99"]
+    assert memo.look_up(pa.array(["0"]), encode).values.tolist() == [0]
+    assert memo.look_up(pa.array(words * 2), encode).values.tolist() == [*range(100)] * 2
+    assert memo.look_up(pa.array(["0", "99"]), encode).values.tolist() == [0, 99]
     assert asked == [*words, "99"]
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tillstar.llm.arrays import Ragged, bounds_of
-from tillstar.llm.workers import Memo
+from tillstar.llm.memo import Memo
 
 _WORDS_PER_CALL = 256
 
@@ -93,28 +93,25 @@ class TextEncoder:
         return sizes
 
     def encode(self, texts: pa.Array) -> Ragged:
-        """The unsigned 32-bit ids of each of one or more texts."""
+        """The ids of each of one or more texts."""
         if not self._by_words:
             encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            return Ragged.of_rows([np.array(encoding.ids, np.uint32) for encoding in encodings])
+            return Ragged.of_rows([np.array(encoding.ids, np.int32) for encoding in encodings])
 
         data = Ragged.of_bytes(texts)
         is_cut = _safe_cuts(data.values)
         is_cut[data.bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = Ragged(data.values, cuts).to_binary().dictionary_encode()
-        encodings = self._memo.look_up(words.dictionary.to_numpy(False).tolist(), self._encode_words)
-        packed = Ragged.of_bytes(pa.array(encodings, pa.large_binary()).take(words.indices))
-        return Ragged(packed.values.view("<u4"), packed.bounds[np.searchsorted(cuts, data.bounds)] // 4)
+        ids = self._memo.look_up(Ragged(data.values, cuts).to_binary(), self._encode_words)
+        return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, data.bounds)])
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: list[str]) -> Ragged:
         found: list[int] = []
         for start in range(0, len(words), _WORDS_PER_CALL):
-            group = list(map(bytes.decode, words[start : start + _WORDS_PER_CALL]))
+            group = words[start : start + _WORDS_PER_CALL]
             [encoding] = self._tokenizer.encode_batch_fast(
                 [group], is_pretokenized=True, add_special_tokens=False
             )
             found += encoding.ids
-        ids = np.array(found, "<u4")
-        bounds = np.searchsorted(bounds_of(self._token_sizes[ids]), bounds_of(list(map(len, words))))
-        return Ragged(ids.view(np.uint8), 4 * bounds).to_binary().to_numpy(False).tolist()
+        ids, word_sizes = np.array(found, np.int32), [len(word.encode()) for word in words]
+        return Ragged(ids, np.searchsorted(bounds_of(self._token_sizes[ids]), bounds_of(word_sizes)))

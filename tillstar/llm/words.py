@@ -28,6 +28,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def eight_bytes_at(data: np.ndarray, positions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Up to eight bytes from each position as an integer. The data must go on for all eight."""
+    windows = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
+    return windows[positions] & _LOW_BYTES[sizes]
+
+
 def hashed_words(texts: pa.Array) -> Ragged:
     """The words of each text, as signed 64-bit hashes."""
     plain = pc.utf8_lower(pc.replace_substring_regex(texts, _NON_ASCII_SEPARATOR, " "))
@@ -42,9 +48,8 @@ def hashed_words(texts: pa.Array) -> Ragged:
     pieces = (ends - starts + 7) >> 3
     places = ranges(0, pieces)
     positions = np.repeat(starts, pieces) + 8 * places
-    eight_bytes_at = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
-    masks = _LOW_BYTES[np.minimum(np.repeat(ends, pieces) - positions, 8)]
-    sums = np.cumsum(mixed((eight_bytes_at[positions] & masks) + places.view(np.uint64) * _GOLDEN))
+    values = eight_bytes_at(data, positions, np.minimum(np.repeat(ends, pieces) - positions, 8))
+    sums = np.cumsum(mixed(values + places.view(np.uint64) * _GOLDEN))
     hashes = np.diff(sums[np.cumsum(pieces) - 1], prepend=np.uint64(0))
     return Ragged(hashes.view(np.int64), np.searchsorted(starts, padded.bounds))
 
