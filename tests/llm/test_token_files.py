@@ -20,6 +20,7 @@ from tillstar.llm.text_encoder import TextEncoder
 from tillstar.llm.token_files import read_documents, read_range, write_token_files
 
 FRAGMENTS = [*sorted(set("".join(filter(None, AWKWARD_TEXTS)))), "'ll", "<|endoftext|>", " the"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text()
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,13 @@ def library_ids():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.integers(0, 700), st.integers(0, 32), st.floats(1, 100), st.integers(0, 700), st.integers(0, 800))
+@given(
+    count=st.integers(0, 700),
+    bits=st.integers(0, 32),
+    percentile=st.floats(1, 100),
+    start=st.integers(0, 700),
+    stop=st.integers(0, 800),
+)
 def test_any_values_and_any_range_of_them_round_trip(count, bits, percentile, start, stop):
     chance = np.random.default_rng(count)
     numbers = chance.integers(0, 2**bits, count) >> chance.integers(0, bits + 1, count)
@@ -55,16 +62,18 @@ def test_outliers_do_not_widen_their_block_and_damage_is_noticed():
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=4))
+@given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, library_ids, texts):
-    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == list(map(library_ids, texts))
+    assert encoder.encode(pa.array(texts)).to_lists().to_pylist() == list(map(library_ids, texts))
 
 
 def test_other_tokenizers_and_special_tokens_as_text():
     path, texts = queries.vocabulary_path("word_bpe_49k.json"), [prose(1, 50), ""]
-    expected = [Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids for text in texts]
+    tokenizer = Tokenizer.from_file(path)
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [ids.tolist() for ids in TextEncoder.from_file(path).encode(pa.array(texts))] == expected
-    literal = TextEncoder.from_file(queries.vocabulary_path("byte_bpe_50k.json"), specials_as_text=True)
+    path = queries.vocabulary_path("byte_bpe_50k.json")
+    literal = TextEncoder.from_file(path, specials_as_text=True)
     assert 50256 not in literal.encode(pa.array(["a <|endoftext|>"])).values
 
 

@@ -53,7 +53,7 @@ class Memo:
         self._words, self._ids = _Strings(), _Strings()
 
     def look_up(self, words: pa.Array, encode: Callable[[list[str]], Ragged]) -> Ragged:
-        """The 32-bit ids of each of some non-empty words. ``encode`` gets each unknown word once."""
+        """The ids of each of some non-empty words. ``encode`` gets each unknown word once."""
         words = words.cast(pa.large_binary())
         slots = self._slots_of(Ragged.of_bytes(words))
         entries = self._slots[slots]

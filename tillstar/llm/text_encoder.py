@@ -95,7 +95,8 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each of one or more texts."""
         if not self._by_words:
-            encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            whole_texts = texts.to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(whole_texts, add_special_tokens=False)
             return Ragged.of_rows([np.array(encoding.ids, np.int32) for encoding in encodings])
 
         data = Ragged.of_bytes(texts)
@@ -114,4 +115,5 @@ class TextEncoder:
             )
             found += encoding.ids
         ids, word_sizes = np.array(found, np.int32), [len(word.encode()) for word in words]
-        return Ragged(ids, np.searchsorted(bounds_of(self._token_sizes[ids]), bounds_of(word_sizes)))
+        token_starts = bounds_of(self._token_sizes[ids])
+        return Ragged(ids, np.searchsorted(token_starts, bounds_of(word_sizes)))
