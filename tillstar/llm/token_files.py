@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.functions.literals import literal
 from tillstar.llm.arrays import Ragged, bounds_of
 from tillstar.llm.patched_blocks import pack, unpack
 from tillstar.llm.tables import WIDE_ROW_OPTIONS
@@ -26,7 +27,7 @@ _SEGMENTS = (
     "part INT, start_in_part BIGINT, n_tokens BIGINT,"
     " doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, blocks BINARY"
 )
-_PARTS = "part INT, part_start BIGINT"
+_PARTS = "part INT, size BIGINT, part_start BIGINT"
 
 
 def write_token_files(
@@ -68,7 +69,7 @@ def write_token_files(
 
     # This window sees one row for each file.
     sizes = aggregate(_stored_segments(spark, folder), ["part"], "sum(n_tokens) AS size")
-    starts = sizes.selectExpr("part", "sum(size) OVER (ORDER BY part) - size AS part_start")
+    starts = sizes.selectExpr("*", "sum(size) OVER (ORDER BY part) - size AS part_start")
     starts.write.parquet(f"{folder}/parts")
 
 
@@ -76,13 +77,17 @@ def _stored_segments(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")
 
 
-def _placed_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """The segments, each with its ``start`` in the whole stream."""
+def _placed_segments(spark: SparkSession, folder: str, in_parts: str = "true") -> DataFrame:
+    """The segments of some consecutive parts, each with its ``start`` in the whole stream."""
     prepare_workers(spark)
-    parts = spark.read.schema(_PARTS).parquet(f"{folder}/parts")
-    parts = broadcast_if_small(parts, parts.count())
-    segments = _stored_segments(spark, folder).join(parts, "part")
-    return segments.selectExpr("*", "part_start + start_in_part AS start")
+    parts = spark.read.schema(_PARTS).parquet(f"{folder}/parts").where(in_parts)
+    count, first, last = parts.selectExpr("count(*)", "min(part)", "max(part)").first()
+    return (
+        _stored_segments(spark, folder)
+        .where(f"part BETWEEN {literal(first)} AND {literal(last)}")
+        .join(broadcast_if_small(parts, count), "part")
+        .selectExpr("*", "part_start + start_in_part AS start")
+    )
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +112,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
     """The stream from ``start`` up to ``stop``, as pieces of ``token_ids`` with their ``start``.
 
-    Only the blocks that overlap the range are decoded.
+    Only the parts that overlap the range are read, and only the blocks that do are decoded.
     """
 
     def to_pieces(batches: Batches) -> Batches:
@@ -116,6 +121,9 @@ def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataF
                 ids = unpack(blocks, max(start - first, 0), stop - first).view(np.int32)
                 yield pa.record_batch({"start": [max(start, first)], "token_ids": [ids]})
 
-    overlaps = f"greatest(start, {start:d}) < least(start + n_tokens, {stop:d})"
-    segments = _placed_segments(spark, folder).where(overlaps).select("start", "blocks")
+    def overlaps(first: str, size: str) -> str:
+        return f"greatest({first}, {start:d}) < least({first} + {size}, {stop:d})"
+
+    segments = _placed_segments(spark, folder, in_parts=overlaps("part_start", "size"))
+    segments = segments.where(overlaps("start", "n_tokens")).select("start", "blocks")
     return segments.mapInArrow(to_pieces, "start BIGINT, token_ids ARRAY<INT>")
