@@ -26,7 +26,13 @@ def landing(tmp_path, configure):
 @pytest.fixture
 def drain(spark, tmp_path):
     """Start or resume a stream and wait until it has worked off what has landed."""
-    return lambda writer: start(spark, writer, str(tmp_path / "checkpoint")).awaitTermination()
+
+    def run(writer):
+        query = start(spark, writer, str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+        return query
+
+    return run
 
 
 def test_each_export_is_staged_once(spark, landing, drain, tmp_path):
@@ -57,7 +63,8 @@ def test_enrichment_drops_invalid_lines_and_keeps_repeats(spark, build, landing,
     lines = [{"customer_id": "C2"}, {"store_id": "S9"}, {"quantity": None}]
     for _ in range(2):
         build.file(landing, SALES_FEED, *lines)
-        drain(loads.to_table(enriched, str(tmp_path / "output")))
+        [progress] = drain(loads.to_table(enriched, str(tmp_path / "output"))).recentProgress
+        assert progress.observedMetrics["enriched_sales"] == (2, 1)
     output = spark.read.parquet(str(tmp_path / "output"))
     assert values(output, "customer_key", "loyalty_tier", "channel") == [(2, "gold", "POS")] * 2
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +10,8 @@ from tillstar.operators.relational import aggregate_apart
 from tillstar.schema import MASTERS, Table
 from tillstar.star import Star
 
+KeyMaps = Mapping[Table, DataFrame]
+
 IS_RESOLVED = " AND ".join(f"{table.key} IS NOT NULL" for table in MASTERS)
 
 
@@ -27,19 +29,18 @@ def key_map(dimension: DataFrame, table: Table, *attributes: str) -> DataFrame:
     )
 
 
-def resolve_keys(
-    lines: DataFrame, star: Star, attributes: Mapping[Table, Sequence[str]] | None = None
-) -> DataFrame:
-    """Add each sales line's customer, product and store key; null where the id is unknown."""
+def resolve_keys(lines: DataFrame, star: Star, key_maps: KeyMaps | None = None) -> DataFrame:
+    """Add each sales line's customer, product and store key; null where the id is unknown.
+
+    A caller that looks up many batches can work the ``key_maps`` out once and pass them.
+    """
     for table in MASTERS:
-        known = key_map(star.table(table), table, *(attributes or {}).get(table, ()))
+        known = key_maps[table] if key_maps else key_map(star.table(table), table)
         lines = lines.join(known, list(table.business_key), "left")
     return lines
 
 
-def look_up_dimensions(
-    lines: DataFrame, star: Star, attributes: Mapping[Table, Sequence[str]] | None = None
-) -> DataFrame:
+def look_up_dimensions(lines: DataFrame, star: Star, key_maps: KeyMaps | None = None) -> DataFrame:
     """``resolve_keys``, plus ``in_calendar``: true if the line's time_key is a stored day."""
     days = star.calendar.selectExpr("time_key", "true AS in_calendar")
-    return resolve_keys(lines, star, attributes).join(days, "time_key", "left")
+    return resolve_keys(lines, star, key_maps).join(days, "time_key", "left")

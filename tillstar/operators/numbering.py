@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillstar.operators.relational import aggregate, single_value, with_columns
+from tillstar.operators.relational import aggregate, broadcast_if_small, single_value, with_columns
 from tillstar.sources.scratch import durable
+from tillstar.sources.tables import records_table
 
 
 class Numbered(NamedTuple):
@@ -23,15 +24,13 @@ def largest_key(rows: DataFrame, key: str) -> int:
     return single_value(rows, f"coalesce(max({key}), 0)")
 
 
-def _shifts(runs: list[Row], after: int) -> list[int]:
+def _shifts(runs: list[Row], after: int) -> Iterator[dict]:
     """What to add to each task's run of numbers so that the runs follow one another."""
-    shifts = [0] * (max((row.task for row in runs), default=0) + 1)
     for row in sorted(runs, key=lambda row: row.task):
         if row.high - row.low + 1 != row.run:
             raise RuntimeError(f"task {row.task} did not number its rows consecutively")
-        shifts[row.task] = after + 1 - row.low
+        yield {"numbering_task": row.task, "numbering_shift": after + 1 - row.low}
         after += row.run
-    return shifts
 
 
 def number_rows(
@@ -59,9 +58,10 @@ def number_rows(
     )
     tally = Counter({row.tallied: row.size for row in summary if row.task is None})
     shifts = _shifts([row for row in summary if row.task is not None and row.run], after)
-    shift = f"get(array({', '.join(f'{value}L' for value in shifts)}), numbering_task)"
-    numbered = with_columns(frozen, **{name: f"{name} + {shift}"})
-    return Numbered(numbered.drop("numbering_task"), tally)
+    offsets = records_table(rows.sparkSession, "numbering_task int, numbering_shift bigint", shifts)
+    shifted = frozen.join(broadcast_if_small(offsets, len(summary)), "numbering_task", "left")
+    numbered = with_columns(shifted, **{name: f"{name} + numbering_shift"})
+    return Numbered(numbered.drop(*offsets.columns), tally)
 
 
 def rank_rows(

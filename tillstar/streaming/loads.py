@@ -7,15 +7,18 @@ failure, which is harmless: the tables themselves are their state, and they need
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.operators import dimensions
 from tillstar.operators.cleaning import apply_rules
-from tillstar.operators.keys import look_up_dimensions
+from tillstar.operators.keys import IS_RESOLVED, key_map, look_up_dimensions
 from tillstar.operators.relational import aggregate
 from tillstar.plans.loads import load_sales, merge_dimension
 from tillstar.schema import CUSTOMERS, PRODUCTS, SALES_FEED, STORES, Feed
 from tillstar.sources.csv_exports import stream_exports
+from tillstar.sources.scratch import new_folder
+from tillstar.sources.tables import write_table
 from tillstar.sources.warehouse import Warehouse
 from tillstar.star import Star
 
@@ -46,10 +49,20 @@ def staged_files(records: DataFrame) -> DataFrame:
 def enriched_sales(lines: DataFrame, star: Star) -> DataFrame:
     """The valid sales lines with their keys, tier, category and channel. Repeats stay.
 
-    The dimensions are those of ``star``; restart the stream to take up a later load.
+    The dimensions are those of ``star``; restart the stream to take up a later load. Each batch's
+    progress report counts its ``refused`` lines, and among them those with ``unknown_ids``.
     """
-    valid = apply_rules(look_up_dimensions(lines, star, _ATTRIBUTES), SALES_FEED)
-    return valid.where("reason IS NULL").selectExpr(
+    folder = new_folder(lines.sparkSession, "key-maps")
+    key_maps = {
+        table: write_table(key_map(star.table(table), table, *names), f"{folder}/{table.name}")
+        for table, names in _ATTRIBUTES.items()
+    }
+    judged = apply_rules(look_up_dimensions(lines, star, key_maps), SALES_FEED).observe(
+        "enriched_sales",
+        F.expr("count(reason) AS refused"),
+        F.expr(f"count_if(NOT ({IS_RESOLVED})) AS unknown_ids"),
+    )
+    return judged.where("reason IS NULL").selectExpr(
         "arrival_seq",
         "transaction_id",
         "transaction_date",
