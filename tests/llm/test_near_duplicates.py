@@ -9,10 +9,11 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import values
 from tests.llm.corpus import documents, edited, in_any_order, odd_rows, prose
-from tillstar.llm import queries
+from tillstar.llm import near_duplicates, queries
 from tillstar.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tillstar.llm.tables import read_corpus_table
 from tillstar.llm.weighted_sampling import weighted_samples
@@ -87,6 +88,20 @@ def test_two_members_are_linked_although_their_pivot_is_like_neither(spark):
     assert sorted(values(classes)) == [(1, 1), (2, 2), (3, 2)]
 
 
+def test_two_families_that_share_a_bucket_are_not_compared_with_each_other(spark, monkeypatch):
+    def count_unsettled(members, similarity, choose=near_duplicates._unsettled):
+        in_mixed_buckets = members.groupBy("bucket").agg(F.count_distinct("label").alias("n"))
+        assert not in_mixed_buckets.where("n > 1").isEmpty()
+        assert choose(members, similarity).isEmpty()
+        return choose(members, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_unsettled", count_unsettled)
+    originals = [f"{prose(1, 400)} {prose(seed, 90)}" for seed in (2, 3)]
+    rows = [(n, edited(originals[n % 2], 1, n)) for n in range(200)]
+    classes = near_duplicate_classes(documents(spark, rows))
+    assert sorted(values(classes)) == [(n, n % 2) for n in range(200)]
+
+
 def test_one_row_stays_of_a_group_that_holds_most_rows(spark):
     text, other = prose(1, 300), prose(2, 50)
     rows = [(n, text) for n in range(10, 400)] + [(n, edited(text, 1, n)) for n in range(400, 800)]

@@ -7,13 +7,16 @@
 5. Classes are the connected components of the links.
 
 No bucket is capped, and none is expanded into pairs. Its members are first compared with one pivot,
-which settles a group of copies in linear time. Only members that are left outside the bucket's main
-class are then compared with the rest, in cells of bounded size that return a spanning forest.
+which settles a group of copies in linear time. Their distances from the pivot then show which members
+could still be linked to another class. Those are compared in cells of bounded size, which return
+only a spanning forest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,12 @@ from tillstar.sources.scratch import durable
 # Keeps the rounding of sums from deciding a comparison with the threshold.
 _ROUNDING = 1e-9
 
+# Distances from a pivot are rounded down to this many rings.
+_RINGS = 64
+
+# The labels of a probe and a target, and their similarity.
+_Comparison = tuple[int, int, float]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -88,7 +97,8 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     n_texts, n_samples = texts.count(), similarity.bands * similarity.band_samples
 
     def sketch(block: pa.Table, answers: pa.Table) -> pa.Table:
-        distinct, counts = term_frequencies(block["text"].combine_chunks(), similarity.shingle_words)
+        block_texts = block["text"].combine_chunks()
+        distinct, counts = term_frequencies(block_texts, similarity.shingle_words)
         places = places_in(distinct.values, Ragged.of_lists(answers["shingles"]).values)
         frequencies = np.append(Ragged.of_lists(answers["counts"]).values, 1)
         weights = (counts * similarity.idf(frequencies, n_texts)[places]).astype(np.float32)
@@ -118,43 +128,62 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return blocks.cogroup(answers).applyInArrow(sketch, from_arrow_schema(_SKETCH))
 
 
-def _links_in_cell(cell: pa.RecordBatch, similarity: Similarity) -> list[tuple[int, int]]:
-    """Compare each probe with the targets outside its class, merging classes as links are found."""
-    labels, totals, oddities = (cell[name].to_numpy() for name in ("label", "total", "oddity"))
-    is_probe = cell["is_probe"].to_numpy(zero_copy_only=False)
-    weights = Ragged.of_lists(cell["weights"])
-    coded = cell["shingles"].flatten().dictionary_encode()
-    shingles = Ragged(coded.indices.to_numpy(), weights.bounds)
-    sizes, probe_weights = shingles.lengths, np.zeros(len(coded.dictionary), np.float32)
-
-    links = []
-    for probe in np.flatnonzero(is_probe):
-        within_reach = oddities + oddities[probe] < similarity.max_oddity
-        targets = np.flatnonzero(~is_probe & within_reach & (labels != labels[probe]))
-        if not len(targets):
-            continue
-        entries = ranges(shingles.bounds[targets], sizes[targets])
-        probe_weights[shingles[probe]] = weights[probe]
-        smaller = np.minimum(weights.values[entries], probe_weights[shingles.values[entries]])
-        probe_weights[shingles[probe]] = 0
-        common = np.add.reduceat(smaller, np.cumsum(sizes[targets]) - sizes[targets], dtype=float)
-        jaccard = common / (totals[targets] + totals[probe] - common)
-        joined = np.unique(labels[targets[jaccard > similarity.threshold - _ROUNDING]])
-        links += [(labels[probe], label) for label in joined]
-        labels = np.where(np.isin(labels, joined), labels[probe], labels)
-    return links
-
-
-def _verified_links(seats: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the labels of ``seats`` (cell, text_no, label, is_probe)."""
-
-    def compare(batches: Batches) -> Batches:
-        links = [link for cell in runs_of(batches, "cell") for link in _links_in_cell(cell, similarity)]
-        node, root = np.array(links, np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"node": node, "root": root})
+class _Cell:
+    """The texts that were seated together, as probes and as targets."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        self.labels, self.oddities = rows["label"].to_numpy(), rows["oddity"].to_numpy()
+        self.is_probe = rows["is_probe"].to_numpy(zero_copy_only=False)
+        self._totals, self._weights = rows["total"].to_numpy(), Ragged.of_lists(rows["weights"])
+        coded = rows["shingles"].flatten().dictionary_encode()
+        self._shingles = Ragged(coded.indices.to_numpy(), self._weights.bounds)
+        self._probe_weights = np.zeros(len(coded.dictionary), np.float32)
+
+    def jaccard(self, probe: int, targets: np.ndarray) -> np.ndarray:
+        """The exact weighted Jaccard similarity of one row to each of some others."""
+        starts = self._shingles.bounds[targets]
+        sizes = self._shingles.bounds[targets + 1] - starts
+        entries = ranges(starts, sizes)
+        self._probe_weights[self._shingles[probe]] = self._weights[probe]
+        theirs, own = self._weights.values[entries], self._probe_weights
+        smaller = np.minimum(theirs, own[self._shingles.values[entries]])
+        self._probe_weights[self._shingles[probe]] = 0
+        common = np.add.reduceat(smaller, np.cumsum(sizes) - sizes, dtype=float)
+        return common / (self._totals[targets] + self._totals[probe] - common)
+
+    def all_comparisons(self) -> Iterator[_Comparison]:
+        targets = np.flatnonzero(~self.is_probe)
+        for probe in np.flatnonzero(self.is_probe):
+            scores = self.jaccard(probe, targets)
+            yield from zip(repeat(self.labels[probe]), self.labels[targets], scores)
+
+    def spanning_links(self, similarity: Similarity) -> Iterator[_Comparison]:
+        """Compare each probe with the targets outside its class, and merge classes on the way."""
+        labels = self.labels
+        for probe in np.flatnonzero(self.is_probe):
+            within_reach = self.oddities + self.oddities[probe] < similarity.max_oddity
+            targets = np.flatnonzero(~self.is_probe & within_reach & (labels != labels[probe]))
+            scores = self.jaccard(probe, targets)
+            is_link = scores > similarity.threshold - _ROUNDING
+            joined, first = np.unique(labels[targets[is_link]], return_index=True)
+            yield from zip(repeat(labels[probe]), joined, scores[is_link][first])
+            labels = np.where(np.isin(labels, joined), labels[probe], labels)
+
+
+def _compared(
+    seats: DataFrame, sketches: DataFrame, compare: Callable[[_Cell], Iterator[_Comparison]]
+) -> DataFrame:
+    """What ``compare`` finds in each cell of ``seats`` (cell, text_no, label, is_probe)."""
+
+    def in_cells(batches: Batches) -> Batches:
+        found = (row for cell in runs_of(batches, "cell") for row in compare(_Cell(cell)))
+        while rows := list(islice(found, 10_000)):
+            yield pa.record_batch(list(map(np.array, zip(*rows))), ["probe", "target", "jaccard"])
 
     cells = seats.join(sketches.drop("buckets", "size"), "text_no").repartition("cell")
-    return cells.sortWithinPartitions("cell").mapInArrow(compare, "node BIGINT, root BIGINT")
+    return cells.sortWithinPartitions("cell").mapInArrow(
+        in_cells, "probe BIGINT, target BIGINT, jaccard DOUBLE"
+    )
 
 
 def _bucket_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -188,6 +217,20 @@ def _seats_with_pivots(members: DataFrame, similarity: Similarity) -> DataFrame:
     return seats.distinct().selectExpr("cell", "seated AS text_no", "seated AS label", "is_probe")
 
 
+def _unsettled(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that have one of another class at about the same distance from their pivot.
+
+    One minus the similarity is a metric, so texts whose distances differ more cannot be linked.
+    Two large families that meet in a bucket by chance are thus never compared with each other.
+    """
+    reach = int((1 - similarity.threshold + 3 * _ROUNDING) * _RINGS) + 1
+    nearby = Window.partitionBy("bucket").orderBy("ring").rangeBetween(-reach, reach)
+    rings = aggregate(members, ["bucket", "ring"], "min(label) AS low", "max(label) AS high")
+    is_mixed = F.min("low").over(nearby) != F.max("high").over(nearby)
+    mixed = rings.withColumn("is_mixed", is_mixed).where("is_mixed")
+    return members.join(mixed, ["bucket", "ring"], "left_semi")
+
+
 def _seats_for_outsiders(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Tile each bucket of several classes: its outsiders in rows, all its members in columns."""
     classes = aggregate(members, ["bucket", "label"], "sum(size) AS size")
@@ -214,14 +257,20 @@ def _roots(sketches: DataFrame, similarity: Similarity, work: Workspace) -> Data
     """``node`` and ``root`` for each text that verified links connect to a lower-numbered one."""
     members = work.keep(_bucket_members(sketches, similarity), "members")
     seats = _seats_with_pivots(members, similarity)
-    roots = connected_components(_verified_links(seats, sketches, similarity))
+    with_pivots = _compared(seats, sketches, _Cell.all_comparisons)
+    with_pivots = work.keep(with_pivots.toDF("pivot", "text_no", "jaccard"), "with_pivots")
+    links = with_pivots.where(F.col("jaccard") > similarity.threshold - _ROUNDING)
+    roots = connected_components(links.select("pivot", "text_no"))
 
-    labelled = members.join(roots, F.col("text_no") == F.col("node"), "left").selectExpr(
-        "bucket", "text_no", "size", "coalesce(root, text_no) AS label"
+    placed = with_pivots.join(roots, F.col("text_no") == F.col("node"), "left").selectExpr(
+        "pivot", "text_no", "coalesce(root, text_no) AS label", f"INT(jaccard * {_RINGS}) AS ring"
     )
-    seats = _seats_for_outsiders(work.keep(labelled, "labelled"), similarity)
-    more_links = work.keep(_verified_links(seats, sketches, similarity), "more_links")
-    return roots if more_links.isEmpty() else connected_components(roots.unionByName(more_links))
+    members = work.keep(members.join(placed, ["pivot", "text_no"]), "placed_members")
+    members = work.keep(_unsettled(members, similarity), "unsettled_members")
+    seats = _seats_for_outsiders(members, similarity)
+    more_links = _compared(seats, sketches, lambda cell: cell.spanning_links(similarity))
+    more_links = work.keep(more_links.select("probe", "target"), "more_links")
+    return roots if more_links.isEmpty() else connected_components(roots.union(more_links))
 
 
 def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -233,15 +282,19 @@ def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         f"{TEXT_OR_EMPTY} AS text",
     )
     with Workspace(docs.sparkSession, "near-duplicates") as work:
-        texts = work.keep(in_blocks(keep_first(copies, ["fingerprint"], "doc_id NULLS LAST")), "texts")
-        roots = _roots(work.keep(_sketches(texts, similarity), "sketches"), similarity, work)
+        distinct = keep_first(copies, ["fingerprint"], "doc_id NULLS LAST")
+        texts = work.keep(in_blocks(distinct), "texts")
+        sketches = work.keep(_sketches(texts, similarity), "sketches")
+        roots = _roots(sketches, similarity, work)
         members = texts.join(roots, F.col("text_no") == F.col("node"), "left").selectExpr(
             "doc_id", "fingerprint", "coalesce(root, text_no) AS label"
         )
         first = "min(struct(doc_id IS NULL, doc_id, fingerprint)) AS leader"
         return durable(
             members.join(aggregate_apart(members, ["label"], first), "label").selectExpr(
-                "fingerprint", "leader.doc_id AS class_id", "fingerprint = leader.fingerprint AS leads"
+                "fingerprint",
+                "leader.doc_id AS class_id",
+                "fingerprint = leader.fingerprint AS leads",
             )
         )
 
