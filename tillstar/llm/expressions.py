@@ -21,6 +21,7 @@ def let(values: Mapping[str, str], body: str) -> str:
     """Evaluate each value once, in order, and let later values and ``body`` use it by name.
 
     An ordinary alias may be inlined into a lambda and then be evaluated for every array element.
+    Each value doubles the type checks that Spark repeats for every row, so bind many as one struct.
     """
     for name, value in reversed(values.items()):
         body = f"transform(array({value}), {name} -> {body})[0]"

@@ -30,10 +30,10 @@ class Rule:
 
     @property
     def is_broken(self) -> str:
-        """SQL over the counts. Bounds are decimal literals, so that comparisons are exact."""
-        per = self.per or "1"
+        """SQL over ``counts``. Bounds are decimal literals, so that comparisons are exact."""
+        count, per = f"counts.{self.count}", f"counts.{self.per}" if self.per else "1"
         sides = (("<", self.at_least), (">", self.at_most))
-        tests = [f"{self.count} {sign} {at}BD * {per}" for sign, at in sides if at is not None]
+        tests = [f"{count} {sign} {at}BD * {per}" for sign, at in sides if at is not None]
         return f"{per} >= {self.judged_from} AND ({' OR '.join(tests) or 'false'})"
 
 
@@ -74,29 +74,35 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _WINDOW = 5
 
 
-def _with_twins(entries: str, trait: str) -> str:
-    """The entries that share a trait with another. ``trait`` is a template, and leads the order."""
-    own, before, after = map(trait.format, ("entry", "get(sorted, i - 1)", "get(sorted, i + 1)"))
-    twinned = f"filter(sorted, (entry, i) -> {own} = {before} OR {own} = {after})"
-    return let({"sorted": f"sort_array({entries})"}, twinned)
+def _zipped_with_itself(items: str, distance: int, combination: str) -> str:
+    """Combine each item ``a`` with the item ``b`` that lies ``distance`` places further on."""
+    count = f"greatest(size({items}) - {distance}, 0)"
+    sides = f"slice({items}, 1, {count}), slice({items}, {distance + 1}, {count})"
+    return f"zip_with({sides}, (a, b) -> {combination})"
 
 
 def _repeated_words() -> str:
     """How many of ``words`` lie in a five-word window that occurs more than once.
 
-    Each window first becomes one long, its hash above its position, which is cheap to sort. Only
-    windows that share a hash are then compared word for word, so the count is exact.
+    Every four words first become one long, their hash above their position, which is cheap to sort.
+    Only windows whose beginnings share a hash are compared word for word, so the count is exact.
     """
-    steps = range(_WINDOW)
-    mixture = " ^ ".join(f"shiftleft(codes[at + {step}], {step})" for step in steps)
-    starts = f"slice(codes, 1, greatest(size(codes) - {_WINDOW - 1}, 0))"
-    keys = f"transform({starts}, (code, at) -> shiftleft(shiftright({mixture}, 32), 32) + at)"
-    content = f"concat_ws(' ', {', '.join(f'words[at + {step}]' for step in steps)})"
-    windows = f"transform(suspects, at -> {record({'content': content, 'at': 'at'})})"
+    position_bits = 2**31 - 1
+    twins = "IF(shiftright(a ^ b, 31) = 0, array(a, b), array())"
+    window = record({"content": f"array_join(slice(words, at + 1, {_WINDOW}), ' ')", "at": "at"})
+    has_twin = "w.content IN (get(windows, i - 1).content, get(windows, i + 1).content)"
+    suspects = let(
+        {
+            "twos": _zipped_with_itself("codes", 1, "shiftleft(a, 1) ^ b"),
+            "fours": _zipped_with_itself("twos", 2, "shiftleft(a, 2) ^ b"),
+            "keys": f"sort_array(transform(fours, (code, at) -> code & {~position_bits}L | at))",
+        },
+        f"array_distinct(flatten({_zipped_with_itself('keys', 1, twins)}))",
+    )
     values = {
-        "shared_keys": _with_twins(keys, "shiftright({}, 32)"),
-        "suspects": f"transform(shared_keys, key -> INT(key & {2**31 - 1}))",
-        "repeats": f"sort_array({_with_twins(windows, '{}.content')}.at)",
+        "starts": f"transform({suspects}, key -> INT(key & {position_bits}))",
+        "windows": f"sort_array(transform(starts, at -> {window}))",
+        "repeats": f"sort_array(filter(windows, (w, i) -> {has_twin}).at)",
         "covered": f"transform(repeats, (at, i) -> least(get(repeats, i + 1) - at, {_WINDOW}))",
     }
     return let(values, "aggregate(covered, 0, (total, stretch) -> total + stretch)")
@@ -113,11 +119,12 @@ def _counts(stop_words: Collection[str]) -> dict[str, str]:
 
     spellings = sorted({spelling for word in stop_words for spelling in (word, word.capitalize())})
     stop_codes = ", ".join(f"xxhash64({literal(word)})" for word in spellings) or "NULL"
+    word_chars = "length(array_join(words, ''))"
     return {
         "n_words": "size(words)",
-        "word_chars": "length(array_join(words, ''))",
+        "word_chars": word_chars,
         "n_symbols": characters("[#*$%&|<>]"),
-        "n_letters": "word_chars - " + characters(r"[^a-z\x20\p{L}\p{M}\x09-\x0D]"),
+        "n_letters": f"{word_chars} - " + characters(r"[^a-z\x20\p{L}\p{M}\x09-\x0D]"),
         "n_capitals": characters(r"\p{Lu}"),
         "n_stop_words": f"size(filter(codes, code -> code IN ({stop_codes})))",
         "n_stutters": "size(filter(words, (word, i) -> word = get(words, i - 1)))",
@@ -141,11 +148,11 @@ def _compiled(rules: Sequence[Rule], stop_words: Collection[str]) -> str:
         "words": matches("body", _WORD),
         "codes": "transform(words, word -> xxhash64(word))",
         "lines": f"filter(split(body, '\\n'), line -> line RLIKE {literal(_WORD)})",
-        **{name: f"BIGINT({sql})" for name, sql in counts.items()},
+        "counts": record({name: f"BIGINT({sql})" for name, sql in counts.items()}),
         "broken": f"array_compact(array({', '.join(broken) or 'STRING(NULL)'}))",
     }
     verdict = {"broken_rules": "broken", "kept": "size(broken) = 0"}
-    return let(values, record({name: name for name in counts} | verdict))
+    return let(values, record({name: f"counts.{name}" for name in counts} | verdict))
 
 
 def judge_quality(
