@@ -1,7 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, pseudonymise and encode.
 
 A stage takes the session, the documents that its predecessor kept, and the folder of the tables.
-Every stage but the last returns the columns of the documents.
+Every stage but the last returns the columns that it got, whatever their names, with nulls kept.
+All stages read texts whole, accept null ids, and give no rows for no rows. Repeated rows and rows
+that share an id are each treated on their own, except that ``deduplicate`` keeps one copy.
 """
 
 from __future__ import annotations
@@ -24,7 +26,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the lowest id, from each group of exact and near copies."""
+    """Keep one row, that of the lowest id, from each group of exact and near copies.
+
+    Null ids come last, any one of rows that tie stays, and a null text is a copy of an empty one.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -40,7 +45,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's token ids, with digests of them and of what they decode to."""
+    """Give each document's token ids, with digests of them and of what they decode to.
+
+    A null or empty text has no ids. Only ``doc_id`` is passed on.
+    """
     return queries.encoded_with_digests(docs)
 
 
