@@ -92,7 +92,7 @@ _SKETCH = pa.schema(
 )
 
 
-def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _sketches(texts: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
     """The buckets and the shared shingles of every text that is not too odd to have a partner."""
     n_texts, n_samples = texts.count(), similarity.bands * similarity.band_samples
 
@@ -124,8 +124,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.Table.from_pylist(rows, _SKETCH)
 
     blocks = texts.select("block", "text_no", "text").groupBy("block")
-    answers = shared_shingles(texts, similarity.shingle_words).groupBy("block")
-    return blocks.cogroup(answers).applyInArrow(sketch, from_arrow_schema(_SKETCH))
+    return blocks.cogroup(shared.groupBy("block")).applyInArrow(sketch, from_arrow_schema(_SKETCH))
 
 
 class _Cell:
@@ -284,7 +283,8 @@ def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with Workspace(docs.sparkSession, "near-duplicates") as work:
         distinct = keep_first(copies, ["fingerprint"], "doc_id NULLS LAST")
         texts = work.keep(in_blocks(distinct), "texts")
-        sketches = work.keep(_sketches(texts, similarity), "sketches")
+        shared = work.keep(shared_shingles(texts, similarity.shingle_words), "shared")
+        sketches = work.keep(_sketches(texts, shared, similarity), "sketches")
         roots = _roots(sketches, similarity, work)
         members = texts.join(roots, F.col("text_no") == F.col("node"), "left").selectExpr(
             "doc_id", "fingerprint", "coalesce(root, text_no) AS label"
