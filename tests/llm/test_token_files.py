@@ -80,7 +80,8 @@ def test_other_tokenizers_and_special_tokens_as_text():
 def test_a_full_memo_still_answers_and_keeps_its_earliest_words():
     memo, asked = Memo(capacity=1000), []
 
-    def encode(words):
+    def encode(unknown):
+        words = unknown.cast(pa.string()).to_pylist()
         asked.extend(words)
         return Ragged(np.array(list(map(int, words))), np.arange(len(words) + 1))
 

@@ -52,7 +52,7 @@ class Memo:
         self._slots = np.zeros(capacity // 8, np.int32)
         self._words, self._ids = _Strings(), _Strings()
 
-    def look_up(self, words: pa.Array, encode: Callable[[list[str]], Ragged]) -> Ragged:
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], Ragged]) -> Ragged:
         """The ids of each of some non-empty words. ``encode`` gets each unknown word once."""
         words = words.cast(pa.large_binary())
         slots = self._slots_of(Ragged.of_bytes(words))
@@ -60,7 +60,7 @@ class Memo:
         unknown = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
 
         new = words.take(unknown).dictionary_encode()
-        ids = encode(new.dictionary.cast(pa.large_string()).to_numpy(False).tolist())
+        ids = encode(new.dictionary)
         entries[unknown] = self._words.count + new.indices.to_numpy()
         self._words.extend(Ragged.of_bytes(new.dictionary))
         self._ids.extend(Ragged(ids.values.astype(np.int32).view(np.uint8), 4 * ids.bounds))

@@ -7,12 +7,11 @@ from __future__ import annotations
 
 import hashlib
 import os
-import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import StringType
 
 from tillstar.functions.literals import literal, literals
 from tillstar.llm.arrays import Ragged
@@ -63,11 +62,6 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
-@F.arrow_udf(LongType())
-def _ids_crc32(lists: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(ids.astype("<u4")) for ids in Ragged.of_lists(lists)], pa.int64())
-
-
 @F.arrow_udf(StringType())
 def _ids_sha256(lists: pa.Array) -> pa.Array:
     digests = [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in Ragged.of_lists(lists)]
@@ -118,11 +112,8 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "tokens")
     encoder = TextEncoder.from_file(vocabulary_path("byte_bpe_50k.json"))
     write_token_files(_documents(spark, data_dir), folder, encoder, END_OF_DOCUMENT_ID)
-    return read_documents(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_crc32("token_ids").alias("ids_crc32"),
+    return read_documents(spark, folder, as_bytes=True).selectExpr(
+        "doc_id", "start", "length(token_ids) DIV 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )
 
 

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from tillstar.llm.arrays import Ragged, bounds_of
 from tillstar.llm.memo import Memo
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_PHRASE = 64
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
@@ -106,14 +106,14 @@ class TextEncoder:
         ids = self._memo.look_up(Ragged(data.values, cuts).to_binary(), self._encode_words)
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, data.bounds)])
 
-    def _encode_words(self, words: list[str]) -> Ragged:
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """Encode words in phrases, joined only at safe cuts, and deal the ids out by their sizes."""
+        data = Ragged.of_bytes(words)
+        is_break = ~_safe_cuts(data.values)[data.bounds]
+        is_break[::_WORDS_PER_PHRASE] = True
+        phrases = Ragged(data.values, data.bounds[is_break]).to_binary().cast(pa.large_string())
         found: list[int] = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            group = words[start : start + _WORDS_PER_CALL]
-            [encoding] = self._tokenizer.encode_batch_fast(
-                [group], is_pretokenized=True, add_special_tokens=False
-            )
-            found += encoding.ids
-        ids, word_sizes = np.array(found, np.int32), [len(word.encode()) for word in words]
-        token_starts = bounds_of(self._token_sizes[ids])
-        return Ragged(ids, np.searchsorted(token_starts, bounds_of(word_sizes)))
+        for phrase in phrases.to_pylist():
+            found += self._tokenizer.encode_batch_fast([phrase], add_special_tokens=False)[0].ids
+        ids = np.array(found, np.int32)
+        return Ragged(ids, np.searchsorted(bounds_of(self._token_sizes[ids]), data.bounds))

@@ -90,23 +90,28 @@ def _placed_segments(spark: SparkSession, folder: str, in_parts: str = "true") -
     )
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's ``doc_id``, its ``start`` in the stream, and ``token_ids`` with the end."""
+def read_documents(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """Each document's ``doc_id``, its ``start`` in the stream, and ``token_ids`` with the end.
+
+    The ids are an array or, far cheaper to pass on, the bytes of little-endian 32-bit integers.
+    """
 
     def to_documents(batches: Batches) -> Batches:
         for batch in batches:
             for start, doc_ids, lengths, blocks in zip(*batch.columns, strict=True):
                 ids = Ragged(unpack(blocks.as_py()).view(np.int32), bounds_of(lengths.values))
+                raw = Ragged(ids.values.astype("<u4").view(np.uint8), 4 * ids.bounds).to_binary()
                 yield pa.record_batch(
                     {
                         "doc_id": doc_ids.values,
                         "start": start.as_py() + ids.bounds[:-1],
-                        "token_ids": ids.to_lists(),
+                        "token_ids": raw.cast(pa.binary()) if as_bytes else ids.to_lists(),
                     }
                 )
 
     segments = _placed_segments(spark, folder).select("start", "doc_ids", "lengths", "blocks")
-    return segments.mapInArrow(to_documents, "doc_id BIGINT, start BIGINT, token_ids ARRAY<INT>")
+    ids_type = "BINARY" if as_bytes else "ARRAY<INT>"
+    return segments.mapInArrow(to_documents, f"doc_id BIGINT, start BIGINT, token_ids {ids_type}")
 
 
 def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
