@@ -42,7 +42,8 @@ def library_ids(vocabulary):
 @settings(deadline=None, database=None, max_examples=500)
 @given(TEXTS)
 def test_merging_equals_the_library(vocabulary, library_ids, text):
-    assert vocabulary.encode_pieces(vocabulary.splitter.findall(text)).tolist() == library_ids(text)
+    [ids] = vocabulary.encode_pieces([vocabulary.splitter.findall(text)])
+    assert ids.tolist() == library_ids(text)
 
 
 @settings(deadline=None, database=None, max_examples=1000)
@@ -62,7 +63,8 @@ def test_odd_rows_encode_and_decode_exactly(
 ):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
     one_piece = "".join(random.Random(1).choices("abcdeé", k=50_000))
-    rows = [*odd_rows(10_000), (60, f"a {one_piece} b"), (61, "🙂a " * 20_000), (62, "<|endoftext|>")]
+    rows = [*odd_rows(10_000), (60, f"a {one_piece} b"), (61, "🙂a " * 20_000)]
+    rows.append((62, "<|endoftext|>"))
     docs = documents(spark, rows, "start", "token_ids", "fingerprint")
     encoded = encode_documents(docs, vocabulary, chunk_chars, overlap_chars)
     expected = [(doc_id, library_ids(text), (text or "").encode()) for doc_id, text in rows]

@@ -2,18 +2,18 @@
 
 A long text is cut into overlapping chunks, which are pre-tokenised in parallel across the cluster.
 A chunk may begin in the middle of a piece and so get its first boundaries wrong, but the split
-pattern never looks back: once a chunk shares a boundary with its predecessor, all its later ones are
-right. The chunks are stitched there, and the pieces are then encoded. The ids are exactly those of
-encoding the text in one go, for every chunk size.
+pattern never looks back: once a chunk shares a boundary with its predecessor, all its later ones
+are right. The chunks are stitched there, and the pieces are then encoded. The ids are exactly those
+of encoding the text in one go, for every chunk size.
 """
 
 from __future__ import annotations
 
 import base64
-import struct
 from collections.abc import Iterable, Mapping, Sequence
+from functools import cached_property
 from heapq import heapify, heappop, heappush
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, chain, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import Ragged, bounds_of
 from tillstar.llm.expressions import TEXT_FINGERPRINT, let, matches, record
-from tillstar.llm.workers import Batches, Memo, prepare_workers, worker_input
+from tillstar.llm.memo import Memo
+from tillstar.llm.workers import Batches, prepare_workers, worker_input
 
 # The pre-tokenisation pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,7 +45,6 @@ class ByteVocabulary:
             raise ValueError("a byte-level vocabulary needs a rank for every single byte")
         self.ranks = dict(ranks)
         self.splitter = regex.compile(pattern)
-        self._memo = Memo()
 
     @classmethod
     def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> ByteVocabulary:
@@ -80,12 +80,20 @@ class ByteVocabulary:
                 heappush(joins, (rank, start, ends[end]))
         return [rank_of(piece[start:end]) for start, end in enumerate(ends) if end]
 
-    def encode_pieces(self, pieces: Sequence[str]) -> np.ndarray:
-        return np.frombuffer(b"".join(self._memo.look_up(pieces, self._packed_ids)), "<i4")
+    def encode_pieces(self, texts: Iterable[list[str]]) -> Ragged:
+        """The ids of each of one or more texts, given as their pieces."""
+        pieces = [pa.array(text, pa.string()) for text in texts]
+        ids = self._memo.look_up(pa.concat_arrays(pieces), self._merge_all)
+        return Ragged(ids.values, ids.bounds[bounds_of(list(map(len, pieces)))])
 
-    def _packed_ids(self, pieces: list[str]) -> list[bytes]:
-        merged = map(self.merged, map(str.encode, pieces))
-        return [struct.pack(f"<{len(ids)}i", *ids) for ids in merged]
+    @cached_property
+    def _memo(self) -> Memo:
+        return Memo()
+
+    def _merge_all(self, pieces: pa.Array) -> Ragged:
+        merged = list(map(self.merged, pieces.to_numpy(zero_copy_only=False)))
+        ids = np.fromiter(chain.from_iterable(merged), np.int32)
+        return Ragged(ids, bounds_of(list(map(len, merged))))
 
 
 def chunk_boundaries(chunk: str, start: int, splitter: regex.Pattern) -> list[int]:
@@ -111,7 +119,8 @@ def stitched(text: str, chunks: Iterable[Sequence[int]], splitter: regex.Pattern
 
 def _pretokenised_chunks(texts: DataFrame, splitter: regex.Pattern, size: int, overlap: int):
     """Rows of a text's chunks: the ``core`` from ``start`` on, and the ``boundaries`` found."""
-    chunk = {"start": f"n * {size}", "core": "core", "overlap": f"left(get(cores, n + 1), {overlap})"}
+    following = f"left(get(cores, n + 1), {overlap})"
+    chunk = {"start": f"n * {size}", "core": "core", "overlap": following}
     chunks = let(
         {"cores": matches("text", f"(?s).{{1,{size}}}+")},
         f"transform(cores, (core, n) -> {record(chunk)})",
@@ -146,13 +155,13 @@ def encode_documents(
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     splitter = vocabulary.splitter
 
-    def encoded(doc_ids: pa.Array, ids: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch({"doc_id": doc_ids, "token_ids": Ragged.of_rows(ids).to_lists()})
+    def encoded(doc_ids: pa.Array, texts: Iterable[list[str]]) -> pa.RecordBatch:
+        ids = shared.value.encode_pieces(texts)
+        return pa.record_batch({"doc_id": doc_ids, "token_ids": ids.to_lists()})
 
     def encode_single_chunks(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            pieces = map(splitter.findall, batch["text"].to_pylist())
-            yield encoded(batch["doc_id"], list(map(shared.value.encode_pieces, pieces)))
+            yield encoded(batch["doc_id"], map(splitter.findall, batch["text"].to_pylist()))
 
     def stitch_and_encode(batches: Batches) -> Batches:
         rows = (
@@ -170,7 +179,7 @@ def encode_documents(
                 chunks.append(boundaries)
             text = "".join(cores)
             pieces = [text[start:end] for start, end in pairwise(stitched(text, chunks, splitter))]
-            row = encoded(pa.array([doc_id], pa.int64()), [shared.value.encode_pieces(pieces)])
+            row = encoded(pa.array([doc_id], pa.int64()), [pieces])
             yield from (row for _ in range(copies))
 
     texts, schema = worker_input(docs), "doc_id BIGINT, token_ids ARRAY<INT>"
@@ -181,7 +190,8 @@ def encode_documents(
         .sortWithinPartitions("doc_id", "fingerprint", "start")
         .mapInArrow(stitch_and_encode, schema)
     )
-    return texts.where(f"NOT ({has_seams})").mapInArrow(encode_single_chunks, schema).union(long_texts)
+    short_texts = texts.where(f"NOT ({has_seams})").mapInArrow(encode_single_chunks, schema)
+    return short_texts.union(long_texts)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:

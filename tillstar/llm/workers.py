@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import filterfalse, groupby, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 from weakref import WeakSet
@@ -64,33 +64,3 @@ def runs_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBa
 
     for _, run in groupby(slices(), key=itemgetter(0)):
         yield pa.concat_batches([rows for _, rows in run])
-
-
-class Memo:
-    """Remembers the encodings of words, up to a number of bytes.
-
-    When it is full it forgets the latest words, since frequent words tend to be met early.
-    """
-
-    _ENTRY_OVERHEAD = 130
-
-    def __init__(self, capacity: int = 96 << 20):
-        self._capacity = capacity
-        self._known: dict[str | bytes, bytes] = {}
-        self._content_size = 0
-
-    def _size(self) -> int:
-        return self._content_size + self._ENTRY_OVERHEAD * len(self._known)
-
-    def look_up(self, words: Sequence, encode: Callable[[list], list[bytes]]) -> list[bytes]:
-        """The encoding of every word. ``encode`` gets each unknown word once."""
-        unknown = list(dict.fromkeys(filterfalse(self._known.__contains__, words)))
-        encodings = encode(unknown)
-        self._known.update(zip(unknown, encodings, strict=True))
-        self._content_size += sum(map(len, unknown)) + sum(map(len, encodings))
-        found = list(map(self._known.__getitem__, words))
-        if self._size() > self._capacity:
-            while self._size() > 0.8 * self._capacity:
-                word, encoding = self._known.popitem()
-                self._content_size -= len(word) + len(encoding)
-        return found
