@@ -11,7 +11,6 @@ import os
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tillstar.functions.literals import literal, literals
 from tillstar.llm.arrays import Ragged
@@ -62,7 +61,6 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
-@F.arrow_udf(StringType())
 def _ids_sha256(lists: pa.Array) -> pa.Array:
     digests = [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in Ragged.of_lists(lists)]
     return pa.array(digests, pa.string())
@@ -168,7 +166,7 @@ def encoded_with_digests(docs: DataFrame) -> DataFrame:
     return decode_documents(encode_documents(docs, vocabulary), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_sha256("token_ids").alias("ids_sha256"),
+        F.arrow_udf(_ids_sha256, "STRING")("token_ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )

@@ -8,11 +8,9 @@ from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.llm.expressions import TEXT_OR_EMPTY
@@ -23,7 +21,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY = Path(__file__).parents[1]
-_supplied_contexts: WeakSet[SparkContext] = WeakSet()
+_ARCHIVE = "tillstar-workers.zip"
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -33,17 +31,17 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
         spark.conf.set(_BATCH_SIZE_SETTING, "4m")
+    is_sent = any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles)
     # A library that is not a folder was submitted as an archive, which the executors have too.
-    if spark.sparkContext in _supplied_contexts or not _LIBRARY.is_dir():
+    if is_sent or not _LIBRARY.is_dir():
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in _LIBRARY.rglob("*.py"):
             archive.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
     folder = new_folder(spark, "code")
-    add_file(spark, folder, "tillstar-workers.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/tillstar-workers.zip")
-    _supplied_contexts.add(spark.sparkContext)
+    add_file(spark, folder, _ARCHIVE, content.getvalue())
+    spark.sparkContext.addPyFile(f"{folder}/{_ARCHIVE}")
 
 
 def worker_input(docs: DataFrame) -> DataFrame:
