@@ -12,7 +12,7 @@ from tillstar.operators.cleaning import inspect
 from tillstar.operators.fitting import as_stored
 from tillstar.operators.keys import key_map
 from tillstar.operators.numbering import largest_key, number_rows
-from tillstar.operators.relational import broadcast_if_small, keep_first
+from tillstar.operators.relational import broadcast_if_small, first_of_copies, keep_first
 from tillstar.schema import ARRIVAL_COLUMNS, Feed, Table
 
 # What a merge does with a row.
@@ -30,12 +30,12 @@ class Merge(NamedTuple):
 
 
 def first_copies(rows: DataFrame, feed: Feed, *, per_delivery: bool = False) -> DataFrame:
-    """Each id's first row in the dimension's types, with the ``reason`` to refuse it, if any."""
+    """Each id's first row in the dimension's types, its ``copies``, and any ``reason`` to refuse."""
     typed = inspect(rows, feed, must_fit=True).selectExpr(
         *ARRIVAL_COLUMNS, *map(as_stored, feed.stored_fields), "reason"
     )
     key = [*feed.key, "batch_date"] if per_delivery else feed.key
-    return keep_first(typed, key, "arrival_seq")
+    return first_of_copies(typed, key, "arrival_seq")
 
 
 def latest_accepted(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -63,6 +63,7 @@ def merge(stored: DataFrame, batch: DataFrame, table: Table, *, newer_only: bool
                  WHEN {is_outdated} THEN '{OUTDATED}'
                  ELSE '{REPLACED}' END AS outcome""",
         "batch_date",
+        "copies",
     )
     judged, tally = number_rows(
         judged,
@@ -70,6 +71,7 @@ def merge(stored: DataFrame, batch: DataFrame, table: Table, *, newer_only: bool
         after=largest_key(stored, key),
         where=f"outcome = '{INSERTED}'",
         tally_by="outcome",
+        copies="copies",
     )
     incoming = judged.where(f"outcome IN ('{INSERTED}', '{REPLACED}')").selectExpr(
         f"coalesce({key}, new_key) AS {key}",

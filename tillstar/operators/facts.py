@@ -17,7 +17,12 @@ from tillstar.operators.cleaning import DOES_NOT_FIT, inspect
 from tillstar.operators.fitting import as_stored
 from tillstar.operators.keys import key_map
 from tillstar.operators.numbering import largest_key, number_rows
-from tillstar.operators.relational import aggregate, broadcast_if_small, keep_first, with_columns
+from tillstar.operators.relational import (
+    aggregate,
+    broadcast_if_small,
+    first_of_copies,
+    with_columns,
+)
 from tillstar.schema import ARRIVAL_COLUMNS, PRODUCTS, SALES, SALES_FEED
 from tillstar.sources.scratch import durable
 from tillstar.star import Star
@@ -44,13 +49,13 @@ def candidates(lines: DataFrame, star: Star, *carried: str) -> DataFrame:
 
 
 def first_copies(judged: DataFrame, *, per_delivery: bool = False) -> DataFrame:
-    """The first candidate of each transaction and product, acceptable or not.
+    """The first candidate of each transaction and product, acceptable or not, with its ``copies``.
 
     Choosing by product key rather than product id leaves the rows partitioned as the comparison
     with stored facts needs them. It only lumps together lines that are refused anyway.
     """
     key = [*LINE_KEY, "batch_date"] if per_delivery else LINE_KEY
-    return keep_first(judged, key, "arrival_seq")
+    return first_of_copies(judged, key, "arrival_seq")
 
 
 def earliest_acceptable_wins(judged: DataFrame) -> DataFrame:
@@ -84,7 +89,10 @@ class SettledBatch:
 def settle(
     judged: DataFrame, star: Star, last_stored_key: int, tally_by: str = "outcome"
 ) -> SettledBatch:
-    """Compare candidates with the fact table, where the stored row wins, and key the new ones."""
+    """Compare candidates with the fact table, where the stored row wins, and key the new ones.
+
+    Each says how many ``copies`` it stands for, so the tally adds up to the raw lines.
+    """
     outcome = f"coalesce(reason, IF(stored_key IS NULL, '{NEW}', '{ALREADY_STORED}')) AS outcome"
     settled, tally = number_rows(
         star.with_stored_keys(judged).selectExpr("* EXCEPT (reason, stored_key)", outcome),
@@ -92,6 +100,7 @@ def settle(
         after=last_stored_key,
         where=f"outcome = '{NEW}'",
         tally_by=tally_by,
+        copies="copies",
     )
     return SettledBatch(settled, tally, last_stored_key)
 

@@ -13,6 +13,8 @@ from tillstar.operators.relational import aggregate, broadcast_if_small, single_
 from tillstar.sources.scratch import durable
 from tillstar.sources.tables import records_table
 
+LATER_COPIES = "later_copies"
+
 
 class Numbered(NamedTuple):
     rows: DataFrame
@@ -34,13 +36,20 @@ def _shifts(runs: list[Row], after: int) -> Iterator[dict]:
 
 
 def number_rows(
-    rows: DataFrame, name: str, *, after: int = 0, where: str = "true", tally_by: str = "true"
+    rows: DataFrame,
+    name: str,
+    *,
+    after: int = 0,
+    where: str = "true",
+    tally_by: str = "true",
+    copies: str = "1",
 ) -> Numbered:
     """Number the rows that meet ``where`` from ``after + 1`` on; the others get null.
 
     Numbers follow the order of ``rows`` if those are sorted. Each task numbers its own rows, the
     result is checkpointed so that no retry can change it, and one offset per task joins the runs
-    up. The pass that finds the offsets also counts all rows by the value of ``tally_by``.
+    up. The pass that finds the offsets also counts all rows by the value of ``tally_by``. Where a
+    row stands for several ``copies``, it counts the others as ``LATER_COPIES``.
     """
     frozen = durable(
         rows.selectExpr(
@@ -49,14 +58,16 @@ def number_rows(
             f"IF({where}, monotonically_increasing_id(), NULL) AS {name}",
         )
     )
-    measures = ("count(*) AS size", "count(n) AS run", "min(n) AS low", "max(n) AS high")
+    sizes = ("count(*) AS size", f"sum({copies} - 1) AS later_copies")
+    runs = (f"count({name}) AS run", f"min({name}) AS low", f"max({name}) AS high")
     summary = (
-        frozen.selectExpr("numbering_task AS task", f"{tally_by} AS tallied", f"{name} AS n")
+        frozen.selectExpr("*", "numbering_task AS task", f"{tally_by} AS tallied")
         .groupingSets([["task"], ["tallied"]], "task", "tallied")
-        .agg(*map(F.expr, measures))
+        .agg(*map(F.expr, sizes + runs))
         .collect()
     )
     tally = Counter({row.tallied: row.size for row in summary if row.task is None})
+    tally += {LATER_COPIES: sum(row.later_copies for row in summary if row.task is None)}
     shifts = _shifts([row for row in summary if row.task is not None and row.run], after)
     offsets = records_table(rows.sparkSession, "numbering_task int, numbering_shift bigint", shifts)
     shifted = frozen.join(broadcast_if_small(offsets, len(summary)), "numbering_task", "left")

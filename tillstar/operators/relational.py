@@ -52,6 +52,13 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: str, count: int = 1)
     return ranked.where(f"copy_number <= {count}").drop("copy_number")
 
 
+def first_of_copies(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """The first row of each key, and how many ``copies`` it stands for. Tasks combine their own."""
+    others = ", ".join(name for name in rows.columns if name not in key)
+    firsts = aggregate(rows, key, f"min_by(struct({others}), {order}) AS row", "count(*) AS copies")
+    return firsts.selectExpr(*(n if n in key else f"row.{n}" for n in rows.columns), "copies")
+
+
 def with_columns(rows: DataFrame, **values: str) -> DataFrame:
     """Add or replace columns, given as SQL expressions over the incoming row."""
     return rows.withColumns({name: F.expr(value) for name, value in values.items()})

@@ -112,11 +112,10 @@ def merge_dimension(
 
 def load_dimension(warehouse: Warehouse, feed: Feed, rows: DataFrame, run: Run) -> TableLoad:
     """Clean one batch of master data and merge the rows that fit into their dimension."""
-    processed = rows.count()
-    run.add(rows_processed=processed)
     tally = merge_dimension(warehouse, feed.target, dimensions.first_copies(rows, feed), run)
+    run.add(rows_processed=tally.total())
     inserted, replaced = tally[dimensions.INSERTED], tally[dimensions.REPLACED]
-    counts = report_counts(feed.name, processed, inserted + replaced + tally[DOES_NOT_FIT])
+    counts = report_counts(feed.name, tally.total(), inserted + replaced + tally[DOES_NOT_FIT])
     return TableLoad(feed.target, counts, inserted, replaced)
 
 
@@ -159,7 +158,7 @@ def load_sales(
         chosen = facts.earliest_acceptable_wins(chosen)
     batch = facts.settle(chosen, star, warehouse.last_sale_key())
     cleaned = sum(batch.tally[outcome] for outcome in facts.PASSED_CLEANING)
-    counts = report_counts(SALES_FEED.name, lines.count(), cleaned)
+    counts = report_counts(SALES_FEED.name, batch.tally.total(), cleaned)
     run.add(rows_processed=counts.original)
 
     append_new_facts(warehouse, batch, run, loaded_at, commits)
@@ -211,7 +210,7 @@ def load_exports(
 ) -> SalesLoad:
     """Load every CSV export in a landing folder as one run. Malformed lines are only counted."""
     with warehouse.ledger.run("incremental") as run:
-        # The load reads its input three times, and parsing costs more than a checkpoint does.
+        # The records are read twice, and parsing costs more than a checkpoint does.
         records = csv_exports.read_exports(warehouse.spark, landing)
         records = durable(records.drop("note", "raw_line"))
         malformed = records.where("status = 'malformed'").count()

@@ -51,7 +51,7 @@ def retry_held_lines(warehouse: Warehouse, run: Run) -> DataFrame:
     held, star = held_lines(warehouse), warehouse.star()
     lines = held.read()
     resolved = facts.candidates(lines, star, *_BUSINESS_IDS).where(f"NOT {_IS_ORPHAN}")
-    chosen = facts.earliest_acceptable_wins(resolved)
+    chosen = facts.earliest_acceptable_wins(resolved).selectExpr("*", "1 AS copies")
     batch = facts.settle(chosen, star, warehouse.last_sale_key())
     run.add(rows_processed=lines.count())
 

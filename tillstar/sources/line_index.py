@@ -60,7 +60,7 @@ class LineIndex:
         above = "IS NOT NULL" if covered is None else f"> {covered}"
         arrivals = self._by_bucket(facts.where(f"sale_key {above}"))
         # An earlier call may have stopped after it had committed some of them.
-        taken_in = self._keys().where(f"stored_key {above}")
+        taken_in = self._keys().where(f"stored_key {above}").hint("merge")
         keys = aggregate(arrivals, _KEY, "min(sale_key) AS stored_key")
         missing = keys.join(taken_in, _KEY, "left_anti").select(*taken_in.columns)
         with temporary_settings(self.spark, files.fresh_attempt()):
