@@ -5,7 +5,6 @@ import hashlib
 import pytest
 
 import corpus_pipeline
-from tests.building import values
 from tests.llm.corpus import documents, edited, odd_rows, prose, table
 from tillstar.llm import queries
 from tillstar.llm.byte_bpe import ByteVocabulary, decode_documents

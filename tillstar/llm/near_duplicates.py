@@ -7,9 +7,9 @@
 5. Classes are the connected components of the links.
 
 No bucket is capped, and none is expanded into pairs. Its members are first compared with one pivot,
-which settles a group of copies in linear time. Their distances from the pivot then show which members
-could still be linked to another class. Those are compared in cells of bounded size, which return
-only a spanning forest.
+which settles a group of copies in linear time. Their distances from the pivot then show which
+members could still be linked to another class. Those are compared in cells of bounded size, which
+return only a spanning forest.
 """
 
 from __future__ import annotations

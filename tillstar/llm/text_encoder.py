@@ -107,7 +107,7 @@ class TextEncoder:
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, data.bounds)])
 
     def _encode_words(self, words: pa.Array) -> Ragged:
-        """Encode words in phrases, joined only at safe cuts, and deal the ids out by their sizes."""
+        """Encode words in phrases, joined only at safe cuts, and deal the ids out by size."""
         data = Ragged.of_bytes(words)
         is_break = ~_safe_cuts(data.values)[data.bounds]
         is_break[::_WORDS_PER_PHRASE] = True
