@@ -13,7 +13,6 @@ from tillstar.operators.relational import (
     aggregate,
     aggregate_apart,
     broadcast_if_small,
-    keep_first,
     single_value,
     union_all,
 )

@@ -30,7 +30,7 @@ class Merge(NamedTuple):
 
 
 def first_copies(rows: DataFrame, feed: Feed, *, per_delivery: bool = False) -> DataFrame:
-    """Each id's first row in the dimension's types, its ``copies``, and any ``reason`` to refuse."""
+    """Each id's first row in the dimension's types, its ``copies`` and any ``reason`` to refuse."""
     typed = inspect(rows, feed, must_fit=True).selectExpr(
         *ARRIVAL_COLUMNS, *map(as_stored, feed.stored_fields), "reason"
     )
