@@ -75,3 +75,8 @@ class Ragged:
     def to_binary(self) -> pa.LargeBinaryArray:
         buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.values)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
+
+    def to_uint32_bytes(self) -> pa.BinaryArray:
+        """Each row as the bytes of little-endian unsigned 32-bit integers."""
+        data = self.values.astype("<u4").view(np.uint8)
+        return Ragged(data, 4 * self.bounds).to_binary().cast(pa.binary())

@@ -86,6 +86,22 @@ class ByteVocabulary:
         ids = self._memo.look_up(pa.concat_arrays(pieces), self._merge_all)
         return Ragged(ids.values, ids.bounds[bounds_of(list(map(len, pieces)))])
 
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """Each list's tokens, one after another; null if it is null or has an unknown id."""
+        ids = lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
+        pieces = Ragged.of_bytes(self._tokens.take(np.minimum(ids, len(self._tokens) - 1)))
+        bounds = bounds_of(lists.value_lengths().fill_null(0))
+        is_valid = lists.is_valid().to_numpy(zero_copy_only=False)
+        is_valid[np.searchsorted(bounds, np.flatnonzero(pieces.lengths == 0), "right") - 1] = False
+        decoded = Ragged(pieces.values, pieces.bounds[bounds]).to_binary().cast(pa.binary())
+        return pc.if_else(is_valid, decoded, None)
+
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        """The tokens by id. Unused ids are empty, as is one more entry for all ids beyond."""
+        tokens = {rank: token for token, rank in self.ranks.items()}
+        return pa.array([tokens.get(n, b"") for n in range(max(tokens) + 2)], pa.large_binary())
+
     @cached_property
     def _memo(self) -> Memo:
         return Memo()
@@ -141,7 +157,11 @@ def _pretokenised_chunks(texts: DataFrame, splitter: regex.Pattern, size: int, o
 
 
 def encode_documents(
-    docs: DataFrame, vocabulary: ByteVocabulary, chunk_chars: int = 32_768, overlap_chars: int = 256
+    docs: DataFrame,
+    vocabulary: ByteVocabulary,
+    chunk_chars: int = 32_768,
+    overlap_chars: int = 256,
+    audited: bool = False,
 ) -> DataFrame:
     """``doc_id`` and ``token_ids`` for every row, without special tokens.
 
@@ -149,6 +169,9 @@ def encode_documents(
     repeated rows stay repeated, no rows give no rows, and other columns are ignored.
 
     A text of a single chunk has no seam, so it is encoded where it is read and never shuffled.
+
+    To check a round trip without a second Python worker in each task, ask for ``audited`` rows.
+    They also have the ids as little-endian 32-bit ``id_bytes``, and what is ``decoded`` from them.
     """
     if chunk_chars < 1 or overlap_chars < 0:
         raise ValueError("chunk_chars must be positive and overlap_chars not negative")
@@ -157,7 +180,11 @@ def encode_documents(
 
     def encoded(doc_ids: pa.Array, texts: Iterable[list[str]]) -> pa.RecordBatch:
         ids = shared.value.encode_pieces(texts)
-        return pa.record_batch({"doc_id": doc_ids, "token_ids": ids.to_lists()})
+        columns = {"doc_id": doc_ids, "token_ids": ids.to_lists()}
+        if audited:
+            columns["id_bytes"] = ids.to_uint32_bytes()
+            columns["decoded"] = shared.value.decode(columns["token_ids"])
+        return pa.record_batch(columns)
 
     def encode_single_chunks(batches: Batches) -> Batches:
         for batch in filter(len, batches):
@@ -183,6 +210,8 @@ def encode_documents(
             yield from (row for _ in range(copies))
 
     texts, schema = worker_input(docs), "doc_id BIGINT, token_ids ARRAY<INT>"
+    if audited:
+        schema += ", id_bytes BINARY, decoded BINARY"
     has_seams = f"octet_length(text) > {chunk_chars} AND length(text) > {chunk_chars}"
     long_texts = (
         _pretokenised_chunks(texts.where(has_seams), splitter, chunk_chars, overlap_chars)
@@ -202,20 +231,10 @@ def decode_documents(encoded: DataFrame, vocabulary: ByteVocabulary) -> DataFram
     existing ``decoded`` is replaced.
     """
     prepare_workers(encoded.sparkSession)
-    tokens = [b""] * (max(vocabulary.ranks.values()) + 2)
-    for token, rank in vocabulary.ranks.items():
-        tokens[rank] = token
-    shared = encoded.sparkSession.sparkContext.broadcast(pa.array(tokens, pa.large_binary()))
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("BINARY")
     def decode(lists: pa.Array) -> pa.Array:
-        # Every id without a token is led to one of the table's empty entries.
-        ids = lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
-        pieces = Ragged.of_bytes(shared.value.take(np.minimum(ids, len(shared.value) - 1)))
-        bounds = bounds_of(lists.value_lengths().fill_null(0))
-        is_valid = lists.is_valid().to_numpy(False)
-        is_valid[np.searchsorted(bounds, np.flatnonzero(pieces.lengths == 0), "right") - 1] = False
-        decoded = Ragged(pieces.values, pieces.bounds[bounds]).to_binary().cast(pa.binary())
-        return pc.if_else(is_valid, decoded, None)
+        return shared.value.decode(lists)
 
     return encoded.withColumn("decoded", decode(F.col("token_ids").try_cast("ARRAY<INT>")))

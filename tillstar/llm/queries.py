@@ -5,16 +5,12 @@ Vocabularies are read from the folder that the environment variable ``TOKENIZER_
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.functions.literals import literal, literals
-from tillstar.llm.arrays import Ragged
-from tillstar.llm.byte_bpe import ByteVocabulary, decode_documents, encode_documents
+from tillstar.llm.byte_bpe import ByteVocabulary, encode_documents
 from tillstar.llm.decontamination import as_completion_items, mark_leaks
 from tillstar.llm.host_reputation import UrlRule, judge_urls
 from tillstar.llm.language_model import score_documents
@@ -61,11 +57,6 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
-def _ids_sha256(lists: pa.Array) -> pa.Array:
-    digests = [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in Ragged.of_lists(lists)]
-    return pa.array(digests, pa.string())
-
-
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is contaminated, by which items, and the strongest evidence."""
     return mark_leaks(_documents(spark, data_dir), benchmark_items(spark, data_dir)).selectExpr(
@@ -163,11 +154,11 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_with_digests(docs: DataFrame) -> DataFrame:
     """Each document's ``token_ids``, with digests of the ids and of the bytes they decode to."""
     vocabulary = ByteVocabulary.from_rank_file(vocabulary_path("byte_bpe_50k.tiktoken"))
-    return decode_documents(encode_documents(docs, vocabulary), vocabulary).select(
+    return encode_documents(docs, vocabulary, audited=True).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "STRING")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "BIGINT(size(token_ids)) AS n_tokens",
+        "sha2(id_bytes, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
         "token_ids",
     )
 

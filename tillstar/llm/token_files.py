@@ -100,12 +100,11 @@ def read_documents(spark: SparkSession, folder: str, as_bytes: bool = False) ->
         for batch in batches:
             for start, doc_ids, lengths, blocks in zip(*batch.columns, strict=True):
                 ids = Ragged(unpack(blocks.as_py()).view(np.int32), bounds_of(lengths.values))
-                raw = Ragged(ids.values.astype("<u4").view(np.uint8), 4 * ids.bounds).to_binary()
                 yield pa.record_batch(
                     {
                         "doc_id": doc_ids.values,
                         "start": start.as_py() + ids.bounds[:-1],
-                        "token_ids": raw.cast(pa.binary()) if as_bytes else ids.to_lists(),
+                        "token_ids": ids.to_uint32_bytes() if as_bytes else ids.to_lists(),
                     }
                 )
 
