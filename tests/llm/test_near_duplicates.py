@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from itertools import combinations
 from math import log
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +20,18 @@ from tillstar.llm.tables import read_corpus_table
 from tillstar.llm.weighted_sampling import weighted_samples
 from tillstar.llm.words import hashed_words, shingles
 
+LONE_SYMBOLS = rf"(?<!\S)[{re.escape(punctuation)}]+(?!\S)"
+
 
 def classes_by_brute_force(rows) -> list[tuple]:
     bags = {}
     for _, text in rows:
-        words = re.findall(r"[^\W_]+", (text or "").lower())
+        words = re.findall(rf"[^\W_]+|{LONE_SYMBOLS}", (text or "").lower())
         starts = range(max(len(words) - 4, 1) if words else 0)
         bags[text or ""] = Counter(hash(tuple(words[at : at + 5])) for at in starts)
     frequencies = Counter(shingle for bag in bags.values() for shingle in bag)
-    vectors = {
-        text: {s: n * (1 - 0.5 * log(frequencies[s]) / log(len(bags) + 1)) for s, n in bag.items()}
-        for text, bag in bags.items()
-    }
+    idf = {s: 1 - 0.5 * log(max(n - 1, 1)) / log(len(bags) + 1) for s, n in frequencies.items()}
+    vectors = {text: {s: n * idf[s] for s, n in bag.items()} for text, bag in bags.items()}
     totals = {text: sum(vector.values()) for text, vector in vectors.items()}
     shared = {text: {s for s in bag if frequencies[s] > 1} for text, bag in bags.items()}
     groups = {text: {text} for text in vectors}
@@ -53,6 +54,12 @@ def test_words_ignore_case_and_punctuation_but_nothing_else():
     assert first == second and first != third and len(empty) == 0
 
 
+def test_symbols_are_words_only_where_they_stand_alone():
+    texts = pa.array(["| a, |\n(b) <=", "| a | b <=", "| a | b >=", "", "#"])
+    first, second, third, empty, lone = map(list, hashed_words(texts, with_symbols=True))
+    assert first == second != third and list(map(len, (first, empty, lone))) == [5, 0, 1]
+
+
 @pytest.mark.parametrize("size", [10, 3000])
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(size):
     chance = np.random.default_rng(size)
@@ -81,6 +88,17 @@ def test_classes_equal_brute_force_in_families_of_copies_of_copies(
     assert (60, 51) in found and 30 < len({class_id for _, class_id in found}) < 150
 
 
+def test_a_lone_pair_is_linked_from_four_fifths_of_its_shingles_on(spark):
+    def counting(prefix: str, n_shingles: int) -> str:
+        return " ".join(f"{prefix}{n}" for n in range(n_shingles + 4))
+
+    menu = counting("entry", 30).replace(" ", " | ")
+    texts = [counting("a", 100), counting("a", 80), counting("b", 100), counting("b", 79)]
+    texts += [menu, menu.replace("entry15", "changed")]
+    classes = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert sorted(values(classes)) == list(enumerate([0, 0, 2, 3, 4, 4]))
+
+
 def test_two_members_are_linked_although_their_pivot_is_like_neither(spark):
     core, tail = prose(1, 400), prose(2, 160)
     rows = [(1, core), (2, f"{core} {tail} first"), (3, f"{core} {tail} second")]

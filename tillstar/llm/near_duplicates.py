@@ -49,8 +49,11 @@ class Similarity:
     """What makes two texts near duplicates, and how they are searched for.
 
     A shingle weighs its count in the text times its inverse document frequency, which is scaled to
-    run from 1, for a shingle of one text, down to ``idf_floor``. Boilerplate thus counts less, but
-    a text that is copied very often does not fade until only the copies' edits have weight.
+    run from 1 down to ``idf_floor``. Boilerplate thus counts less, but a text that is copied very
+    often does not fade until only the copies' edits have weight. The weight starts to fall at the
+    third text, so what a lone pair shares counts as much as what tells the two apart.
+
+    Words are compared without case and punctuation, but a symbol that stands alone is a word.
 
     With the default bands, a pair right at the threshold shares a bucket 99.995% of the time. A
     comparing task holds about ``cell_shingles`` shingles of each side, whatever a bucket's size.
@@ -76,7 +79,8 @@ class Similarity:
         return 1 / self.threshold - 1 + _ROUNDING
 
     def idf(self, frequencies: np.ndarray, n_texts: int) -> np.ndarray:
-        return 1 - (1 - self.idf_floor) * np.log(frequencies) / np.log(n_texts + 1)
+        others = np.maximum(frequencies - 1, 1)
+        return 1 - (1 - self.idf_floor) * np.log(others) / np.log(n_texts + 1)
 
 
 _SKETCH = pa.schema(

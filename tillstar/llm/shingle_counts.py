@@ -37,7 +37,8 @@ def in_blocks(texts: DataFrame) -> DataFrame:
 
 def term_frequencies(texts: pa.Array, width: int) -> tuple[Ragged, np.ndarray]:
     """Each text's distinct shingles in ascending order, and how often the text has each."""
-    counted = [np.unique(row, return_counts=True) for row in shingles(hashed_words(texts), width)]
+    words = hashed_words(texts, with_symbols=True)
+    counted = [np.unique(row, return_counts=True) for row in shingles(words, width)]
     distinct, counts = zip(*counted, strict=True)
     return Ragged.of_rows(distinct), np.concatenate(counts)
 

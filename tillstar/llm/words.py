@@ -34,15 +34,28 @@ def eight_bytes_at(data: np.ndarray, positions: np.ndarray, sizes: np.ndarray) -
     return windows[positions] & _LOW_BYTES[sizes]
 
 
-def hashed_words(texts: pa.Array) -> Ragged:
-    """The words of each text, as signed 64-bit hashes."""
+def _runs(flags: np.ndarray) -> np.ndarray:
+    """The starts and the ends of the runs of true flags. The last flag must be false."""
+    return np.flatnonzero(np.diff(flags, prepend=False)).reshape(-1, 2).T
+
+
+def hashed_words(texts: pa.Array, with_symbols: bool = False) -> Ragged:
+    """The words of each text, as signed 64-bit hashes.
+
+    ``with_symbols`` makes words of ASCII symbols that stand alone too, as in tables and code.
+    """
     plain = pc.utf8_lower(pc.replace_substring_regex(texts, _NON_ASCII_SEPARATOR, " "))
     # The padding ends each text's last word, and lets eight bytes be read from anywhere in a word.
     padding, nothing = pa.array([" " * 8, ""], plain.type)
     padded = Ragged.of_bytes(pc.binary_join_element_wise(plain, padding, nothing))
     data = padded.values
     in_word = (data - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80)
-    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    if with_symbols:
+        is_blank = data <= ord(" ")
+        starts, ends = _runs(~(in_word | is_blank))
+        is_alone = is_blank[starts - 1] & is_blank[ends]
+        in_word[ranges(starts[is_alone], (ends - starts)[is_alone])] = True
+    starts, ends = _runs(in_word)
 
     # A word's hash is a sum over its pieces of eight bytes, each mixed with its place in the word.
     pieces = (ends - starts + 7) >> 3
