@@ -19,6 +19,9 @@ VALUES = {
     "4111111111111111": "card",
     "5555-5555-5555-4444": "card",
     "3782 822463 10005": "card",
+    "4222222222222": "card",
+    "8100000000000002": "card",
+    "9792 0000 0000 0003": "card",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
     "123-45-6789": "ssn",
@@ -62,6 +65,12 @@ def test_look_alikes_that_fail_validation_stay(spark):
     assert replaced(spark, texts) == texts
 
 
+def test_timestamps_and_book_numbers_stay_although_their_check_digit_fits_a_card(spark):
+    firsts = (1700000000000, 1700000000000000, 9780000000000)
+    numbers = list(filter(passes_luhn, (str(first + n) for first in firsts for n in range(10))))
+    assert len(numbers) == 3 and replaced(spark, numbers) == numbers
+
+
 def test_pseudonyms_are_valid_and_never_collide(spark):
     cards = [n for n in map(str, range(4000000000000000, 4000000000003000)) if passes_luhn(n)]
     addresses = [f"10.0.{n // 256}.{n % 256}" for n in range(500)]

@@ -92,7 +92,9 @@ EMAIL = Format(
 
 PAYMENT_CARD = Format(
     "card",
-    r"(?<!\d\.)[2-6](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{4,5})" + _END,
+    # Timestamps begin with 1, and numbers of under 16 digits from 7 on are barcodes or ISBNs.
+    r"(?<!\d\.)(?:[2-9]\d{3}(?:\d{12,15}|(?:[ -]\d{4}){3})"
+    r"|[2-6]\d{3}(?:\d{9,11}|[ -]\d{6}[ -]\d{4,5}))" + _END,
     is_valid=f"{_luhn_remainder('digits')} = 0",
     # The first digit names the network and stays.
     symbols="slice(digits, 2, size(digits) - 2)",
