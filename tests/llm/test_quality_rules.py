@@ -57,6 +57,13 @@ def test_each_kind_of_junk_breaks_its_own_rule(spark):
     assert values(judged, "broken_rules", "kept") == expected
 
 
+def test_stuttering_shows_in_the_shortest_text_that_could_be_kept(spark):
+    # Deliberately corrupted text, made up for the test.
+    texts = ["we we went went to to the the sea sea", "she said that that was all he had had today"]
+    judged = judge_quality(documents(spark, enumerate(texts)))
+    assert values(judged, "broken_rules") == [["stuttering"], []]
+
+
 def test_a_ratio_on_its_bound_passes_and_unknown_counts_are_refused(spark):
     docs = documents(spark, [(n, "w " * (100 - n) + "# " * n) for n in (29, 30)], "kept")
     rules = [Rule("symbols", "n_symbols", per="n_words", at_most=0.29)]

@@ -50,7 +50,7 @@ PROSE_RULES = (
     Rule("few_letters", "n_letters", per="word_chars", at_least=0.5, judged_from=300),
     Rule("shouting", "n_capitals", per="n_letters", at_most=0.4, judged_from=60),
     Rule("few_stop_words", "n_stop_words", per="n_words", at_least=0.05, judged_from=50),
-    Rule("stuttering", "n_stutters", per="n_words", at_most=0.3, judged_from=20),
+    Rule("stuttering", "n_stutters", per="n_words", at_most=0.3, judged_from=10),
     Rule("repeated_lines", "n_dup_lines", per="n_lines", at_most=0.3, judged_from=10),
     Rule("bullet_lines", "n_bullet_lines", per="n_lines", at_most=0.9, judged_from=5),
     Rule("cut_off_lines", "n_cut_off_lines", per="n_lines", at_most=0.3, judged_from=5),
