@@ -140,7 +140,7 @@ def test_a_basket_split_over_batches_counts_once(spark, build, landing, drain, t
 
 
 def test_a_repeated_till_line_counts_once_even_after_a_price_change(
-    spark, build, landing, drain, tmp_path
+    spark, build, landing, drain, tmp_path, configure
 ):
     table = summaries.HourlyStoreSales(spark, str(tmp_path / "hourly"))
     line = {"line_id": 1, "sold_at": datetime(2019, 1, 1, 8, 59), "quantity": 2}
@@ -149,3 +149,7 @@ def test_a_repeated_till_line_counts_once_even_after_a_price_change(
         build.file(landing, TILL_LINES, *lines, {"line_id": 3, "quantity": 0})
         drain(table.follow(read_landing(spark, str(landing), TILL_LINES), lambda star=star: star))
     assert values(table.read()) == [("S1", datetime(2019, 1, 1, 8), "POS", 2, 4, 220)]
+
+    configure(STATE_SETTINGS)
+    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint")).select("key.*")
+    assert state.columns == ["line_id"] and sorted(values(state)) == [1, 2]

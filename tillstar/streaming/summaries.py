@@ -161,12 +161,18 @@ class HourlyStoreSales(_RunningTable):
         "units": ("sum", "bigint"),
         "net_revenue": ("sum", MONEY),
     }
+    _DETAILS = ("sold_at", "store_id", "product_id", "quantity", "discount_pct")
 
     def follow(self, captured: DataFrame, open_star: Callable[[], Star]) -> DataStreamWriter:
-        """``open_star`` is called for every batch, so lines take the prices of their arrival."""
+        """``open_star`` is called for every batch, so lines take the prices of their arrival.
 
-        def priced(lines: DataFrame) -> DataFrame:
-            star = open_star()
+        The state holds only each ``line_id``. Lines pass it by and meet its verdict in the batch.
+        """
+
+        def priced(batch: DataFrame) -> DataFrame:
+            one_copy = (f"any_value({name}, true) AS {name}" for name in self._DETAILS)
+            copies = aggregate(batch, ["line_id"], "any(is_new) AS is_new", *one_copy)
+            lines, star = copies.where("is_new"), open_star()
             placed = add_source_system(lines, star.stores).where("source_system IS NOT NULL")
             return add_amounts(placed, star.products).selectExpr(
                 "store_id",
@@ -178,10 +184,9 @@ class HourlyStoreSales(_RunningTable):
             )
 
         sold = captured.where("sold_at IS NOT NULL AND quantity > 0 AND discount_pct IS NOT NULL")
-        lines = sold.select(
-            "line_id", "sold_at", "store_id", "product_id", "quantity", "discount_pct"
-        )
-        return self._writer(first_sightings(lines), priced)
+        new = first_sightings(sold.select("line_id")).selectExpr("line_id", "true AS is_new")
+        lines = sold.select("line_id", *self._DETAILS)
+        return self._writer(lines.unionByName(new, allowMissingColumns=True), priced)
 
     def read(self) -> DataFrame:
         return self._totals.read()
