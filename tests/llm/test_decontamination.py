@@ -41,12 +41,26 @@ def test_the_search_equals_scoring_every_entry(block_size, threshold):
     }
     terms, counts = np.array(sorted(frequencies.items())).T
     statistics = Statistics(terms, counts, len(entries), mean_length)
-    index = Bm25Index(Ragged.of_rows(entries), statistics, block_size)
-    found = index.search(Ragged.of_rows(list(map(index.term_numbers, asked))), threshold)
+    index = Bm25Index(Ragged.of_rows(entries), statistics, threshold, block_size)
+    found = index.search(Ragged.of_rows(list(map(index.term_numbers, asked))))
     expected = {pair: score for pair, score in scores.items() if score >= threshold}
     assert expected and {(q, e): score for q, e, score in found} == pytest.approx(expected)
 
 
+def test_words_that_every_entry_has_lead_to_no_block_but_still_count():
+    everywhere = np.arange(10)
+    entries = [np.append(everywhere, [1000 + 2 * n, 1001 + 2 * n]) for n in range(400)]
+    terms, counts = np.unique(np.concatenate(entries), return_counts=True)
+    index = Bm25Index(Ragged.of_rows(entries), Statistics(terms, counts, 500, 12), 0.55)
+    _, blocks = index._led_blocks(np.zeros(10, np.int64), index.term_numbers(everywhere))
+    assert len(blocks) == 0
+
+    # One of an entry's two rare words weighs less than the threshold.
+    asked = [everywhere, np.array([1014]), np.append(everywhere, 1014), np.array([-5])]
+    found = index.search(Ragged.of_rows(list(map(index.term_numbers, asked))))
+    assert [(query, entry) for query, entry, _ in found] == [(2, 7)]
+
+
 def test_leaks_are_found_in_disguise_and_mere_shared_words_are_not(spark):
     question, answer, essay = prose(1, 40), prose(2, 10), prose(3, 300)
     planted = {

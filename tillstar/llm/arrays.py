@@ -69,6 +69,11 @@ class Ragged:
     def __iter__(self) -> Iterator[np.ndarray]:
         return (self.values[start:end] for start, end in pairwise(self.bounds.tolist()))
 
+    def take(self, rows: np.ndarray) -> Ragged:
+        """The given rows, in that order."""
+        lengths = self.bounds[rows + 1] - self.bounds[rows]
+        return Ragged(self.values[ranges(self.bounds[rows], lengths)], bounds_of(lengths))
+
     def to_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), pa.array(self.values))
 

@@ -6,6 +6,10 @@ threshold therefore suits long and short entries alike.
 Blocks are ranges of entry numbers, the same for all terms (Dimopoulos, Nepomnyachiy and Suel,
 2013). The block maxima of a whole batch of queries can then be added up at once, and WAND's cursors
 (Ding and Suel, 2011) visit only the blocks in which that bound reaches the threshold.
+
+Common words have postings in nearly every block but little weight. As in MaxScore (Turtle and
+Flood, 1995), each entry's commonest terms are at first taken to be present, and are looked up only
+in the blocks that its rarer terms keep within reach.
 """
 
 from __future__ import annotations
@@ -17,13 +21,19 @@ from operator import attrgetter
 
 import numpy as np
 
-from tillstar.llm.arrays import Ragged, places_in, ranges
+from tillstar.llm.arrays import Ragged, bounds_of, places_in, ranges
 
 K1, B = 1.2, 0.75
 
 # How many pairs of a query and a block are bounded at once.
 _BOUNDS_PER_STEP = 1 << 15
 
+# An entry's commonest terms, up to this share of the threshold, do not lead a search to its block.
+_COMMON_SHARE = 0.5
+
+# Keeps the rounding of long sums from ruling a block out.
+_ROUNDING = 1e-6
+
 
 @dataclass(frozen=True)
 class Statistics:
@@ -46,8 +56,11 @@ class _Cursor:
 
 
 class Bm25Index:
-    def __init__(self, entries: Ragged, statistics: Statistics, block_size: int = 4):
-        """Index ``entries``, each a sequence of term hashes."""
+    def __init__(
+        self, entries: Ragged, statistics: Statistics, threshold: float, block_size: int = 4
+    ):
+        """Index ``entries``, each a sequence of term hashes, for a positive ``threshold``."""
+        self._threshold = threshold
         self._terms = statistics.terms
         self._n_blocks = -(-len(entries) // block_size)
 
@@ -63,17 +76,33 @@ class Bm25Index:
         # A run is the postings of one term in one block.
         runs = terms * self._n_blocks + self._entries // block_size
         runs, starts = np.unique(runs, return_index=True)
-        run_terms, self._run_blocks = np.divmod(runs, self._n_blocks)
+        self._run_terms, run_blocks = np.divmod(runs, self._n_blocks)
         self._run_bounds = np.append(starts, len(pairs))
         self._run_maxima = np.maximum.reduceat(self._impacts, starts)
-        self._term_runs = np.searchsorted(run_terms, np.arange(len(self._terms) + 1))
+        block_bounds = bounds_of(np.bincount(run_blocks, minlength=self._n_blocks))
+        self._runs_of_block = Ragged(np.argsort(run_blocks, kind="stable"), block_bounds)
+
+        # A lead is a run without the postings of common terms.
+        lead_maxima = np.maximum.reduceat(self._impacts * self._are_rare(frequencies), starts)
+        leads = np.flatnonzero(lead_maxima)
+        self._lead_blocks, self._lead_maxima = run_blocks[leads], lead_maxima[leads]
+        self._term_leads = np.searchsorted(self._run_terms[leads], np.arange(len(self._terms) + 1))
+
+    def _are_rare(self, frequencies: np.ndarray) -> np.ndarray:
+        """Whether each posting lies beyond the share that its entry's commonest terms may take."""
+        order = np.lexsort((-frequencies, self._entries))
+        # Every earlier entry weighs 1.
+        _, earlier_entries = np.unique(self._entries[order], return_inverse=True)
+        weight_so_far = np.empty(len(order))
+        weight_so_far[order] = np.cumsum(self._impacts[order]) - earlier_entries
+        return weight_so_far > _COMMON_SHARE * self._threshold - _ROUNDING
 
     def term_numbers(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each term, or -1 for one that is not in the index."""
         return places_in(hashes, self._terms).astype(np.int64)
 
-    def search(self, queries: Ragged, threshold: float) -> Iterator[tuple[int, int, float]]:
-        """Query, entry and score wherever a query of term numbers reaches a positive threshold."""
+    def search(self, queries: Ragged) -> Iterator[tuple[int, int, float]]:
+        """Query, entry and score wherever a query of term numbers reaches the threshold."""
         known = queries.values >= 0
         pairs = np.sort(queries.owners[known] << 32 | queries.values[known])
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
@@ -82,23 +111,34 @@ class Bm25Index:
         step = max(_BOUNDS_PER_STEP // self._n_blocks, 1)
         for first in range(0, len(queries), step):
             chosen = slice(*np.searchsorted(owners, [first, first + step]))
-            for query, runs in self._live_blocks(owners[chosen] - first, terms[chosen], threshold):
-                for entry, score in self._wand(runs, threshold):
+            for query, runs in self._live_blocks(owners[chosen] - first, terms[chosen]):
+                for entry, score in self._wand(runs):
                     yield first + query, entry, score
 
-    def _live_blocks(self, queries: np.ndarray, terms: np.ndarray, threshold: float):
+    def _led_blocks(self, queries: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The queries and blocks that could reach the threshold if all common terms were there."""
+        n_leads = self._term_leads[terms + 1] - self._term_leads[terms]
+        leads = ranges(self._term_leads[terms], n_leads)
+        cells = np.repeat(queries * self._n_blocks, n_leads) + self._lead_blocks[leads]
+        bounds = np.bincount(cells, self._lead_maxima[leads])
+        within_reach = np.flatnonzero(bounds >= (1 - _COMMON_SHARE) * self._threshold)
+        return np.divmod(within_reach, self._n_blocks)
+
+    def _live_blocks(self, queries: np.ndarray, terms: np.ndarray):
         """Each query, with its runs in one block, whose block maxima add up to the threshold."""
-        n_runs = self._term_runs[terms + 1] - self._term_runs[terms]
-        runs = ranges(self._term_runs[terms], n_runs)
-        cells = np.repeat(queries * self._n_blocks, n_runs) + self._run_blocks[runs]
-        is_live = np.bincount(cells, self._run_maxima[runs]) >= threshold
-        live = np.flatnonzero(is_live[cells])
-        live = live[np.argsort(cells[live], kind="stable")]
-        live_cells, starts = np.unique(cells[live], return_index=True)
-        return zip((live_cells // self._n_blocks).tolist(), np.split(runs[live], starts[1:]))
-
-    def _wand(self, runs: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
+        askers, blocks = self._led_blocks(queries, terms)
+        runs = self._runs_of_block.take(blocks)
+        cells = runs.owners
+        pairs = askers[cells] << 32 | self._run_terms[runs.values]
+        asked = np.flatnonzero(places_in(pairs, queries << 32 | terms) >= 0)
+        runs = Ragged(runs.values[asked], np.searchsorted(asked, runs.bounds))
+        bounds = np.bincount(cells[asked], self._run_maxima[runs.values])
+        for cell in np.flatnonzero(bounds >= self._threshold):
+            yield askers.item(cell), runs[cell]
+
+    def _wand(self, runs: np.ndarray) -> Iterator[tuple[int, float]]:
         """Score only pivots: the first entry at which the cursors' bounds reach the threshold."""
+        threshold = self._threshold
         starts, ends = self._run_bounds[runs], self._run_bounds[runs + 1]
         columns = self._entries[starts], starts, ends, self._run_maxima[runs]
         cursors = list(map(_Cursor, *(column.tolist() for column in columns)))

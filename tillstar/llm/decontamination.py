@@ -77,7 +77,7 @@ class _Shard:
         part_sizes = Ragged.of_lists(items["part_sizes"])
         self._item_of_part = part_sizes.owners
         parts = Ragged(self._words.values, bounds_of(part_sizes.values))
-        self._index = Bm25Index(parts, statistics)
+        self._index = Bm25Index(parts, statistics, test.min_score)
 
     def leaks_in(self, texts: pa.Array) -> pa.Array:
         words = hashed_words(texts)
@@ -89,7 +89,7 @@ class _Shard:
         passages = Ragged(terms[ranges(words.bounds[docs] + offsets, sizes)], bounds_of(sizes))
 
         best: list[dict[int, tuple]] = [{} for _ in range(len(words))]
-        for passage, part, score in self._index.search(passages, self._test.min_score):
+        for passage, part, score in self._index.search(passages):
             doc, item = docs[passage], self._item_of_part[part]
             if overlaps := self._verified(item, words[doc], offsets[passage]):
                 best[doc][item] = max(best[doc].get(item, ()), (score, *overlaps))
