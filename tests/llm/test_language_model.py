@@ -75,6 +75,21 @@ def test_a_very_long_word_does_not_underflow():
     assert lattice.log_marginals(np.log(VOCABULARY.probabilities)) == pytest.approx([expected])
 
 
+def test_text_without_spaces_is_solved_in_short_stretches():
+    repeats, weights = 100_000, np.log(VOCABULARY.probabilities)
+    lattice = Lattice(pa.array(["数abab" * repeats, "ab"]), VOCABULARY)
+    assert len(list(lattice._steps())) == 3
+    each = log(marginal("数abab") / CHANCES[b" "])
+    expected = [log(CHANCES[b" "]) + repeats * each, log(marginal("ab"))]
+    assert lattice.log_marginals(weights) == pytest.approx(expected)
+
+
+def test_a_long_stretch_that_cannot_be_cut_uses_every_byte_once():
+    lattice = Lattice(pa.array(["ab" * 2000]), VOCABULARY)
+    uses = lattice.expected_uses(np.log(VOCABULARY.probabilities), np.ones(1))
+    assert uses @ list(map(len, VOCABULARY.pieces)) == pytest.approx(4001)
+
+
 def test_a_score_is_the_marginal_under_weights_learned_from_training_rows_only(spark):
     docs = documents(spark, [(1, "abab BA"), (2, "bab"), (3, "ab\nzé bbb")])
     uses = expected_uses(["abab", "ba", "bab"])

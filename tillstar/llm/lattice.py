@@ -1,8 +1,9 @@
 """The lattice of all ways to spell words with the pieces of a subword vocabulary.
 
 Pieces are byte strings, a word begins with a space, and no piece reaches into the next word. A
-text's lattice is therefore a chain of its words' lattices, and its probability their product. The
-recursions run in log space, over the same position of many words at once.
+text's lattice is therefore a chain of its words' lattices, and its probability their product. A word
+falls apart in the same way wherever no piece reaches across. The recursions run in log space, over
+the same position of many such stretches at once, so text without spaces takes few steps too.
 """
 
 from __future__ import annotations
@@ -60,18 +61,16 @@ def _log_sum(terms: np.ndarray) -> np.ndarray:
 
 
 class Lattice:
-    """The lattices of a batch of words."""
+    """The lattices of one or more words."""
 
     def __init__(self, words: pa.Array, vocabulary: PieceVocabulary):
-        # The second space only keeps a word's last position apart from the next word's first.
         space, nothing = pa.array([" ", ""], words.type)
-        self._words = Ragged.of_bytes(pc.binary_join_element_wise(space, words, space, nothing))
-        self._starts, self._ends = self._words.bounds[:-1], self._words.bounds[1:] - 1
+        self._words = Ragged.of_bytes(pc.binary_join_element_wise(space, words, nothing))
         data = np.append(self._words.values, ord(" ")).astype(np.int64)
 
         # Row k has, at each position, the piece of k + 1 bytes that ends there, or -1.
         rows = []
-        positions = np.delete(np.arange(len(data) - 1), self._ends)
+        positions = np.arange(len(data) - 1)
         nodes = np.full(len(positions), -1)
         while len(positions):
             nodes = places_in(nodes * 256 + data[positions], vocabulary.edges).astype(np.int64)
@@ -80,44 +79,64 @@ class Lattice:
             rows[-1][positions] = vocabulary.piece_at_node[nodes]
         self._pieces = np.array(rows[:-1])
         self._sizes = np.arange(1, len(self._pieces) + 1)[:, None]
+        self._cuts = self._uncrossed_positions()
+
+    def _uncrossed_positions(self) -> np.ndarray:
+        """The positions that lie inside no piece. A stretch runs from one to the next."""
+        is_crossed, ends_piece = np.zeros((2, self._pieces.shape[1]), bool)
+        for distance in range(len(self._pieces) - 1, 0, -1):
+            ends_piece |= self._pieces[distance] >= 0
+            is_crossed[:-distance] |= ends_piece[distance:]
+        return np.flatnonzero(~is_crossed)
 
     def _steps(self) -> Iterator[tuple[int, np.ndarray]]:
-        """1, 2, ... and the words that have at least so many bytes."""
-        lengths = self._ends - self._starts
-        words = np.arange(len(lengths))
-        for step in range(1, lengths.max(initial=0) + 1):
-            words = words[lengths[words] >= step]
-            yield step, words
-
-    def _forward(self, weights: np.ndarray) -> np.ndarray:
-        """At each position, the log probability of all ways to spell its word up to there."""
-        forward = np.zeros(len(self._words.values))
-        for step, words in self._steps():
-            here, sizes = self._starts[words] + step, self._sizes[:step]
+        """1, 2, ... and the stretches that have more bytes than that."""
+        lengths = np.diff(self._cuts)
+        stretches = np.arange(len(lengths))
+        for step in range(1, lengths.max(initial=0)):
+            stretches = stretches[lengths[stretches] > step]
+            yield step, stretches
+
+    def _forward(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log probability of spelling a stretch up to each position in it, and to its end."""
+        forward = np.zeros(self._pieces.shape[1])
+        for step, stretches in self._steps():
+            here, sizes = self._cuts[stretches] + step, self._sizes[:step]
             forward[here] = _log_sum(forward[here - sizes] + weights[self._pieces[:step, here]])
-        return forward
+
+        ends = self._cuts[1:]
+        totals = np.full(len(ends), -np.inf)
+        for size, pieces in enumerate(self._pieces, start=1):
+            stretches = np.flatnonzero(pieces[ends] >= 0)
+            here = ends[stretches]
+            through = forward[here - size] + weights[pieces[here]]
+            totals[stretches] = np.logaddexp(totals[stretches], through)
+        return forward, totals
 
     def _backward(self, weights: np.ndarray) -> np.ndarray:
-        backward = np.zeros(len(self._words.values))
-        for step, words in self._steps():
-            here, sizes = self._ends[words] - step, self._sizes[:step]
+        """The log probability of spelling the rest of a stretch from each position in it."""
+        backward = np.zeros(self._pieces.shape[1])
+        for step, stretches in self._steps():
+            here, sizes = self._cuts[stretches + 1] - step, self._sizes[:step]
             pieces = self._pieces[sizes - 1, here + sizes]
             backward[here] = _log_sum(backward[here + sizes] + weights[pieces])
         return backward
 
     def log_marginals(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Each word's natural log probability, summed over all of its segmentations."""
-        return self._forward(np.append(log_probabilities, -np.inf))[self._ends]
+        _, totals = self._forward(np.append(log_probabilities, -np.inf))
+        return np.bincount(self._words.owners[self._cuts[:-1]], totals)
 
     def expected_uses(self, log_probabilities: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used, if each word occurs ``counts`` times."""
         weights = np.append(log_probabilities, -np.inf)
-        forward, backward = self._forward(weights), self._backward(weights)
-        owners = self._words.owners
+        (forward, totals), backward = self._forward(weights), self._backward(weights)
+        total_at, count_at = np.repeat(totals, np.diff(self._cuts)), counts[self._words.owners]
         uses = np.zeros(len(log_probabilities))
         for size, pieces in enumerate(self._pieces, start=1):
             here = np.flatnonzero(pieces >= 0)
-            through = forward[here - size] + weights[pieces[here]] + backward[here]
-            shares = np.exp(through - forward[self._ends[owners[here]]])
-            uses += np.bincount(pieces[here], shares * counts[owners[here]], len(uses))
+            first = here - size
+            through = forward[first] + weights[pieces[here]] + backward[here]
+            shares = np.exp(through - total_at[first])
+            uses += np.bincount(pieces[here], shares * count_at[first], len(uses))
         return uses
