@@ -1,9 +1,9 @@
 """The lattice of all ways to spell words with the pieces of a subword vocabulary.
 
 Pieces are byte strings, a word begins with a space, and no piece reaches into the next word. A
-text's lattice is therefore a chain of its words' lattices, and its probability their product. A word
-falls apart in the same way wherever no piece reaches across. The recursions run in log space, over
-the same position of many such stretches at once, so text without spaces takes few steps too.
+text's lattice is therefore a chain of its words' lattices, and its probability their product. A
+word falls apart in the same way wherever no piece reaches across. The recursions run in log space,
+over the same position of many such stretches at once, so text without spaces takes few steps too.
 """
 
 from __future__ import annotations
