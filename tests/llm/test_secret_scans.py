@@ -20,7 +20,7 @@ def known_spans(text: str | None) -> list[tuple]:
     assignment = rf"""({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", "(?ai)" + assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in [*kinds, ("hex", "[0-9a-f]+", 0, 24)]
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -105,3 +105,19 @@ def test_the_query_counts_and_digests_the_known_kinds(spark, data_dir):
         assert digest == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(spans.split(","))
     assert not texts
+
+
+def test_an_assignment_spans_its_name_and_value_but_only_the_value_must_be_long(spark, tmp_path):
+    cases = [
+        ("🙂 Token = 'abcdef'", (1, 0, 0), "assign:2:17"),
+        ("password = 'abcde'", (0, 0, 0), ""),
+        (f'"apikey": "AKIA{"A" * 16}"', (1, 1, 0), "assign:1:31,access:11:31"),
+        (f"{'0' * 23}api_key={'f' * 24}", (1, 0, 2), "hex:0:24,assign:23:55,hex:31:55"),
+        (None, (0, 0, 0), ""),
+    ]
+    texts = documents(spark, enumerate(text for text, *_ in cases))
+    texts.write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(values(queries.secret_spans(spark, str(tmp_path)))) == [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    ]
