@@ -1,6 +1,7 @@
 """What has to hold on a cluster: pruned scans, balanced shuffles and safety under task retries."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark import TaskContext
@@ -155,6 +156,37 @@ def test_first_pages_are_broadcast_however_large_the_catalogue(
     assert not re.search(r"hashpartitioning\(shelf", plan_of(result))
 
 
+def rows_in_largest_task(rows) -> int:
+    return max(Counter(values(rows, "spark_partition_id()")).values())
+
+
+def test_more_customers_to_advise_make_more_tasks_not_larger_ones(spark, build, monkeypatch):
+    customers = 50 * spark.sparkContext.defaultParallelism
+    lines = [{"customer_key": n + 1, "product_key": n % 40 % 25 + 1} for n in range(customers)]
+    lines += [{"customer_key": key, "product_key": key} for key in range(26, 41)]
+    star = build.star(lines, [{}] * customers, [{}] * 40)
+    expected = sorted(values(product_recommendations(star, day(9))))
+    assert len(expected) == 5 * customers
+
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 50)
+    result = product_recommendations(star, day(9))
+    assert rows_in_largest_task(result) <= 150
+    assert sorted(values(result)) == expected
+
+
+def test_a_counted_join_keeps_every_match_and_gathers_no_hot_key(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 50)
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 50 > 0 THEN id % 997 END AS key"
+    rows = spark.range(6000, numPartitions=30).selectExpr("id", key)
+    counts = rows.groupBy("key").count().where("NOT key <=> 7")
+    lookup = counts.selectExpr("*", "explode(IF(key < 3, array(1, 1), array(2))) AS label")
+    joined = relational.join_counted(rows, lookup, "key", "count", 6000, lookup.count())
+    assert sorted(values(joined)) == sorted(values(rows.join(lookup, "key")))
+    assert rows_in_largest_task(joined) <= 200
+
+
 def test_numbers_stay_consecutive_when_tasks_fail_and_run_again(spark, many_tasks):
     def fail_on_first_attempt(batches):
         yield from batches

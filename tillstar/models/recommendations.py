@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.literals import literal
 from tillstar.operators.numbering import rank_rows
-from tillstar.operators.relational import aggregate, aggregate_apart, broadcast_if_small, keep_first
+from tillstar.operators.relational import (
+    aggregate,
+    aggregate_apart,
+    broadcast_if_small,
+    join_counted,
+    keep_first,
+    spread_by,
+)
 from tillstar.sources.scratch import durable
 from tillstar.star import Star
 
@@ -93,7 +100,7 @@ def _unbought_places(pages: DataFrame, count: int) -> DataFrame:
 
 
 def _offers(owned: DataFrame, places: DataFrame, category_count: int, count: int) -> DataFrame:
-    """The best unbought products on each customer's shelves.
+    """The best unbought products on each customer's shelves, in tasks of whole customers.
 
     Everybody asks for the same few first places, which would be hot keys in a shuffle. They are one
     page for each shelf, however large the catalogue, and are broadcast. Few ask for deeper places.
@@ -102,7 +109,8 @@ def _offers(owned: DataFrame, places: DataFrame, category_count: int, count: int
     front_size = (category_count + 1) * _PAGE_SIZE
     front = broadcast_if_small(places.where(f"place < {_PAGE_SIZE}"), front_size)
     deeper = _unbought_places(_deeper_pages(owned, first_pages, count), count).join(places, place)
-    return _unbought_places(first_pages, count).join(front, place).unionByName(deeper)
+    offers = _unbought_places(first_pages, count).join(front, place).unionByName(deeper)
+    return spread_by(offers, "customer_key", count * first_pages.count())
 
 
 def product_recommendations(star: Star, cutoff: date, count: int = 5) -> DataFrame:
@@ -125,12 +133,12 @@ def product_recommendations(star: Star, cutoff: date, count: int = 5) -> DataFra
     ).first()
     places = _shelf_places(ranked)
 
-    owned = pairs.join(broadcast_if_small(places, 2 * product_count), "product_key")
+    owned = join_counted(pairs, places, "product_key", "buyers", purchases, 2 * product_count)
     offers = _offers(owned, places, category_count, count)
     own_taste = f"IF(shelf = {_WHOLE_CATALOGUE}, 0, bought) / category_buyers"
     # A product met on both shelves keeps its category's weight, which is the higher and right one.
     weighed = aggregate(
-        offers.repartition("customer_key"),
+        offers,
         ["customer_key", "product_id"],
         f"max(buyers * ({own_taste} + {PRIOR_PRODUCTS} / {purchases})) AS score",
     )

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # The most rows of a few keys and counts that are ever sent to every executor on request.
 MAX_BROADCAST_ROWS = 500_000
 
+# About as many such rows as one task is given to sort or aggregate on request.
+ROWS_PER_TASK = 500_000
+
 
 def aggregate(rows: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
     """``groupBy().agg()`` over SQL expressions."""
@@ -76,3 +79,28 @@ def single_value(rows: DataFrame, measure: str):
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow rows for broadcast if there are few enough; otherwise the join shuffles."""
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+
+
+def spread_by(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Shuffle narrow rows by a key that is not hot, into as many tasks as their number needs.
+
+    Adaptive execution sizes tasks by compressed bytes. A few keys and counts compress so well that
+    such a task gets millions of them, and needs some thirty times those bytes in memory.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, row_count // ROWS_PER_TASK + 1), key)
+
+
+def join_counted(
+    rows: DataFrame, lookup: DataFrame, key: str, uses: str, row_count: int, lookup_count: int
+) -> DataFrame:
+    """Join narrow rows to a lookup whose column ``uses`` says how many of them have each key.
+
+    A small lookup is broadcast. Of a large one, only the keys that would fill a tenth of a task
+    are, and there are at most ten of those for each task. The others meet in tasks of bounded size.
+    """
+    if lookup_count <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key)
+    hot = F.broadcast(lookup.where(f"{uses} > {ROWS_PER_TASK // 10}"))
+    others = spread_by(rows.join(hot, key, "left_anti"), key, row_count)
+    return rows.join(hot, key).unionByName(others.join(lookup, key))
