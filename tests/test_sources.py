@@ -1,5 +1,6 @@
 """Stored tables, CSV exports, the catalog and SQL databases."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
@@ -201,6 +202,34 @@ def test_a_database_export_upserts_dimensions(spark, build):
         assert sorted(values(database.read(CUSTOMERS, CUSTOMERS.columns))) == values(second)
 
 
+def test_an_upsert_reads_only_each_chunks_keys_and_keeps_the_rows_between(
+    spark, build, monkeypatch, many_tasks
+):
+    scan_sizes = []
+
+    def commit_with_trial_delete(connection, *statements, commit=jdbc.Connection.commit):
+        if statements[0].startswith("DELETE"):
+            trial = connection._jdbc.createStatement()
+            trial.execute("CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)")
+            trial.executeUpdate(statements[0])
+            plan = trial.executeQuery("VALUES SYSCS_UTIL.SYSCS_GET_RUNTIMESTATISTICS()")
+            plan.next()
+            scan_sizes.extend(map(int, re.findall(r"rows visited=(\d+)", plan.getString(1))))
+            trial.close()
+            connection._jdbc.rollback()
+        return commit(connection, *statements)
+
+    first = build.rows(CUSTOMERS, *[{}] * 1000)
+    second = build.rows(CUSTOMERS, *[{}, {"city": "y"}] * 500)
+    with embedded_database(spark) as database:
+        assert export_table(database, CUSTOMERS, first, 1000) == 1000
+        monkeypatch.setattr(jdbc.Connection, "commit", commit_with_trial_delete)
+        assert export_table(database, CUSTOMERS, second, 20) == 500
+        assert sorted(values(database.read(CUSTOMERS, CUSTOMERS.columns))) == values(second)
+    # Every second customer has changed, so a chunk of 20 spans about 40 keys.
+    assert 20 <= max(scan_sizes) <= 50
+
+
 def test_a_database_export_ignores_known_facts(spark, build):
     first = build.rows(SALES, {}, {}, {})
     second = build.rows(SALES, {"quantity": 9}, {}, {}, {})
